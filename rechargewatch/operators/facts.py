@@ -35,10 +35,13 @@ from rechargewatch.schema import (
 KEPT = "kept"
 DROPPED = "dropped"
 
+# Fact columns after the record key.
+FACT_VALUES = tuple(c for c in FACT_COLUMNS if c not in RECORD_KEY)
 
-def _prepared(records: DataFrame, profile: Profile, keep: Sequence[str]) -> DataFrame:
+
+def _prepared(records: DataFrame, profile: Profile, keep: Sequence[str], text_col: str) -> DataFrame:
     """Parsed records with the typed values every check and fact column needs."""
-    parsed = parse_records(records, keep)
+    parsed = parse_records(records, keep, text_col)
     return parsed.withColumns(
         {
             "_match": service_matches(ignore_case=profile.ignore_case),
@@ -102,23 +105,28 @@ def build_facts(
     provinces: DataFrame,
     profile: Profile | str = "standard",
     extra: Sequence[str] = (),
+    key: Sequence[str] = RECORD_KEY,
+    text_col: str = "payload",
 ) -> DataFrame:
     """Fact rows for ``records`` under ``profile``, with ``extra`` record columns.
 
-    All checks run as one filter before the lookup, so rejected and dropped
-    records never reach the join; an inner join then removes unknown
-    provinces.  The dimension is broadcast after a size check.
+    ``key`` names the columns identifying a record (broker position by
+    default; file name and line number for log files) and ``text_col`` the
+    column holding the notification text.  All checks run as one filter
+    before the lookup, so rejected and dropped records never reach the join;
+    an inner join then removes unknown provinces.  The dimension is
+    broadcast after a size check.
     """
     profile = profile_named(profile)
-    keep = tuple(RECORD_KEY) + tuple(extra)
-    prepared = _prepared(records, profile, keep)
+    keep = tuple(key) + tuple(extra)
+    prepared = _prepared(records, profile, keep, text_col)
     good = F.lit(True)
     for _, bad in checks(profile) + _time_checks():
         good = good & F.coalesce(~bad, F.lit(False))
     valid = prepared.where(good)
     dim = sized_dimension(provinces.select("province_code", "province"))
     joined = valid.join(dim, valid["provinceCode"] == dim["province_code"], "inner").drop(dim["province_code"])
-    return joined.withColumns(_fact_columns(profile)).select(*FACT_COLUMNS, *extra)
+    return joined.withColumns(_fact_columns(profile)).select(*key, *FACT_VALUES, *extra)
 
 
 def recharge_facts(records: DataFrame, provinces: DataFrame, profile: Profile | str = "standard") -> DataFrame:
@@ -131,6 +139,8 @@ def classify(
     provinces: DataFrame,
     profile: Profile | str = "standard",
     extra: Sequence[str] = ("payload",),
+    key: Sequence[str] = RECORD_KEY,
+    text_col: str = "payload",
 ) -> DataFrame:
     """Every record with its ``outcome``: ``kept``, ``dropped`` or a reject reason.
 
@@ -138,8 +148,8 @@ def classify(
     (facts, rejects, accounting) come from one pass.
     """
     profile = profile_named(profile)
-    keep = tuple(RECORD_KEY) + tuple(extra)
-    prepared = _prepared(records, profile, keep)
+    keep = tuple(key) + tuple(extra)
+    prepared = _prepared(records, profile, keep, text_col)
     dim = sized_dimension(provinces.select("province_code", "province"))
     joined = prepared.join(dim, prepared["provinceCode"] == dim["province_code"], "left").drop(
         dim["province_code"]
@@ -149,25 +159,21 @@ def classify(
     for name, bad in reversed(steps):
         outcome = F.when(F.coalesce(bad, F.lit(False)), F.lit(name)).otherwise(outcome)
     kept = F.col("outcome") == F.lit(KEPT)
-    facts = {name: F.when(kept, col) for name, col in _fact_columns(profile).items()}
-    return (
-        joined.withColumn("outcome", outcome)
-        .withColumns(facts)
-        .withColumns({"request_ts": F.when(kept, F.col("request_ts")), "notify_ts": F.when(kept, F.col("notify_ts")),
-                      "province": F.when(kept, F.col("province"))})
-        .select(*FACT_COLUMNS, *extra, "outcome")
-    )
+    columns = dict(_fact_columns(profile))
+    columns.update({name: F.col(name) for name in ("request_ts", "notify_ts", "province")})
+    facts = {name: F.when(kept, col) for name, col in columns.items()}
+    return joined.withColumn("outcome", outcome).withColumns(facts).select(*key, *FACT_VALUES, *extra, "outcome")
 
 
-def kept_facts(classified: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def kept_facts(classified: DataFrame, extra: Sequence[str] = (), key: Sequence[str] = RECORD_KEY) -> DataFrame:
     """The fact rows of a classified frame."""
-    return classified.where(F.col("outcome") == F.lit(KEPT)).select(*FACT_COLUMNS, *extra)
+    return classified.where(F.col("outcome") == F.lit(KEPT)).select(*key, *FACT_VALUES, *extra)
 
 
-def rejects_of(classified: DataFrame) -> DataFrame:
+def rejects_of(classified: DataFrame, key: Sequence[str] = RECORD_KEY, text_col: str = "payload") -> DataFrame:
     """The rejected records of a classified frame, with their reason."""
     return classified.where(~F.col("outcome").isin(KEPT, DROPPED)).select(
-        *RECORD_KEY, "payload", F.col("outcome").alias("reason")
+        *key, text_col, F.col("outcome").alias("reason")
     )
 
 

@@ -93,13 +93,13 @@ def _classified(profile: str) -> str:
   )"""
 
 
-def _facts(profile: str) -> str:
+def _facts(profile: str, keep: str) -> str:
     latency = "epoch_ms(notify_ts) - epoch_ms(request_ts)"
     if profile == "exact":
         latency = f"CASE WHEN bussinessRst = '0000' THEN {latency} ELSE 0 END"
     return f"""
   facts AS (
-    SELECT topic, kafka_partition, kafka_offset, broker_ts, orderId AS order_id, request_ts, notify_ts,
+    SELECT {keep}, orderId AS order_id, request_ts, notify_ts,
        substr(requestId, 1, 8) AS day, substr(requestId, 1, 10) AS hour, substr(requestId, 1, 12) AS minute,
        substr(requestId, 9, 2) AS hour_of_day, substr(requestId, 11, 2) AS minute_of_hour,
        provinceCode AS province_code, province,
@@ -111,12 +111,17 @@ def _facts(profile: str) -> str:
   )"""
 
 
-def _with_facts(profile: str) -> str:
+def _with_facts(profile: str, source: str = "topup_messages", text: str = "payload", keep: str = _MESSAGE_KEEP) -> str:
     return "WITH" + ",".join(
-        [_parsed("topup_messages", "payload", _MESSAGE_KEEP), _prepared(), _classified(profile), _facts(profile)]
+        [_parsed(source, text, keep), _prepared(), _classified(profile), _facts(profile, keep)]
     )
 
 
+def daily_overview_sql(source: str = "topup_messages", text: str = "payload", keep: str = _MESSAGE_KEEP) -> str:
+    """Standard daily overview of the notifications held in ``source.text``."""
+    return _with_facts("standard", source, text, keep) + f"\nSELECT day, {_MEASURES} FROM facts GROUP BY day"
+
+
 def _with_classified(profile: str) -> str:
     return "WITH" + ",".join([_parsed("topup_messages", "payload", _MESSAGE_KEEP), _prepared(), _classified(profile)])
 
@@ -187,7 +192,7 @@ FROM classified WHERE outcome NOT IN ('kept', 'dropped')"""
 INGEST_ACCOUNTING_SQL = _with_classified("standard") + """
 SELECT topic, kafka_partition, outcome, count(*) AS records FROM classified GROUP BY ALL"""
 
-DAILY_OVERVIEW_SQL = _with_facts("standard") + f"\nSELECT day, {_MEASURES} FROM facts GROUP BY day"
+DAILY_OVERVIEW_SQL = daily_overview_sql()
 
 DAILY_OVERVIEW_BY_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{p}' AS profile, * FROM ({_with_facts(p)}\nSELECT day, {_MEASURES} FROM facts GROUP BY day)"
@@ -265,13 +270,6 @@ SELECT count(*) AS orders,
        count(*) FILTER (WHERE bussinessRst = '0000') AS successes
 FROM parsed WHERE is_object"""
 
-SQL_SUCCESS_SUMMARY_SQL = _LOG_PARSED + f"""
-SELECT count(orderId) AS orders,
-       CAST(sum(CASE WHEN regexp_full_match(chargefee, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
-                     THEN try_cast(chargefee AS DECIMAL(18,2)) END) AS DECIMAL(28,2)) AS amount,
-       count(*) AS successes
-FROM parsed WHERE is_object AND try_cast(trim(bussinessRst, {_WS}) AS BIGINT) = 0"""
-
 SCAN_PROVINCE_TEXT_SQL = f"""
 WITH lines AS (
   SELECT line_no, {_clean('line')} AS t FROM province_lines

@@ -68,6 +68,27 @@ FACT_COLUMNS = (
     "latency_ms",
 )
 
+FACT_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType(), True),
+        T.StructField("kafka_partition", T.IntegerType(), True),
+        T.StructField("kafka_offset", T.LongType(), True),
+        T.StructField("order_id", T.StringType(), True),
+        T.StructField("request_ts", T.TimestampNTZType(), True),
+        T.StructField("notify_ts", T.TimestampNTZType(), True),
+        T.StructField("day", T.StringType(), True),
+        T.StructField("hour", T.StringType(), True),
+        T.StructField("minute", T.StringType(), True),
+        T.StructField("hour_of_day", T.StringType(), True),
+        T.StructField("minute_of_hour", T.StringType(), True),
+        T.StructField("province_code", T.StringType(), True),
+        T.StructField("province", T.StringType(), True),
+        T.StructField("success", T.IntegerType(), True),
+        T.StructField("amount", T.DecimalType(18, 2), True),
+        T.StructField("latency_ms", T.LongType(), True),
+    ]
+)
+
 COUNTER_SCHEMA = T.StructType(
     [
         T.StructField("key", T.StringType(), True),

@@ -19,6 +19,16 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("file_name", "line_no", "line")
 
 
+def _numbered_lines(files: DataFrame) -> DataFrame:
+    """Split whole-file rows into ``file_name, line_no, line``."""
+    body = F.regexp_replace(F.col("value"), "\n$", "")
+    lines = files.select(
+        F.input_file_name().alias("file_name"),
+        F.posexplode(F.split(body, "\n")).alias("_pos", "line"),
+    )
+    return lines.select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+
+
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     """Log files as ``file_name, line_no, line``.
 
@@ -26,12 +36,19 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     are exact; this suits hourly collector files.  Line ends ``\\n`` and
     ``\\r\\n`` are both accepted (the ``\\r`` stays and is cleaned later).
     """
-    files = spark.read.option("wholetext", "true").text(path)
-    lines = files.select(
-        F.input_file_name().alias("file_name"),
-        F.posexplode(F.split(F.regexp_replace(F.col("value"), "\n$", ""), "\n")).alias("_pos", "line"),
-    )
-    return lines.select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+    return _numbered_lines(spark.read.option("wholetext", "true").text(path))
+
+
+def read_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New log files arriving in ``folder`` as a stream of numbered lines.
+
+    Each file is read once, across restarts (the checkpoint remembers it),
+    at most ``max_files_per_trigger`` files per micro-batch.
+    """
+    reader = spark.readStream.option("wholetext", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return _numbered_lines(reader.text(folder))
 
 
 def scan_json_log(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
@@ -70,7 +87,7 @@ def register_inferred_log(spark: SparkSession, path: str, view: str) -> DataFram
     Spark makes one inference pass over the files, then the view can be
     queried by name.  Malformed lines do not contribute fields.
     """
-    frame = spark.read.option("mode", "DROPMALFORMED").json(path)
+    frame = spark.read.option("mode", "DROPMALFORMED").option("recursiveFileLookup", "true").json(path)
     if CORRUPT_COLUMN in frame.columns:
         frame = frame.drop(CORRUPT_COLUMN)
     frame.createOrReplaceTempView(view)
