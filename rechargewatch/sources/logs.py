@@ -36,7 +36,7 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     are exact; this suits hourly collector files.  Line ends ``\\n`` and
     ``\\r\\n`` are both accepted (the ``\\r`` stays and is cleaned later).
     """
-    return _numbered_lines(spark.read.option("wholetext", "true").text(path))
+    return _numbered_lines(spark.read.text(path, wholetext=True))
 
 
 def read_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,10 +45,10 @@ def read_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     Each file is read once, across restarts (the checkpoint remembers it),
     at most ``max_files_per_trigger`` files per micro-batch.
     """
-    reader = spark.readStream.option("wholetext", "true")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return _numbered_lines(reader.text(folder))
+    return _numbered_lines(reader.text(folder, wholetext=True))
 
 
 def scan_json_log(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
