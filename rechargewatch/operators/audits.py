@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rechargewatch.functions.money import parse_amount
 from rechargewatch.functions.times import epoch_millis_ntz
-from rechargewatch.operators.enrich import sized_dimension
 from rechargewatch.operators.filters import service_matches
 from rechargewatch.operators.parse import parse_events
 from rechargewatch.schema import SUCCESS_CODE
@@ -30,11 +29,11 @@ def province_code_audit(records: DataFrame, provinces: DataFrame) -> DataFrame:
 
     One row per unknown code (NULL is one of them) with its record count.
     Codes are counted first (partial counts before the shuffle), then the
-    few distinct codes are anti-joined against the size-checked dimension.
+    few distinct codes are anti-joined against the (size-checked) dimension.
     """
     events = parse_events(records).where(service_matches())
     codes = events.groupBy("provinceCode").agg(F.count(F.lit(1)).alias("records"))
-    dim = sized_dimension(provinces.select("province_code"))
+    dim = provinces.select("province_code")
     unknown = codes.join(dim, codes["provinceCode"] == dim["province_code"], "left_anti")
     return unknown.select(F.col("provinceCode").alias("province_code"), "records")
 

@@ -68,8 +68,9 @@ def sized_dimension(dimension: DataFrame, max_rows: int = MAX_BROADCAST_DIMENSIO
 def with_province(events: DataFrame, provinces: DataFrame, how: str = "left") -> DataFrame:
     """Look up the province name of ``provinceCode`` (exact match).
 
-    ``provinces`` must hold one row per code (both loaders ensure it), so a
-    left join returns exactly one row per input row.
+    ``provinces`` must hold one row per code (both loaders ensure it, and
+    mark it for broadcast after checking its size), so a left join returns
+    exactly one row per input row.
     """
-    dim = sized_dimension(provinces.select("province_code", "province"))
+    dim = provinces.select("province_code", "province")
     return events.join(dim, events["provinceCode"] == dim["province_code"], how).drop(dim["province_code"])

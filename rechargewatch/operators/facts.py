@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rechargewatch.functions.money import parse_amount
 from rechargewatch.functions.times import latency_ms, parse_compact_ts
-from rechargewatch.operators.enrich import sized_dimension, success_flag, time_bucket_columns
+from rechargewatch.operators.enrich import success_flag, time_bucket_columns
 from rechargewatch.operators.filters import interface_ok, service_matches
 from rechargewatch.operators.parse import IS_OBJECT, parse_records
 from rechargewatch.schema import (
@@ -114,8 +114,8 @@ def build_facts(
     default; file name and line number for log files) and ``text_col`` the
     column holding the notification text.  All checks run as one filter
     before the lookup, so rejected and dropped records never reach the join;
-    an inner join then removes unknown provinces.  The dimension is
-    broadcast after a size check.
+    an inner join then removes unknown provinces.  ``provinces`` comes from
+    a loader that has checked its size and marked it for broadcast.
     """
     profile = profile_named(profile)
     keep = tuple(key) + tuple(extra)
@@ -124,7 +124,7 @@ def build_facts(
     for _, bad in checks(profile) + _time_checks():
         good = good & F.coalesce(~bad, F.lit(False))
     valid = prepared.where(good)
-    dim = sized_dimension(provinces.select("province_code", "province"))
+    dim = provinces.select("province_code", "province")
     joined = valid.join(dim, valid["provinceCode"] == dim["province_code"], "inner").drop(dim["province_code"])
     return joined.withColumns(_fact_columns(profile)).select(*key, *FACT_VALUES, *extra)
 
@@ -150,7 +150,7 @@ def classify(
     profile = profile_named(profile)
     keep = tuple(key) + tuple(extra)
     prepared = _prepared(records, profile, keep, text_col)
-    dim = sized_dimension(provinces.select("province_code", "province"))
+    dim = provinces.select("province_code", "province")
     joined = prepared.join(dim, prepared["provinceCode"] == dim["province_code"], "left").drop(
         dim["province_code"]
     )

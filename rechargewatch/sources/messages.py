@@ -19,9 +19,25 @@ from rechargewatch.schema import MESSAGE_SCHEMA
 ENVELOPE = [f.name for f in MESSAGE_SCHEMA.fields]
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Captured broker records as a batch DataFrame (Parquet)."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path).select(*ENVELOPE)
+def read_messages(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """Captured broker records as a batch DataFrame (Parquet).
+
+    Parsing JSON is the main cost of every job, and a Parquet row group is
+    read by one task.  When the input yields fewer than half as many
+    partitions as the cluster has task slots (a few large row groups), the
+    records are spread round-robin over all slots before parsing; a large
+    input already has enough partitions and is left alone (no shuffle).
+    """
+    frame = spark.read.schema(MESSAGE_SCHEMA).parquet(path).select(*ENVELOPE)
+    return spread_for_parsing(frame) if spread else frame
+
+
+def spread_for_parsing(frame: DataFrame) -> DataFrame:
+    """Round-robin ``frame`` over all task slots if it has too few partitions."""
+    slots = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() * 2 <= slots:
+        return frame.repartition(slots)
+    return frame
 
 
 def kafka_stream_options(
@@ -31,6 +47,7 @@ def kafka_stream_options(
     max_records_per_partition_per_second: int | None = None,
     trigger_seconds: float | None = None,
     partitions: int | None = None,
+    min_partitions: int | None = None,
     extra: Mapping[str, str] | None = None,
 ) -> dict[str, str]:
     """Options for ``readStream.format('kafka')``.
@@ -40,6 +57,8 @@ def kafka_stream_options(
     per topic and partition; Kafka uses it only on a first start, after
     which the checkpoint decides.  A per-partition rate and trigger interval
     become a cap on offsets per trigger (rate x seconds x partitions).
+    ``min_partitions`` splits each topic partition's offset range over
+    several tasks, so parsing uses the whole cluster without a shuffle.
     """
     topics = list(topics)
     if not topics:
@@ -60,6 +79,8 @@ def kafka_stream_options(
             raise ValueError("a rate cap needs trigger_seconds and partitions")
         cap = int(max_records_per_partition_per_second * trigger_seconds * partitions)
         options["maxOffsetsPerTrigger"] = str(max(cap, 1))
+    if min_partitions:
+        options["minPartitions"] = str(int(min_partitions))
     options.update(extra or {})
     return options
 

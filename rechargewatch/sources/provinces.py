@@ -3,7 +3,7 @@
 It comes either from the configured mapping (a clean table) or from a text
 file of ``code name`` lines.  Both loaders guarantee one row per code, so
 the lookup join can never multiply facts.  The dimension is small and its
-size is checked before it is broadcast (see ``operators.enrich``).
+size is checked when it is loaded, before it is marked for broadcast.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rechargewatch.functions.payload import WHITESPACE, clean_text
+from rechargewatch.operators.enrich import MAX_BROADCAST_DIMENSION_ROWS, sized_dimension
 
 
 def read_province_codes(spark: SparkSession, path: str) -> DataFrame:
@@ -21,25 +22,29 @@ def read_province_codes(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def provinces_from_mapping(mapping: DataFrame) -> DataFrame:
-    """Validate the configured mapping: fail when a code occurs twice.
+class RepeatedCodeError(ValueError):
+    """A province code occurs more than once in a mapping."""
 
-    The check is part of the plan, so the job that first uses the dimension
-    stops with an error instead of silently choosing a name.
+
+def provinces_from_mapping(mapping: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_DIMENSION_ROWS) -> DataFrame:
+    """Validate the configured mapping and size it for the lookup join.
+
+    One small aggregate counts the rows and distinct codes: a repeated code
+    stops the load with :class:`RepeatedCodeError` instead of silently
+    choosing a name.  The same count decides the join strategy: within
+    ``max_broadcast_rows`` the mapping is marked for broadcast, beyond it
+    the join shuffles both sides.
     """
-    per_code = Window.partitionBy("province_code")
-    counted = mapping.select(
-        "province_code", "province", F.count(F.lit(1)).over(per_code).alias("_copies")
-    )
-    return counted.select(
-        "province_code",
-        F.when(
-            F.col("_copies") > 1,
-            F.raise_error(F.concat(F.lit("province code repeated in mapping: "), F.col("province_code"))),
+    stats = mapping.agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("province_code").alias("codes")
+    ).first()
+    if stats["rows"] != stats["codes"]:
+        repeated = (
+            mapping.groupBy("province_code").count().where(F.col("count") > 1).limit(5).collect()
         )
-        .otherwise(F.col("province"))
-        .alias("province"),
-    )
+        codes = ", ".join(str(r["province_code"]) for r in repeated)
+        raise RepeatedCodeError(f"province code repeated in mapping: {codes}")
+    return F.broadcast(mapping) if stats["rows"] <= max_broadcast_rows else mapping
 
 
 def _split_lines(lines: DataFrame) -> DataFrame:
@@ -60,13 +65,15 @@ def _with_copies(lines: DataFrame) -> DataFrame:
     )
 
 
-def provinces_from_text(lines: DataFrame) -> DataFrame:
+def provinces_from_text(lines: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_DIMENSION_ROWS) -> DataFrame:
     """Dimension rows from ``line_no, line`` text: one per code seen once.
 
     A code on several lines gives no row at all, whatever its names; those
-    lines are listed by :func:`province_text_rejects`.
+    lines are listed by :func:`province_text_rejects`.  The result is
+    counted and marked for broadcast when within ``max_broadcast_rows``.
     """
-    return _with_copies(lines).where(F.col("_copies") == 1).select("province_code", "province")
+    dimension = _with_copies(lines).where(F.col("_copies") == 1).select("province_code", "province")
+    return sized_dimension(dimension, max_broadcast_rows)
 
 
 def province_text_rejects(lines: DataFrame) -> DataFrame:

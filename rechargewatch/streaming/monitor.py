@@ -42,6 +42,7 @@ from rechargewatch.sinks.counters import (
     minute_revenue_rows,
 )
 from rechargewatch.sinks.folders import BatchPartitionedTable, LatestByKeyTable, read_or_none
+from rechargewatch.sources.messages import spread_for_parsing
 
 _SUMS = ("orders", "amount", "successes", "latency_ms")
 
@@ -192,7 +193,8 @@ class MonitorBatch:
         spark = batch.sparkSession
         outputs = self.outputs
         classified = classify(
-            batch, self.provinces, self.profile, extra=(self.text_col,), key=self.key, text_col=self.text_col
+            spread_for_parsing(batch), self.provinces, self.profile, extra=(self.text_col,), key=self.key,
+            text_col=self.text_col,
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             facts = kept_facts(classified, key=self.key)

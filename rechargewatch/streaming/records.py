@@ -12,6 +12,7 @@ from rechargewatch.operators.audits import offset_ledger
 from rechargewatch.operators.facts import classify, kept_facts, rejects_of
 from rechargewatch.schema import Profile
 from rechargewatch.sinks.folders import BatchPartitionedTable, LatestByKeyTable
+from rechargewatch.sources.messages import spread_for_parsing
 
 
 class RawTailBatch:
@@ -57,7 +58,9 @@ class FactTableBatch:
         self.profile = profile
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        classified = classify(batch, self.provinces, self.profile).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = classify(spread_for_parsing(batch), self.provinces, self.profile).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         try:
             self.facts.write(kept_facts(classified), batch_id)
             self.quarantine.write(rejects_of(classified), batch_id)
