@@ -38,18 +38,32 @@ def province_code_audit(records: DataFrame, provinces: DataFrame) -> DataFrame:
     return unknown.select(F.col("provinceCode").alias("province_code"), "records")
 
 
-def repeated_deliveries(records: DataFrame) -> DataFrame:
+# Candidate repeated payloads are broadcast up to this many (hash, length)
+# pairs; beyond it the exact grouping runs over every payload.
+MAX_BROADCAST_CANDIDATES = 2_000_000
+
+
+def repeated_deliveries(records: DataFrame, max_broadcast_candidates: int = MAX_BROADCAST_CANDIDATES) -> DataFrame:
     """Payload texts delivered more than once, with the number of copies.
 
-    Exact text comparison.  Partial counting runs before the shuffle, so a
-    payload repeated millions of times moves one row per task.
+    Comparison is exact, but full texts (often kilobytes) are shuffled only
+    for likely repeats: a first aggregation counts ``(xxhash64, length)``
+    pairs -- 12 bytes per record through the shuffle -- and keeps pairs seen
+    twice or more.  When that candidate set is within the broadcast bound,
+    a broadcast semi-join keeps only the candidate records before the exact
+    grouping by text; hash collisions are harmless because the final
+    grouping compares the texts themselves.  Partial counting before each
+    shuffle keeps a payload repeated millions of times to one row per task.
     """
-    return (
-        records.where(F.col("payload").isNotNull())
-        .groupBy("payload")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
+    keyed = records.where(F.col("payload").isNotNull()).select(
+        "payload", F.xxhash64("payload").alias("_h"), F.length("payload").alias("_n")
+    )
+    candidates = keyed.groupBy("_h", "_n").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= 2).select(
+        "_h", "_n"
     )
+    if candidates.count() <= max_broadcast_candidates:
+        keyed = keyed.join(F.broadcast(candidates), ["_h", "_n"], "left_semi")
+    return keyed.groupBy("payload").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def late_arrival_profile(facts_with_arrival: DataFrame) -> DataFrame:

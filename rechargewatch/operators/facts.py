@@ -27,6 +27,7 @@ from rechargewatch.operators.parse import IS_OBJECT, parse_records
 from rechargewatch.schema import (
     FACT_COLUMNS,
     RECORD_KEY,
+    STANDARD,
     SUCCESS_CODE,
     Profile,
     profile_named,
@@ -52,18 +53,20 @@ def _prepared(records: DataFrame, profile: Profile, keep: Sequence[str], text_co
     )
 
 
-def checks(profile: Profile) -> list[tuple[str, Column]]:
+def checks(profile: Profile, match: Column | None = None) -> list[tuple[str, Column]]:
     """Ordered ``(outcome, condition)`` pairs; the first true condition wins.
 
+    ``match`` is the service-match column (``_match`` by default).
     ``unknown_province`` is missing here: it depends on the lookup join and
     is added by the callers at its place (after ``bad_amount``).
     """
+    match = F.col("_match") if match is None else match
     result = F.col("bussinessRst")
     fee_checked = F.lit(True) if profile.check_amount_always else (result == F.lit(SUCCESS_CODE))
     steps = [
         ("malformed_json", ~F.col(IS_OBJECT)),
         ("missing_service", F.col("serviceName").isNull()),
-        (DROPPED, ~F.col("_match")),
+        (DROPPED, ~match),
     ]
     if profile.require_interface_ok:
         steps += [
@@ -84,11 +87,23 @@ def _time_checks() -> list[tuple[str, Column]]:
     ]
 
 
-def _fact_columns(profile: Profile) -> dict[str, Column]:
-    success = success_flag()
+def _latency(profile: Profile) -> Column:
     diff = latency_ms(F.col("request_ts"), F.col("notify_ts"))
     if profile.latency_successes_only:
-        diff = F.when(success == 1, diff).otherwise(F.lit(0).cast("long"))
+        diff = F.when(success_flag() == 1, diff).otherwise(F.lit(0).cast("long"))
+    return diff
+
+
+def _passes(steps: list[tuple[str, Column]]) -> Column:
+    good = F.lit(True)
+    for _, bad in steps:
+        good = good & F.coalesce(~bad, F.lit(False))
+    return good
+
+
+def _fact_columns(profile: Profile) -> dict[str, Column]:
+    success = success_flag()
+    diff = _latency(profile)
     columns = {
         "order_id": F.col("orderId"),
         "success": success,
@@ -120,15 +135,73 @@ def build_facts(
     profile = profile_named(profile)
     keep = tuple(key) + tuple(extra)
     prepared = _prepared(records, profile, keep, text_col)
-    good = F.lit(True)
-    for _, bad in checks(profile) + _time_checks():
-        good = good & F.coalesce(~bad, F.lit(False))
-    valid = prepared.where(good)
+    valid = prepared.where(_passes(checks(profile) + _time_checks()))
     dim = provinces.select("province_code", "province")
     joined = valid.join(dim, valid["provinceCode"] == dim["province_code"], "inner").drop(dim["province_code"])
     return joined.withColumns(_fact_columns(profile)).select(*key, *FACT_VALUES, *extra)
 
 
+def profile_flags(
+    records: DataFrame, provinces: DataFrame, profiles: Sequence[Profile | str] = ("standard", "gated", "exact")
+) -> DataFrame:
+    """Records kept by at least one profile, with per-profile flags.
+
+    Each record is parsed and checked once.  Columns: the record key, the
+    fact columns (latency as under ``standard``), and for every profile
+    ``_ok_<name>`` (kept by that profile) and ``_latency_<name>``.  Plain
+    boolean columns keep the whole projection inside generated code.
+    """
+    chosen = [profile_named(p) for p in profiles]
+    parsed = parse_records(records, RECORD_KEY)
+    prepared = parsed.withColumns(
+        {
+            "_match_ci": service_matches(ignore_case=True),
+            "_match_cs": service_matches(ignore_case=False),
+            "_fee": parse_amount(F.col("chargefee")),
+            "request_ts": parse_compact_ts(F.col("requestId")),
+            "notify_ts": parse_compact_ts(F.col("receiveNotifyTime"), exact_length=True),
+        }
+    )
+    flags = {}
+    for p in chosen:
+        match = F.col("_match_ci") if p.ignore_case else F.col("_match_cs")
+        flags[f"_ok_{p.name}"] = _passes(checks(p, match) + _time_checks())
+        flags[f"_latency_{p.name}"] = _latency(p)
+    flagged = prepared.withColumns(flags)
+    any_kept = F.lit(False)
+    for p in chosen:
+        any_kept = any_kept | F.col(f"_ok_{p.name}")
+    valid = flagged.where(any_kept)
+    joined = valid.join(provinces, valid["provinceCode"] == provinces["province_code"], "inner").drop(
+        provinces["province_code"]
+    )
+    extra = [c for p in chosen for c in (f"_ok_{p.name}", f"_latency_{p.name}")]
+    return joined.withColumns(_fact_columns(STANDARD)).select(*RECORD_KEY, *FACT_VALUES, *extra)
+
+
+def facts_by_profile(
+    records: DataFrame, provinces: DataFrame, profiles: Sequence[Profile | str] = ("standard", "gated", "exact")
+) -> DataFrame:
+    """Fact rows of several profiles from one parse: ``profile`` plus fact columns.
+
+    A record yields one row per profile that keeps it (a fixed fan-out of
+    at most one row per profile).
+    """
+    names = [profile_named(p).name for p in profiles]
+    flagged = profile_flags(records, provinces, profiles)
+    options = F.array(
+        *[
+            F.struct(F.lit(n).alias("profile"), F.col(f"_ok_{n}").alias("_ok"), F.col(f"_latency_{n}").alias("_lat"))
+            for n in names
+        ]
+    )
+    values = [c for c in FACT_VALUES if c != "latency_ms"]
+    rows = flagged.select(*RECORD_KEY, *values, F.inline(options)).where(F.col("_ok"))
+    return rows.select("profile", *RECORD_KEY, *values, F.col("_lat").alias("latency_ms")).select(
+        "profile", *RECORD_KEY, *FACT_VALUES
+    )
+
+
 def recharge_facts(records: DataFrame, provinces: DataFrame, profile: Profile | str = "standard") -> DataFrame:
     """The recharge fact table (see ``schema.FACT_COLUMNS``) under ``profile``."""
     return build_facts(records, provinces, profile)

@@ -38,6 +38,40 @@ def daily_overview(facts: DataFrame) -> DataFrame:
     return measures_by(facts, ["day"])
 
 
+def measures_by_profile(flagged: DataFrame, keys: Sequence[str], profiles: Sequence[str]) -> DataFrame:
+    """The four measures per profile and key from per-profile flagged rows.
+
+    One aggregation computes every profile's sums side by side (conditional
+    sums on the ``_ok_<profile>`` flags); the few result rows are then
+    unpivoted to ``profile, *keys, measures``.  Profiles without facts for a
+    key give no row.
+    """
+    sums = []
+    for name in profiles:
+        ok = F.col(f"_ok_{name}")
+        sums += [
+            F.count_if(ok).alias(f"{name}__orders"),
+            F.sum(F.when(ok, F.col("amount"))).alias(f"{name}__amount"),
+            F.sum(F.when(ok, F.col("success"))).cast("long").alias(f"{name}__successes"),
+            F.sum(F.when(ok, F.col(f"_latency_{name}"))).alias(f"{name}__latency_ms"),
+        ]
+    wide = flagged.groupBy(*keys).agg(*sums)
+    per_profile = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("profile"),
+                F.col(f"{name}__orders").alias("orders"),
+                F.col(f"{name}__amount").alias("amount"),
+                F.col(f"{name}__successes").alias("successes"),
+                F.col(f"{name}__latency_ms").alias("latency_ms"),
+            )
+            for name in profiles
+        ]
+    )
+    long = wide.select(*keys, F.inline(per_profile)).where(F.col("orders") > 0)
+    return long.select("profile", *keys, "orders", "amount", "successes", "latency_ms")
+
+
 def orders_per_minute(facts: DataFrame) -> DataFrame:
     """Orders per calendar minute of request time; empty minutes give no row."""
     return facts.groupBy("minute").agg(F.count(F.lit(1)).alias("orders"))

@@ -8,7 +8,6 @@ collected.  ``data_dir`` holds ``topup_messages``, ``topup_log_lines``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rechargewatch.operators import audits, enrich, facts, filters, reports
 from rechargewatch.operators.parse import parse_events as _parse_events
@@ -112,11 +111,10 @@ def daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_overview_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily overview under each of the three profiles, side by side."""
-    parts = [
-        reports.daily_overview(_facts(spark, data_dir, name)).select(F.lit(name).alias("profile"), "*")
-        for name in ("standard", "gated", "exact")
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    tables = Tables(data_dir)
+    profiles = ("standard", "gated", "exact")
+    flagged = facts.profile_flags(tables.messages(spark), tables.provinces(spark), profiles)
+    return reports.measures_by_profile(flagged, ["day"], profiles)
 
 
 def orders_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,3 +178,11 @@ def test_empty_input_gives_no_grouped_rows(spark, provinces):
     facts = F_.recharge_facts(empty, provinces, "standard")
     assert reports.daily_overview(facts).count() == 0
     assert reports.top_provinces(facts).count() == 0
+
+
+def test_facts_by_profile_equal_each_profile_alone(spark, messages, provinces):
+    combined = F_.facts_by_profile(messages, provinces)
+    for profile in ("standard", "gated", "exact"):
+        alone = F_.recharge_facts(messages, provinces, profile)
+        mine = combined.where(combined.profile == profile).drop("profile")
+        assert sorted(map(tuple, mine.collect())) == sorted(map(tuple, alone.collect()))
