@@ -238,6 +238,17 @@ def classify(
     return joined.withColumn("outcome", outcome).withColumns(facts).select(*key, *FACT_VALUES, *extra, "outcome")
 
 
+def text_for_rejects_only(classified: DataFrame, text_col: str = "payload") -> DataFrame:
+    """Blank the record text except on rejected records.
+
+    Kept and dropped records never need their text again, so a classified
+    frame kept in memory for several outputs stays small (most records are
+    kept, and payloads can be kilobytes).
+    """
+    rejected = ~F.col("outcome").isin(KEPT, DROPPED)
+    return classified.withColumn(text_col, F.when(rejected, F.col(text_col)))
+
+
 def kept_facts(classified: DataFrame, extra: Sequence[str] = (), key: Sequence[str] = RECORD_KEY) -> DataFrame:
     """The fact rows of a classified frame."""
     return classified.where(F.col("outcome") == F.lit(KEPT)).select(*key, *FACT_VALUES, *extra)

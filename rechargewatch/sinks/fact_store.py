@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rechargewatch.operators.facts import classify, kept_facts, rejects_of
+from rechargewatch.operators.facts import classify, kept_facts, rejects_of, text_for_rejects_only
 from rechargewatch.operators.reports import measure_columns
 from rechargewatch.schema import FACT_COLUMNS, FACT_SCHEMA, Profile
 from rechargewatch.sinks.folders import BatchPartitionedTable, read_or_none
@@ -26,7 +26,7 @@ def write_fact_table(
     writes.  The fact table is partitioned by request day; both outputs are
     overwritten, so running the job again leaves the same content.
     """
-    classified = classify(records, provinces, profile).persist(StorageLevel.DISK_ONLY)
+    classified = text_for_rejects_only(classify(records, provinces, profile)).persist(StorageLevel.DISK_ONLY)
     try:
         facts = kept_facts(classified)
         # Rebalance lets adaptive execution split a hot day over several

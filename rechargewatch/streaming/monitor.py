@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rechargewatch.operators import reports
 from rechargewatch.operators.audits import offset_ledger
-from rechargewatch.operators.facts import classify, kept_facts, rejects_of
+from rechargewatch.operators.facts import classify, kept_facts, rejects_of, text_for_rejects_only
 from rechargewatch.schema import RECORD_KEY, Profile, profile_named
 from rechargewatch.sinks.counters import (
     FolderCounterStore,
@@ -195,7 +195,8 @@ class MonitorBatch:
         classified = classify(
             spread_for_parsing(batch), self.provinces, self.profile, extra=(self.text_col,), key=self.key,
             text_col=self.text_col,
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        classified = text_for_rejects_only(classified, self.text_col).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             facts = kept_facts(classified, key=self.key)
             outputs.quarantine.write(rejects_of(classified, self.key, self.text_col), batch_id)

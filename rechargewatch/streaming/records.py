@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rechargewatch.operators import reports
 from rechargewatch.operators.audits import offset_ledger
-from rechargewatch.operators.facts import classify, kept_facts, rejects_of
+from rechargewatch.operators.facts import classify, kept_facts, rejects_of, text_for_rejects_only
 from rechargewatch.schema import Profile
 from rechargewatch.sinks.folders import BatchPartitionedTable, LatestByKeyTable
 from rechargewatch.sources.messages import spread_for_parsing
@@ -58,9 +58,8 @@ class FactTableBatch:
         self.profile = profile
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        classified = classify(spread_for_parsing(batch), self.provinces, self.profile).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        classified = text_for_rejects_only(classify(spread_for_parsing(batch), self.provinces, self.profile))
+        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self.facts.write(kept_facts(classified), batch_id)
             self.quarantine.write(rejects_of(classified), batch_id)
