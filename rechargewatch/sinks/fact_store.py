@@ -29,9 +29,10 @@ def write_fact_table(
     classified = text_for_rejects_only(classify(records, provinces, profile)).persist(StorageLevel.DISK_ONLY)
     try:
         facts = kept_facts(classified)
-        # Rebalance lets adaptive execution split a hot day over several
-        # tasks while still grouping each day's rows into few files.
-        facts.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(facts_path)
+        # No shuffle before the write: each task writes its rows into the day
+        # folders it touches.  Records arrive roughly in time order, so a task
+        # touches few days and a hot day is spread over many tasks' files.
+        facts.write.mode("overwrite").partitionBy("day").parquet(facts_path)
         rejects_of(classified).write.mode("overwrite").parquet(quarantine_path)
     finally:
         classified.unpersist()

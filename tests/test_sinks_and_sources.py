@@ -214,3 +214,17 @@ def test_log_files_are_read_with_line_numbers(spark, scratch):
     assert sorted(rows) == [1, 3]
     assert rows[1]["orderId"] == "a" and rows[1]["corrupt_record"] is None
     assert rows[3]["orderId"] is None and rows[3]["corrupt_record"] == "{\"orderId\":\r"
+
+
+def test_starting_offsets_from_saved_positions(spark):
+    from rechargewatch.sources.offsets import starting_offsets
+
+    t = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    saves = spark.createDataFrame(
+        [("g", "topup-notify-bulk-1", "500", t), ("g", "topup_notify-0", "9", t), ("h", "topup_notify-0", "3", t)],
+        "group_id string, topic_partition string, next_offset string, saved_at timestamp",
+    )
+    offsets = starting_offsets(resume_offsets(saves), "g")
+    assert offsets == {"topup-notify-bulk": {1: 500}, "topup_notify": {0: 9}}
+    options = kafka_stream_options("b:1", ["topup_notify", "topup-notify-bulk"], offsets)
+    assert json.loads(options["startingOffsets"]) == {"topup-notify-bulk": {"1": 500}, "topup_notify": {"0": 9}}
