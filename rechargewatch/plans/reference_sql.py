@@ -359,6 +359,8 @@ BUILD_FACT_TABLE_SQL = RECHARGE_FACTS_SQL
 
 STREAM_INGEST_SQL = "SELECT topic, kafka_partition, kafka_offset, broker_ts, payload FROM topup_messages"
 
+STREAM_PASSTHROUGH_SQL = "SELECT coalesce(payload, '') AS value FROM topup_messages"
+
 RAW_TAIL_STREAM_SQL = "SELECT topic, kafka_partition, kafka_offset, payload FROM topup_messages"
 
 STREAM_RUNNING_TOTALS_SQL = _PARSED_EVENTS + """

@@ -151,6 +151,14 @@ def raw_tail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return handler.records.read(spark).select("topic", "kafka_partition", "kafka_offset", "payload")
 
 
+def stream_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payload passed through unchanged to a text folder, one line each."""
+    base = run_folder(spark, "passthrough")
+    path = os.path.join(base, "text")
+    _run(st.start_passthrough(message_stream(spark, data_dir), os.path.join(base, "checkpoint"), path))
+    return spark.read.text(path)
+
+
 def stream_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts appended exactly once to a day-partitioned folder table."""
     base = run_folder(spark, "stream-facts")

@@ -11,6 +11,7 @@ from rechargewatch.streaming.records import (
     RawTailBatch,
     retained_daily_overview,
     start_batches,
+    start_passthrough,
 )
 from rechargewatch.streaming.stateful import (
     daily_overview_updates,
@@ -40,6 +41,7 @@ __all__ = [
     "running_totals_stream",
     "start_batches",
     "start_monitor",
+    "start_passthrough",
     "start_snapshot",
     "start_upsert",
     "top_provinces_shape",

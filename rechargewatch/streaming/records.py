@@ -100,3 +100,22 @@ def retained_daily_overview(facts: DataFrame, retention: str = "48 hours") -> Da
         "successes",
         "latency_ms",
     )
+
+
+def start_passthrough(
+    messages: DataFrame, checkpoint: str, path: str | None = None, console: bool = False, **trigger
+) -> StreamingQuery:
+    """Emit each record's payload unchanged, one line per record.
+
+    With ``path`` the payloads go to a text folder through Spark's file sink,
+    whose commit log makes the output exactly-once across restarts; with
+    ``console`` they are printed, as a tail would.  NULL payloads (broker
+    tombstones) become empty lines.
+    """
+    lines = messages.select(F.coalesce(F.col("payload"), F.lit("")).alias("value"))
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
+    if console:
+        return writer.format("console").option("truncate", "false").start()
+    if path is None:
+        raise ValueError("give a text folder path or console=True")
+    return writer.format("text").start(path)

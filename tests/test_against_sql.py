@@ -70,6 +70,7 @@ OUTPUT_JOBS = [
 STREAM_JOBS = [
     "stream_ingest",
     "raw_tail_stream",
+    "stream_passthrough",
     "stream_running_totals",
     "stream_daily_overview",
     "stream_minute_trend",
