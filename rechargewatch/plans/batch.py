@@ -15,6 +15,7 @@ from rechargewatch.plans.tables import Tables
 from rechargewatch.schema import RECORD_KEY
 from rechargewatch.sources.logs import scan_json_log as _scan_json_log
 from rechargewatch.sources.offsets import resume_offsets as _resume_offsets
+from rechargewatch.sources.provinces import province_text_rejects as _province_text_rejects
 from rechargewatch.sources.provinces import provinces_from_text
 
 
@@ -210,6 +211,11 @@ def scan_province_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return provinces_from_text(Tables(data_dir).province_lines(spark))
 
 
+def province_text_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the province text dictionary left out because their code repeats."""
+    return _province_text_rejects(Tables(data_dir).province_lines(spark))
+
+
 def scan_province_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The province dimension from the configured mapping (fails on a repeat)."""
     return Tables(data_dir).provinces(spark)

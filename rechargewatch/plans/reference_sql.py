@@ -280,6 +280,15 @@ WITH lines AS (
 )
 SELECT province_code, any_value(province) AS province FROM split GROUP BY province_code HAVING count(*) = 1"""
 
+PROVINCE_TEXT_REJECTS_SQL = f"""
+WITH lines AS (
+  SELECT line_no, line, {_clean('line')} AS t FROM province_lines
+), split AS (
+  SELECT line_no, line, regexp_extract(t, '^(\\S+)', 1) AS province_code FROM lines WHERE t <> ''
+)
+SELECT line_no, line, province_code, 'repeated_code' AS reason
+FROM split WHERE province_code IN (SELECT province_code FROM split GROUP BY province_code HAVING count(*) > 1)"""
+
 SCAN_PROVINCE_MAPPING_SQL = "SELECT province_code, province FROM province_codes"
 
 OFFSET_LEDGER_SQL = """

@@ -12,6 +12,10 @@ from rechargewatch.sources.messages import read_messages
 from rechargewatch.sources.provinces import provinces_from_mapping, read_province_codes
 
 
+# Validated province mappings, per application and file.
+_CHECKED_DIMENSIONS: dict[tuple[str, str], DataFrame] = {}
+
+
 @dataclass(frozen=True)
 class Tables:
     """Paths of the input tables under ``folder``."""
@@ -37,9 +41,18 @@ class Tables:
         """The province dictionary as text lines."""
         return spark.read.parquet(self.path("province_lines")).select("line_no", "line")
 
-    def provinces(self, spark: SparkSession) -> DataFrame:
-        """The configured province mapping, validated (fails on a repeated code)."""
-        return provinces_from_mapping(read_province_codes(spark, self.path("province_codes")))
+    def provinces(self, spark: SparkSession, refresh: bool = False) -> DataFrame:
+        """The configured province mapping, validated (fails on a repeated code).
+
+        Validation and sizing run once per application and mapping file; later
+        jobs in the same application reuse the checked (lazy) DataFrame.
+        ``refresh`` validates again, for a mapping replaced while running.
+        """
+        path = self.path("province_codes")
+        key = (spark.sparkContext.applicationId, os.path.abspath(path) if "://" not in path else path)
+        if refresh or key not in _CHECKED_DIMENSIONS:
+            _CHECKED_DIMENSIONS[key] = provinces_from_mapping(read_province_codes(spark, path))
+        return _CHECKED_DIMENSIONS[key]
 
     def offset_saves(self, spark: SparkSession) -> DataFrame:
         """History of saved consumer positions."""
