@@ -14,14 +14,15 @@ IS_OBJECT = "_is_object"
 
 
 def parse_records(
-    records: DataFrame, keep: Sequence[str] = RECORD_KEY, text_col: str = "payload"
+    records: DataFrame, keep: Sequence[str] = RECORD_KEY, text_col: str = "payload", with_clean: bool = False
 ) -> DataFrame:
     """Every record with the eight fields and an ``_is_object`` flag.
 
     The payload is parsed exactly once.  Parsing happens inside a one-element
     ``inline`` generator: a filter on the parsed fields cannot be pushed
     below a generator, so Catalyst does not copy the (expensive) JSON parse
-    into the filter as it would through a plain projection.
+    into the filter as it would through a plain projection.  ``with_clean``
+    also returns the cleaned text as ``_clean``.
     """
     cleaned = clean_text(F.col(text_col))
     one = F.array(F.struct(cleaned.alias("_clean"), parse_payload(cleaned).alias("_json")))
@@ -29,6 +30,7 @@ def parse_records(
     ok = is_json_object(F.col("_clean"), F.col("_json"))
     return exploded.select(
         *keep,
+        *(["_clean"] if with_clean else []),
         ok.alias(IS_OBJECT),
         *[F.col("_json")[name].alias(name) for name in EVENT_FIELDS],
     )

@@ -223,7 +223,7 @@ def scan_province_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_ledger(spark: SparkSession, data_dir: str, group_id: str = "grp_monitor") -> DataFrame:
     """Next offset per topic partition for a consumer group."""
-    return audits.offset_ledger(Tables(data_dir).messages(spark), group_id)
+    return audits.offset_ledger(Tables(data_dir).messages(spark, for_parsing=False), group_id)
 
 
 def resume_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +246,7 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payloads delivered more than once, with their copy count."""
-    return audits.repeated_deliveries(Tables(data_dir).messages(spark))
+    return audits.repeated_deliveries(Tables(data_dir).messages(spark, for_parsing=False))
 
 
 def approx_distinct_orders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,9 +29,13 @@ class Tables:
     def messages_path(self) -> str:
         return self.path("topup_messages")
 
-    def messages(self, spark: SparkSession) -> DataFrame:
-        """Captured broker records."""
-        return read_messages(spark, self.messages_path)
+    def messages(self, spark: SparkSession, for_parsing: bool = True) -> DataFrame:
+        """Captured broker records.
+
+        ``for_parsing`` lets a coarse input be spread over all task slots
+        before the payloads are parsed; jobs that never parse pass False.
+        """
+        return read_messages(spark, self.messages_path, spread=for_parsing)
 
     def log_lines(self, spark: SparkSession) -> DataFrame:
         """Lines of the collected JSON-lines log files."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rechargewatch.functions.payload import clean_text, is_json_object, parse_payload
+from rechargewatch.operators.parse import IS_OBJECT, parse_records
 from rechargewatch.schema import CORRUPT_COLUMN, EVENT_FIELDS
 
 
@@ -58,18 +59,12 @@ def scan_json_log(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_
     byte-order mark and surrounding white space removed).  A line that is a
     JSON object gives its fields and a NULL ``corrupt_record``; any other
     line gives NULL fields and its stored text in ``corrupt_record``.  No
-    inference pass runs over the data.
+    inference pass runs over the data, and each line is parsed once.
     """
-    cleaned = lines.select(*keep, "line", clean_text(F.col("line")).alias("_clean"))
-    parsed = cleaned.where(F.col("_clean") != "").select(
-        *keep,
-        "line",
-        F.col("_clean"),
-        parse_payload(F.col("_clean")).alias("_json"),
-    )
-    ok = is_json_object(F.col("_clean"), F.col("_json"))
-    fields = [F.when(ok, F.col("_json")[name]).alias(name) for name in EVENT_FIELDS]
-    return parsed.select(
+    parsed = parse_records(lines, (*keep, "line"), text_col="line", with_clean=True)
+    ok = F.col(IS_OBJECT)
+    fields = [F.when(ok, F.col(name)).alias(name) for name in EVENT_FIELDS]
+    return parsed.where(F.col("_clean") != "").select(
         *keep, *fields, F.when(~ok, F.col("line")).alias("corrupt_record")
     )
 
