@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from rechargewatch.operators import reports
 from rechargewatch.operators.facts import classify, recharge_facts
 from rechargewatch.plans import batch
@@ -29,6 +31,23 @@ def test_payload_is_parsed_once(spark, small_dir):
         assert _plan(frame).count("from_json(") == 1
 
 
+PARSING_JOBS = [
+    "parse_events", "rejected_events", "recharge_facts", "daily_overview", "daily_overview_by_profile",
+    "top_provinces", "measures_rollup_by_time", "overall_totals", "scan_json_log", "ingest_accounting",
+    "province_code_audit", "late_arrival_profile",
+]
+
+
+@pytest.mark.parametrize("name", PARSING_JOBS)
+def test_every_job_parses_each_payload_once(spark, small_dir, name):
+    assert _plan(getattr(batch, name)(spark, small_dir)).count("from_json(") == 1
+
+
+def test_jobs_that_do_not_parse_read_no_payload(spark, small_dir):
+    plan = _plan(batch.offset_ledger(spark, small_dir))
+    assert "payload" not in plan and "Exchange RoundRobin" not in plan
+
+
 def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(batch.daily_overview(spark, small_dir))
     assert "ReadSchema: struct<payload:string>" in plan or "struct<payload:string>" in plan
