@@ -10,6 +10,7 @@ processing-time trigger instead.
 
 from __future__ import annotations
 
+import decimal
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rechargewatch import streaming as st
 from rechargewatch.plans.tables import Tables
+from rechargewatch.schema import FACT_SCHEMA, MESSAGE_SCHEMA
 from rechargewatch.session import run_folder
 from rechargewatch.sinks.fact_store import read_fact_table
 from rechargewatch.sinks.folders import BatchPartitionedTable, LatestByKeyTable, SnapshotTable
@@ -40,8 +42,17 @@ def _run(query) -> None:
         raise error
 
 
-def _empty(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
+def _empty(spark: SparkSession, schema, rows=()) -> DataFrame:
+    return spark.createDataFrame(list(rows), schema)
+
+
+def _or_empty(frame: DataFrame | None, spark: SparkSession, schema, rows=()) -> DataFrame:
+    """The stored result, or an empty one when the stream never ran a batch."""
+    return frame if frame is not None else _empty(spark, schema, rows)
+
+
+_TOP = "position int, province_code string, province string, orders bigint, success_pct double, all_succeeded int"
+_RAW = "topic string, kafka_partition int, kafka_offset bigint, payload string"
 
 
 _DAILY = "day string, orders bigint, amount decimal(28,2), successes bigint, latency_ms bigint"
@@ -102,7 +113,7 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         facts = st.facts_stream(message_stream(spark, data_dir), provinces)
         _run(st.start_upsert(st.daily_overview_updates(facts), table, checkpoint))
-    return table.read(spark)
+    return _or_empty(table.read(spark), spark, _DAILY)
 
 
 def stream_retention(spark: SparkSession, data_dir: str, retention: str = "48 hours") -> DataFrame:
@@ -121,7 +132,8 @@ def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     table = SnapshotTable(os.path.join(base, "result"))
     totals = st.running_totals_stream(message_stream(spark, data_dir))
     _run(st.start_snapshot(totals, table, os.path.join(base, "checkpoint")))
-    return table.read(spark)
+    zero = [(0, decimal.Decimal("0.00"), 0)]
+    return _or_empty(table.read(spark), spark, "orders bigint, amount decimal(28,2), successes bigint", zero)
 
 
 def stream_top_provinces(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -131,7 +143,7 @@ def stream_top_provinces(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
     facts = st.facts_stream(message_stream(spark, data_dir), Tables(data_dir).provinces(spark))
     _run(st.start_snapshot(st.province_counts(facts), table, os.path.join(base, "checkpoint"),
                            shape=st.top_provinces_shape(n)))
-    return table.read(spark)
+    return _or_empty(table.read(spark), spark, _TOP)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, topics=("topup_notify", "topup-notify-bulk")) -> DataFrame:
@@ -140,7 +152,8 @@ def stream_ingest(spark: SparkSession, data_dir: str, topics=("topup_notify", "t
     table = BatchPartitionedTable(os.path.join(base, "records"))
     stream = message_stream(spark, data_dir, topics=list(topics))
     _run(st.start_batches(stream, lambda frame, batch_id: table.write(frame, batch_id), os.path.join(base, "ck")))
-    return table.read(spark).select("topic", "kafka_partition", "kafka_offset", "broker_ts", "payload")
+    stored = _or_empty(table.read(spark), spark, MESSAGE_SCHEMA)
+    return stored.select("topic", "kafka_partition", "kafka_offset", "broker_ts", "payload")
 
 
 def raw_tail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +161,7 @@ def raw_tail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_folder(spark, "raw-tail")
     handler = st.RawTailBatch(os.path.join(base, "records"), os.path.join(base, "offsets"))
     _run(st.start_batches(message_stream(spark, data_dir), handler, os.path.join(base, "checkpoint")))
-    return handler.records.read(spark).select("topic", "kafka_partition", "kafka_offset", "payload")
+    return _or_empty(handler.records.read(spark), spark, _RAW).select("topic", "kafka_partition", "kafka_offset", "payload")
 
 
 def stream_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +179,8 @@ def stream_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
         Tables(data_dir).provinces(spark), os.path.join(base, "facts"), os.path.join(base, "quarantine")
     )
     _run(st.start_batches(message_stream(spark, data_dir), handler, os.path.join(base, "checkpoint")))
+    if handler.facts.read(spark) is None:
+        return _empty(spark, FACT_SCHEMA)
     return read_fact_table(spark, handler.facts.path, with_batch=True)
 
 
