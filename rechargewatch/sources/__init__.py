@@ -12,6 +12,7 @@ from rechargewatch.sources.provinces import (
     provinces_from_text,
     province_text_rejects,
     read_province_codes,
+    read_province_file,
 )
 
 __all__ = [
@@ -24,6 +25,7 @@ __all__ = [
     "read_message_stream",
     "read_messages",
     "read_province_codes",
+    "read_province_file",
     "register_inferred_log",
     "resume_offsets",
     "scan_json_log",

@@ -22,6 +22,18 @@ def read_province_codes(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_province_file(spark: SparkSession, path: str) -> DataFrame:
+    """A province dictionary text file as numbered lines ``line_no, line``.
+
+    Feed the result to :func:`provinces_from_text`.  The file is small, so it
+    is read whole and split into lines, which keeps exact line numbers.
+    """
+    files = spark.read.text(path, wholetext=True)
+    body = F.regexp_replace(F.col("value"), "\n$", "")
+    lines = files.select(F.posexplode(F.split(body, "\n")).alias("_pos", "line"))
+    return lines.select((F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+
+
 class RepeatedCodeError(ValueError):
     """A province code occurs more than once in a mapping."""
 

@@ -228,3 +228,16 @@ def test_starting_offsets_from_saved_positions(spark):
     assert offsets == {"topup-notify-bulk": {1: 500}, "topup_notify": {0: 9}}
     options = kafka_stream_options("b:1", ["topup_notify", "topup-notify-bulk"], offsets)
     assert json.loads(options["startingOffsets"]) == {"topup-notify-bulk": {"1": 500}, "topup_notify": {"0": 9}}
+
+
+def test_province_dictionary_file(spark, scratch):
+    from rechargewatch.sources.provinces import read_province_file
+
+    path = os.path.join(scratch, "city.txt")
+    with open(path, "w", encoding="utf-8", newline="") as handle:
+        # Made-up dictionary: a blank line, a double space, CRLF ends and a repeated code.
+        handle.write("101 Arvenmark\r\n\r\n225  Marrowdale\r\n165 Galdrin\r\n165 Galdrin-Nord\r\n372 Čermin\r\n")
+    lines = read_province_file(spark, path)
+    assert [r["line_no"] for r in lines.orderBy("line_no").collect()] == [1, 2, 3, 4, 5, 6]
+    got = sorted(tuple(r) for r in provinces_from_text(lines).collect())
+    assert got == [("101", "Arvenmark"), ("225", "Marrowdale"), ("372", "Čermin")]
