@@ -93,6 +93,7 @@ def read_message_stream(
     file_glob: str | None = None,
     topics: Iterable[str] | None = None,
     max_files_per_trigger: int | None = None,
+    starting_offsets: Mapping[str, Mapping[int, int]] | None = None,
 ) -> DataFrame:
     """Broker records as a streaming DataFrame.
 
@@ -100,7 +101,10 @@ def read_message_stream(
     broker, or a ``folder`` of Parquet files of captured records; new files
     in the folder are read once each, in modification order, at most
     ``max_files_per_trigger`` per micro-batch.  ``topics`` keeps only
-    records of those topics.
+    records of those topics.  For a folder, ``starting_offsets`` (per topic
+    and partition, as saved by a consumer) skips the records before those
+    positions; partitions not listed start at their first record.  On Kafka
+    the same positions go into the ``startingOffsets`` option instead.
     """
     if (kafka is None) == (folder is None):
         raise ValueError("give exactly one of kafka or folder")
@@ -122,9 +126,23 @@ def read_message_stream(
         stream = reader.parquet(folder).select(*ENVELOPE)
     if topics is not None:
         stream = stream.where(F.col("topic").isin(list(topics)))
+    if starting_offsets and folder is not None:
+        stream = stream.where(from_positions(starting_offsets))
     return stream
 
 
+def from_positions(starting_offsets: Mapping[str, Mapping[int, int]]):
+    """True for records at or after the given position of their partition."""
+    listed = F.lit(False)
+    after = F.lit(False)
+    for topic, partitions in starting_offsets.items():
+        for partition, offset in partitions.items():
+            here = (F.col("topic") == F.lit(topic)) & (F.col("kafka_partition") == F.lit(int(partition)))
+            listed = listed | here
+            after = after | (here & (F.col("kafka_offset") >= F.lit(int(offset))))
+    return after | ~listed
+
+
 def split_table_path(path: str) -> tuple[str, str]:
     """Folder and file name of a single-file table, for a folder stream."""
     path = path.rstrip("/")

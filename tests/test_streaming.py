@@ -187,3 +187,21 @@ def test_stream_and_batch_share_the_fact_builder(spark, small_dir):
     tables = Tables(small_dir)
     batch_facts = facts_ops.recharge_facts(tables.messages(spark), tables.provinces(spark))
     assert reports.daily_overview(batch_facts).count() > 0
+
+
+def test_first_start_from_saved_positions(spark, small_dir, stream_folder):
+    import pyarrow.parquet as pq_
+
+    table = pq_.read_table(os.path.join(small_dir, "topup_messages.parquet"))
+    first = {}
+    for topic, partition, offset in zip(table["topic"].to_pylist(), table["kafka_partition"].to_pylist(),
+                                        table["kafka_offset"].to_pylist()):
+        first[(topic, partition)] = min(offset, first.get((topic, partition), offset))
+    (topic, partition), start = sorted(first.items())[0]
+    positions = {topic: {partition: start + 5}}
+    stream = read_message_stream(spark, folder=stream_folder, starting_offsets=positions)
+    query = stream.writeStream.format("memory").queryName("from_positions").trigger(availableNow=True).start()
+    _run(query)
+    seen = spark.sql("SELECT topic, kafka_partition, kafka_offset FROM from_positions").collect()
+    assert len(seen) == table.num_rows - 5
+    assert all(r["kafka_offset"] >= start + 5 for r in seen if (r["topic"], r["kafka_partition"]) == (topic, partition))
