@@ -16,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Skip recording the Python call site of every DataFrame function: it
+    # costs a few JVM round trips per column expression while plans are built.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
