@@ -30,18 +30,30 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
     return lines.select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
 
 
-def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+def _unnumbered_lines(lines: DataFrame) -> DataFrame:
+    return lines.select(
+        F.input_file_name().alias("file_name"), F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line")
+    )
+
+
+def read_log_files(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """Log files as ``file_name, line_no, line``.
 
-    Each file is read whole and split into numbered lines, so line numbers
-    are exact; this suits hourly collector files.  Line ends ``\\n`` and
-    ``\\r\\n`` are both accepted (the ``\\r`` stays and is cleaned later).
+    With ``numbered`` each file is read whole and split into numbered lines,
+    so line numbers are exact; this suits hourly collector files of up to a
+    few hundred megabytes.  For larger files pass ``numbered=False``: lines
+    are then read by splittable ranges, in parallel within a file, and
+    ``line_no`` is NULL.  Line ends ``\\n`` and ``\\r\\n`` are both accepted.
     """
-    return _numbered_lines(spark.read.text(path, wholetext=True))
+    if numbered:
+        return _numbered_lines(spark.read.text(path, wholetext=True))
+    return _unnumbered_lines(spark.read.text(path))
 
 
-def read_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New log files arriving in ``folder`` as a stream of numbered lines.
+def read_log_stream(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, numbered: bool = True
+) -> DataFrame:
+    """New log files arriving in ``folder`` as a stream of lines (see :func:`read_log_files`).
 
     Each file is read once, across restarts (the checkpoint remembers it),
     at most ``max_files_per_trigger`` files per micro-batch.
@@ -49,7 +61,9 @@ def read_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return _numbered_lines(reader.text(folder, wholetext=True))
+    if numbered:
+        return _numbered_lines(reader.text(folder, wholetext=True))
+    return _unnumbered_lines(reader.text(folder))
 
 
 def scan_json_log(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:

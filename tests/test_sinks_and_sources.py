@@ -241,3 +241,14 @@ def test_province_dictionary_file(spark, scratch):
     assert [r["line_no"] for r in lines.orderBy("line_no").collect()] == [1, 2, 3, 4, 5, 6]
     got = sorted(tuple(r) for r in provinces_from_text(lines).collect())
     assert got == [("101", "Arvenmark"), ("225", "Marrowdale"), ("372", "Čermin")]
+
+
+def test_large_log_files_can_be_read_without_line_numbers(spark, scratch):
+    folder = os.path.join(scratch, "logs")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "topup_20260301_09.log"), "w", encoding="utf-8", newline="") as handle:
+        # Made-up log file with CRLF line ends.
+        handle.write(event(orderId="a") + "\r\n" + event(orderId="b") + "\r\n")
+    rows = scan_json_log(read_log_files(spark, folder, numbered=False)).collect()
+    assert sorted(r["orderId"] for r in rows) == ["a", "b"]
+    assert all(r["line_no"] is None for r in rows)
