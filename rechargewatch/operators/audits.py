@@ -43,6 +43,21 @@ def province_code_audit(records: DataFrame, provinces: DataFrame) -> DataFrame:
 MAX_BROADCAST_CANDIDATES = 2_000_000
 
 
+def reject_reasons_by_day(classified: DataFrame) -> DataFrame:
+    """Rejected records per arrival day (UTC) and reason, from a classified frame.
+
+    A trend of feed quality: which kinds of bad records arrive, and when.
+    ``classified`` must carry ``broker_ts``; the arrival day is its UTC date.
+    """
+    rejected = classified.where(~F.col("outcome").isin("kept", "dropped"))
+    epoch_day = F.floor(F.unix_millis(F.col("broker_ts")) / F.lit(_MS_PER_DAY)).cast("int")
+    return (
+        rejected.groupBy(epoch_day.alias("_day"), F.col("outcome").alias("reason"))
+        .agg(F.count(F.lit(1)).alias("records"))
+        .select(F.date_format(F.date_from_unix_date("_day"), "yyyyMMdd").alias("arrival_day"), "reason", "records")
+    )
+
+
 def repeated_deliveries(records: DataFrame, max_broadcast_candidates: int = MAX_BROADCAST_CANDIDATES) -> DataFrame:
     """Payload texts delivered more than once, with the number of copies.
 

@@ -244,6 +244,13 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.late_arrival_profile(with_arrival)
 
 
+def reject_reasons_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected records per arrival day and reason (standard profile)."""
+    tables = Tables(data_dir)
+    classified = facts.classify(tables.messages(spark), tables.provinces(spark), "standard", extra=("broker_ts",))
+    return audits.reject_reasons_by_day(classified)
+
+
 def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payloads delivered more than once, with their copy count."""
     return audits.repeated_deliveries(Tables(data_dir).messages(spark, for_parsing=False))

@@ -318,6 +318,11 @@ SELECT day, count(*) AS orders,
        max(epoch_ms(broker_ts) - epoch_ms(request_ts)) AS max_delay_ms
 FROM facts GROUP BY day"""
 
+REJECT_REASONS_BY_DAY_SQL = _with_classified("standard") + """
+SELECT strftime(CAST(broker_ts AT TIME ZONE 'UTC' AS DATE), '%Y%m%d') AS arrival_day, outcome AS reason,
+       count(*) AS records
+FROM classified WHERE outcome NOT IN ('kept', 'dropped') GROUP BY ALL"""
+
 REPEATED_DELIVERIES_SQL = """
 SELECT payload, count(*) AS copies FROM topup_messages WHERE payload IS NOT NULL
 GROUP BY payload HAVING count(*) >= 2"""

@@ -52,6 +52,7 @@ BATCH_JOBS = [
     "province_code_audit",
     "late_arrival_profile",
     "repeated_deliveries",
+    "reject_reasons_by_day",
     "ingest_accounting",
 ]
 
