@@ -42,13 +42,10 @@ def shared_folder(spark: SparkSession) -> str:
     absent -- a local session, as in tests -- a fresh folder is made and
     registered as the checkpoint folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rechargewatch-"))
         configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="rechargewatch-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-        spark.sparkContext.setCheckpointDir(configured)
     return configured
 
 
