@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rechargewatch.functions.times import epoch_millis_ntz
 from rechargewatch.operators import reports
 from rechargewatch.operators.audits import offset_ledger
 from rechargewatch.operators.facts import classify, kept_facts, rejects_of, text_for_rejects_only
@@ -86,15 +87,19 @@ def retained_daily_overview(facts: DataFrame, retention: str = "48 hours") -> Da
     ``update`` mode to see open days change, or ``append`` mode to emit
     each day once, when its window closes.
     """
-    event_time = F.col("request_ts").cast("timestamp")
+    # The wall-clock request time read as a UTC instant, so day windows (which
+    # Spark aligns to UTC midnight) are exactly the request days, whatever
+    # the session time zone.
+    event_time = F.timestamp_millis(epoch_millis_ntz(F.col("request_ts")))
     timed = facts.withColumn("_event_time", event_time)
     windowed = (
         timed.withWatermark("_event_time", retention)
         .groupBy(F.window("_event_time", "1 day").alias("_window"))
         .agg(*reports.measure_columns())
     )
+    epoch_day = F.floor(F.unix_seconds(F.col("_window.start")) / F.lit(86_400)).cast("int")
     return windowed.select(
-        F.date_format(F.col("_window.start"), "yyyyMMdd").alias("day"),
+        F.date_format(F.date_from_unix_date(epoch_day), "yyyyMMdd").alias("day"),
         "orders",
         "amount",
         "successes",
