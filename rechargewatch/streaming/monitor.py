@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -198,24 +199,19 @@ class MonitorBatch:
         )
         classified = text_for_rejects_only(classified, self.text_col).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            facts = kept_facts(classified, key=self.key)
+            # The quarantine write parses the batch once and fills the cache;
+            # the other outputs then read the cached rows.
             outputs.quarantine.write(rejects_of(classified, self.key, self.text_col), batch_id)
-            self._batch_reports(facts, batch_id)
-
+            facts = kept_facts(classified, key=self.key)
             partial = _grain_totals(facts, self.profile)
-            previous = self._previous_totals(spark, batch_id)
-            combined = partial if previous is None else previous.unionByName(partial)
-            totals = combined.groupBy("grain", "bucket").agg(
-                *[F.sum(c).alias(c) for c in _SUMS]
-            ).select(
-                "grain",
-                "bucket",
-                F.col("orders").cast("long").alias("orders"),
-                F.col("amount").cast("decimal(28,2)").alias("amount"),
-                F.col("successes").cast("long").alias("successes"),
-                F.col("latency_ms").cast("long").alias("latency_ms"),
-            )
-            totals.write.mode("overwrite").parquet(outputs.totals_snapshot(batch_id))
+
+            # Independent outputs run as concurrent Spark jobs, so their
+            # fixed per-job costs overlap instead of adding up.
+            writes = [lambda: self._write_totals(spark, partial, batch_id)]
+            writes += [lambda w=w: w() for w in self._batch_report_writes(facts, batch_id)]
+            with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+                for future in [pool.submit(w) for w in writes]:
+                    future.result()
 
             snapshot = spark.read.parquet(outputs.totals_snapshot(batch_id))
             changed = snapshot.join(partial.select("grain", "bucket"), ["grain", "bucket"], "left_semi")
@@ -227,24 +223,42 @@ class MonitorBatch:
         finally:
             classified.unpersist()
 
-    def _batch_reports(self, facts: DataFrame, batch_id: int) -> None:
-        outputs = self.outputs
+    def _write_totals(self, spark: SparkSession, partial: DataFrame, batch_id: int) -> None:
+        """Snapshot ``batch_id`` = snapshot ``batch_id - 1`` plus this batch's sums."""
+        previous = self._previous_totals(spark, batch_id)
+        combined = partial if previous is None else previous.unionByName(partial)
+        totals = combined.groupBy("grain", "bucket").agg(*[F.sum(c).alias(c) for c in _SUMS]).select(
+            "grain",
+            "bucket",
+            F.col("orders").cast("long").alias("orders"),
+            F.col("amount").cast("decimal(28,2)").alias("amount"),
+            F.col("successes").cast("long").alias("successes"),
+            F.col("latency_ms").cast("long").alias("latency_ms"),
+        )
+        totals.write.mode("overwrite").parquet(self.outputs.totals_snapshot(batch_id))
+
+    def _batch_report_writes(self, facts: DataFrame, batch_id: int) -> list:
+        """The per-batch report writes of this profile, as callables."""
         if self.profile.name == "exact":
-            outputs.batch_report("daily_overview").write(reports.daily_overview(facts), batch_id)
-            outputs.batch_report("hourly_trend").write(reports.hourly_trend(facts), batch_id)
-            outputs.batch_report("failures_by_province").write(reports.failures_by_province(facts), batch_id)
-            return
-        if self.profile.name == "gated":
-            outputs.batch_report("failures_by_province_hour_of_day").write(
-                reports.failures_by_province_hour_of_day(facts), batch_id
-            )
-            outputs.batch_report("hour_of_day_volume").write(reports.hour_of_day_volume(facts), batch_id)
+            chosen = {
+                "daily_overview": reports.daily_overview(facts),
+                "hourly_trend": reports.hourly_trend(facts),
+                "failures_by_province": reports.failures_by_province(facts),
+            }
+        elif self.profile.name == "gated":
+            chosen = {
+                "failures_by_province_hour_of_day": reports.failures_by_province_hour_of_day(facts),
+                "hour_of_day_volume": reports.hour_of_day_volume(facts),
+                "top_provinces": reports.top_provinces(facts, self.top_n),
+            }
         else:
-            outputs.batch_report("failures_by_province_hour").write(
-                reports.failures_by_province_hour(facts), batch_id
-            )
-            outputs.batch_report("hourly_volume").write(reports.hourly_volume(facts), batch_id)
-        outputs.batch_report("top_provinces").write(reports.top_provinces(facts, self.top_n), batch_id)
+            chosen = {
+                "failures_by_province_hour": reports.failures_by_province_hour(facts),
+                "hourly_volume": reports.hourly_volume(facts),
+                "top_provinces": reports.top_provinces(facts, self.top_n),
+            }
+        table = self.outputs.batch_report
+        return [lambda name=name, frame=frame: table(name).write(frame, batch_id) for name, frame in chosen.items()]
 
 
 def start_monitor(
