@@ -13,8 +13,6 @@ micro-batch id, so a replayed batch rewrites instead of adding.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -122,12 +120,3 @@ def top_provinces_shape(n: int = 10):
         return reports.rank_top_provinces(counts, n)
 
     return shape
-
-
-def keys_of(report: str) -> Sequence[str]:
-    """Key columns of the update-mode reports."""
-    return {
-        "daily_overview": ("day",),
-        "minute_trend": ("minute",),
-        "failures_by_province_hour": ("province", "hour"),
-    }[report]

@@ -205,3 +205,16 @@ def test_first_start_from_saved_positions(spark, small_dir, stream_folder):
     seen = spark.sql("SELECT topic, kafka_partition, kafka_offset FROM from_positions").collect()
     assert len(seen) == table.num_rows - 5
     assert all(r["kafka_offset"] >= start + 5 for r in seen if (r["topic"], r["kafka_partition"]) == (topic, partition))
+
+
+def test_kafka_source_is_requested_by_name(spark):
+    from rechargewatch.sources.messages import kafka_stream_options
+
+    options = kafka_stream_options("localhost:9", ["topup_notify"])
+    try:
+        stream = read_message_stream(spark, kafka=options)
+    except Exception as error:  # the connector jar is not on this classpath
+        assert "kafka" in str(error).lower()
+    else:
+        assert stream.isStreaming and stream.columns == ["topic", "kafka_partition", "kafka_offset", "broker_ts",
+                                                         "payload"]
