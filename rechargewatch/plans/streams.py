@@ -31,7 +31,12 @@ def message_stream(
     """The captured broker records of ``data_dir`` as a stream."""
     folder, name = split_table_path(Tables(data_dir).messages_path)
     return read_message_stream(
-        spark, folder=folder, file_glob=name, max_files_per_trigger=max_files_per_trigger, topics=topics
+        spark,
+        folder=folder,
+        file_glob=name,
+        max_files_per_trigger=max_files_per_trigger,
+        topics=topics,
+        spread_partitions=spark.sparkContext.defaultParallelism,
     )
 
 

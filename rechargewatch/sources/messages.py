@@ -94,6 +94,7 @@ def read_message_stream(
     topics: Iterable[str] | None = None,
     max_files_per_trigger: int | None = None,
     starting_offsets: Mapping[str, Mapping[int, int]] | None = None,
+    spread_partitions: int | None = None,
 ) -> DataFrame:
     """Broker records as a streaming DataFrame.
 
@@ -105,6 +106,9 @@ def read_message_stream(
     and partition, as saved by a consumer) skips the records before those
     positions; partitions not listed start at their first record.  On Kafka
     the same positions go into the ``startingOffsets`` option instead.
+    ``spread_partitions`` spreads each micro-batch of a folder source over
+    that many tasks before parsing, for folders of few large files (Kafka
+    does the same without a shuffle through ``minPartitions``).
     """
     if (kafka is None) == (folder is None):
         raise ValueError("give exactly one of kafka or folder")
@@ -124,6 +128,8 @@ def read_message_stream(
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
         stream = reader.parquet(folder).select(*ENVELOPE)
+        if spread_partitions:
+            stream = stream.repartition(int(spread_partitions))
     if topics is not None:
         stream = stream.where(F.col("topic").isin(list(topics)))
     if starting_offsets and folder is not None:
