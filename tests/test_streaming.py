@@ -218,3 +218,16 @@ def test_kafka_source_is_requested_by_name(spark):
     else:
         assert stream.isStreaming and stream.columns == ["topic", "kafka_partition", "kafka_offset", "broker_ts",
                                                          "payload"]
+
+
+def test_reversed_arrival_order_gives_the_same_counters(spark, small_dir, scratch):
+    folder = os.path.join(scratch, "incoming")
+    paths = split_by_arrival(os.path.join(small_dir, "topup_messages.parquet"), folder, 4)
+    now = time.time() - 500
+    for i, path in enumerate(reversed(paths)):
+        os.utime(path, (now + i, now + i))  # newest records are read first
+    provinces = Tables(small_dir).provinces(spark)
+    outputs = st.MonitorOutputs(os.path.join(scratch, "out"))
+    stream = read_message_stream(spark, folder=folder, max_files_per_trigger=1)
+    _run(st.start_monitor(stream, provinces, outputs, os.path.join(scratch, "ck")))
+    assert diff(outputs.counters.read(spark), small_dir, sql.STREAM_MONITOR_SQL) == ""
