@@ -189,6 +189,8 @@ REJECTED_EVENTS_SQL = _with_classified("standard") + """
 SELECT topic, kafka_partition, kafka_offset, raw_text AS payload, outcome AS reason
 FROM classified WHERE outcome NOT IN ('kept', 'dropped')"""
 
+MONITOR_QUARANTINE_SQL = REJECTED_EVENTS_SQL
+
 INGEST_ACCOUNTING_SQL = _with_classified("standard") + """
 SELECT topic, kafka_partition, outcome, count(*) AS records FROM classified GROUP BY ALL"""
 

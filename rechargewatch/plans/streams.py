@@ -219,6 +219,14 @@ def stream_monitor_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return _monitor(spark, data_dir, "exact", "monitor-exact").counters.read(spark)
 
 
+def monitor_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records the standard monitor quarantined, with their reason (all batches)."""
+    stored = _monitor(spark, data_dir, "standard", "monitor-quarantine").quarantine.read(spark)
+    if stored is None:
+        return _empty(spark, "topic string, kafka_partition int, kafka_offset bigint, payload string, reason string")
+    return stored.select("topic", "kafka_partition", "kafka_offset", "payload", "reason")
+
+
 def stream_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-batch failures by province and hour written by the standard monitor."""
     outputs = _monitor(spark, data_dir, "standard", "monitor-batches")

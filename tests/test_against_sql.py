@@ -84,6 +84,7 @@ STREAM_JOBS = [
     "stream_monitor_exact",
     "stream_resume",
     "stream_bounded_catchup",
+    "monitor_quarantine",
 ]
 
 
