@@ -118,6 +118,18 @@ def daily_overview_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.measures_by_profile(flagged, ["day"], profiles)
 
 
+def daily_overview_text_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard daily overview with provinces from the text dictionary.
+
+    Codes that the dictionary repeats are left out of the dimension, so
+    their records are rejected as unknown provinces instead of being joined
+    to an arbitrary name.
+    """
+    tables = Tables(data_dir)
+    provinces = provinces_from_text(tables.province_lines(spark))
+    return reports.daily_overview(facts.recharge_facts(tables.messages(spark), provinces, "standard"))
+
+
 def orders_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per calendar minute (standard)."""
     return reports.orders_per_minute(_facts(spark, data_dir))

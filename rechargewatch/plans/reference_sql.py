@@ -67,7 +67,7 @@ def _prepared() -> str:
   )"""
 
 
-def _classified(profile: str) -> str:
+def _classified(profile: str, dimension: str = "province_codes") -> str:
     match = "match_cs" if profile == "exact" else "match_ci"
     fee_checked = "true" if profile == "exact" else "bussinessRst = '0000'"
     gated = (
@@ -89,7 +89,7 @@ def _classified(profile: str) -> str:
             WHEN request_ts IS NULL THEN 'bad_request_time'
             WHEN notify_ts IS NULL THEN 'bad_notify_time'
             ELSE 'kept' END AS outcome
-    FROM prepared p LEFT JOIN province_codes c ON p.provinceCode = c.province_code
+    FROM prepared p LEFT JOIN {dimension} c ON p.provinceCode = c.province_code
   )"""
 
 
@@ -111,9 +111,15 @@ def _facts(profile: str, keep: str) -> str:
   )"""
 
 
-def _with_facts(profile: str, source: str = "topup_messages", text: str = "payload", keep: str = _MESSAGE_KEEP) -> str:
+def _with_facts(
+    profile: str,
+    source: str = "topup_messages",
+    text: str = "payload",
+    keep: str = _MESSAGE_KEEP,
+    dimension: str = "province_codes",
+) -> str:
     return "WITH" + ",".join(
-        [_parsed(source, text, keep), _prepared(), _classified(profile), _facts(profile, keep)]
+        [_parsed(source, text, keep), _prepared(), _classified(profile, dimension), _facts(profile, keep)]
     )
 
 
@@ -291,6 +297,10 @@ WITH lines AS (
 SELECT line_no, line, province_code, 'repeated_code' AS reason
 FROM split WHERE province_code IN (SELECT province_code FROM split GROUP BY province_code HAVING count(*) > 1)"""
 
+DAILY_OVERVIEW_TEXT_DIMENSION_SQL = _with_facts(
+    "standard", dimension=f"({SCAN_PROVINCE_TEXT_SQL})"
+) + f"\nSELECT day, {_MEASURES} FROM facts GROUP BY day"
+
 SCAN_PROVINCE_MAPPING_SQL = "SELECT province_code, province FROM province_codes"
 
 OFFSET_LEDGER_SQL = """

@@ -27,6 +27,7 @@ BATCH_JOBS = [
     "recharge_facts_exact",
     "daily_overview",
     "daily_overview_by_profile",
+    "daily_overview_text_dimension",
     "orders_per_minute",
     "orders_per_minute_of_hour",
     "minute_revenue",
