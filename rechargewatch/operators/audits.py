@@ -58,6 +58,41 @@ def reject_reasons_by_day(classified: DataFrame) -> DataFrame:
     )
 
 
+# Upper bounds (exclusive, in milliseconds) of the latency buckets, in order;
+# negative latencies form their own bucket.
+LATENCY_BUCKETS = (("under_1s", 1_000), ("1s_to_5s", 5_000), ("5s_to_60s", 60_000))
+
+
+def latency_buckets_by_day(facts: DataFrame) -> DataFrame:
+    """Facts per request day in latency buckets: negative, <1 s, 1-5 s, 5-60 s, >=60 s.
+
+    One aggregation of conditional counts per day (no fan-out).
+    """
+    latency = F.col("latency_ms")
+    counts = [F.count_if(latency < 0).alias("negative")]
+    lower = F.lit(0)
+    for name, upper in LATENCY_BUCKETS:
+        counts.append(F.count_if((latency >= lower) & (latency < upper)).alias(name))
+        lower = F.lit(upper)
+    counts.append(F.count_if(latency >= lower).alias("over_60s"))
+    return facts.groupBy("day").agg(F.count(F.lit(1)).alias("orders"), *counts)
+
+
+def renotified_orders(facts: DataFrame) -> DataFrame:
+    """Order ids carried by more than one fact: repeats or re-notifications.
+
+    ``facts`` counts the facts with the id and ``request_times`` their
+    distinct request times (more than one means different notifications,
+    not a repeated delivery).  NULL ids are not orders of their own.
+    """
+    return (
+        facts.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("facts"), F.count_distinct("request_ts").alias("request_times"))
+        .where(F.col("facts") >= 2)
+    )
+
+
 def repeated_deliveries(records: DataFrame, max_broadcast_candidates: int = MAX_BROADCAST_CANDIDATES) -> DataFrame:
     """Payload texts delivered more than once, with the number of copies.
 

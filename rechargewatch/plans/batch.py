@@ -263,6 +263,16 @@ def reject_reasons_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reject_reasons_by_day(classified)
 
 
+def latency_buckets_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard facts per request day in processing-latency buckets."""
+    return audits.latency_buckets_by_day(_facts(spark, data_dir))
+
+
+def renotified_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids on more than one standard fact, with their distinct request times."""
+    return audits.renotified_orders(_facts(spark, data_dir))
+
+
 def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payloads delivered more than once, with their copy count."""
     return audits.repeated_deliveries(Tables(data_dir).messages(spark, for_parsing=False))

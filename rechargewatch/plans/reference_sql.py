@@ -335,6 +335,19 @@ SELECT strftime(CAST(broker_ts AT TIME ZONE 'UTC' AS DATE), '%Y%m%d') AS arrival
        count(*) AS records
 FROM classified WHERE outcome NOT IN ('kept', 'dropped') GROUP BY ALL"""
 
+LATENCY_BUCKETS_BY_DAY_SQL = _with_facts("standard") + """
+SELECT day, count(*) AS orders,
+       count(*) FILTER (WHERE latency_ms < 0) AS negative,
+       count(*) FILTER (WHERE latency_ms >= 0 AND latency_ms < 1000) AS under_1s,
+       count(*) FILTER (WHERE latency_ms >= 1000 AND latency_ms < 5000) AS "1s_to_5s",
+       count(*) FILTER (WHERE latency_ms >= 5000 AND latency_ms < 60000) AS "5s_to_60s",
+       count(*) FILTER (WHERE latency_ms >= 60000) AS over_60s
+FROM facts GROUP BY day"""
+
+RENOTIFIED_ORDERS_SQL = _with_facts("standard") + """
+SELECT order_id, count(*) AS facts, count(DISTINCT request_ts) AS request_times
+FROM facts WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) >= 2"""
+
 REPEATED_DELIVERIES_SQL = """
 SELECT payload, count(*) AS copies FROM topup_messages WHERE payload IS NOT NULL
 GROUP BY payload HAVING count(*) >= 2"""

@@ -54,6 +54,8 @@ BATCH_JOBS = [
     "late_arrival_profile",
     "repeated_deliveries",
     "reject_reasons_by_day",
+    "latency_buckets_by_day",
+    "renotified_orders",
     "ingest_accounting",
 ]
 
