@@ -90,3 +90,48 @@ class SnapshotTable:
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         return read_or_none(spark, self.path)
+
+
+class RingSnapshots:
+    """Whole-state snapshots per micro-batch kept in a small ring of slots.
+
+    Snapshot ``n`` goes to slot ``n % slots``, so storage stays bounded by
+    ``slots`` snapshots however long a stream runs, and no file is ever
+    deleted: a slot is simply overwritten three batches later.  Each slot
+    holds the rows and a one-row marker naming its batch, written after the
+    rows; a snapshot counts only when its marker names the batch asked for,
+    so a slot left half-written by a failed batch is never mistaken for a
+    finished one (the failed batch is replayed and rewrites it).
+    """
+
+    def __init__(self, path: str, slots: int = 3):
+        if slots < 2:
+            raise ValueError("a ring needs at least two slots")
+        self.path = path
+        self.slots = slots
+
+    def _slot(self, batch_id: int) -> str:
+        return f"{self.path}/slot={int(batch_id) % self.slots}"
+
+    def write(self, frame: DataFrame, batch_id: int) -> None:
+        slot = self._slot(batch_id)
+        frame.write.mode("overwrite").parquet(f"{slot}/rows")
+        marker = frame.sparkSession.range(1).select(F.lit(int(batch_id)).cast("long").alias(SEQUENCE))
+        marker.write.mode("overwrite").parquet(f"{slot}/marker")
+
+    def read(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """Snapshot ``batch_id``, or None when that slot holds another batch."""
+        slot = self._slot(batch_id)
+        marker = read_or_none(spark, f"{slot}/marker")
+        if marker is None or marker.first()[SEQUENCE] != int(batch_id):
+            return None
+        return spark.read.parquet(f"{slot}/rows")
+
+    def latest(self, spark: SparkSession) -> DataFrame | None:
+        """The most recent complete snapshot."""
+        found = []
+        for slot in range(self.slots):
+            marker = read_or_none(spark, f"{self.path}/slot={slot}/marker")
+            if marker is not None:
+                found.append(marker.first()[SEQUENCE])
+        return self.read(spark, max(found)) if found else None

@@ -8,10 +8,11 @@ on disk while all outputs are written from them:
   for the gated layout the hour-of-day volume) go to tables keyed by
   ``batch_id``;
 * the next offset per topic partition is recorded for the consumer group;
-* cumulative totals are carried forward as a snapshot per batch: snapshot
-  ``n`` is snapshot ``n-1`` plus batch ``n``'s partial sums.  Micro-batch
-  ids are consecutive, so the previous snapshot is found by id alone; a
-  replayed batch recomputes the same snapshot from the same inputs;
+* cumulative totals (and the offset ledger) are carried forward as a
+  snapshot per batch: snapshot ``n`` is snapshot ``n-1`` plus batch ``n``.
+  Micro-batch ids are consecutive, so the previous snapshot is found by id
+  alone; a replayed batch recomputes the same snapshot from the same
+  inputs, and a ring of three slots bounds the storage;
 * the counters whose totals changed are set (never incremented) in the
   counter store.
 
@@ -42,7 +43,7 @@ from rechargewatch.sinks.counters import (
     minute_key_rows,
     minute_revenue_rows,
 )
-from rechargewatch.sinks.folders import BatchPartitionedTable, LatestByKeyTable, read_or_none
+from rechargewatch.sinks.folders import BatchPartitionedTable, RingSnapshots
 from rechargewatch.sources.messages import spread_for_parsing
 
 _SUMS = ("orders", "amount", "successes", "latency_ms")
@@ -66,23 +67,26 @@ class MonitorOutputs:
         return BatchPartitionedTable(self.path("quarantine"))
 
     @property
-    def offsets(self) -> LatestByKeyTable:
-        return LatestByKeyTable(self.path("offsets"), ("group_id", "topic", "kafka_partition"))
+    def offset_snapshots(self) -> RingSnapshots:
+        return RingSnapshots(self.path("offsets"))
+
+    @property
+    def totals(self) -> RingSnapshots:
+        return RingSnapshots(self.path("totals"))
+
+    def offsets_read(self, spark: SparkSession) -> DataFrame | None:
+        """The next offset per topic partition after the latest batch."""
+        return self.offset_snapshots.latest(spark)
 
     def batch_report(self, name: str) -> BatchPartitionedTable:
         return BatchPartitionedTable(self.path(os.path.join("batch_reports", name)))
 
-    def totals_snapshot(self, batch_id: int) -> str:
-        return self.path(os.path.join("totals", f"batch_id={int(batch_id)}"))
-
     def current_totals(self, spark: SparkSession, grain: str) -> DataFrame | None:
         """The latest cumulative totals of one grain (``bucket`` and the sums)."""
-        stored = read_or_none(spark, self.path("totals"))
-        if stored is None:
+        latest = self.totals.latest(spark)
+        if latest is None:
             return None
-        latest = stored.agg(F.max("batch_id").alias("_latest"))
-        current = stored.join(F.broadcast(latest), stored["batch_id"] == latest["_latest"])
-        return current.where(F.col("grain") == grain).select("bucket", *_SUMS)
+        return latest.where(F.col("grain") == grain).select("bucket", *_SUMS)
 
 
 def _grain_totals(facts: DataFrame, profile: Profile) -> DataFrame:
@@ -179,13 +183,14 @@ class MonitorBatch:
         self.key = tuple(key)
         self.text_col = text_col
 
-    def _previous_totals(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+    def _previous(self, spark: SparkSession, ring: RingSnapshots, batch_id: int) -> DataFrame | None:
+        """Snapshot ``batch_id - 1`` of ``ring``; None before the first batch."""
         if batch_id == 0:
             return None
-        previous = read_or_none(spark, self.outputs.totals_snapshot(batch_id - 1))
+        previous = ring.read(spark, batch_id - 1)
         if previous is None:
             raise RuntimeError(
-                f"totals snapshot of batch {batch_id - 1} is missing under {self.outputs.folder}; "
+                f"snapshot of batch {batch_id - 1} is missing under {ring.path}; "
                 "the checkpoint and the output folder do not belong together"
             )
         return previous
@@ -213,19 +218,28 @@ class MonitorBatch:
                 for future in [pool.submit(w) for w in writes]:
                     future.result()
 
-            snapshot = spark.read.parquet(outputs.totals_snapshot(batch_id))
+            snapshot = outputs.totals.read(spark, batch_id)
             changed = snapshot.join(partial.select("grain", "bucket"), ["grain", "bucket"], "left_semi")
             outputs.counters.write(_counter_rows(changed, self.profile), batch_id)
 
             # Offsets last: a position is recorded only after the batch's outputs.
             if self.group_id is not None:
-                outputs.offsets.write(offset_ledger(classified, self.group_id), batch_id)
+                self._write_offsets(spark, classified, batch_id)
         finally:
             classified.unpersist()
 
+    def _write_offsets(self, spark: SparkSession, classified: DataFrame, batch_id: int) -> None:
+        """Next offset per topic partition: the previous ledger moved on by this batch."""
+        ledger = offset_ledger(classified, self.group_id)
+        previous = self._previous(spark, self.outputs.offset_snapshots, batch_id)
+        combined = ledger if previous is None else previous.unionByName(ledger)
+        keys = ("group_id", "topic", "kafka_partition")
+        merged = combined.groupBy(*keys).agg(F.max("next_offset").alias("next_offset"))
+        self.outputs.offset_snapshots.write(merged, batch_id)
+
     def _write_totals(self, spark: SparkSession, partial: DataFrame, batch_id: int) -> None:
         """Snapshot ``batch_id`` = snapshot ``batch_id - 1`` plus this batch's sums."""
-        previous = self._previous_totals(spark, batch_id)
+        previous = self._previous(spark, self.outputs.totals, batch_id)
         combined = partial if previous is None else previous.unionByName(partial)
         totals = combined.groupBy("grain", "bucket").agg(*[F.sum(c).alias(c) for c in _SUMS]).select(
             "grain",
@@ -235,7 +249,7 @@ class MonitorBatch:
             F.col("successes").cast("long").alias("successes"),
             F.col("latency_ms").cast("long").alias("latency_ms"),
         )
-        totals.write.mode("overwrite").parquet(self.outputs.totals_snapshot(batch_id))
+        self.outputs.totals.write(totals, batch_id)
 
     def _batch_report_writes(self, facts: DataFrame, batch_id: int) -> list:
         """The per-batch report writes of this profile, as callables."""

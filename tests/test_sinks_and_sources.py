@@ -252,3 +252,16 @@ def test_large_log_files_can_be_read_without_line_numbers(spark, scratch):
     rows = scan_json_log(read_log_files(spark, folder, numbered=False)).collect()
     assert sorted(r["orderId"] for r in rows) == ["a", "b"]
     assert all(r["line_no"] is None for r in rows)
+
+
+def test_ring_snapshots_keep_the_last_few_batches(spark, scratch):
+    from rechargewatch.sinks.folders import RingSnapshots
+
+    ring = RingSnapshots(os.path.join(scratch, "ring"), slots=3)
+    for batch_id in range(5):
+        ring.write(spark.createDataFrame([(batch_id,)], "value int"), batch_id)
+    assert ring.read(spark, 4).first()["value"] == 4
+    assert ring.read(spark, 3).first()["value"] == 3
+    assert ring.read(spark, 1) is None  # its slot now holds batch 4
+    assert ring.latest(spark).first()["value"] == 4
+    assert len(os.listdir(os.path.join(scratch, "ring"))) == 3

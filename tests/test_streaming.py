@@ -86,7 +86,7 @@ def test_monitor_counters_equal_batch_and_survive_a_replayed_batch(spark, small_
     last = spark.read.parquet(os.path.join(stream_folder, "part-002.parquet"))
     st.MonitorBatch(provinces, outputs)(last, 2)
     assert diff(outputs.counters.read(spark), small_dir, sql.STREAM_MONITOR_SQL) == ""
-    ledger = outputs.offsets.read(spark)
+    ledger = outputs.offsets_read(spark)
     assert diff(ledger, small_dir, sql.OFFSET_LEDGER_SQL) == ""
 
 
