@@ -19,6 +19,7 @@ def write_fact_table(
     facts_path: str,
     quarantine_path: str,
     profile: Profile | str = "standard",
+    max_records_per_file: int = 5_000_000,
 ) -> None:
     """Build facts and rejects in one pass and store both.
 
@@ -32,7 +33,13 @@ def write_fact_table(
         # No shuffle before the write: each task writes its rows into the day
         # folders it touches.  Records arrive roughly in time order, so a task
         # touches few days and a hot day is spread over many tasks' files.
-        facts.write.mode("overwrite").partitionBy("day").parquet(facts_path)
+        # ``maxRecordsPerFile`` keeps files of a hot day at a bounded size.
+        (
+            facts.write.mode("overwrite")
+            .option("maxRecordsPerFile", int(max_records_per_file))
+            .partitionBy("day")
+            .parquet(facts_path)
+        )
         rejects_of(classified).write.mode("overwrite").parquet(quarantine_path)
     finally:
         classified.unpersist()
