@@ -17,6 +17,7 @@ import pytest
 from oracle import diff
 from rechargewatch.operators import facts as facts_ops
 from rechargewatch.operators import reports
+from rechargewatch.plans import batch
 from rechargewatch.plans import reference_sql as sql
 from rechargewatch.plans.tables import Tables
 
@@ -96,6 +97,27 @@ def random_dir(small_dir, tmp_path_factory):
     pq.write_table(table, os.path.join(folder, "topup_messages.parquet"))
     codes = pa.table({"province_code": CODES, "province": ["Arvenmark", "Kestrin", "Čermin", "Galdrin"]})
     pq.write_table(codes, os.path.join(folder, "province_codes.parquet"))
+    lines = [("" if p is None else p) + rng.choice(["", "", "\r"]) for p in table["payload"].to_pylist()[:800]]
+    lines = lines + lines[:50]  # a stretch of lines loaded twice
+    log = pa.table(
+        {
+            "file_name": [f"collector0{i % 3}/topup_20260301_{i % 24:02d}.log" for i in range(len(lines))],
+            "line_no": pa.array([i // 72 + 1 for i in range(len(lines))], pa.int64()),
+            "line": lines,
+        }
+    )
+    pq.write_table(log, os.path.join(folder, "topup_log_lines.parquet"))
+    saves = pa.table(
+        {
+            "group_id": [rng.choice(["grp_monitor", "grp_rawtail"]) for _ in range(200)],
+            "topic_partition": [rng.choice(["topup_notify-0", "topup_notify-1", "topup-notify-bulk-1"])
+                                for _ in range(200)],
+            "next_offset": [str(rng.randrange(0, 5000)) for _ in range(200)],
+            "saved_at": pa.array([base + dt.timedelta(minutes=rng.randrange(0, 50)) for _ in range(200)],
+                                 pa.timestamp("us", "UTC")),
+        }
+    )
+    pq.write_table(saves, os.path.join(folder, "offset_saves.parquet"))
     return folder
 
 
@@ -119,3 +141,11 @@ def test_random_daily_overview_matches_sql(spark, random_dir):
     tables = Tables(random_dir)
     facts = facts_ops.recharge_facts(tables.messages(spark), tables.provinces(spark, refresh=True))
     assert diff(reports.daily_overview(facts), random_dir, sql.DAILY_OVERVIEW_SQL) == ""
+
+
+@pytest.mark.parametrize("name", ["scan_json_log", "overall_totals", "resume_offsets", "repeated_deliveries",
+                                  "province_code_audit", "order_outcomes", "order_latency", "order_time_buckets",
+                                  "latency_buckets_by_day", "renotified_orders"])
+def test_random_rows_other_jobs(spark, random_dir, name):
+    Tables(random_dir).provinces(spark, refresh=True)
+    assert diff(getattr(batch, name)(spark, random_dir), random_dir, getattr(sql, name.upper() + "_SQL")) == ""
