@@ -75,7 +75,8 @@ class LatestByKeyTable(BatchPartitionedTable):
         if stored is None:
             return None
         values = [c for c in stored.columns if c not in self.keys and c != SEQUENCE]
-        latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col(SEQUENCE)).alias("_latest")
+        # The sequence comes back as a partition value; compare it as a number.
+        latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col(SEQUENCE).cast("long")).alias("_latest")
         return stored.groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col("_latest")[c].alias(c) for c in values])
 
 
