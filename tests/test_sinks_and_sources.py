@@ -265,3 +265,11 @@ def test_ring_snapshots_keep_the_last_few_batches(spark, scratch):
     assert ring.read(spark, 1) is None  # its slot now holds batch 4
     assert ring.latest(spark).first()["value"] == 4
     assert len(os.listdir(os.path.join(scratch, "ring"))) == 3
+
+
+def test_latest_value_wins_past_ten_batches(spark, scratch):
+    store = cs.FolderCounterStore(os.path.join(scratch, "counters"))
+    for batch_id in range(12):
+        store.write(spark.createDataFrame([("k", "f", str(batch_id))], "key string, field string, value string"),
+                    batch_id)
+    assert [tuple(r) for r in store.read(spark).collect()] == [("k", "f", "11")]
