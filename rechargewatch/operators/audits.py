@@ -24,6 +24,18 @@ def offset_ledger(records: DataFrame, group_id: str) -> DataFrame:
     ).select(F.lit(group_id).alias("group_id"), "topic", "kafka_partition", "next_offset")
 
 
+def advance_ledger(previous: DataFrame | None, batch_ledger: DataFrame) -> DataFrame:
+    """The offset ledger after a batch: per partition, the further position.
+
+    ``previous`` is the ledger before the batch (None at the start) and
+    ``batch_ledger`` the :func:`offset_ledger` of the batch's records.
+    Partitions the batch did not touch keep their saved position.
+    """
+    combined = batch_ledger if previous is None else previous.unionByName(batch_ledger)
+    keys = ("group_id", "topic", "kafka_partition")
+    return combined.groupBy(*keys).agg(F.max("next_offset").alias("next_offset"))
+
+
 def province_code_audit(records: DataFrame, provinces: DataFrame) -> DataFrame:
     """Province codes of recharge notifications that the mapping does not know.
 

@@ -128,6 +128,23 @@ class RingSnapshots:
             return None
         return spark.read.parquet(f"{slot}/rows")
 
+    def previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """Snapshot ``batch_id - 1``, which batch ``batch_id`` builds on.
+
+        None before the first batch.  Micro-batch ids are consecutive, so a
+        missing snapshot means the checkpoint and this folder do not belong
+        together, which is an error.
+        """
+        if batch_id == 0:
+            return None
+        found = self.read(spark, batch_id - 1)
+        if found is None:
+            raise RuntimeError(
+                f"snapshot of batch {batch_id - 1} is missing under {self.path}; "
+                "the checkpoint and the output folder do not belong together"
+            )
+        return found
+
     def latest(self, spark: SparkSession) -> DataFrame | None:
         """The most recent complete snapshot."""
         found = []

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rechargewatch.operators import reports
-from rechargewatch.operators.audits import offset_ledger
+from rechargewatch.operators.audits import advance_ledger, offset_ledger
 from rechargewatch.operators.facts import classify, kept_facts, rejects_of, text_for_rejects_only
 from rechargewatch.schema import RECORD_KEY, Profile, profile_named
 from rechargewatch.sinks.counters import (
@@ -183,18 +183,6 @@ class MonitorBatch:
         self.key = tuple(key)
         self.text_col = text_col
 
-    def _previous(self, spark: SparkSession, ring: RingSnapshots, batch_id: int) -> DataFrame | None:
-        """Snapshot ``batch_id - 1`` of ``ring``; None before the first batch."""
-        if batch_id == 0:
-            return None
-        previous = ring.read(spark, batch_id - 1)
-        if previous is None:
-            raise RuntimeError(
-                f"snapshot of batch {batch_id - 1} is missing under {ring.path}; "
-                "the checkpoint and the output folder do not belong together"
-            )
-        return previous
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         outputs = self.outputs
@@ -230,16 +218,13 @@ class MonitorBatch:
 
     def _write_offsets(self, spark: SparkSession, classified: DataFrame, batch_id: int) -> None:
         """Next offset per topic partition: the previous ledger moved on by this batch."""
-        ledger = offset_ledger(classified, self.group_id)
-        previous = self._previous(spark, self.outputs.offset_snapshots, batch_id)
-        combined = ledger if previous is None else previous.unionByName(ledger)
-        keys = ("group_id", "topic", "kafka_partition")
-        merged = combined.groupBy(*keys).agg(F.max("next_offset").alias("next_offset"))
-        self.outputs.offset_snapshots.write(merged, batch_id)
+        ring = self.outputs.offset_snapshots
+        ledger = advance_ledger(ring.previous(spark, batch_id), offset_ledger(classified, self.group_id))
+        ring.write(ledger, batch_id)
 
     def _write_totals(self, spark: SparkSession, partial: DataFrame, batch_id: int) -> None:
         """Snapshot ``batch_id`` = snapshot ``batch_id - 1`` plus this batch's sums."""
-        previous = self._previous(spark, self.outputs.totals, batch_id)
+        previous = self.outputs.totals.previous(spark, batch_id)
         combined = partial if previous is None else previous.unionByName(partial)
         totals = combined.groupBy("grain", "bucket").agg(*[F.sum(c).alias(c) for c in _SUMS]).select(
             "grain",

@@ -9,36 +9,38 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rechargewatch.functions.times import epoch_millis_ntz
 from rechargewatch.operators import reports
-from rechargewatch.operators.audits import offset_ledger
+from rechargewatch.operators.audits import advance_ledger, offset_ledger
 from rechargewatch.operators.facts import classify, kept_facts, rejects_of, text_for_rejects_only
 from rechargewatch.schema import Profile
-from rechargewatch.sinks.folders import BatchPartitionedTable, LatestByKeyTable
+from rechargewatch.sinks.folders import BatchPartitionedTable, RingSnapshots
 from rechargewatch.sources.messages import spread_for_parsing
 
 
 class RawTailBatch:
-    """Pass every record through unchanged as text, then save positions.
+    """Pass every record through unchanged, then save positions.
 
     ``text_path`` receives one Parquet row per record (topic, partition,
-    offset, payload) under its batch id; ``console=True`` also prints the
-    payloads on the driver log, as a tail would.  Positions go to an offset
-    table of the tail's own consumer group, so tailing never moves another
-    job's position.
+    offset, payload) under its batch id; ``console=True`` also shows the
+    first payloads of each batch on the driver log, as a tail would.
+    Positions go to an offset ledger of the tail's own consumer group, so
+    tailing never moves another job's position.
     """
 
     def __init__(self, text_path: str, offsets_path: str, group_id: str = "grp_rawtail", console: bool = False):
         self.records = BatchPartitionedTable(text_path)
-        self.offsets = LatestByKeyTable(offsets_path, ("group_id", "topic", "kafka_partition"))
+        self.offsets = RingSnapshots(offsets_path)
         self.group_id = group_id
         self.console = console
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         rows = batch.select("topic", "kafka_partition", "kafka_offset", "payload").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if self.console:
                 rows.select("payload").show(truncate=False)
             self.records.write(rows, batch_id)
-            self.offsets.write(offset_ledger(rows, self.group_id), batch_id)
+            ledger = advance_ledger(self.offsets.previous(spark, batch_id), offset_ledger(rows, self.group_id))
+            self.offsets.write(ledger, batch_id)
         finally:
             rows.unpersist()
 

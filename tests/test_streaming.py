@@ -7,6 +7,7 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F_sql
 
 from oracle import diff
 from rechargewatch import streaming as st
@@ -231,3 +232,13 @@ def test_reversed_arrival_order_gives_the_same_counters(spark, small_dir, scratc
     stream = read_message_stream(spark, folder=folder, max_files_per_trigger=1)
     _run(st.start_monitor(stream, provinces, outputs, os.path.join(scratch, "ck")))
     assert diff(outputs.counters.read(spark), small_dir, sql.STREAM_MONITOR_SQL) == ""
+
+
+def test_raw_tail_saves_its_own_positions(spark, small_dir, stream_folder, scratch):
+    handler = st.RawTailBatch(os.path.join(scratch, "records"), os.path.join(scratch, "offsets"))
+    stream = read_message_stream(spark, folder=stream_folder, max_files_per_trigger=1)
+    _run(st.start_batches(stream, handler, os.path.join(scratch, "ck")))
+    ledger = handler.offsets.latest(spark).withColumn("group_id", F_sql.lit("grp_monitor"))
+    assert diff(ledger.select("group_id", "topic", "kafka_partition", "next_offset"), small_dir,
+                sql.OFFSET_LEDGER_SQL) == ""
+    assert {r["group_id"] for r in handler.offsets.latest(spark).collect()} == {"grp_rawtail"}
