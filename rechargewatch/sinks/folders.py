@@ -98,13 +98,15 @@ class RingSnapshots:
 
     Snapshot ``n`` goes to slot ``n % slots``, so storage stays bounded by
     ``slots`` snapshots however long a stream runs, and no file is ever
-    deleted: a slot is simply overwritten three batches later.  Each slot
-    holds the rows and a one-row marker naming its batch, written after the
-    rows; a snapshot counts only when its marker names the batch asked for,
-    so a slot left half-written by a failed batch is never mistaken for a
-    finished one (the failed batch is replayed and rewrites it).
+    deleted: a slot is simply overwritten a few batches later.  Each write
+    stores the rows together with one marker row naming the batch, in a
+    single job; a snapshot counts only when its marker names the batch asked
+    for, so a slot left half-written by a failed batch is never mistaken for
+    a finished one (the failed batch is replayed and rewrites it).
     """
 
+    MARKER = "_snapshot_marker"
+
     def __init__(self, path: str, slots: int = 3):
         if slots < 2:
             raise ValueError("a ring needs at least two slots")
@@ -115,18 +117,22 @@ class RingSnapshots:
         return f"{self.path}/slot={int(batch_id) % self.slots}"
 
     def write(self, frame: DataFrame, batch_id: int) -> None:
-        slot = self._slot(batch_id)
-        frame.write.mode("overwrite").parquet(f"{slot}/rows")
-        marker = frame.sparkSession.range(1).select(F.lit(int(batch_id)).cast("long").alias(SEQUENCE))
-        marker.write.mode("overwrite").parquet(f"{slot}/marker")
+        rows = frame.withColumn(self.MARKER, F.lit(False))
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in frame.schema.fields]
+        marker = frame.sparkSession.range(1).select(*nulls, F.lit(True).alias(self.MARKER))
+        stamped = rows.unionByName(marker).withColumn(SEQUENCE, F.lit(int(batch_id)).cast("long"))
+        stamped.write.mode("overwrite").parquet(self._slot(batch_id))
+
+    def _stored_batch(self, stored: DataFrame) -> int | None:
+        found = stored.where(F.col(self.MARKER)).select(SEQUENCE).first()
+        return None if found is None else int(found[SEQUENCE])
 
     def read(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         """Snapshot ``batch_id``, or None when that slot holds another batch."""
-        slot = self._slot(batch_id)
-        marker = read_or_none(spark, f"{slot}/marker")
-        if marker is None or marker.first()[SEQUENCE] != int(batch_id):
+        stored = read_or_none(spark, self._slot(batch_id))
+        if stored is None or self._stored_batch(stored) != int(batch_id):
             return None
-        return spark.read.parquet(f"{slot}/rows")
+        return stored.where(~F.col(self.MARKER)).drop(self.MARKER, SEQUENCE)
 
     def previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         """Snapshot ``batch_id - 1``, which batch ``batch_id`` builds on.
@@ -149,7 +155,8 @@ class RingSnapshots:
         """The most recent complete snapshot."""
         found = []
         for slot in range(self.slots):
-            marker = read_or_none(spark, f"{self.path}/slot={slot}/marker")
-            if marker is not None:
-                found.append(marker.first()[SEQUENCE])
+            stored = read_or_none(spark, f"{self.path}/slot={slot}")
+            batch = None if stored is None else self._stored_batch(stored)
+            if batch is not None:
+                found.append(batch)
         return self.read(spark, max(found)) if found else None
