@@ -136,9 +136,12 @@ def build_facts(
     keep = tuple(key) + tuple(extra)
     prepared = _prepared(records, profile, keep, text_col)
     valid = prepared.where(_passes(checks(profile) + _time_checks()))
-    dim = provinces.select("province_code", "province")
-    joined = valid.join(dim, valid["provinceCode"] == dim["province_code"], "inner").drop(dim["province_code"])
-    return joined.withColumns(_fact_columns(profile)).select(*key, *FACT_VALUES, *extra)
+    joined = valid.join(provinces, valid["provinceCode"] == provinces["province_code"], "inner")
+    columns = _fact_columns(profile)
+    columns.update({"request_ts": valid["request_ts"], "notify_ts": valid["notify_ts"]})
+    columns["province"] = provinces["province"]
+    columns["province_code"] = valid["provinceCode"]
+    return joined.select(*key, *[columns[c].alias(c) for c in FACT_VALUES], *extra)
 
 
 def profile_flags(
