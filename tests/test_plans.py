@@ -62,3 +62,13 @@ def test_reports_aggregate_before_the_shuffle(spark, small_dir):
 def test_latency_is_never_null_for_facts(spark, small_dir):
     facts = batch.recharge_facts(spark, small_dir)
     assert facts.where("latency_ms IS NULL OR request_ts IS NULL OR notify_ts IS NULL").count() == 0
+
+
+def test_inputs_with_enough_partitions_are_not_reshuffled(spark):
+    from rechargewatch.sources.messages import spread_for_parsing
+
+    slots = spark.sparkContext.defaultParallelism
+    coarse = spark.range(1000).coalesce(1)
+    wide = spark.range(1000).repartition(slots)
+    assert spread_for_parsing(coarse).rdd.getNumPartitions() == slots
+    assert spread_for_parsing(wide) is wide
