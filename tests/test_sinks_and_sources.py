@@ -273,3 +273,15 @@ def test_latest_value_wins_past_ten_batches(spark, scratch):
         store.write(spark.createDataFrame([("k", "f", str(batch_id))], "key string, field string, value string"),
                     batch_id)
     assert [tuple(r) for r in store.read(spark).collect()] == [("k", "f", "11")]
+
+
+def test_report_table_layouts(spark, small_dir):
+    tables = Tables(small_dir)
+    gated = recharge_facts(tables.messages(spark), tables.provinces(spark), "gated")
+    rows = ts.failures_by_hour_of_day_rows(reports.failures_by_province_hour_of_day(gated))
+    first = rows.orderBy("protime").first()
+    assert rows.columns == ["protime", "failures"]
+    assert first["protime"].startswith("(") and first["protime"].endswith(")") and "," in first["protime"]
+    top = ts.apply_layout(reports.top_provinces(recharge_facts(tables.messages(spark), tables.provinces(spark))),
+                          ts.TOP_PROVINCES_SUCCESS_LAYOUT)
+    assert top.columns == ["province", "pv", "uv"] and top.count() == 10
