@@ -59,9 +59,12 @@ class FolderReportTable:
 class JdbcReportTable:
     """A report table in a relational database, written through JDBC.
 
-    ``replace`` truncates and reloads the table in one overwrite;
-    ``replace_batch`` appends a batch's rows to a staging table named
-    ``<table>_batch_<id>`` (overwritten on replay) for a database-side merge.
+    ``replace`` truncates and reloads the table in one overwrite.
+    ``replace_batch`` loads one micro-batch's rows, tagged with their
+    ``batch_id``, into the staging table ``<table>_staging`` (truncated and
+    reloaded, so a replay loads the same rows again); a database-side merge
+    -- delete that batch's rows from the table, insert the staged ones --
+    then makes the table replay-safe without splicing values into SQL.
     """
 
     def __init__(self, url: str, table: str, properties: Mapping[str, str] | None = None, batch_size: int = 1000):
@@ -80,7 +83,8 @@ class JdbcReportTable:
 
     def replace_batch(self, rows: DataFrame, batch_id: int) -> None:
         stamped = rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-        self._writer(stamped).option("dbtable", f"{self.table}_batch_{int(batch_id)}").mode("overwrite").save()
+        writer = self._writer(stamped).option("dbtable", f"{self.table}_staging").option("truncate", "true")
+        writer.mode("overwrite").save()
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.format("jdbc").option("url", self.url).option("dbtable", self.table).options(
