@@ -132,6 +132,17 @@ def province_success_rate(facts: DataFrame) -> DataFrame:
     return _rates(_province_counts(facts))
 
 
+def province_hour_success_rate(facts: DataFrame) -> DataFrame:
+    """Orders and one-decimal success percentage per province and calendar hour."""
+    counts = facts.groupBy("province_code", "province", "hour").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("success").cast("long").alias("successes")
+    )
+    return counts.select(
+        "province_code", "province", "hour", "orders",
+        success_pct(F.col("successes"), F.col("orders")).alias("success_pct"),
+    )
+
+
 def hour_of_day_volume(facts: DataFrame) -> DataFrame:
     """Orders and successful amount per hour of day, days merged."""
     return facts.groupBy("hour_of_day").agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount"))

@@ -165,6 +165,11 @@ def province_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.province_success_rate(_facts(spark, data_dir))
 
 
+def province_hour_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success rate per province and calendar hour (standard), to spot regional outages."""
+    return reports.province_hour_success_rate(_facts(spark, data_dir))
+
+
 def measures_by_keys(spark: SparkSession, data_dir: str, keys=("day", "hour_of_day", "province_code")) -> DataFrame:
     """The four measures by a chosen list of fact columns (standard)."""
     return reports.measures_by(_facts(spark, data_dir), list(keys))

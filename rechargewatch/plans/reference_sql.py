@@ -230,6 +230,9 @@ PROVINCE_SUCCESS_RATE_SQL = _with_facts("standard") + f"""
 SELECT province_code, province, count(*) AS orders, {_PCT} AS success_pct, {_ALL} AS all_succeeded
 FROM facts GROUP BY ALL"""
 
+PROVINCE_HOUR_SUCCESS_RATE_SQL = _with_facts("standard") + f"""
+SELECT province_code, province, hour, count(*) AS orders, {_PCT} AS success_pct FROM facts GROUP BY ALL"""
+
 MEASURES_BY_KEYS_SQL = (
     _with_facts("standard") + f"\nSELECT day, hour_of_day, province_code, {_MEASURES} FROM facts GROUP BY ALL"
 )

@@ -35,6 +35,7 @@ BATCH_JOBS = [
     "failures_by_province_hour_of_day",
     "province_totals",
     "province_success_rate",
+    "province_hour_success_rate",
     "measures_by_keys",
     "hour_of_day_volume",
     "hourly_volume",
