@@ -242,3 +242,13 @@ def test_raw_tail_saves_its_own_positions(spark, small_dir, stream_folder, scrat
     assert diff(ledger.select("group_id", "topic", "kafka_partition", "next_offset"), small_dir,
                 sql.OFFSET_LEDGER_SQL) == ""
     assert {r["group_id"] for r in handler.offsets.latest(spark).collect()} == {"grp_rawtail"}
+
+
+def test_monitor_command_line(spark, small_dir, stream_folder, scratch):
+    from rechargewatch.streaming.__main__ import main
+
+    out = os.path.join(scratch, "out")
+    code = main(["--folder", stream_folder, "--provinces", os.path.join(small_dir, "province_codes.parquet"),
+                 "--out", out, "--checkpoint", os.path.join(scratch, "ck"), "--once", "--max-files-per-trigger", "1"])
+    assert code == 0
+    assert diff(st.MonitorOutputs(out).counters.read(spark), small_dir, sql.STREAM_MONITOR_SQL) == ""
