@@ -10,6 +10,7 @@ from rechargewatch.functions.times import epoch_millis_ntz
 from rechargewatch.operators.filters import service_matches
 from rechargewatch.operators.parse import parse_events
 from rechargewatch.schema import SUCCESS_CODE
+from rechargewatch.session import shared_folder
 
 _MS_PER_DAY = 86_400_000
 
@@ -123,6 +124,10 @@ def repeated_deliveries(records: DataFrame, max_broadcast_candidates: int = MAX_
     candidates = keyed.groupBy("_h", "_n").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= 2).select(
         "_h", "_n"
     )
+    # Written once to the shared checkpoint folder: the size check and the
+    # semi-join then read the small candidate set instead of recomputing it.
+    shared_folder(records.sparkSession)
+    candidates = candidates.checkpoint()
     if candidates.count() <= max_broadcast_candidates:
         keyed = keyed.join(F.broadcast(candidates), ["_h", "_n"], "left_semi")
     return keyed.groupBy("payload").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
