@@ -47,6 +47,7 @@ from rechargewatch.sinks.folders import BatchPartitionedTable, RingSnapshots
 from rechargewatch.sources.messages import spread_for_parsing
 
 _SUMS = ("orders", "amount", "successes", "latency_ms")
+_TOUCHED = "touched_by_batch"
 
 
 @dataclass
@@ -206,8 +207,8 @@ class MonitorBatch:
                 for future in [pool.submit(w) for w in writes]:
                     future.result()
 
-            snapshot = outputs.totals.read(spark, batch_id)
-            changed = snapshot.join(partial.select("grain", "bucket"), ["grain", "bucket"], "left_semi")
+            # Only the counters this batch touched are set again.
+            changed = outputs.totals.read(spark, batch_id).where(F.col(_TOUCHED))
             outputs.counters.write(_counter_rows(changed, self.profile), batch_id)
 
             # Offsets last: a position is recorded only after the batch's outputs.
@@ -223,16 +224,23 @@ class MonitorBatch:
         ring.write(ledger, batch_id)
 
     def _write_totals(self, spark: SparkSession, partial: DataFrame, batch_id: int) -> None:
-        """Snapshot ``batch_id`` = snapshot ``batch_id - 1`` plus this batch's sums."""
+        """Snapshot ``batch_id`` = snapshot ``batch_id - 1`` plus this batch's sums.
+
+        Each row also records whether this batch touched it, so the counters
+        to set again are read from the snapshot without recomputing the sums.
+        """
         previous = self.outputs.totals.previous(spark, batch_id)
-        combined = partial if previous is None else previous.unionByName(partial)
-        totals = combined.groupBy("grain", "bucket").agg(*[F.sum(c).alias(c) for c in _SUMS]).select(
+        touched = partial.withColumn(_TOUCHED, F.lit(True))
+        combined = touched if previous is None else previous.withColumn(_TOUCHED, F.lit(False)).unionByName(touched)
+        sums = [F.sum(c).alias(c) for c in _SUMS] + [F.max(_TOUCHED).alias(_TOUCHED)]
+        totals = combined.groupBy("grain", "bucket").agg(*sums).select(
             "grain",
             "bucket",
             F.col("orders").cast("long").alias("orders"),
             F.col("amount").cast("decimal(28,2)").alias("amount"),
             F.col("successes").cast("long").alias("successes"),
             F.col("latency_ms").cast("long").alias("latency_ms"),
+            _TOUCHED,
         )
         self.outputs.totals.write(totals, batch_id)
 
