@@ -33,7 +33,12 @@ def read_messages(spark: SparkSession, path: str, spread: bool = True) -> DataFr
 
 
 def spread_for_parsing(frame: DataFrame) -> DataFrame:
-    """Round-robin ``frame`` over all task slots if it has too few partitions."""
+    """Round-robin ``frame`` over all task slots if it has too few partitions.
+
+    Round-robin needs no key columns, so the scan still reads only what the
+    job uses, and Spark sorts rows before a round-robin exchange so that a
+    task retried after a lost executor receives the same records.
+    """
     slots = frame.sparkSession.sparkContext.defaultParallelism
     if frame.rdd.getNumPartitions() * 2 <= slots:
         return frame.repartition(slots)
