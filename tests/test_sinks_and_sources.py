@@ -285,3 +285,16 @@ def test_report_table_layouts(spark, small_dir):
     top = ts.apply_layout(reports.top_provinces(recharge_facts(tables.messages(spark), tables.provinces(spark))),
                           ts.TOP_PROVINCES_SUCCESS_LAYOUT)
     assert top.columns == ["province", "pv", "uv"] and top.count() == 10
+
+
+def test_trigger_and_partition_options():
+    from rechargewatch.streaming import trigger_kwargs
+
+    assert trigger_kwargs(available_now=True) == {"availableNow": True}
+    assert trigger_kwargs(interval_seconds=3) == {"processingTime": "3 seconds"}
+    options = kafka_stream_options("b:1", ["topup_notify"], "latest", min_partitions=64)
+    assert options["minPartitions"] == "64" and options["startingOffsets"] == "latest"
+    with pytest.raises(ValueError):
+        kafka_stream_options("b:1", [])
+    with pytest.raises(ValueError):
+        kafka_stream_options("b:1", ["t"], max_records_per_partition_per_second=10)
