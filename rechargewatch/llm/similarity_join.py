@@ -174,18 +174,17 @@ def postings(sets: DataFrame) -> DataFrame:
 def may_be_similar(a: str, b: str) -> Column:
     """Length, positional and suffix filters on two postings of one shingle.
 
-    Three quarters of the union is 3/7 of both sizes together.  The sets share
-    no more than the rest of the shorter tail behind this shingle and the places
-    before it, and they differ at least by their own shingles and by what their
-    counts in each class of shingles differ.
+    Three quarters of the union is 3/7 of both sizes together.  A pair only has
+    to pass at the first shingle that both sets have: from there on the shorter
+    tail must hold everything they share.  They differ at least by their own
+    shingles and by what their counts in each class of shingles differ.
     """
     size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
     least = F.ceil(3 * (size_a + size_b) / 7)
     length = (4 * size_a >= 3 * size_b) & (4 * size_b >= 3 * size_a)
-    behind = F.least(size_a - F.col(f"{a}.place"), size_b - F.col(f"{b}.place"))
-    ahead = F.least(F.col(f"{a}.place") - F.col(f"{a}.own"), F.col(f"{b}.place") - F.col(f"{b}.own"))
+    tail = F.least(size_a - F.col(f"{a}.place"), size_b - F.col(f"{b}.place"))
     apart = F.aggregate(F.zip_with(f"{a}.classes", f"{b}.classes", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
-    return length & (behind + ahead >= least) & (F.col(f"{a}.own") + F.col(f"{b}.own") + apart <= size_a + size_b - 2 * least)
+    return length & (tail >= least) & (F.col(f"{a}.own") + F.col(f"{b}.own") + apart <= size_a + size_b - 2 * least)
 
 
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
