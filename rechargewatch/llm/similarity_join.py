@@ -30,6 +30,8 @@ SHINGLE = 5
 CHUNK = 1 << 21
 #: Groups of shingles for each shuffle partition.
 SHARDS = 4
+#: Size of the filter through which candidate sets are read again.
+KEY_BITS = 1 << 26
 #: Classes of shingles whose counts bound how much two sets differ.
 CLASSES = 16
 
@@ -96,13 +98,33 @@ def _shared(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return shingle[several], key[several], size[several], holders[several]
 
 
-def _packed(texts: DataFrame, shards: int, whole: bool) -> DataFrame:
-    """Shingles by shard: whole sets, or the part in which similar sets must meet.
+class KeyFilter:
+    """A bit for each remainder of the keys it was made from; others may share one.
+
+    Built as 64-bit words by the cluster, so at most ``KEY_BITS / 64`` rows
+    reach the driver however many keys there are.
+    """
+
+    def __init__(self, keys: DataFrame, bits: int = KEY_BITS) -> None:
+        place = F.pmod("key", F.lit(bits))
+        flag = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+        words = keys.groupBy(F.floor(place / 64).alias("at")).agg(F.bit_or(flag).alias("word")).toArrow()
+        self.words = np.zeros(bits // 64, dtype=np.uint64)
+        self.words[words["at"].to_numpy()] = words["word"].to_numpy().view(np.uint64)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        place = (keys % (64 * len(self.words))).astype(np.uint64)
+        return (self.words[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _packed(texts: DataFrame, shards: int, wanted: KeyFilter | None = None) -> DataFrame:
+    """Shingles by shard: the part in which similar sets must meet, or all of ``wanted`` sets.
 
     With c more shingles than the quarter, similar sets share c of that part;
     c is a tenth of the set.
     """
     names = ["shard", "shingle", "key", "size"]
+    shared = texts.sparkSession.sparkContext.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, seen, held = [], set(), 0
@@ -110,10 +132,11 @@ def _packed(texts: DataFrame, shards: int, whole: bool) -> DataFrame:
             for block in blocks(batch.column("text")):
                 shingles, bounds = shingle_sets(block)
                 size, keys = np.diff(bounds), set_keys(shingles, bounds)
-                new = np.zeros(len(size), dtype=bool)
-                for i, key in enumerate(keys.tolist()):
-                    new[i] = key not in seen
-                    seen.add(key)
+                whole = shared.value is not None
+                new = shared.value(keys) if whole else np.ones(len(size), dtype=bool)
+                for i in np.flatnonzero(new).tolist():
+                    new[i] = keys[i] not in seen
+                    seen.add(keys[i])
                 row = row_of(bounds)
                 place = np.arange(len(shingles)) - bounds[row]
                 taken = new[row] & (place < (size if whole else size - needed(size) + size // 10 + 1)[row])
@@ -141,18 +164,18 @@ def _list_shared(table: pa.Table) -> pa.Table:
 
 def candidates(texts: DataFrame, shards: int) -> DataFrame:
     """``key`` of the sets that share enough with others in the part where similar sets meet."""
-    counts = _packed(texts, shards, whole=False).groupBy("shard").applyInArrow(_count_shared, "key long, size int, n_shared long")
+    counts = _packed(texts, shards).groupBy("shard").applyInArrow(_count_shared, "key long, size int, n_shared long")
     size = F.col("size")
     least = F.floor(F.floor((3 * size + 3) / 4) / 10) + 1  # of the smallest set that can be similar
     return counts.groupBy("key", "size").agg(F.sum("n_shared").alias("n_shared")).where(F.col("n_shared") >= least).select("key")
 
 
-def rare_first(texts: DataFrame, shards: int) -> DataFrame:
+def rare_first(texts: DataFrame, shards: int, wanted: KeyFilter) -> DataFrame:
     """Sets with their shared shingles, rarest first: ``key``, ``size``, ``own``, ``shared``, ``classes``.
 
     ``own`` counts the shingles that no other set has; they come before all others.
     """
-    listed = _packed(texts, shards, whole=True).groupBy("shard").applyInArrow(_list_shared, "key long, size int, holders int, shingle long")
+    listed = _packed(texts, shards, wanted).groupBy("shard").applyInArrow(_list_shared, "key long, size int, holders int, shingle long")
     sets = listed.groupBy("key", "size").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
     sets = sets.where(F.size("shared") >= F.floor((3 * F.col("size") + 3) / 4)).withColumn("shared", F.col("shared.shingle"))
     of_class = [F.size(F.filter("shared", _in_class(i))) for i in range(CLASSES)]
@@ -195,16 +218,11 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * overlap >= 75 * (F.col("size_a") + F.col("size_b") - overlap)).select("a", "b")
 
 
-def similar_groups(texts: DataFrame, keys: DataFrame) -> DataFrame:
-    """``node`` (a set's key) and ``root`` for all sets that are similar to another one.
-
-    ``texts`` has ``text_key`` and ``text``; ``keys`` has ``text_key`` and the set's ``key``.
-    """
+def similar_groups(texts: DataFrame) -> DataFrame:
+    """``node`` (a set's key) and ``root`` for all sets that are similar to another one."""
     shards = SHARDS * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    close = stored(candidates(texts, shards), "candidate-sets")
-    keyed = stored(keys.join(close, "key").groupBy("key").agg(F.min("text_key").alias("text_key")), "candidate-texts")
-    chosen = texts.join(keyed.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
-    sets = stored(rare_first(chosen, shards), "rare-first-sets")
+    wanted = KeyFilter(stored(candidates(texts, shards), "candidate-sets"))
+    sets = stored(rare_first(texts, shards, wanted), "rare-first-sets")
     listed = stored(postings(sets), "postings")
 
     # All sets of a shingle against the one with the fewest shingles of its own.
@@ -235,7 +253,7 @@ def group_documents(docs: DataFrame) -> DataFrame:
     """
     texts = id_and_text(docs).withColumn("text_key", F.xxhash64("text"))
     sets = stored(measured(texts, measure_sets, "n_shingles long, key long", keep=["doc_id", "text_key"]), "shingle-sets")
-    groups = similar_groups(texts, sets.select("text_key", "key"))
+    groups = similar_groups(texts)
     rooted = sets.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("least"))
     rooted = rooted.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     rooted = stored(rooted, "rooted-sets")
