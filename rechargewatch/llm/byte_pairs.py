@@ -14,12 +14,14 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,13 +158,13 @@ class PrefixEncoder:
 
 
 class _Parts(dict):
-    """Encodings of the stretches between spaces seen so far, each with the text before it."""
+    """Encodings, as 32-bit numbers, of the stretches between spaces seen so far with the text before them."""
 
     def __init__(self, encoder: PrefixEncoder, split_pattern: str, before: str) -> None:
         super().__init__()
         self.encoder, self.split, self.before = encoder, regex.compile(split_pattern).findall, before
 
-    def __missing__(self, stretch: str) -> list[int]:
+    def __missing__(self, stretch: str) -> bytes:
         if len(self) >= PARTS_KEPT:
             self.clear()
         ids, text = [], self.before + stretch
@@ -170,9 +172,10 @@ class _Parts(dict):
             data = part.encode()
             rank = self.encoder.ranks.get(data)
             ids += self.encoder.encode(data) if rank is None else [rank]
+        packed = array("i", ids).tobytes()
         if len(stretch) <= 64:
-            self[stretch] = ids
-        return ids
+            self[stretch] = packed
+        return packed
 
 
 class TextEncoder:
@@ -186,13 +189,15 @@ class TextEncoder:
         self.prefixes = PrefixEncoder(ranks)
         self.first, self.later = (_Parts(self.prefixes, split_pattern, before) for before in ("", " "))
 
-    def encode(self, text: str) -> list[int]:
+    def packed(self, text: str) -> bytes:
+        """The ids of ``text`` as 32-bit numbers."""
         if not text:
-            return []
-        stretches = SINGLE_SPACE.split(text) if DOUBLED_SPACE.search(text) else text.split(" ")
-        ids = self.first[stretches[0]].copy()
-        ids.extend(chain.from_iterable(map(self.later.__getitem__, stretches[1:])))
-        return ids
+            return b""
+        first, *later = SINGLE_SPACE.split(text) if DOUBLED_SPACE.search(text) else text.split(" ")
+        return self.first[first] + b"".join(map(self.later.__getitem__, later))
+
+    def encode(self, text: str) -> list[int]:
+        return array("i", self.packed(text)).tolist()
 
 
 _ENCODERS: dict[tuple[str, str], TextEncoder] = {}
@@ -206,10 +211,6 @@ def _encoder(ranks_file: str, ranks: dict[bytes, int], split_pattern: str = SPLI
     return _ENCODERS[ranks_file, split_pattern]
 
 
-def _lists(values: np.ndarray, lengths: list[int]) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array([0, *accumulate(lengths)], pa.int32()), pa.array(values, pa.int32()))
-
-
 def _in_parts(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:
     return (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
 
@@ -225,11 +226,12 @@ def encode_texts(docs: DataFrame, ranks_file: str, split_pattern: str = SPLIT_PA
     schema = T.StructType([rows.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(ranks_file, shared.value, split_pattern).encode
+        encode = _encoder(ranks_file, shared.value, split_pattern).packed
         for batch in chain.from_iterable(map(_in_parts, batches)):
             ids = list(map(encode, batch.column("text").to_pylist()))
-            flat = np.fromiter(chain.from_iterable(ids), dtype=np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(flat, list(map(len, ids)))], names=schema.names)
+            bounds = np.cumsum([0, *map(len, ids)]) // 4
+            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], names=schema.names)
 
     return rows.mapInArrow(run, schema)
 
@@ -241,10 +243,20 @@ def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:
     schema = T.StructType([*rows.schema.fields, T.StructField("decoded", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = {rank: part for part, rank in shared.value.items()}.__getitem__
+        tokens = [b""] * (max(shared.value.values()) + 1)
+        for token, rank in shared.value.items():
+            tokens[rank] = token
+        sizes = np.array(list(map(len, tokens)))
+        starts, letters = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(tokens), np.uint8)
         for batch in chain.from_iterable(map(_in_parts, batches)):
-            decoded = [b"".join(map(token, ids or ())) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], names=schema.names)
+            ids = batch.column("ids").fill_null([])
+            flat, bounds = ids.flatten().to_numpy(), np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())])
+            size = sizes[flat]
+            ends = np.concatenate([[0], np.cumsum(size)])
+            data = letters[np.repeat(starts[flat] - ends[:-1], size) + np.arange(ends[-1])]
+            offsets = pa.py_buffer(ends[bounds].astype(np.int32))
+            decoded = pa.Array.from_buffers(pa.binary(), len(ids), [None, offsets, pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=schema.names)
 
     return rows.mapInArrow(run, schema)
 
