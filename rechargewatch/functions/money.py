@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 AMOUNT_TYPE = "decimal(18,2)"
 
 # A plain decimal number: optional sign, digits, optional fraction.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def parse_amount(text: Column) -> Column:

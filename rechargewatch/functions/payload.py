@@ -10,14 +10,14 @@ from rechargewatch.schema import CORRUPT_COLUMN, PAYLOAD_SCHEMA
 BYTE_ORDER_MARK = "﻿"
 
 # JSON white space: space, tab, line feed, carriage return.
-WHITESPACE = " \t\n\r"
+WHITESPACE = " \t\n\r\x0b\x0c"
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"}
 
 
 def clean_text(text: Column) -> Column:
     """Drop one leading byte-order mark, then surrounding white space."""
-    no_bom = F.when(text.startswith(BYTE_ORDER_MARK), F.substring(text, 2, 1 << 30)).otherwise(text)
+    no_bom = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     return F.btrim(no_bom, F.lit(WHITESPACE))
 
 

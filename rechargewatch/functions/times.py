@@ -26,7 +26,7 @@ def parse_compact_ts(text: Column, exact_length: bool = False) -> Column:
         return F.substring(head, pos, n).cast("int")
 
     seconds = F.substring(head, 13, 5).cast("decimal(5,0)") / F.lit(1000)
-    shaped = head.rlike("^[0-9]{17}$") & (F.substring(head, 13, 2) < F.lit("60"))
+    shaped = head.rlike(r"^[0-9]{17}\z") & (F.substring(head, 13, 2) < F.lit("60"))
     return F.when(
         shaped,
         F.try_make_timestamp_ntz(

@@ -39,11 +39,14 @@ def shared_folder(spark: SparkSession) -> str:
 
     Every executor can read what is written there, so jobs keep their
     checkpoints, stores and staged tables under it.  When the setting is
-    absent -- a local session, as in tests -- a fresh folder is made and
-    registered as the checkpoint folder.
+    absent, a local session (as in tests) gets a fresh folder, registered as
+    the checkpoint folder; on a cluster that is an error, because a folder of
+    one machine is lost to the others.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rechargewatch-"))
         configured = spark.sparkContext.getCheckpointDir()
     return configured

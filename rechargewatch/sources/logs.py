@@ -90,17 +90,14 @@ def json_object_lines(lines: DataFrame) -> DataFrame:
     return parsed.where(is_json_object(F.col("value"), F.col("_json"))).select("value")
 
 
-def register_inferred_log(spark: SparkSession, path: str, view: str, sampling_ratio: float = 1.0) -> DataFrame:
+def register_inferred_log(spark: SparkSession, path: str, view: str) -> DataFrame:
     """Read JSON-lines files inferring their schema, and expose them to SQL.
 
     Spark makes one inference pass over the files, then the view can be
-    queried by name.  Malformed lines do not contribute fields.  On very
-    large logs a ``sampling_ratio`` below 1 makes the inference pass read
-    only that share of the lines (a field seen only in unsampled lines is
-    then missing from the schema).
+    queried by name.  Malformed lines do not contribute fields.
     """
     reader = spark.read.option("mode", "DROPMALFORMED").option("recursiveFileLookup", "true")
-    frame = reader.option("samplingRatio", float(sampling_ratio)).json(path)
+    frame = reader.json(path)
     if CORRUPT_COLUMN in frame.columns:
         frame = frame.drop(CORRUPT_COLUMN)
     frame.createOrReplaceTempView(view)

@@ -71,7 +71,6 @@ def kafka_stream_options(
     options = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": ",".join(topics),
-        "failOnDataLoss": "false",
     }
     if isinstance(starting_offsets, str):
         options["startingOffsets"] = starting_offsets

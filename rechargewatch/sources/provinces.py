@@ -52,7 +52,7 @@ def provinces_from_mapping(mapping: DataFrame, max_broadcast_rows: int = MAX_BRO
     ).first()
     if stats["rows"] != stats["codes"]:
         repeated = (
-            mapping.groupBy("province_code").count().where(F.col("count") > 1).limit(5).collect()
+            mapping.groupBy("province_code").count().where(F.col("count") > 1).collect()
         )
         codes = ", ".join(str(r["province_code"]) for r in repeated)
         raise RepeatedCodeError(f"province code repeated in mapping: {codes}")

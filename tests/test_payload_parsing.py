@@ -70,3 +70,10 @@ def test_parsing_matches_python_json(spark):
         assert row[IS_OBJECT] == is_object, text
         if is_object:
             assert {name: row[name] for name in EVENT_FIELDS} == fields, text
+
+
+def test_a_trailing_line_feed_is_not_part_of_a_number_or_time(spark):
+    from rechargewatch.functions.money import _DECIMAL_TEXT
+
+    row = spark.createDataFrame([("50\n", "50")], "a string, b string")
+    assert row.selectExpr(f"a rlike r'{_DECIMAL_TEXT}' as a", f"b rlike r'{_DECIMAL_TEXT}' as b").first() == (False, True)
