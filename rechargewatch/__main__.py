@@ -1,6 +1,7 @@
 """Run one job over a folder of tables and print its result.
 
     python -m rechargewatch daily_overview /data/recharge [--rows 50] [--master local[*]]
+    python -m rechargewatch daily_overview /data/recharge --out /data/reports/daily
     python -m rechargewatch --list
 """
 
@@ -25,6 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("data_dir", nargs="?", help="folder holding the input tables")
     parser.add_argument("--rows", type=int, default=20, help="rows to print")
+    parser.add_argument("--out", default=None, help="new folder for the whole result as Parquet, instead of printing")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[*]")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -38,7 +40,11 @@ def main(argv: list[str] | None = None) -> int:
     from rechargewatch.session import build_session
 
     spark = build_session(args.master, app_name=f"rechargewatch-{args.job}")
-    JOBS[args.job](spark, args.data_dir).show(args.rows, truncate=False)
+    result = JOBS[args.job](spark, args.data_dir)
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show(args.rows, truncate=False)
     return 0
 
 

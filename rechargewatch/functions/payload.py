@@ -4,15 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rechargewatch.schema import CORRUPT_COLUMN, PAYLOAD_SCHEMA
+from rechargewatch.schema import EVENT_SCHEMA
 
 BYTE_ORDER_MARK = "﻿"
 
 # JSON white space: space, tab, line feed, carriage return.
 WHITESPACE = " \t\n\r\x0b\x0c"
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+
+# Bare numbers that the parser would write differently: with a fraction, an
+# exponent or a negative zero.
+_INEXACT_NUMBER = r":[ \t\r\n]*+(?:-0|-?[0-9]++[.eE])"
+
+# Everything up to the next bare number after a colon (strings are skipped as a
+# whole), and that number.
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=[ \t\r\n,}])"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_UP_TO_NUMBER = rf'\G((?:[^":]++|{_STRING}|:(?![ \t\r\n]*+{_NUMBER}))*+:[ \t\r\n]*+)({_NUMBER})'
 
 
 def clean_text(text: Column) -> Column:
@@ -21,25 +32,29 @@ def clean_text(text: Column) -> Column:
     return F.btrim(no_bom, F.lit(WHITESPACE))
 
 
-def parse_payload(cleaned: Column) -> Column:
-    """Parse cleaned text into the eight string fields plus a corrupt marker.
+def quote_numbers(cleaned: Column) -> Column:
+    """Put bare numbers in quotes, so that the parser keeps their literal text.
 
-    Strings keep their decoded value, bare numbers their literal text and
-    absent or ``null`` fields become NULL.  Text that is not JSON fills the
-    corrupt-record field instead.
+    Only text with a number that the parser would rewrite (``50.00`` as
+    ``50.0``) is changed; text inside strings never is.
     """
-    return F.from_json(cleaned, PAYLOAD_SCHEMA, _JSON_OPTIONS)
+    quoted = F.regexp_replace(cleaned, F.lit(_UP_TO_NUMBER), F.lit('$1"$2"'))
+    return F.when(cleaned.rlike(_INEXACT_NUMBER), quoted).otherwise(cleaned)
 
 
-def is_json_object(cleaned: Column, parsed: Column) -> Column:
-    """True when the cleaned text is exactly one JSON object.
+def parse_payload(cleaned: Column) -> Column:
+    """Parse cleaned text as a list of objects with the eight string fields.
 
-    The parser accepts an object followed by other text, so the cleaned text
-    must also end with the closing brace.
+    The text is read as the inside of a JSON array: a second object becomes a
+    second element, and any other text after the object is an error, which
+    gives NULL.  Strings keep their decoded value, bare numbers their literal
+    text and absent or ``null`` fields become NULL.
     """
-    return (
-        parsed.isNotNull()
-        & parsed[CORRUPT_COLUMN].isNull()
-        & cleaned.startswith("{")
-        & cleaned.endswith("}")
-    )
+    listed = F.concat(F.lit("["), quote_numbers(cleaned), F.lit("]"))
+    return F.from_json(listed, T.ArrayType(EVENT_SCHEMA), _JSON_OPTIONS)
+
+
+def is_json_object(cleaned: Column, parsed: Column) -> Column:
+    """True when the cleaned text is exactly one JSON object."""
+    one = (F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull()
+    return F.coalesce(one & cleaned.startswith("{") & cleaned.endswith("}"), F.lit(False))

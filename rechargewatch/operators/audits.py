@@ -10,7 +10,6 @@ from rechargewatch.functions.times import epoch_millis_ntz
 from rechargewatch.operators.filters import service_matches
 from rechargewatch.operators.parse import parse_events
 from rechargewatch.schema import SUCCESS_CODE
-from rechargewatch.session import shared_folder
 
 _MS_PER_DAY = 86_400_000
 
@@ -42,7 +41,7 @@ def province_code_audit(records: DataFrame, provinces: DataFrame) -> DataFrame:
 
     One row per unknown code (NULL is one of them) with its record count.
     Codes are counted first (partial counts before the shuffle), then the
-    few distinct codes are anti-joined against the (size-checked) dimension.
+    few distinct codes are anti-joined against the dimension.
     """
     events = parse_events(records).where(service_matches())
     codes = events.groupBy("provinceCode").agg(F.count(F.lit(1)).alias("records"))
@@ -51,11 +50,6 @@ def province_code_audit(records: DataFrame, provinces: DataFrame) -> DataFrame:
     return unknown.select(F.col("provinceCode").alias("province_code"), "records")
 
 
-# Candidate repeated payloads are broadcast up to this many (hash, length)
-# pairs; beyond it the exact grouping runs over every payload.
-MAX_BROADCAST_CANDIDATES = 2_000_000
-
-
 def reject_reasons_by_day(classified: DataFrame) -> DataFrame:
     """Rejected records per arrival day (UTC) and reason, from a classified frame.
 
@@ -106,31 +100,23 @@ def renotified_orders(facts: DataFrame) -> DataFrame:
     )
 
 
-def repeated_deliveries(records: DataFrame, max_broadcast_candidates: int = MAX_BROADCAST_CANDIDATES) -> DataFrame:
+def repeated_deliveries(records: DataFrame) -> DataFrame:
     """Payload texts delivered more than once, with the number of copies.
 
     Comparison is exact, but full texts (often kilobytes) are shuffled only
     for likely repeats: a first aggregation counts ``(xxhash64, length)``
-    pairs -- 12 bytes per record through the shuffle -- and keeps pairs seen
-    twice or more.  When that candidate set is within the broadcast bound,
-    a broadcast semi-join keeps only the candidate records before the exact
-    grouping by text; hash collisions are harmless because the final
-    grouping compares the texts themselves.  Partial counting before each
-    shuffle keeps a payload repeated millions of times to one row per task.
+    pairs -- 12 bytes per record through the shuffle -- and a semi-join keeps
+    the records whose pair was seen twice or more.  Hash collisions are
+    harmless because the final grouping compares the texts themselves.
+    Partial counting before each shuffle keeps a payload repeated millions of
+    times to one row per task.
     """
     keyed = records.where(F.col("payload").isNotNull()).select(
         "payload", F.xxhash64("payload").alias("_h"), F.length("payload").alias("_n")
     )
-    candidates = keyed.groupBy("_h", "_n").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= 2).select(
-        "_h", "_n"
-    )
-    # Written once to the shared checkpoint folder: the size check and the
-    # semi-join then read the small candidate set instead of recomputing it.
-    shared_folder(records.sparkSession)
-    candidates = candidates.checkpoint()
-    if candidates.count() <= max_broadcast_candidates:
-        keyed = keyed.join(F.broadcast(candidates), ["_h", "_n"], "left_semi")
-    return keyed.groupBy("payload").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    counted = keyed.groupBy("_h", "_n").agg(F.count(F.lit(1)).alias("_c"))
+    likely = keyed.join(counted.where(F.col("_c") >= 2), ["_h", "_n"], "left_semi")
+    return likely.groupBy("payload").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def late_arrival_profile(facts_with_arrival: DataFrame) -> DataFrame:
@@ -199,13 +185,13 @@ def overall_totals(log_rows: DataFrame) -> DataFrame:
     return running_totals(log_rows.where(F.col("corrupt_record").isNull()))
 
 
-SUCCESS_SUMMARY_SQL = """
+SUCCESS_SUMMARY_SQL = r"""
 SELECT count(orderId) AS orders,
-       CAST(sum(CASE WHEN CAST(chargefee AS STRING) RLIKE '^[+-]?([0-9]+(\\\\.[0-9]*)?|\\\\.[0-9]+)$'
-                     THEN try_cast(CAST(chargefee AS STRING) AS DECIMAL(18,2)) END) AS DECIMAL(28,2)) AS amount,
+       CAST(sum(CASE WHEN chargefee RLIKE r'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z'
+                     THEN try_cast(chargefee AS DECIMAL(18,2)) END) AS DECIMAL(28,2)) AS amount,
        count(*) AS successes
 FROM {view}
-WHERE try_cast(trim(CAST(bussinessRst AS STRING)) AS BIGINT) = 0
+WHERE bussinessRst RLIKE r'^\s*[+-]?0+\s*\z'
 """
 
 
@@ -213,6 +199,7 @@ def success_summary(spark, view: str) -> DataFrame:
     """Rows whose business result is numerically zero, summarised in SQL.
 
     '0000', '0' and '00' all count.  ``orders`` counts non-NULL order ids,
-    ``successes`` all selected rows, ``amount`` their numeric fees.
+    ``successes`` all selected rows, ``amount`` their numeric fees.  A log
+    without such rows gives (0, NULL, 0).
     """
     return spark.sql(SUCCESS_SUMMARY_SQL.format(view=view))

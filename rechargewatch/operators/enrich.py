@@ -9,11 +9,6 @@ from rechargewatch.functions.money import parse_amount
 from rechargewatch.functions.times import latency_ms, parse_compact_ts
 from rechargewatch.schema import SUCCESS_CODE
 
-# The province dimension is broadcast only up to this many rows; a larger
-# one is joined by shuffle instead.  Real dimensions hold a few dozen rows.
-MAX_BROADCAST_DIMENSION_ROWS = 100_000
-
-
 def success_flag() -> Column:
     """1 when bussinessRst is exactly '0000', 0 for other text, NULL when absent."""
     result = F.col("bussinessRst")
@@ -55,22 +50,12 @@ def with_latency(events: DataFrame) -> DataFrame:
     )
 
 
-def sized_dimension(dimension: DataFrame, max_rows: int = MAX_BROADCAST_DIMENSION_ROWS) -> DataFrame:
-    """The dimension with a broadcast hint when its row count is within bound.
-
-    The count is taken once, on the (small) dimension only.  Beyond the bound
-    the hint is left off and Spark shuffles both sides instead.
-    """
-    rows = dimension.count()
-    return F.broadcast(dimension) if rows <= max_rows else dimension
-
-
 def with_province(events: DataFrame, provinces: DataFrame, how: str = "left") -> DataFrame:
     """Look up the province name of ``provinceCode`` (exact match).
 
-    ``provinces`` must hold one row per code (both loaders ensure it, and
-    mark it for broadcast after checking its size), so a left join returns
-    exactly one row per input row.
+    ``provinces`` must hold one row per code (both loaders ensure it), so a
+    left join returns exactly one row per input row.  Spark broadcasts it by
+    its own size estimate.
     """
     dim = provinces.select("province_code", "province")
     return events.join(dim, events["provinceCode"] == dim["province_code"], how).drop(dim["province_code"])

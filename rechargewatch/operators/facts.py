@@ -122,15 +122,17 @@ def build_facts(
     extra: Sequence[str] = (),
     key: Sequence[str] = RECORD_KEY,
     text_col: str = "payload",
+    fields: Sequence[str] = (),
 ) -> DataFrame:
     """Fact rows for ``records`` under ``profile``, with ``extra`` record columns.
 
+    ``fields`` names payload fields to keep as they were written.
+
     ``key`` names the columns identifying a record (broker position by
     default; file name and line number for log files) and ``text_col`` the
     column holding the notification text.  All checks run as one filter
     before the lookup, so rejected and dropped records never reach the join;
-    an inner join then removes unknown provinces.  ``provinces`` comes from
-    a loader that has checked its size and marked it for broadcast.
+    an inner join then removes unknown provinces.
     """
     profile = profile_named(profile)
     keep = tuple(key) + tuple(extra)
@@ -141,7 +143,7 @@ def build_facts(
     columns.update({"request_ts": valid["request_ts"], "notify_ts": valid["notify_ts"]})
     columns["province"] = provinces["province"]
     columns["province_code"] = valid["provinceCode"]
-    return joined.select(*key, *[columns[c].alias(c) for c in FACT_VALUES], *extra)
+    return joined.select(*key, *[columns[c].alias(c) for c in FACT_VALUES], *extra, *fields)
 
 
 def profile_flags(

@@ -32,7 +32,7 @@ def parse_records(
         *keep,
         *(["_clean"] if with_clean else []),
         ok.alias(IS_OBJECT),
-        *[F.col("_json")[name].alias(name) for name in EVENT_FIELDS],
+        *[F.get("_json", F.lit(0))[name].alias(name) for name in EVENT_FIELDS],
     )
 
 

@@ -216,3 +216,26 @@ def measures_rollup_by_time(facts: DataFrame) -> DataFrame:
         F.col("successes").cast("long").alias("successes"),
         F.col("latency_ms").cast("long").alias("latency_ms"),
     )
+
+
+def interval_volume(facts_with_arrival: DataFrame, seconds: int = 3) -> DataFrame:
+    """Orders and failures by arrival interval, province and request hour.
+
+    Intervals start at whole multiples of ``seconds`` since 1970 (UTC) and hold
+    the facts whose ``broker_ts`` lies in them.
+    """
+    length = int(seconds) * 1000
+    start = F.timestamp_millis(F.floor(F.unix_millis("broker_ts") / F.lit(length)) * F.lit(length))
+    return facts_with_arrival.groupBy(start.alias("interval_start"), "province", "hour").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(F.col("success") == 0).alias("failures")
+    )
+
+
+def top_provinces_by_interval(volume: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` provinces with the most orders of each arrival interval, with their success rate."""
+    orders, failures = F.sum("orders").cast("long"), F.sum("failures").cast("long")
+    totals = volume.groupBy("interval_start", "province").agg(orders.alias("orders"), failures.alias("failures"))
+    busiest = Window.partitionBy("interval_start").orderBy(F.desc("orders"), "province")
+    ranked = totals.withColumn("position", F.row_number().over(busiest)).where(F.col("position") <= n)
+    rate = success_pct(F.col("orders") - F.col("failures"), F.col("orders"))
+    return ranked.select("interval_start", "position", "province", "orders", rate.alias("success_pct"))

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rechargewatch.operators import audits, enrich, facts, filters, reports
+from rechargewatch.operators import audits, enrich, facts, filters, orders, reports
 from rechargewatch.operators.parse import parse_events as _parse_events
 from rechargewatch.plans.tables import Tables
 from rechargewatch.schema import RECORD_KEY
+from rechargewatch.sources.logs import inferred_fields, register_log
 from rechargewatch.sources.logs import scan_json_log as _scan_json_log
 from rechargewatch.sources.offsets import resume_offsets as _resume_offsets
 from rechargewatch.sources.provinces import province_text_rejects as _province_text_rejects
@@ -218,6 +219,17 @@ def scan_json_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scan_json_log(Tables(data_dir).log_lines(spark))
 
 
+def scan_json_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field found in the log with its inferred type."""
+    return inferred_fields(Tables(data_dir).log_lines(spark))
+
+
+def sql_success_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows whose business result is numerically zero, summarised in SQL over a view."""
+    register_log(Tables(data_dir).log_lines(spark), "recharge_log")
+    return audits.success_summary(spark, "recharge_log")
+
+
 def overall_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, successful amount and successes over the whole log."""
     return audits.overall_totals(_scan_json_log(Tables(data_dir).log_lines(spark), keep=()))
@@ -291,3 +303,33 @@ def approx_distinct_orders_by_day(spark: SparkSession, data_dir: str) -> DataFra
 def approx_latency_quantiles_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate latency quantiles per request day."""
     return audits.approx_latency_quantiles_by_day(_facts(spark, data_dir))
+
+
+# -- orders -------------------------------------------------------------------
+
+
+def _facts_with(spark: SparkSession, data_dir: str, *extra: str, fields: tuple[str, ...] = ()) -> DataFrame:
+    tables = Tables(data_dir)
+    return facts.build_facts(tables.messages(spark), tables.provinces(spark), "standard", extra=extra, fields=fields)
+
+
+def province_outages(spark: SparkSession, data_dir: str, min_failures: int = 5) -> DataFrame:
+    """Stretches in which a province's recharges failed without a single success."""
+    return orders.province_outages(orders.once_per_payload(_facts_with(spark, data_dir, "payload")), min_failures)
+
+
+def peak_orders_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request day, the most recharges in progress at once, and when."""
+    return orders.peak_orders_in_progress(orders.once_per_payload(_facts_with(spark, data_dir, "payload")))
+
+
+def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed recharges by request day, result code and interface result."""
+    failed = _facts_with(spark, data_dir, fields=("bussinessRst", "interFacRst")).where("success = 0")
+    return orders.failure_causes(failed)
+
+
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each consumer group has not read yet, per partition of its topics."""
+    tables = Tables(data_dir)
+    return orders.consumer_lag(_resume_offsets(tables.offset_saves(spark)), tables.messages(spark, for_parsing=False))

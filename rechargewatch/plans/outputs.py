@@ -8,17 +8,27 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rechargewatch.operators import reports
-from rechargewatch.operators.facts import build_facts, recharge_facts
+from rechargewatch.operators.facts import (
+    build_facts,
+    classify,
+    kept_facts,
+    recharge_facts,
+    rejects_of,
+    text_for_rejects_only,
+)
+from rechargewatch.operators.orders import settled_orders, undelivered_lines
 from rechargewatch.plans.tables import Tables
 from rechargewatch.session import run_folder
 from rechargewatch.sinks import counters as cs
 from rechargewatch.sinks import tables as ts
 from rechargewatch.sinks.broker import log_messages, publish_to_folder
 from rechargewatch.sinks.fact_store import DailyTotalsTable, read_fact_table, write_fact_table
+from rechargewatch.sinks.folders import SnapshotTable
 
 
 def _facts(spark: SparkSession, data_dir: str, profile: str) -> DataFrame:
@@ -109,3 +119,32 @@ def publish_log(spark: SparkSession, data_dir: str, topic: str = "topup_notify")
     path = os.path.join(run_folder(spark, "publish"), "topic")
     publish_to_folder(log_messages(Tables(data_dir).log_lines(spark), topic), path)
     return spark.read.parquet(path).select("topic", "value")
+
+
+def settle_orders(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Orders with their settled outcome, stored as a table that a rerun replaces."""
+    tables = Tables(data_dir)
+    facts = build_facts(tables.messages(spark), tables.provinces(spark), "standard", extra=("broker_ts",))
+    table = SnapshotTable(path or os.path.join(run_folder(spark, "settled-orders"), "orders"))
+    table.write(settled_orders(facts))
+    return table.read(spark)
+
+
+def backfill_from_logs(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Facts that the log files hold but the broker never delivered, stored as a table.
+
+    Undelivered lines that are rejected go to the folder ``quarantine`` beside
+    it, with their reason.  A rerun replaces both.
+    """
+    tables = Tables(data_dir)
+    base, key = path or run_folder(spark, "backfill"), ("file_name", "line_no")
+    missing = undelivered_lines(tables.log_lines(spark), tables.messages(spark, for_parsing=False))
+    classified = classify(missing, tables.provinces(spark), extra=("line",), key=key, text_col="line")
+    classified = text_for_rejects_only(classified, "line").persist(StorageLevel.DISK_ONLY)
+    try:
+        recovered, quarantine = SnapshotTable(os.path.join(base, "facts")), SnapshotTable(os.path.join(base, "quarantine"))
+        recovered.write(kept_facts(classified, key=key))
+        quarantine.write(rejects_of(classified, key, "line"))
+    finally:
+        classified.unpersist()
+    return recovered.read(spark)

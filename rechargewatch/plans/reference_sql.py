@@ -439,3 +439,81 @@ STREAM_RESUME_SQL = DAILY_OVERVIEW_SQL
 STREAM_BOUNDED_CATCHUP_SQL = DAILY_OVERVIEW_SQL
 
 UPSERT_DAILY_TOTALS_SQL = DAILY_OVERVIEW_SQL
+
+STREAM_LOG_FILES_SQL = daily_overview_sql("topup_log_lines", "line", "file_name, line_no")
+
+SQL_SUCCESS_SUMMARY_SQL = _LOG_PARSED + f"""
+SELECT count(orderId) AS orders,
+       CAST(sum(CASE WHEN regexp_full_match(chargefee, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+                     THEN try_cast(chargefee AS DECIMAL(18,2)) END) AS DECIMAL(28,2)) AS amount,
+       count(*) AS successes
+FROM parsed WHERE is_object AND try_cast(trim(bussinessRst, {_WS}) AS BIGINT) = 0"""
+
+SETTLE_ORDERS_SQL = _with_facts("standard") + """
+SELECT topic, kafka_partition, kafka_offset, order_id, notifications, request_ts, notify_ts, day, province_code,
+       province, success, amount, latency_ms
+FROM (SELECT *, count(*) OVER same AS notifications,
+             row_number() OVER (same ORDER BY notify_ts DESC, broker_ts DESC, topic DESC, kafka_partition DESC,
+                                kafka_offset DESC) AS place
+      FROM facts
+      WINDOW same AS (PARTITION BY order_id, CASE WHEN order_id IS NULL THEN (topic, kafka_partition, kafka_offset) END))
+WHERE place = 1"""
+
+_PAYLOAD_KEEP = _MESSAGE_KEEP + ", payload"
+
+PROVINCE_OUTAGES_SQL = _with_facts("standard", keep=_PAYLOAD_KEEP) + """,
+  orders AS (SELECT DISTINCT ON (payload) * FROM facts),
+  counted AS (
+    SELECT *, coalesce(sum(success) OVER (PARTITION BY province_code ORDER BY request_ts, success
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+    FROM orders)
+SELECT province_code, any_value(province) AS province,
+       min(request_ts) FILTER (WHERE success = 0) AS started_at,
+       max(request_ts) FILTER (WHERE success = 0) AS last_failure_at,
+       min(request_ts) FILTER (WHERE success = 1) AS recovered_at,
+       count(*) FILTER (WHERE success = 0) AS failures
+FROM counted GROUP BY province_code, before HAVING count(*) FILTER (WHERE success = 0) >= 5"""
+
+PEAK_ORDERS_IN_PROGRESS_SQL = _with_facts("standard", keep=_PAYLOAD_KEEP) + """,
+  orders AS (SELECT DISTINCT ON (payload) * FROM facts WHERE latency_ms > 0),
+  starts AS (SELECT day, request_ts, row_number() OVER (ORDER BY request_ts) AS n FROM orders),
+  begun AS (SELECT day, request_ts, max(n) AS n FROM starts GROUP BY ALL),
+  ends AS (SELECT notify_ts, row_number() OVER (ORDER BY notify_ts) AS n FROM orders),
+  ended AS (SELECT notify_ts, max(n) AS n FROM ends GROUP BY ALL),
+  running AS (SELECT b.day, b.request_ts, b.n - coalesce(e.n, 0) AS n
+              FROM begun b ASOF LEFT JOIN ended e ON b.request_ts >= e.notify_ts)
+SELECT day, n AS peak_orders, request_ts AS peak_at
+FROM (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n DESC, request_ts) AS place FROM running)
+WHERE place = 1"""
+
+FAILURE_CAUSES_SQL = _with_facts("standard", keep=_MESSAGE_KEEP).replace(
+    "AS latency_ms,\n       outcome", "AS latency_ms,\n       bussinessRst, interFacRst, outcome"
+) + """
+SELECT day, bussinessRst AS result_code, interFacRst AS interface_result, count(*) AS failures,
+       count(DISTINCT province_code) AS provinces
+FROM facts WHERE success = 0 GROUP BY ALL"""
+
+BACKFILL_FROM_LOGS_SQL = f"""WITH missing AS (
+  SELECT text, min((file_name, line_no)) AS place
+  FROM (SELECT file_name, line_no, {_clean('line')} AS text FROM topup_log_lines)
+  WHERE text <> '' AND text NOT IN (SELECT {_clean('payload')} FROM topup_messages WHERE payload IS NOT NULL)
+  GROUP BY text
+), lines AS (SELECT place[1] AS file_name, place[2] AS line_no, text FROM missing),
+""" + _with_facts("standard", "lines", "text", "file_name, line_no").removeprefix("WITH") + """
+SELECT file_name, line_no, order_id, request_ts, notify_ts, day, hour, minute, hour_of_day, minute_of_hour,
+       province_code, province, success, amount, latency_ms FROM facts"""
+
+CONSUMER_LAG_SQL = f"""WITH resume AS ({RESUME_OFFSETS_SQL}),
+  places AS (SELECT topic, kafka_partition FROM topup_messages UNION SELECT topic, kafka_partition FROM resume),
+  followed AS (SELECT g.group_id, p.* FROM (SELECT DISTINCT group_id, topic FROM resume) g JOIN places p USING (topic))
+SELECT f.group_id, f.topic, f.kafka_partition, r.next_offset, count(m.kafka_offset) AS unread_records,
+       min(m.broker_ts) AS oldest_unread
+FROM followed f LEFT JOIN resume r USING (group_id, topic, kafka_partition)
+LEFT JOIN topup_messages m ON m.topic = f.topic AND m.kafka_partition = f.kafka_partition
+     AND (r.next_offset IS NULL OR m.kafka_offset >= r.next_offset)
+GROUP BY ALL"""
+
+MONITOR_REPORT_HISTORY_SQL = _with_facts("standard") + """
+SELECT time_bucket(INTERVAL 3 SECONDS, broker_ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS interval_start,
+       province, hour, count(*) AS orders, count(*) FILTER (WHERE success = 0) AS failures
+FROM facts GROUP BY ALL"""

@@ -17,16 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rechargewatch import streaming as st
+from rechargewatch.operators.reports import top_provinces_by_interval
 from rechargewatch.plans.tables import Tables
 from rechargewatch.schema import FACT_SCHEMA, MESSAGE_SCHEMA
-from rechargewatch.session import run_folder
+from rechargewatch.session import parse_partitions, run_folder
 from rechargewatch.sinks.fact_store import read_fact_table
 from rechargewatch.sinks.folders import BatchPartitionedTable, LatestByKeyTable, SnapshotTable
+from rechargewatch.sources.logs import read_log_line_stream
 from rechargewatch.sources.messages import read_message_stream, split_table_path
 
 
 def message_stream(
-    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, topics=None
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, topics=None,
+    for_parsing: bool = True,
 ) -> DataFrame:
     """The captured broker records of ``data_dir`` as a stream."""
     folder, name = split_table_path(Tables(data_dir).messages_path)
@@ -36,7 +39,7 @@ def message_stream(
         file_glob=name,
         max_files_per_trigger=max_files_per_trigger,
         topics=topics,
-        spread_partitions=spark.sparkContext.defaultParallelism,
+        spread_partitions=parse_partitions(spark) if for_parsing else None,
     )
 
 
@@ -155,7 +158,7 @@ def stream_ingest(spark: SparkSession, data_dir: str, topics=("topup_notify", "t
     """Every record of the subscribed topics, each once, with its envelope."""
     base = run_folder(spark, "stream-ingest")
     table = BatchPartitionedTable(os.path.join(base, "records"))
-    stream = message_stream(spark, data_dir, topics=list(topics))
+    stream = message_stream(spark, data_dir, topics=list(topics), for_parsing=False)
     _run(st.start_batches(stream, lambda frame, batch_id: table.write(frame, batch_id), os.path.join(base, "ck")))
     stored = _or_empty(table.read(spark), spark, MESSAGE_SCHEMA)
     return stored.select("topic", "kafka_partition", "kafka_offset", "broker_ts", "payload")
@@ -165,7 +168,7 @@ def raw_tail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record passed through unchanged, positions saved for the tail's group."""
     base = run_folder(spark, "raw-tail")
     handler = st.RawTailBatch(os.path.join(base, "records"), os.path.join(base, "offsets"))
-    _run(st.start_batches(message_stream(spark, data_dir), handler, os.path.join(base, "checkpoint")))
+    _run(st.start_batches(message_stream(spark, data_dir, for_parsing=False), handler, os.path.join(base, "checkpoint")))
     return _or_empty(handler.records.read(spark), spark, _RAW).select("topic", "kafka_partition", "kafka_offset", "payload")
 
 
@@ -173,7 +176,7 @@ def stream_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payload passed through unchanged to a text folder, one line each."""
     base = run_folder(spark, "passthrough")
     path = os.path.join(base, "text")
-    _run(st.start_passthrough(message_stream(spark, data_dir), os.path.join(base, "checkpoint"), path))
+    _run(st.start_passthrough(message_stream(spark, data_dir, for_parsing=False), os.path.join(base, "checkpoint"), path))
     return spark.read.text(path)
 
 
@@ -189,7 +192,7 @@ def stream_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_fact_table(spark, handler.facts.path, with_batch=True)
 
 
-def _monitor(spark: SparkSession, data_dir: str, profile: str, label: str) -> st.MonitorOutputs:
+def _monitor(spark: SparkSession, data_dir: str, profile: str, label: str, **options) -> st.MonitorOutputs:
     base = run_folder(spark, label)
     outputs = st.MonitorOutputs(os.path.join(base, "out"))
     _run(
@@ -199,6 +202,7 @@ def _monitor(spark: SparkSession, data_dir: str, profile: str, label: str) -> st
             outputs,
             os.path.join(base, "checkpoint"),
             profile=profile,
+            **options,
         )
     )
     return outputs
@@ -228,9 +232,58 @@ def monitor_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-batch failures by province and hour written by the standard monitor."""
+    """The standard monitor's three per-batch reports, told apart by ``report``."""
     outputs = _monitor(spark, data_dir, "standard", "monitor-batches")
-    stored = outputs.batch_report("failures_by_province_hour").read(spark)
-    if stored is None:
-        return _empty(spark, "batch_id bigint, province string, hour string, failures bigint")
-    return stored.select("batch_id", "province", "hour", "failures").orderBy(F.col("batch_id"))
+    result = _empty(spark, _BATCH_REPORTS)
+    for name in ("failures_by_province_hour", "hourly_volume", "top_provinces"):
+        stored = outputs.batch_report(name).read(spark)
+        if stored is not None:
+            stored = stored.withColumns({"report": F.lit(name), "batch_id": F.col("batch_id").cast("long")})
+            result = result.unionByName(stored, allowMissingColumns=True)
+    return result
+
+
+_BATCH_REPORTS = (
+    "report string, batch_id bigint, province string, hour string, failures bigint, orders bigint, "
+    "amount decimal(28,2), position int, province_code string, success_pct double, all_succeeded int"
+)
+
+
+def monitor_report_history(spark: SparkSession, data_dir: str, interval_seconds: int = 3) -> DataFrame:
+    """Orders and failures by arrival interval, province and request hour, from the live monitor.
+
+    Each micro-batch adds its part of an interval and a replayed one replaces
+    it, so the sums don't depend on where the batches were cut.  The busiest
+    provinces of each interval go to the table ``top_provinces_by_interval``.
+    """
+    outputs = _monitor(spark, data_dir, "standard", "monitor-history", interval_seconds=interval_seconds)
+    parts = outputs.batch_report("interval_volume").read(spark)
+    keys = ("interval_start", "province", "hour")
+    if parts is None:
+        return _empty(spark, "interval_start timestamp, province string, hour string, orders bigint, failures bigint")
+    table = SnapshotTable(outputs.path("interval_volume"))
+    table.write(parts.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in ("orders", "failures")]))
+    SnapshotTable(outputs.path("top_provinces_by_interval")).write(top_provinces_by_interval(table.read(spark)))
+    return table.read(spark)
+
+
+def stream_log_files(spark: SparkSession, data_dir: str, files_per_trigger: int = 4) -> DataFrame:
+    """Standard daily overview kept current from collected log lines, a few files per trigger.
+
+    Bad lines go to the monitor's quarantine with their file name and line number.
+    """
+    base = run_folder(spark, "log-monitor")
+    outputs = st.MonitorOutputs(os.path.join(base, "out"))
+    folder, name = split_table_path(Tables(data_dir).log_lines_path)
+    _run(
+        st.start_monitor(
+            read_log_line_stream(spark, folder, name, files_per_trigger),
+            Tables(data_dir).provinces(spark),
+            outputs,
+            os.path.join(base, "checkpoint"),
+            group_id=None,
+            key=("file_name", "line_no"),
+            text_col="line",
+        )
+    )
+    return _or_empty(st.current_report(spark, outputs, "daily_overview"), spark, _DAILY)

@@ -7,15 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rechargewatch.session import parse_partitions
 from rechargewatch.sources.logs import read_log_lines
 from rechargewatch.sources.messages import read_messages
 from rechargewatch.sources.provinces import provinces_from_mapping, read_province_codes
 
 
-# Validated province mappings, per application and file.
-_CHECKED_DIMENSIONS: dict[tuple[str, str], DataFrame] = {}
-
-
 @dataclass(frozen=True)
 class Tables:
     """Paths of the input tables under ``folder``."""
@@ -25,6 +22,10 @@ class Tables:
     def path(self, name: str) -> str:
         return os.path.join(self.folder, f"{name}.parquet")
 
+    @property
+    def log_lines_path(self) -> str:
+        return self.path("topup_log_lines")
+
     @property
     def messages_path(self) -> str:
         return self.path("topup_messages")
@@ -32,31 +33,22 @@ class Tables:
     def messages(self, spark: SparkSession, for_parsing: bool = True) -> DataFrame:
         """Captured broker records.
 
-        ``for_parsing`` lets a coarse input be spread over all task slots
-        before the payloads are parsed; jobs that never parse pass False.
+        ``for_parsing`` applies the session's ``PARSE_PARTITIONS``; jobs that
+        never parse pass False.
         """
-        return read_messages(spark, self.messages_path, spread=for_parsing)
+        return read_messages(spark, self.messages_path, parse_partitions(spark) if for_parsing else None)
 
     def log_lines(self, spark: SparkSession) -> DataFrame:
         """Lines of the collected JSON-lines log files."""
-        return read_log_lines(spark, self.path("topup_log_lines"))
+        return read_log_lines(spark, self.log_lines_path)
 
     def province_lines(self, spark: SparkSession) -> DataFrame:
         """The province dictionary as text lines."""
         return spark.read.parquet(self.path("province_lines")).select("line_no", "line")
 
-    def provinces(self, spark: SparkSession, refresh: bool = False) -> DataFrame:
-        """The configured province mapping, validated (fails on a repeated code).
-
-        Validation and sizing run once per application and mapping file; later
-        jobs in the same application reuse the checked (lazy) DataFrame.
-        ``refresh`` validates again, for a mapping replaced while running.
-        """
-        path = self.path("province_codes")
-        key = (spark.sparkContext.applicationId, os.path.abspath(path) if "://" not in path else path)
-        if refresh or key not in _CHECKED_DIMENSIONS:
-            _CHECKED_DIMENSIONS[key] = provinces_from_mapping(read_province_codes(spark, path))
-        return _CHECKED_DIMENSIONS[key]
+    def provinces(self, spark: SparkSession) -> DataFrame:
+        """The configured province mapping (fails on a repeated code)."""
+        return provinces_from_mapping(read_province_codes(spark, self.path("province_codes")))
 
     def offset_saves(self, spark: SparkSession) -> DataFrame:
         """History of saved consumer positions."""

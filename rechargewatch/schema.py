@@ -19,16 +19,10 @@ EVENT_FIELDS = (
     "receiveNotifyTime",
 )
 
-CORRUPT_COLUMN = "_corrupt_record"
-
 # Every field is read as text: a JSON string keeps its decoded value, a bare
 # number keeps its literal text, so no value is lost before validation.
 EVENT_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name in EVENT_FIELDS])
 
-PAYLOAD_SCHEMA = T.StructType(
-    list(EVENT_SCHEMA.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)]
-)
-
 # Identity of a broker record.
 RECORD_KEY = ("topic", "kafka_partition", "kafka_offset")
 

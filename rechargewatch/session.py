@@ -22,6 +22,11 @@ RECOMMENDED_CONF = {
 }
 
 
+# Set this to spread inputs of few large row groups over more tasks; unset, no
+# record is moved before it is parsed.
+PARSE_PARTITIONS = "spark.rechargewatch.parsePartitions"
+
+
 def build_session(master: str | None = None, app_name: str = "rechargewatch", **conf: str) -> SparkSession:
     """A session with the recommended settings; ``conf`` overrides them."""
     builder = SparkSession.builder.appName(app_name)
@@ -34,6 +39,12 @@ def build_session(master: str | None = None, app_name: str = "rechargewatch", **
     return builder.getOrCreate()
 
 
+def parse_partitions(spark: SparkSession) -> int | None:
+    """Tasks that records are spread over before parsing, if the session sets ``PARSE_PARTITIONS``."""
+    value = spark.conf.get(PARSE_PARTITIONS, None)
+    return int(value) if value else None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 

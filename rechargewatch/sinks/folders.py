@@ -57,29 +57,6 @@ class BatchPartitionedTable:
         return read_or_none(spark, self.path)
 
 
-class LatestByKeyTable(BatchPartitionedTable):
-    """Upsert table: the row written with the highest sequence wins per key.
-
-    Each write stores rows under its sequence number (replays replace them);
-    reading keeps, per key, the row of the latest sequence.  This is how
-    absolute counter values (``SET`` / ``HSET`` semantics) and update-mode
-    streaming results are kept.
-    """
-
-    def __init__(self, path: str, keys: Sequence[str]):
-        super().__init__(path)
-        self.keys = tuple(keys)
-
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        stored = read_or_none(spark, self.path)
-        if stored is None:
-            return None
-        values = [c for c in stored.columns if c not in self.keys and c != SEQUENCE]
-        # The sequence comes back as a partition value; compare it as a number.
-        latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col(SEQUENCE).cast("long")).alias("_latest")
-        return stored.groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col("_latest")[c].alias(c) for c in values])
-
-
 class SnapshotTable:
     """A whole-table result replaced on every write (complete-mode output)."""
 
@@ -117,6 +94,8 @@ class RingSnapshots:
         return f"{self.path}/slot={int(batch_id) % self.slots}"
 
     def write(self, frame: DataFrame, batch_id: int) -> None:
+        if batch_id == 0 and (held := self._latest_id(frame.sparkSession)):
+            raise RuntimeError(f"{self.path} already holds batch {held}; give a stream with a new checkpoint a new folder")
         rows = frame.withColumn(self.MARKER, F.lit(False))
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in frame.schema.fields]
         marker = frame.sparkSession.range(1).select(*nulls, F.lit(True).alias(self.MARKER))
@@ -151,12 +130,38 @@ class RingSnapshots:
             )
         return found
 
+    def _latest_id(self, spark: SparkSession) -> int | None:
+        slots = [read_or_none(spark, f"{self.path}/slot={slot}") for slot in range(self.slots)]
+        found = [self._stored_batch(stored) for stored in slots if stored is not None]
+        return max((batch for batch in found if batch is not None), default=None)
+
     def latest(self, spark: SparkSession) -> DataFrame | None:
         """The most recent complete snapshot."""
-        found = []
-        for slot in range(self.slots):
-            stored = read_or_none(spark, f"{self.path}/slot={slot}")
-            batch = None if stored is None else self._stored_batch(stored)
-            if batch is not None:
-                found.append(batch)
-        return self.read(spark, max(found)) if found else None
+        batch_id = self._latest_id(spark)
+        return None if batch_id is None else self.read(spark, batch_id)
+
+
+class LatestByKeyTable:
+    """Upsert table: per key, the row written last.
+
+    This is how absolute counter values (``SET`` / ``HSET`` semantics) and
+    update-mode streaming results are kept.  Each batch writes the current rows
+    as a new snapshot, the last one with the batch's keys replaced, so storage
+    grows with the keys and not with the number of batches.  Keys may be NULL.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str]):
+        self.keys = tuple(keys)
+        self.snapshots = RingSnapshots(path)
+
+    def write(self, frame: DataFrame, batch_id: int) -> None:
+        previous = self.snapshots.previous(frame.sparkSession, batch_id)
+        if previous is not None:
+            both = previous.withColumn("_new", F.lit(False)).unionByName(frame.withColumn("_new", F.lit(True)))
+            values = [c for c in frame.columns if c not in self.keys]
+            latest = both.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_new").alias("_latest"))
+            frame = latest.select(*self.keys, "_latest.*").select(*frame.columns)
+        self.snapshots.write(frame, batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        return self.snapshots.latest(spark)

@@ -1,6 +1,6 @@
 """Readers for the inputs: broker records, log lines, dimensions, offsets."""
 
-from rechargewatch.sources.logs import read_log_lines, register_inferred_log, scan_json_log, inferred_fields
+from rechargewatch.sources.logs import read_log_lines, inferred_fields, register_log, scan_json_log
 from rechargewatch.sources.messages import (
     read_message_stream,
     read_messages,
@@ -26,7 +26,7 @@ __all__ = [
     "read_messages",
     "read_province_codes",
     "read_province_file",
-    "register_inferred_log",
+    "register_log",
     "resume_offsets",
     "scan_json_log",
 ]

@@ -9,10 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rechargewatch.functions.payload import clean_text, is_json_object, parse_payload
 from rechargewatch.operators.parse import IS_OBJECT, parse_records
-from rechargewatch.schema import CORRUPT_COLUMN, EVENT_FIELDS
+from rechargewatch.schema import EVENT_FIELDS
+
+LOG_LINE_SCHEMA = "file_name string, line_no bigint, line string"
+
+
+_SQL_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType()}
 
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -20,39 +25,30 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("file_name", "line_no", "line")
 
 
-def _numbered_lines(files: DataFrame) -> DataFrame:
-    """Split whole-file rows into ``file_name, line_no, line``."""
+def read_log_files(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+    """Log files as ``file_name, line_no, line``.
+
+    Files are read by splittable ranges, in parallel within a file, so a task
+    doesn't know how many lines stand before its own and ``line_no`` is NULL.
+    With ``numbered`` line numbers are exact, but each file is read whole by one
+    task; choose that for files of a few hundred megabytes at most.
+    """
+    if not numbered:
+        return _file_lines(spark.read.text(path))
     body = F.regexp_replace(F.col("value"), "\n$", "")
-    lines = files.select(
-        F.input_file_name().alias("file_name"),
-        F.posexplode(F.split(body, "\n")).alias("_pos", "line"),
+    lines = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("file_name"), F.posexplode(F.split(body, "\n")).alias("_pos", "line")
     )
     return lines.select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
 
 
-def _unnumbered_lines(lines: DataFrame) -> DataFrame:
+def _file_lines(lines: DataFrame) -> DataFrame:
     return lines.select(
         F.input_file_name().alias("file_name"), F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line")
     )
 
 
-def read_log_files(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
-    """Log files as ``file_name, line_no, line``.
-
-    With ``numbered`` each file is read whole and split into numbered lines,
-    so line numbers are exact; this suits hourly collector files of up to a
-    few hundred megabytes.  For larger files pass ``numbered=False``: lines
-    are then read by splittable ranges, in parallel within a file, and
-    ``line_no`` is NULL.  Line ends ``\\n`` and ``\\r\\n`` are both accepted.
-    """
-    if numbered:
-        return _numbered_lines(spark.read.text(path, wholetext=True))
-    return _unnumbered_lines(spark.read.text(path))
-
-
-def read_log_stream(
-    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, numbered: bool = True
-) -> DataFrame:
+def read_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New log files arriving in ``folder`` as a stream of lines (see :func:`read_log_files`).
 
     Each file is read once, across restarts (the checkpoint remembers it),
@@ -61,9 +57,19 @@ def read_log_stream(
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if numbered:
-        return _numbered_lines(reader.text(folder, wholetext=True))
-    return _unnumbered_lines(reader.text(folder))
+    return _file_lines(reader.text(folder))
+
+
+def read_log_line_stream(
+    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Numbered log lines as a stream: new Parquet files of ``file_name, line_no, line`` in ``folder``."""
+    reader = spark.readStream.schema(LOG_LINE_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(folder)
 
 
 def scan_json_log(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
@@ -83,29 +89,52 @@ def scan_json_log(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_
     )
 
 
-def json_object_lines(lines: DataFrame) -> DataFrame:
-    """Only the lines that are JSON objects, cleaned, as a ``value`` column."""
-    cleaned = lines.select(clean_text(F.col("line")).alias("value"))
-    parsed = cleaned.select("value", parse_payload(F.col("value")).alias("_json"))
-    return parsed.where(is_json_object(F.col("value"), F.col("_json"))).select("value")
+def object_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are one JSON object: the eight fields and the cleaned text as ``_clean``."""
+    return parse_records(lines, (), text_col="line", with_clean=True).where(F.col(IS_OBJECT)).drop(IS_OBJECT)
 
 
-def register_inferred_log(spark: SparkSession, path: str, view: str) -> DataFrame:
-    """Read JSON-lines files inferring their schema, and expose them to SQL.
+def inferred_fields(lines: DataFrame) -> DataFrame:
+    """Every top-level field found in the log and its type: ``field, data_type``.
 
-    Spark makes one inference pass over the files, then the view can be
-    queried by name.  Malformed lines do not contribute fields.
+    ``bigint`` where all values are integers, ``double`` where all are numbers,
+    ``boolean`` where all are true or false, and ``string`` for text, mixed
+    kinds and fields without any value.  Names that differ in case are
+    different fields.  Objects and arrays give their own type when they all
+    have the same one.  Counted in one aggregation, no line is left out.
     """
-    reader = spark.read.option("mode", "DROPMALFORMED").option("recursiveFileLookup", "true")
-    frame = reader.json(path)
-    if CORRUPT_COLUMN in frame.columns:
-        frame = frame.drop(CORRUPT_COLUMN)
-    frame.createOrReplaceTempView(view)
-    return frame
+    records = object_lines(lines).select(F.try_parse_json("_clean").alias("record"))
+    values = records.lateralJoin(records.sparkSession.tvf.variant_explode(F.col("record").outer()))
+    kind = F.lower(F.schema_of_variant("value"))
+    kind = F.when(kind.startswith("decimal") | (kind == "float"), "double").otherwise(F.when(kind != "void", kind))
+    found = values.select(F.col("key").alias("field"), kind.alias("kind")).groupBy("field")
+    counted = found.agg(F.min("kind").alias("least"), F.max("kind").alias("most"))
+    data_type = (
+        F.when(F.col("least") == F.col("most"), F.col("least"))
+        .when((F.col("least") == "bigint") & (F.col("most") == "double"), "double")
+        .otherwise("string")
+    )
+    return counted.select("field", data_type.alias("data_type"))
+
 
+def register_log(lines: DataFrame, view: str) -> DataFrame:
+    """Expose the log to SQL as ``view``, with the schema found in its data.
 
-def inferred_fields(frame: DataFrame) -> DataFrame:
-    """One row per top-level field of an inferred frame: ``field, data_type``."""
-    spark = frame.sparkSession
-    rows = [(f.name, f.dataType.simpleString()) for f in frame.schema.fields]
-    return spark.createDataFrame(rows, "field string, data_type string")
+    The eight notification fields always exist, as text exactly as written;
+    other fields follow with their inferred type.  SQL ignores the case of
+    names, so of fields that differ in nothing else the first one is kept.
+    """
+    taken = {name.lower() for name in EVENT_FIELDS}
+    others = []
+    for row in inferred_fields(lines).orderBy("field").collect():  # one row for each field
+        if row["field"].lower() not in taken:
+            taken.add(row["field"].lower())
+            others.append(T.StructField(row["field"], _SQL_TYPES.get(row["data_type"], T.StringType())))
+    frame = object_lines(lines)
+    if others:
+        frame = frame.withColumn("_other", F.from_json("_clean", T.StructType(others)))
+        frame = frame.select(*EVENT_FIELDS, "_other.*")
+    else:
+        frame = frame.select(*EVENT_FIELDS)
+    frame.createOrReplaceTempView(view)
+    return frame

@@ -19,30 +19,16 @@ from rechargewatch.schema import MESSAGE_SCHEMA
 ENVELOPE = [f.name for f in MESSAGE_SCHEMA.fields]
 
 
-def read_messages(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+def read_messages(spark: SparkSession, path: str, parse_partitions: int | None = None) -> DataFrame:
     """Captured broker records as a batch DataFrame (Parquet).
 
     Parsing JSON is the main cost of every job, and a Parquet row group is
-    read by one task.  When the input yields fewer than half as many
-    partitions as the cluster has task slots (a few large row groups), the
-    records are spread round-robin over all slots before parsing; a large
-    input already has enough partitions and is left alone (no shuffle).
+    read by one task.  For an input of few large row groups, give
+    ``parse_partitions`` to spread the records round-robin over that many
+    tasks first; otherwise nothing is shuffled.
     """
     frame = spark.read.schema(MESSAGE_SCHEMA).parquet(path).select(*ENVELOPE)
-    return spread_for_parsing(frame) if spread else frame
-
-
-def spread_for_parsing(frame: DataFrame) -> DataFrame:
-    """Round-robin ``frame`` over all task slots if it has too few partitions.
-
-    Round-robin needs no key columns, so the scan still reads only what the
-    job uses, and Spark sorts rows before a round-robin exchange so that a
-    task retried after a lost executor receives the same records.
-    """
-    slots = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() * 2 <= slots:
-        return frame.repartition(slots)
-    return frame
+    return frame.repartition(int(parse_partitions)) if parse_partitions else frame
 
 
 def kafka_stream_options(

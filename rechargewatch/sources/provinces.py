@@ -2,8 +2,7 @@
 
 It comes either from the configured mapping (a clean table) or from a text
 file of ``code name`` lines.  Both loaders guarantee one row per code, so
-the lookup join can never multiply facts.  The dimension is small and its
-size is checked when it is loaded, before it is marked for broadcast.
+the lookup join can never multiply facts.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rechargewatch.functions.payload import WHITESPACE, clean_text
-from rechargewatch.operators.enrich import MAX_BROADCAST_DIMENSION_ROWS, sized_dimension
 
 
 def read_province_codes(spark: SparkSession, path: str) -> DataFrame:
@@ -38,25 +36,16 @@ class RepeatedCodeError(ValueError):
     """A province code occurs more than once in a mapping."""
 
 
-def provinces_from_mapping(mapping: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_DIMENSION_ROWS) -> DataFrame:
-    """Validate the configured mapping and size it for the lookup join.
+def provinces_from_mapping(mapping: DataFrame) -> DataFrame:
+    """The configured mapping, checked: a repeated code stops the load.
 
-    One small aggregate counts the rows and distinct codes: a repeated code
-    stops the load with :class:`RepeatedCodeError` instead of silently
-    choosing a name.  The same count decides the join strategy: within
-    ``max_broadcast_rows`` the mapping is marked for broadcast, beyond it
-    the join shuffles both sides.
+    Raises :class:`RepeatedCodeError` instead of silently choosing a name.
     """
-    stats = mapping.agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("province_code").alias("codes")
-    ).first()
-    if stats["rows"] != stats["codes"]:
-        repeated = (
-            mapping.groupBy("province_code").count().where(F.col("count") > 1).collect()
-        )
-        codes = ", ".join(str(r["province_code"]) for r in repeated)
+    repeated = mapping.groupBy("province_code").count().where(F.col("count") > 1).collect()
+    if repeated:
+        codes = ", ".join(sorted(str(r["province_code"]) for r in repeated))
         raise RepeatedCodeError(f"province code repeated in mapping: {codes}")
-    return F.broadcast(mapping) if stats["rows"] <= max_broadcast_rows else mapping
+    return mapping
 
 
 def _split_lines(lines: DataFrame) -> DataFrame:
@@ -77,15 +66,13 @@ def _with_copies(lines: DataFrame) -> DataFrame:
     )
 
 
-def provinces_from_text(lines: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_DIMENSION_ROWS) -> DataFrame:
+def provinces_from_text(lines: DataFrame) -> DataFrame:
     """Dimension rows from ``line_no, line`` text: one per code seen once.
 
     A code on several lines gives no row at all, whatever its names; those
-    lines are listed by :func:`province_text_rejects`.  The result is
-    counted and marked for broadcast when within ``max_broadcast_rows``.
+    lines are listed by :func:`province_text_rejects`.
     """
-    dimension = _with_copies(lines).where(F.col("_copies") == 1).select("province_code", "province")
-    return sized_dimension(dimension, max_broadcast_rows)
+    return _with_copies(lines).where(F.col("_copies") == 1).select("province_code", "province")
 
 
 def province_text_rejects(lines: DataFrame) -> DataFrame:

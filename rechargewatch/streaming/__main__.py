@@ -27,6 +27,8 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--topics", default="topup_notify,topup-notify-bulk", help="comma-separated topics")
     parser.add_argument("--starting-offsets", default="earliest", help="earliest or latest, for a first start")
     parser.add_argument("--min-partitions", type=int, default=None, help="Kafka minPartitions")
+    parser.add_argument("--max-rate", type=int, default=None, help="most records a second and Kafka topic partition")
+    parser.add_argument("--topic-partitions", type=int, default=None, help="partitions of all topics, for --max-rate")
     parser.add_argument("--provinces", required=True, help="Parquet province mapping (province_code, province)")
     parser.add_argument("--out", required=True, help="output folder of the monitor")
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder of the query")
@@ -45,7 +47,9 @@ def main(argv: list[str] | None = None) -> int:
     topics = [t for t in args.topics.split(",") if t]
     if args.kafka_servers:
         options = kafka_stream_options(
-            args.kafka_servers, topics, args.starting_offsets, min_partitions=args.min_partitions
+            args.kafka_servers, topics, args.starting_offsets, min_partitions=args.min_partitions,
+            max_records_per_partition_per_second=args.max_rate, trigger_seconds=args.interval,
+            partitions=args.topic_partitions,
         )
         stream = read_message_stream(spark, kafka=options)
     else:

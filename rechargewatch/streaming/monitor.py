@@ -23,7 +23,7 @@ safe to restart from its checkpoint at any point.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -44,7 +44,7 @@ from rechargewatch.sinks.counters import (
     minute_revenue_rows,
 )
 from rechargewatch.sinks.folders import BatchPartitionedTable, RingSnapshots
-from rechargewatch.sources.messages import spread_for_parsing
+from rechargewatch.sinks.tables import FolderReportTable
 
 _SUMS = ("orders", "amount", "successes", "latency_ms")
 _TOUCHED = "touched_by_batch"
@@ -52,16 +52,25 @@ _TOUCHED = "touched_by_batch"
 
 @dataclass
 class MonitorOutputs:
-    """Where the monitor writes; all under one folder."""
+    """Where the monitor writes: a folder, and stores of the caller's choice.
+
+    ``counter_store`` takes the place of the folder's counters; it needs
+    ``write(rows, batch_id)``, like ``ClientCounterStore``.  ``report_table``
+    is called with a report's name and returns the table for its per-batch
+    rows, which needs ``replace_batch(rows, batch_id)``, like
+    ``JdbcReportTable``.
+    """
 
     folder: str
+    counter_store: object | None = None
+    report_table: Callable[[str], object] | None = None
 
     def path(self, name: str) -> str:
         return os.path.join(self.folder, name)
 
     @property
-    def counters(self) -> FolderCounterStore:
-        return FolderCounterStore(self.path("counters"))
+    def counters(self):
+        return self.counter_store or FolderCounterStore(self.path("counters"))
 
     @property
     def quarantine(self) -> BatchPartitionedTable:
@@ -79,8 +88,11 @@ class MonitorOutputs:
         """The next offset per topic partition after the latest batch."""
         return self.offset_snapshots.latest(spark)
 
-    def batch_report(self, name: str) -> BatchPartitionedTable:
-        return BatchPartitionedTable(self.path(os.path.join("batch_reports", name)))
+    def batch_report(self, name: str):
+        """The table of one per-batch report."""
+        if self.report_table is not None:
+            return self.report_table(name)
+        return FolderReportTable(self.path(os.path.join("batch_reports", name)))
 
     def current_totals(self, spark: SparkSession, grain: str) -> DataFrame | None:
         """The latest cumulative totals of one grain (``bucket`` and the sums)."""
@@ -122,7 +134,7 @@ def current_report(spark: SparkSession, outputs: MonitorOutputs, report: str) ->
     totals = outputs.current_totals(spark, grain)
     if totals is None:
         return None
-    parts = F.split(F.col("bucket"), r"\|")
+    parts = F.split(F.col("bucket"), r"\|", 2)  # a province name may hold the separator itself
     if report == "daily_overview":
         return totals.select(F.col("bucket").alias("day"), *_SUMS)
     if report == "hourly_trend":
@@ -169,9 +181,13 @@ class MonitorBatch:
         top_n: int = 10,
         key: Sequence[str] = RECORD_KEY,
         text_col: str = "payload",
+        interval_seconds: int | None = None,
     ):
         """``group_id`` None skips the offset ledger (for sources without offsets).
 
+        ``interval_seconds`` adds the report ``interval_volume``: orders and
+        failures by arrival interval, province and request hour.
+
         ``key`` and ``text_col`` name the record identity and text columns:
         the broker position and payload by default, or file name, line
         number and line for log files.
@@ -183,20 +199,21 @@ class MonitorBatch:
         self.top_n = top_n
         self.key = tuple(key)
         self.text_col = text_col
+        self.interval_seconds = interval_seconds
+        self.extra = (text_col,) if interval_seconds is None else (text_col, "broker_ts")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         outputs = self.outputs
         classified = classify(
-            spread_for_parsing(batch), self.provinces, self.profile, extra=(self.text_col,), key=self.key,
-            text_col=self.text_col,
+            batch, self.provinces, self.profile, extra=self.extra, key=self.key, text_col=self.text_col
         )
         classified = text_for_rejects_only(classified, self.text_col).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # The quarantine write parses the batch once and fills the cache;
             # the other outputs then read the cached rows.
             outputs.quarantine.write(rejects_of(classified, self.key, self.text_col), batch_id)
-            facts = kept_facts(classified, key=self.key)
+            facts = kept_facts(classified, self.extra[1:], self.key)
             partial = _grain_totals(facts, self.profile)
 
             # Independent outputs run as concurrent Spark jobs, so their
@@ -264,8 +281,10 @@ class MonitorBatch:
                 "hourly_volume": reports.hourly_volume(facts),
                 "top_provinces": reports.top_provinces(facts, self.top_n),
             }
+        if self.interval_seconds is not None:
+            chosen["interval_volume"] = reports.interval_volume(facts, self.interval_seconds)
         table = self.outputs.batch_report
-        return [lambda name=name, frame=frame: table(name).write(frame, batch_id) for name, frame in chosen.items()]
+        return [lambda name=name, frame=frame: table(name).replace_batch(frame, batch_id) for name, frame in chosen.items()]
 
 
 def start_monitor(
@@ -278,10 +297,13 @@ def start_monitor(
     query_name: str | None = None,
     key: Sequence[str] = RECORD_KEY,
     text_col: str = "payload",
+    interval_seconds: int | None = None,
     **trigger,
 ) -> StreamingQuery:
     """Start the monitor on a stream of broker records (or of log lines)."""
-    handler = MonitorBatch(provinces, outputs, profile, group_id, key=key, text_col=text_col)
+    handler = MonitorBatch(
+        provinces, outputs, profile, group_id, key=key, text_col=text_col, interval_seconds=interval_seconds
+    )
     writer = (
         messages.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)

@@ -13,31 +13,26 @@ from rechargewatch.operators.audits import advance_ledger, offset_ledger
 from rechargewatch.operators.facts import classify, kept_facts, rejects_of, text_for_rejects_only
 from rechargewatch.schema import Profile
 from rechargewatch.sinks.folders import BatchPartitionedTable, RingSnapshots
-from rechargewatch.sources.messages import spread_for_parsing
 
 
 class RawTailBatch:
     """Pass every record through unchanged, then save positions.
 
     ``text_path`` receives one Parquet row per record (topic, partition,
-    offset, payload) under its batch id; ``console=True`` also shows the
-    first payloads of each batch on the driver log, as a tail would.
+    offset, payload) under its batch id.
     Positions go to an offset ledger of the tail's own consumer group, so
     tailing never moves another job's position.
     """
 
-    def __init__(self, text_path: str, offsets_path: str, group_id: str = "grp_rawtail", console: bool = False):
+    def __init__(self, text_path: str, offsets_path: str, group_id: str = "grp_rawtail"):
         self.records = BatchPartitionedTable(text_path)
         self.offsets = RingSnapshots(offsets_path)
         self.group_id = group_id
-        self.console = console
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select("topic", "kafka_partition", "kafka_offset", "payload").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if self.console:
-                rows.select("payload").show(truncate=False)
             self.records.write(rows, batch_id)
             ledger = advance_ledger(self.offsets.previous(spark, batch_id), offset_ledger(rows, self.group_id))
             self.offsets.write(ledger, batch_id)
@@ -61,7 +56,7 @@ class FactTableBatch:
         self.profile = profile
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        classified = text_for_rejects_only(classify(spread_for_parsing(batch), self.provinces, self.profile))
+        classified = text_for_rejects_only(classify(batch, self.provinces, self.profile))
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self.facts.write(kept_facts(classified), batch_id)
@@ -109,20 +104,12 @@ def retained_daily_overview(facts: DataFrame, retention: str = "48 hours") -> Da
     )
 
 
-def start_passthrough(
-    messages: DataFrame, checkpoint: str, path: str | None = None, console: bool = False, **trigger
-) -> StreamingQuery:
-    """Emit each record's payload unchanged, one line per record.
+def start_passthrough(messages: DataFrame, checkpoint: str, path: str, **trigger) -> StreamingQuery:
+    """Emit each record's payload unchanged, one line per record, to a text folder.
 
-    With ``path`` the payloads go to a text folder through Spark's file sink,
-    whose commit log makes the output exactly-once across restarts; with
-    ``console`` they are printed, as a tail would.  NULL payloads (broker
-    tombstones) become empty lines.
+    Spark's file sink keeps a commit log, so the output is exactly-once across
+    restarts.  NULL payloads (broker tombstones) become empty lines.
     """
     lines = messages.select(F.coalesce(F.col("payload"), F.lit("")).alias("value"))
     writer = lines.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
-    if console:
-        return writer.format("console").option("truncate", "false").start()
-    if path is None:
-        raise ValueError("give a text folder path or console=True")
     return writer.format("text").start(path)

@@ -58,6 +58,11 @@ BATCH_JOBS = [
     "latency_buckets_by_day",
     "renotified_orders",
     "ingest_accounting",
+    "sql_success_summary",
+    "consumer_lag",
+    "province_outages",
+    "failure_causes",
+    "peak_orders_in_progress",
 ]
 
 OUTPUT_JOBS = [
@@ -71,6 +76,8 @@ OUTPUT_JOBS = [
     "build_fact_table",
     "upsert_daily_totals",
     "publish_log",
+    "settle_orders",
+    "backfill_from_logs",
 ]
 
 STREAM_JOBS = [
@@ -89,6 +96,8 @@ STREAM_JOBS = [
     "stream_resume",
     "stream_bounded_catchup",
     "monitor_quarantine",
+    "monitor_report_history",
+    "stream_log_files",
 ]
 
 

@@ -77,3 +77,34 @@ def test_a_trailing_line_feed_is_not_part_of_a_number_or_time(spark):
 
     row = spark.createDataFrame([("50\n", "50")], "a string, b string")
     assert row.selectExpr(f"a rlike r'{_DECIMAL_TEXT}' as a", f"b rlike r'{_DECIMAL_TEXT}' as b").first() == (False, True)
+
+
+def test_payloads_with_hand_written_outcomes(spark):
+    """The fee as read, or None where the payload is not one object."""
+    expected = {
+        '{"chargefee": 50.00}': "50.00",
+        '{"chargefee":12345678.5, "note": "fee: 1.5, all"}': "12345678.5",
+        '{"note": "a \\" : 2.50, b", "chargefee" : 1e3}': "1e3",
+        '{"chargefee": -0}': "-0",
+        '{"chargefee": 50}': "50",
+        '{"chargefee": "50.00"}': "50.00",
+        '\x0b\x0c{"chargefee": "1"}\x0c': "1",
+        '{"chargefee": 1.}': None,
+        '{"chargefee": 01.5}': None,
+        '{"chargefee": "1"} {"chargefee": "2"}': None,
+        '{"chargefee": "1"}, {"chargefee": "2"}': None,
+        '{"chargefee": "1"} }': None,
+        "{'chargefee': '1'}": None,
+        '[{"chargefee": "1"}]': None,
+    }
+    rows = [("t", 0, i, None, text) for i, text in enumerate(expected)]
+    parsed = parse_records(spark.createDataFrame(rows, MESSAGE_SCHEMA)).collect()
+    texts = list(expected)
+    found = {texts[r["kafka_offset"]]: r["chargefee"] if r[IS_OBJECT] else None for r in parsed}
+    assert found == expected
+
+
+def test_a_long_payload_with_many_escapes_is_read(spark):
+    text = '{"note": "' + '\\"x' * 200_000 + '", "chargefee": 2.50}'
+    row = parse_records(spark.createDataFrame([("t", 0, 0, None, text)], MESSAGE_SCHEMA)).first()
+    assert row[IS_OBJECT] and row["chargefee"] == "2.50"

@@ -64,11 +64,12 @@ def test_latency_is_never_null_for_facts(spark, small_dir):
     assert facts.where("latency_ms IS NULL OR request_ts IS NULL OR notify_ts IS NULL").count() == 0
 
 
-def test_inputs_with_enough_partitions_are_not_reshuffled(spark):
-    from rechargewatch.sources.messages import spread_for_parsing
-
-    slots = spark.sparkContext.defaultParallelism
-    coarse = spark.range(1000).coalesce(1)
-    wide = spark.range(1000).repartition(slots)
-    assert spread_for_parsing(coarse).rdd.getNumPartitions() == slots
-    assert spread_for_parsing(wide) is wide
+def test_records_are_moved_before_parsing_only_on_request(spark, small_dir):
+    from rechargewatch.session import PARSE_PARTITIONS
+
+    assert "Exchange RoundRobin" not in _plan(batch.parse_events(spark, small_dir))
+    spark.conf.set(PARSE_PARTITIONS, "3")
+    try:
+        assert "RoundRobinPartitioning(3)" in _plan(batch.parse_events(spark, small_dir))
+    finally:
+        spark.conf.unset(PARSE_PARTITIONS)

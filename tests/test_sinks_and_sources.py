@@ -209,7 +209,7 @@ def test_log_files_are_read_with_line_numbers(spark, scratch):
     with open(os.path.join(folder, "topup_20260301_08.log"), "w", encoding="utf-8", newline="") as handle:
         # Made-up log file: byte-order mark, CRLF line ends, an empty line, a broken line.
         handle.write("﻿" + event(orderId="a", bussinessRst="0000") + "\r\n\r\n{\"orderId\":\r\n")
-    lines = read_log_files(spark, folder)
+    lines = read_log_files(spark, folder, numbered=True)
     rows = {r["line_no"]: r for r in scan_json_log(lines).collect()}
     assert sorted(rows) == [1, 3]
     assert rows[1]["orderId"] == "a" and rows[1]["corrupt_record"] is None
@@ -230,6 +230,30 @@ def test_starting_offsets_from_saved_positions(spark):
     assert json.loads(options["startingOffsets"]) == {"topup-notify-bulk": {"1": 500}, "topup_notify": {"0": 9}}
 
 
+def test_starting_offsets_name_exactly_the_partitions_of_the_topic(spark):
+    from rechargewatch.sources.offsets import starting_offsets
+
+    saved = spark.createDataFrame(
+        [("g", "t", 0, 9), ("g", "t", 7, 3)], "group_id string, topic string, kafka_partition int, next_offset bigint"
+    )
+    assert starting_offsets(saved, "g", {"t": range(2)}) == {"t": {0: 9, 1: -2}}
+
+
+def test_upsert_table_keeps_few_snapshots_over_many_batches(spark, scratch):
+    from rechargewatch.sinks.folders import LatestByKeyTable
+
+    table = LatestByKeyTable(os.path.join(scratch, "latest"), ("key", "field"))
+    for batch_id in [*range(7), 6]:  # the last batch is replayed
+        rows = [("every", None, batch_id), (f"k{batch_id}", "f", batch_id)]
+        table.write(spark.createDataFrame(rows, "key string, field string, value int"), batch_id)
+    found = {(r["key"], r["field"], r["value"]) for r in table.read(spark).collect()}
+    assert found == {("every", None, 6)} | {(f"k{i}", "f", i) for i in range(7)}
+    assert table.read(spark).count() == 8
+    assert len(os.listdir(os.path.join(scratch, "latest"))) == 3
+    with pytest.raises(RuntimeError, match="already holds batch 6"):
+        table.write(spark.createDataFrame([("a", "b", 1)], "key string, field string, value int"), 0)
+
+
 def test_province_dictionary_file(spark, scratch):
     from rechargewatch.sources.provinces import read_province_file
 
