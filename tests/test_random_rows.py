@@ -124,14 +124,14 @@ def random_dir(small_dir, tmp_path_factory):
 @pytest.mark.parametrize("profile", ["standard", "gated", "exact"])
 def test_random_facts_match_sql(spark, random_dir, profile):
     tables = Tables(random_dir)
-    frame = facts_ops.recharge_facts(tables.messages(spark), tables.provinces(spark, refresh=True), profile)
+    frame = facts_ops.recharge_facts(tables.messages(spark), tables.provinces(spark), profile)
     name = "RECHARGE_FACTS_SQL" if profile == "standard" else f"RECHARGE_FACTS_{profile.upper()}_SQL"
     assert diff(frame, random_dir, getattr(sql, name)) == ""
 
 
 def test_random_rejects_and_accounting_match_sql(spark, random_dir):
     tables = Tables(random_dir)
-    provinces = tables.provinces(spark, refresh=True)
+    provinces = tables.provinces(spark)
     assert diff(facts_ops.rejected_events(tables.messages(spark), provinces), random_dir, sql.REJECTED_EVENTS_SQL) == ""
     assert diff(facts_ops.ingest_accounting(tables.messages(spark), provinces), random_dir,
                 sql.INGEST_ACCOUNTING_SQL) == ""
@@ -139,13 +139,12 @@ def test_random_rejects_and_accounting_match_sql(spark, random_dir):
 
 def test_random_daily_overview_matches_sql(spark, random_dir):
     tables = Tables(random_dir)
-    facts = facts_ops.recharge_facts(tables.messages(spark), tables.provinces(spark, refresh=True))
+    facts = facts_ops.recharge_facts(tables.messages(spark), tables.provinces(spark))
     assert diff(reports.daily_overview(facts), random_dir, sql.DAILY_OVERVIEW_SQL) == ""
 
 
 @pytest.mark.parametrize("name", ["scan_json_log", "overall_totals", "resume_offsets", "repeated_deliveries",
                                   "province_code_audit", "order_outcomes", "order_latency", "order_time_buckets",
-                                  "latency_buckets_by_day", "renotified_orders"])
+                                  "latency_buckets_by_day", "renotified_orders", "province_outages", "peak_orders_in_progress", "failure_causes", "consumer_lag"])
 def test_random_rows_other_jobs(spark, random_dir, name):
-    Tables(random_dir).provinces(spark, refresh=True)
     assert diff(getattr(batch, name)(spark, random_dir), random_dir, getattr(sql, name.upper() + "_SQL")) == ""
