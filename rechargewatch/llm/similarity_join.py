@@ -28,6 +28,8 @@ from rechargewatch.llm.tables import documents, free_name, id_and_text, measured
 SHINGLE = 5
 #: Shingles that a task gathers before it hands them on.
 CHUNK = 1 << 21
+#: Bytes of a shingle's hash that the search for candidate sets compares inside a shard.
+PART_BYTES = 5
 #: Groups of shingles for each shuffle partition.
 SHARDS = 4
 #: Size of the filter through which candidate sets are read again.
@@ -73,21 +75,25 @@ def measure_sets(block: Block) -> list[np.ndarray]:
     return [np.diff(bounds), set_keys(shingles, bounds)]
 
 
-def _deal(rows: list[tuple[np.ndarray, np.ndarray, np.ndarray]], shards: int, names: list[str]) -> pa.RecordBatch:
-    """Packs (shingle, set, size) columns into one row for each shard."""
+def _deal(rows: list[tuple[np.ndarray, np.ndarray, np.ndarray]], shards: int, names: list[str], width: int) -> pa.RecordBatch:
+    """Packs (shingle, set, number) columns into one row for each shard, with ``width`` bytes of each shingle."""
     columns = [np.concatenate(c) for c in zip(*rows)]
     shard = (columns[0] >> np.uint64(8)) % np.uint64(shards)
     order = np.argsort(shard, kind="stable")
     cuts = np.searchsorted(shard[order], np.arange(shards + 1))
     columns = [c[order] for c in columns]
+    columns[0] = columns[0].view(np.uint8).reshape(-1, 8)[:, 8 - width :]
     filled = [s for s in range(shards) if cuts[s] < cuts[s + 1]]
     packed = [pa.array([c[cuts[s] : cuts[s + 1]].tobytes() for s in filled], pa.binary()) for c in columns]
     return pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), *packed], names=names)
 
 
-def _shared(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (shingle, set, size) of a shard whose shingle several sets have, and how many."""
-    shingle, key, size = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("shingle", "u8"), ("key", "i8"), ("size", "i4")))
+def _shared(table: pa.Table, width: int, number: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (shingle, set, number) of a shard whose shingle several sets have, and how many."""
+    part, key, size = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("shingle", "u1"), ("key", "i8"), ("number", number)))
+    shingle = np.zeros((len(key), 8), np.uint8)
+    shingle[:, 8 - width :] = part.reshape(-1, width)
+    shingle = shingle.view(np.uint64).ravel()
     order = np.lexsort((key, shingle))
     shingle, key, size = shingle[order], key[order], size[order]
     fresh = np.concatenate([[True], (np.diff(shingle) != 0) | (np.diff(key) != 0)])[: len(key)]
@@ -121,9 +127,12 @@ def _packed(texts: DataFrame, shards: int, wanted: KeyFilter | None = None) -> D
     """Shingles by shard: the part in which similar sets must meet, or all of ``wanted`` sets.
 
     With c more shingles than the quarter, similar sets share c of that part;
-    c is a tenth of the set.
+    c is a tenth of the smaller set.  There a set comes with the c it has to reach
+    and with ``PART_BYTES`` of each shingle: two that agree in those by chance add a
+    candidate and lose none.  ``wanted`` sets come with their size and whole shingles.
     """
-    names = ["shard", "shingle", "key", "size"]
+    names = ["shard", "shingle", "key", "number"]
+    width = PART_BYTES if wanted is None else 8
     shared = texts.sparkSession.sparkContext.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,34 +149,35 @@ def _packed(texts: DataFrame, shards: int, wanted: KeyFilter | None = None) -> D
                 row = row_of(bounds)
                 place = np.arange(len(shingles)) - bounds[row]
                 taken = new[row] & (place < (size if whole else size - needed(size) + size // 10 + 1)[row])
-                waiting.append((shingles[taken], keys[row[taken]], size[row[taken]].astype(np.int32)))
+                number = size.astype(np.int32) if whole else np.minimum(needed(size) // 10 + 1, 255).astype(np.uint8)
+                waiting.append((shingles[taken], keys[row[taken]], number[row[taken]]))
                 held += int(taken.sum())
                 if held >= CHUNK:
-                    yield _deal(waiting, shards, names)
+                    yield _deal(waiting, shards, names, width)
                     waiting, seen, held = [], set(), 0
         if waiting:
-            yield _deal(waiting, shards, names)
+            yield _deal(waiting, shards, names, width)
 
-    return texts.select("text").mapInArrow(run, "shard int, shingle binary, key binary, size binary")
+    return texts.select("text").mapInArrow(run, "shard int, shingle binary, key binary, number binary")
 
 
 def _count_shared(table: pa.Table) -> pa.Table:
-    _, key, size, _ = _shared(table)
+    _, key, least, _ = _shared(table, PART_BYTES, "u1")
     found, first, count = np.unique(key, return_index=True, return_counts=True)
-    return pa.table({"key": found, "size": size[first], "n_shared": count})
+    return pa.table({"key": found, "least": least[first].astype(np.int32), "n_shared": count})
 
 
 def _list_shared(table: pa.Table) -> pa.Table:
-    shingle, key, size, holders = _shared(table)
-    return pa.table({"key": key, "size": size, "holders": holders.astype(np.int32), "shingle": shingle.view(np.int64)})
+    """Shingles as numbers whose order is rarest first: how often holders double, then 58 bits of the hash."""
+    shingle, key, size, holders = _shared(table, 8, "i4")
+    doublings = np.minimum(np.log2(holders), 31).astype(np.uint64)
+    return pa.table({"key": key, "size": size, "shingle": (doublings << np.uint64(58) | shingle >> np.uint64(6)).view(np.int64)})
 
 
 def candidates(texts: DataFrame, shards: int) -> DataFrame:
     """``key`` of the sets that share enough with others in the part where similar sets meet."""
-    counts = _packed(texts, shards).groupBy("shard").applyInArrow(_count_shared, "key long, size int, n_shared long")
-    size = F.col("size")
-    least = F.floor(F.floor((3 * size + 3) / 4) / 10) + 1  # of the smallest set that can be similar
-    return counts.groupBy("key", "size").agg(F.sum("n_shared").alias("n_shared")).where(F.col("n_shared") >= least).select("key")
+    counts = _packed(texts, shards).groupBy("shard").applyInArrow(_count_shared, "key long, least int, n_shared long")
+    return counts.groupBy("key", "least").agg(F.sum("n_shared").alias("n_shared")).where("n_shared >= least").select("key")
 
 
 def rare_first(texts: DataFrame, shards: int, wanted: KeyFilter) -> DataFrame:
@@ -175,9 +185,9 @@ def rare_first(texts: DataFrame, shards: int, wanted: KeyFilter) -> DataFrame:
 
     ``own`` counts the shingles that no other set has; they come before all others.
     """
-    listed = _packed(texts, shards, wanted).groupBy("shard").applyInArrow(_list_shared, "key long, size int, holders int, shingle long")
-    sets = listed.groupBy("key", "size").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
-    sets = sets.where(F.size("shared") >= F.floor((3 * F.col("size") + 3) / 4)).withColumn("shared", F.col("shared.shingle"))
+    listed = _packed(texts, shards, wanted).groupBy("shard").applyInArrow(_list_shared, "key long, size int, shingle long")
+    sets = listed.groupBy("key", "size").agg(F.sort_array(F.collect_list("shingle")).alias("shared"))
+    sets = sets.where(F.size("shared") >= F.floor((3 * F.col("size") + 3) / 4))
     of_class = [F.size(F.filter("shared", _in_class(i))) for i in range(CLASSES)]
     return sets.select("key", "size", (F.col("size") - F.size("shared")).alias("own"), "shared", F.array(*of_class).alias("classes"))
 
