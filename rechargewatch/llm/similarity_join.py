@@ -149,7 +149,7 @@ def _packed(texts: DataFrame, shards: int, wanted: KeyFilter | None = None) -> D
                 row = row_of(bounds)
                 place = np.arange(len(shingles)) - bounds[row]
                 taken = new[row] & (place < (size if whole else size - needed(size) + size // 10 + 1)[row])
-                number = size.astype(np.int32) if whole else np.minimum(needed(size) // 10 + 1, 255).astype(np.uint8)
+                number = size.astype(np.int32) if whole else np.minimum(needed(size) // 10 + 1, 65535).astype(np.uint16)
                 waiting.append((shingles[taken], keys[row[taken]], number[row[taken]]))
                 held += int(taken.sum())
                 if held >= CHUNK:
@@ -162,7 +162,7 @@ def _packed(texts: DataFrame, shards: int, wanted: KeyFilter | None = None) -> D
 
 
 def _count_shared(table: pa.Table) -> pa.Table:
-    _, key, least, _ = _shared(table, PART_BYTES, "u1")
+    _, key, least, _ = _shared(table, PART_BYTES, "u2")
     found, first, count = np.unique(key, return_index=True, return_counts=True)
     return pa.table({"key": found, "least": least[first].astype(np.int32), "n_shared": count})
 
@@ -188,7 +188,7 @@ def rare_first(texts: DataFrame, shards: int, wanted: KeyFilter) -> DataFrame:
     listed = _packed(texts, shards, wanted).groupBy("shard").applyInArrow(_list_shared, "key long, size int, shingle long")
     sets = listed.groupBy("key", "size").agg(F.sort_array(F.collect_list("shingle")).alias("shared"))
     sets = sets.where(F.size("shared") >= F.floor((3 * F.col("size") + 3) / 4))
-    of_class = [F.size(F.filter("shared", _in_class(i))) for i in range(CLASSES)]
+    of_class = [F.least(F.size(F.filter("shared", _in_class(i))), F.lit(32767)).cast("smallint") for i in range(CLASSES)]
     return sets.select("key", "size", (F.col("size") - F.size("shared")).alias("own"), "shared", F.array(*of_class).alias("classes"))
 
 
