@@ -66,11 +66,21 @@ _RAW = "topic string, kafka_partition int, kafka_offset bigint, payload string"
 _DAILY = "day string, orders bigint, amount decimal(28,2), successes bigint, latency_ms bigint"
 
 
-def _upsert_job(spark: SparkSession, data_dir: str, label: str, report, keys, schema: str, **stream_opts):
+def _upsert_job(
+    spark: SparkSession, data_dir: str, label: str, report, keys, schema: str,
+    interval_seconds: float | None = None, **stream_opts,
+):
     base = run_folder(spark, label)
     table = LatestByKeyTable(os.path.join(base, "result"), keys)
     facts = st.facts_stream(message_stream(spark, data_dir, **stream_opts), Tables(data_dir).provinces(spark))
-    _run(st.start_upsert(report(facts), table, os.path.join(base, "checkpoint")))
+    trigger = st.trigger_kwargs(available_now=interval_seconds is None, interval_seconds=interval_seconds)
+    query = st.start_upsert(report(facts), table, os.path.join(base, "checkpoint"), **trigger)
+    if interval_seconds is not None:  # such a query would wait for more data forever
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    _run(query)
     result = table.read(spark)
     return result if result is not None else _empty(spark, schema)
 
@@ -99,8 +109,13 @@ def stream_failures_by_province_hour(spark: SparkSession, data_dir: str) -> Data
     )
 
 
-def stream_bounded_catchup(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Daily measures built from a backlog read a bounded number of files per batch."""
+def stream_bounded_catchup(
+    spark: SparkSession, data_dir: str, files_per_trigger: int = 1, interval_seconds: float | None = None
+) -> DataFrame:
+    """Daily measures built from a backlog read a bounded number of files per batch.
+
+    Batches start ``interval_seconds`` apart, or as soon as the last one ends.
+    """
     return _upsert_job(
         spark,
         data_dir,
@@ -108,6 +123,7 @@ def stream_bounded_catchup(spark: SparkSession, data_dir: str, files_per_trigger
         st.daily_overview_updates,
         ("day",),
         _DAILY,
+        interval_seconds=interval_seconds,
         max_files_per_trigger=files_per_trigger,
     )
 

@@ -16,6 +16,7 @@ that contract:
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,31 +99,32 @@ class ClientCounterStore:
     object with ``hset(key, field, value)``, ``set(key, value)`` and
     ``expire(key, seconds)``; ``pipeline()`` is used when present and
     ``close()`` when present.  ``ttl_seconds`` sets an expiry on every key
-    written (off by default).
+    written (off by default).  A pipeline holds the commands of at most
+    ``group_size`` counters, however many a partition has.
     """
 
-    def __init__(self, client_factory: Callable[[], object], ttl_seconds: int | None = None):
+    def __init__(self, client_factory: Callable[[], object], ttl_seconds: int | None = None, group_size: int = 10_000):
         self.client_factory = client_factory
         self.ttl_seconds = ttl_seconds
+        self.group_size = group_size
 
     def write(self, counters: DataFrame, sequence: int = 0) -> None:
-        factory, ttl = self.client_factory, self.ttl_seconds
+        factory, ttl, group_size = self.client_factory, self.ttl_seconds, self.group_size
 
         def write_partition(rows) -> None:
             client = factory()
-            target = client.pipeline() if hasattr(client, "pipeline") else client
-            touched = set()
-            for row in rows:
-                if row["field"] is None:
-                    target.set(row["key"], row["value"])
-                else:
-                    target.hset(row["key"], row["field"], row["value"])
-                touched.add(row["key"])
-            if ttl:
-                for key in touched:
-                    target.expire(key, int(ttl))
-            if target is not client:
-                target.execute()
+            for group in batched(rows, group_size):
+                target = client.pipeline() if hasattr(client, "pipeline") else client
+                for row in group:
+                    if row["field"] is None:
+                        target.set(row["key"], row["value"])
+                    else:
+                        target.hset(row["key"], row["field"], row["value"])
+                if ttl:
+                    for key in {row["key"] for row in group}:
+                        target.expire(key, int(ttl))
+                if target is not client:
+                    target.execute()
             if hasattr(client, "close"):
                 client.close()
 

@@ -102,6 +102,30 @@ def test_client_store_writes_each_counter_and_expiry(spark, small_dir, scratch):
     assert expired == {k for k, _ in expected} and all(c[3] == 172800 for c in commands if c[0] == "expire")
 
 
+class PipelineClient(FileClient):
+    """Writes each group of commands to a file of its own."""
+
+    def __init__(self, folder: str):
+        super().__init__(folder)
+        self.folder = folder
+
+    def pipeline(self):
+        group = FileClient(self.folder)
+        group.execute = group.close
+        return group
+
+
+def test_client_store_sends_bounded_groups(spark, scratch):
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    folder = os.path.join(scratch, "groups")
+    os.makedirs(folder)
+    rows = spark.range(7).selectExpr("concat('k', id) as key", "'f' as field", "string(id) as value").coalesce(1)
+    cs.ClientCounterStore(lambda: PipelineClient(folder), group_size=3).write(rows)
+    groups = [[json.loads(line) for line in open(path)] for path in glob.glob(os.path.join(folder, "*.jsonl"))]
+    assert sorted(map(len, groups)) == [0, 1, 3, 3]  # the client itself sends nothing
+    assert {(c[1], c[3]) for group in groups for c in group} == {(f"k{i}", str(i)) for i in range(7)}
+
+
 def test_counter_text_formats(spark):
     daily = spark.createDataFrame(
         [("20260301", 3, decimal.Decimal("1234.5"), 2, -70)],
