@@ -39,14 +39,14 @@ def item_windows(items: DataFrame) -> DataFrame:
 
     An item of fewer than ``WINDOW`` words is one window; one without words, or
     a null text, has none.  Rows that share an id count as one item, as do rows
-    without an id.
+    without an id; a window that they repeat at the same place is listed once.
     """
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
     listed = items.select(item_id.alias("item_id"), words(F.coalesce("text", F.lit(""))).alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - WINDOW + 1, F.lit(1)))
     return listed.select("item_id", "words", F.explode(starts).alias("at")).select(
         "item_id", "at", F.slice("words", F.col("at"), WINDOW).alias("phrase")
-    )
+    ).distinct()
 
 
 def rarest_words(windows: DataFrame, docs: DataFrame, n: int = 1) -> DataFrame:

@@ -29,6 +29,9 @@ def brute(docs, items):
 def test_matches_equal_a_plain_search(spark, odd_docs, odd_texts):
     a, b = prose(2, 700), prose(3, 30_000)
     items = [(1, a[100:400]), (10, a[100:400]), (2, b[5000:5300]), (3, "One, two"), (4, "again AND again"), (5, None), (6, " - "), (None, "row without an"), (7, "x1 nowhere to be found"), (2, "emoji")]
+    repeated = b[9000:9200]
+    items += [(8, repeated), (8, repeated)]
+    items += [(None, b[12_000:12_100]), (None, b[12_000:12_200])]  # the same first windows
     table = spark.createDataFrame(items, "item_id long, text string")
     rows = d.contamination(odd_docs, table).collect()
     assert sorted((str(r.doc_id), r.n_words, r.n_hit, r.item_ids, r.contaminated) for r in rows) == brute(odd_texts, items)
