@@ -1,7 +1,7 @@
 """Streaming jobs over captured broker records in a data folder.
 
-Each job treats ``<data_dir>/topup_messages.parquet`` as a stream source
-(a folder stream restricted to that file), runs the streaming query to the
+Each job treats ``<data_dir>/topup_messages.parquet``, one file or a folder of
+part files, as a stream source, runs the streaming query to the
 end of the available data with its own checkpoint under the shared folder,
 and returns what the query's sink holds.  On a live system the same
 functions in ``rechargewatch.streaming`` run against Kafka with a
@@ -24,7 +24,7 @@ from rechargewatch.session import parse_partitions, run_folder
 from rechargewatch.sinks.fact_store import read_fact_table
 from rechargewatch.sinks.folders import BatchPartitionedTable, LatestByKeyTable, SnapshotTable
 from rechargewatch.sources.logs import read_log_line_stream
-from rechargewatch.sources.messages import read_message_stream, split_table_path
+from rechargewatch.sources.messages import read_message_stream, stream_location
 
 
 def message_stream(
@@ -32,7 +32,7 @@ def message_stream(
     for_parsing: bool = True,
 ) -> DataFrame:
     """The captured broker records of ``data_dir`` as a stream."""
-    folder, name = split_table_path(Tables(data_dir).messages_path)
+    folder, name = stream_location(spark, Tables(data_dir).messages_path)
     return read_message_stream(
         spark,
         folder=folder,
@@ -290,7 +290,7 @@ def stream_log_files(spark: SparkSession, data_dir: str, files_per_trigger: int
     """
     base = run_folder(spark, "log-monitor")
     outputs = st.MonitorOutputs(os.path.join(base, "out"))
-    folder, name = split_table_path(Tables(data_dir).log_lines_path)
+    folder, name = stream_location(spark, Tables(data_dir).log_lines_path)
     _run(
         st.start_monitor(
             read_log_line_stream(spark, folder, name, files_per_trigger),

@@ -139,7 +139,15 @@ def from_positions(starting_offsets: Mapping[str, Mapping[int, int]]):
     return after | ~listed
 
 
-def split_table_path(path: str) -> tuple[str, str]:
-    """Folder and file name of a single-file table, for a folder stream."""
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Folder and file name pattern with which a folder stream reads the table at ``path``.
+
+    A table of part files is a folder and streamed whole; a table that is one
+    file is picked by its name from the folder around it.  Spark's own file
+    systems are asked, as only they may reach the table.
+    """
     path = path.rstrip("/")
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).isDirectory(place):
+        return path, None
     return os.path.dirname(path) or ".", os.path.basename(path)

@@ -14,6 +14,7 @@ from rechargewatch import streaming as st
 from rechargewatch.operators import facts as facts_ops
 from rechargewatch.operators import reports
 from rechargewatch.plans import reference_sql as sql
+from rechargewatch.plans import streams
 from rechargewatch.plans.tables import Tables
 from rechargewatch.sinks.folders import LatestByKeyTable, SnapshotTable
 from rechargewatch.sources.messages import read_message_stream
@@ -252,3 +253,12 @@ def test_monitor_command_line(spark, small_dir, stream_folder, scratch):
                  "--out", out, "--checkpoint", os.path.join(scratch, "ck"), "--once", "--max-files-per-trigger", "1"])
     assert code == 0
     assert diff(st.MonitorOutputs(out).counters.read(spark), small_dir, sql.STREAM_MONITOR_SQL) == ""
+
+
+def test_tables_of_several_part_files_are_streamed_whole(spark, small_dir, scratch):
+    split_by_arrival(os.path.join(small_dir, "topup_messages.parquet"), os.path.join(scratch, "topup_messages.parquet"), 3)
+    for name in ("province_codes", "topup_log_lines"):
+        table = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet"))
+        table.repartition(5 if name == "topup_log_lines" else 1).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    assert diff(streams.stream_daily_overview(spark, scratch), small_dir, sql.STREAM_DAILY_OVERVIEW_SQL) == ""
+    assert diff(streams.stream_log_files(spark, scratch), small_dir, sql.STREAM_LOG_FILES_SQL) == ""
