@@ -2,32 +2,40 @@
 
 Word and word-pair counts are kept on a logarithmic scale: a count of level q
 puts q entries into one Bloom filter, and a reader asks for entry 1, 2, ...
-until one is missing.  The filter has a fixed size, whatever the corpus, and
-goes to every worker.  Its bits are split into segments by the n-gram's hash, so
-one task can count the n-grams of a segment and set all their bits, and only
-finished segments reach the driver.
-
-Errors are one-sided: a false hit makes a rare n-gram look more frequent.  Take
-about ten bits for each distinct n-gram to keep that below one in twenty.
+until one is missing.  Its bits are split into segments by the n-gram's hash, so
+one task can count the n-grams of a segment and set all their bits.  The number
+of segments follows the entries of the corpus.  The filter goes to every worker;
+a large one in parts, of which a worker holds one at a time.
+
+Errors are one-sided: a false hit makes a rare n-gram look more frequent.  Eight
+bits for each entry, ten or more for each distinct n-gram, keep that below one in
+twenty.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rechargewatch.llm.blocks import Block, blocks, mix
 from rechargewatch.llm.tables import documents, id_and_text, id_remainder, stored
 
+#: Bits of the filter at least; a corpus of many n-grams gets more.
 FILTER_BITS = 1 << 29
 SEGMENT_BITS = 1 << 21
+BITS_PER_ENTRY = 8
+#: Bits of the filter that the driver or a worker holds at a time, at most.
+PART_BITS = 1 << 29
+#: One n-gram in so many, by hash, is counted beforehand to tell how large the filter must be.
+LISTED_OF = 256
 HASHES = 3
 #: Levels per doubling of a count, for words and for pairs.
 WORD_STEPS, PAIR_STEPS = 4, 1
@@ -38,6 +46,8 @@ ADDED = 0.1
 COMMON_WORDS = 1 << 21
 #: Tokens counted in one go before their counts are handed on.
 CHUNK_TOKENS = 1 << 21
+#: Blocks of text whose n-grams are looked up together in a filter of several parts.
+BLOCKS_TOGETHER = 16
 
 END, START = np.uint64(1), np.uint64(2)
 
@@ -95,28 +105,60 @@ def fill_segment(ngrams: np.ndarray, levels: np.ndarray, bits: np.ndarray) -> No
 
 @dataclass
 class LogFrequencyFilter:
-    """All segments behind each other, eight bits to a byte, lowest bit first."""
+    """Segments behind each other, eight bits to a byte, lowest bit first.
+
+    ``places`` tells where each segment stands.  ``parts`` are arrays of bits, or
+    broadcasts of them, with ``part_segments`` segments each.
+    """
 
-    data: np.ndarray
+    parts: list[np.ndarray | Broadcast]
+    places: np.ndarray
+    part_segments: int
     segment_bits: int
     highest: int
 
     def levels(self, ngram: np.ndarray) -> np.ndarray:
         """The level of each n-gram, by asking for one entry after the other."""
-        segments = len(self.data) * 8 // self.segment_bits
-        base = segment_of(ngram, segments) * np.uint64(self.segment_bits)
+        place = self.places[segment_of(ngram, len(self.places)).astype(np.int64)]
+        found = np.zeros(len(ngram), dtype=np.int64)
+        for i, part in enumerate(self.parts):
+            asked = np.flatnonzero(place // self.part_segments == i) if len(self.parts) > 1 else np.arange(len(ngram))
+            if len(asked):
+                base = (place[asked] - i * self.part_segments).astype(np.uint64) * np.uint64(self.segment_bits)
+                found[asked] = self._levels_in(_bits(part), ngram[asked], base)
+        return found
+
+    def _levels_in(self, data: np.ndarray, ngram: np.ndarray, base: np.ndarray) -> np.ndarray:
         found, asking = np.zeros(len(ngram), dtype=np.int64), np.arange(len(ngram))
         for at_level in range(1, self.highest + 1):
             hit = np.ones(len(asking), dtype=bool)
             for place in _entry_bits(ngram[asking], at_level, self.segment_bits):
                 bit = base[asking] + place
-                hit &= (self.data[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                hit &= (data[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
             asking = asking[hit]
             found[asking] = at_level
             if not len(asking):
                 break
         return found
 
+    def looked_up(self, together: Iterable[Block]) -> Callable[[np.ndarray], np.ndarray]:
+        """``levels`` for the n-grams of some blocks, with each part read once for all of them."""
+        ngrams = []
+        for block in together:
+            token, bounds = tokens(block)
+            ngrams += [np.unique(token), np.unique(pairs(token, bounds)[0])]
+        known = np.unique(np.concatenate(ngrams))
+        levels = self.levels(known)
+        return lambda asked: levels[np.searchsorted(known, asked)]
+
+
+def _bits(part: np.ndarray | Broadcast) -> np.ndarray:
+    """A part's bits; those of a broadcast are read from its local file, because ``value`` would keep them."""
+    if isinstance(part, np.ndarray):
+        return part
+    path = getattr(part, "_path", None)  # encrypted broadcasts have none on a worker
+    return part.load_from_path(path) if path else part.value
+
 
 @dataclass
 class LanguageModel:
@@ -132,8 +174,11 @@ class LanguageModel:
     def total(self) -> float:
         return self.train_tokens + ADDED * (self.vocabulary + 1)
 
-    def measure(self, block: Block) -> list:
-        """Per text: tokens, tokens among the common words and their summed logs, score, other tokens."""
+    def measure(self, block: Block, levels: Callable[[np.ndarray], np.ndarray]) -> list:
+        """Per text: tokens, tokens among the common words and their summed logs, score, other tokens.
+
+        ``levels`` gives the level of each n-gram of the block.
+        """
         token, bounds = tokens(block)
         word, back = np.unique(token, return_inverse=True)
         at = np.minimum(np.searchsorted(self.common, word), max(len(self.common) - 1, 0))
@@ -141,13 +186,13 @@ class LanguageModel:
         logs = np.where(known, np.log10(self.common_counts[at] + ADDED), 0.0) if len(self.common) else np.zeros(len(word))
         known, logs = known[back], logs[back]
 
-        seen = count_at(self.ngrams.levels(np.append(word, END)), WORD_STEPS)
+        seen = count_at(levels(np.append(word, END)), WORD_STEPS)
         alone = ((seen + ADDED) / self.total)[back]
         pair, before = pairs(token, bounds)
         context = np.empty(len(token))
         context[1:] = seen[back[:-1]]
         context[bounds[:-1]] = seen[-1]  # as many texts begin as end
-        together = np.minimum(count_at(self.ngrams.levels(pair), PAIR_STEPS), context)
+        together = np.minimum(count_at(levels(pair), PAIR_STEPS), context)
         chance = np.minimum((together + BACKING * alone) / (context + BACKING), 1.0)
 
         rare = pa.array(token[~known].view(np.int64))
@@ -161,6 +206,24 @@ class LanguageModel:
         ]
 
 
+def filter_entries(texts: DataFrame) -> int:
+    """About how many entries the distinct words and pairs of the texts put into a filter."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column("text")):
+                token, bounds = tokens(block)
+                for ngrams, steps in ((token, WORD_STEPS), (pairs(token, bounds)[0], PAIR_STEPS)):
+                    found, count = np.unique(ngrams[ngrams % np.uint64(LISTED_OF) == 0], return_counts=True)
+                    columns = [pa.array(found.view(np.int64)), pa.array(np.full(len(found), steps, np.int32)), pa.array(count)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["ngram", "steps", "count"])
+
+    listed = texts.select("text").mapInArrow(run, "ngram long, steps int, count long")
+    counted = listed.groupBy("ngram", "steps").agg(F.sum("count").alias("count"))
+    levels = 1 + F.floor(F.log2("count") * F.col("steps") + 1e-9)
+    return LISTED_OF * (counted.agg(F.sum(levels)).first()[0] or 0)
+
+
 def count_ngrams(texts: DataFrame, segments: int) -> DataFrame:
     """Packed partial counts of words and pairs, a row for each segment, kind and chunk of a task."""
 
@@ -222,13 +285,48 @@ def _segment_builder(segment_bits: int):
     return build
 
 
-def train(texts: DataFrame, filter_bits: int = FILTER_BITS, segment_bits: int = SEGMENT_BITS, common_words: int = COMMON_WORDS) -> tuple[LanguageModel, DataFrame]:
+def _gathered(filled: DataFrame, segments: int, segment_bits: int, part_bits: int) -> LogFrequencyFilter:
+    """The filter of all segments, in broadcasts if it has more than ``part_bits``."""
+    part_segments = min(max(part_bits // segment_bits, 1), segments)
+    size, whole = segment_bits // 8, part_segments == segments
+    places, parts, highest, n = np.full(segments, -1), [], 0, 0
+
+    def add(data: np.ndarray) -> None:
+        parts.append(data if whole else filled.sparkSession.sparkContext.broadcast(data))
+
+    data = np.zeros(part_segments * size, dtype=np.uint8)
+    for row in filled.select("segment", "bits", "highest").toLocalIterator():
+        if n and n % part_segments == 0:
+            add(data)
+            data = np.zeros(part_segments * size, dtype=np.uint8)
+        at = n % part_segments * size
+        data[at : at + size] = np.frombuffer(row.bits, np.uint8)
+        places[row.segment], highest, n = n, max(highest, row.highest), n + 1
+    add(data)
+    empty = places < 0  # segments without n-grams share one without bits
+    if empty.any():
+        places[empty] = n
+        if n == len(parts) * part_segments:
+            add(np.zeros(part_segments * size, dtype=np.uint8))
+    return LogFrequencyFilter(parts, places, part_segments, segment_bits, highest)
+
+
+def train(
+    texts: DataFrame,
+    filter_bits: int = FILTER_BITS,
+    segment_bits: int = SEGMENT_BITS,
+    common_words: int = COMMON_WORDS,
+    part_bits: int = PART_BITS,
+) -> tuple[LanguageModel, DataFrame]:
     """The model of ``texts`` and a table of the remaining words' exact counts.
 
+    The filter has ``BITS_PER_ENTRY`` for each entry and ``filter_bits`` at least;
+    one of more than ``part_bits`` is kept in parts.
+
     Common words are those seen at least 2**k times, with the smallest k that
     leaves no more than ``common_words`` of them.
     """
-    segments = max(filter_bits // segment_bits, 1)
+    segments = max(filter_bits // segment_bits, -(-BITS_PER_ENTRY * filter_entries(texts) // segment_bits), 1)
     schema = "segment int, bits binary, highest int, words array<bigint>, counts array<bigint>"
     filled = stored(count_ngrams(texts, segments).groupBy("segment").applyInArrow(_segment_builder(segment_bits), schema), "ngram-filter")
     words = filled.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).select(F.col("w.words").alias("word"), F.col("w.counts").alias("count"))
@@ -243,13 +341,7 @@ def train(texts: DataFrame, filter_bits: int = FILTER_BITS, segment_bits: int =
     common = words.where(F.col("count") >= 1 << least).toArrow()  # common_words rows at most
     word, count = common["word"].to_numpy().view(np.uint64), common["count"].to_numpy()
     order = np.argsort(word)
-    data = np.zeros(segments * segment_bits // 8, dtype=np.uint8)
-    highest = 0
-    for row in filled.select("segment", "bits", "highest").toLocalIterator():  # filter_bits in total
-        at = row.segment * segment_bits // 8
-        data[at : at + segment_bits // 8] = np.frombuffer(row.bits, np.uint8)
-        highest = max(highest, row.highest)
-    ngrams = LogFrequencyFilter(data, segment_bits, highest)
+    ngrams = _gathered(filled, segments, segment_bits, part_bits)
     model = LanguageModel(ngrams, sum(r.tokens for r in powers), sum(r.n for r in powers), word[order], count[order])
     return model, words.where(F.col("count") < 1 << least)
 
@@ -264,18 +356,23 @@ def score_texts(docs: DataFrame, model: LanguageModel, other_words: DataFrame) -
     do no harm.  A null or empty text is one end token.
     """
     rows = id_and_text(docs)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    ngrams = model.ngrams
+    parts = ngrams.parts if isinstance(ngrams.parts[0], Broadcast) else []  # broadcasts can't be inside another
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model, ngrams=replace(ngrams, parts=[])) if parts else model)
     fields = "row long, n_tokens long, n_common long, common_logs double, score double, others array<bigint>"
     names = ["doc_id", *[f.split()[0] for f in fields.split(", ")]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
+        ngrams = replace(shared.value.ngrams, parts=parts) if parts else shared.value.ngrams
         for batch in batches:
-            for block in blocks(batch.column("text")):
-                found = [np.arange(row, row + len(block)), *shared.value.measure(block)]
-                row += len(block)
-                columns = [x if isinstance(x, pa.Array) else pa.array(x) for x in found]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(block.first, len(block)), *columns], names=names)
+            for together in batched(blocks(batch.column("text")), BLOCKS_TOGETHER):
+                levels = ngrams.looked_up(together) if parts else ngrams.levels
+                for block in together:
+                    found = [np.arange(row, row + len(block)), *shared.value.measure(block, levels)]
+                    row += len(block)
+                    columns = [x if isinstance(x, pa.Array) else pa.array(x) for x in found]
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(block.first, len(block)), *columns], names=names)
 
     scored = stored(rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {fields}"), "text-scores")
     looked_up = scored.select("row", F.explode("others").alias("word")).join(other_words, "word", "left")

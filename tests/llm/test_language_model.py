@@ -2,7 +2,9 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
+from texts import prose
 
 from rechargewatch.llm import language_model as m
 from rechargewatch.llm.tables import id_and_text
@@ -39,3 +41,22 @@ def test_nothing_to_learn_from(spark, odd_docs, odd_texts):
     model, others = m.train(id_and_text(odd_docs.limit(0)), 1 << 20, 1 << 16)
     assert m.score_texts(odd_docs, model, others).count() == len(odd_texts)
     assert m.score_texts(odd_docs.limit(0), model, others).count() == 0
+
+
+def test_filter_grows_with_the_corpus(spark):
+    docs = spark.createDataFrame([(i, prose(i, 20_000)) for i in range(40)], "doc_id long, text string")
+    model, _ = m.train(id_and_text(docs), 1 << 12, 1 << 12)
+    unseen = np.random.default_rng(5).integers(0, 1 << 63, 20_000, dtype=np.uint64)
+    assert (model.ngrams.levels(unseen) > 0).mean() < 0.05
+
+
+def test_filter_in_parts_gives_the_same_scores(spark, odd_docs, odd_texts):
+    train = id_and_text(odd_docs.where("doc_id % 2 = 1"))
+    scores = []
+    for part_bits, n_parts in ((1 << 20, 1), (3 << 16, 6)):
+        model, others = m.train(train, 1 << 20, 1 << 16, 8, part_bits)
+        assert len(model.ngrams.parts) == n_parts
+        rows = m.score_texts(odd_docs, model, others).collect()
+        scores.append(sorted((str(r.doc_id), r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in rows))
+    assert scores[0] == scores[1]
+    assert len(scores[0]) == len(odd_texts)
