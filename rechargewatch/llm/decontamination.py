@@ -50,10 +50,10 @@ def item_windows(items: DataFrame) -> DataFrame:
 
 
 def rarest_words(windows: DataFrame, docs: DataFrame, n: int = 1) -> DataFrame:
-    """The windows that can occur, with their ``n`` rarest words as ``anchors``.
+    """The windows with their ``n`` rarest words, of those that occur, as ``anchors``.
 
-    A window with a word that no document holds is left out.  Anchors are
-    (count, offset, word), rarest first.
+    ``complete`` tells whether the documents hold all words of a window.  Anchors
+    are (count, offset, word), rarest first.
     """
     vocabulary = stored(windows.select(F.explode("phrase").alias("word")).distinct(), "benchmark-words")
     seen = docs.select(F.explode(words(F.col("text"))).alias("word")).join(vocabulary, "word").groupBy("word").count()
@@ -61,8 +61,7 @@ def rarest_words(windows: DataFrame, docs: DataFrame, n: int = 1) -> DataFrame:
     return (
         placed.groupBy("item_id", "at", "phrase")
         .agg(F.sort_array(F.collect_list(F.struct("count", "offset", "word"))).alias("found"))
-        .where(F.size("found") == F.size("phrase"))
-        .select("item_id", "at", "phrase", F.slice("found", 1, n).alias("anchors"))
+        .select("item_id", "at", "phrase", F.slice("found", 1, n).alias("anchors"), (F.size("found") == F.size("phrase")).alias("complete"))
     )
 
 
@@ -81,13 +80,13 @@ def postings(docs: DataFrame, anchors: DataFrame) -> DataFrame:
     )
 
 
-def exact_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
+def exact_matches(docs: DataFrame, rated: DataFrame) -> DataFrame:
     """Every place where a window occurs: ``text_key``, ``start``, ``size``, ``item_id``.
 
-    ``docs`` comes from ``with_key``.
+    ``docs`` comes from ``with_key``, ``rated`` from ``rarest_words``.
     """
-    windows = rarest_words(item_windows(items), docs).select("item_id", "phrase", F.explode("anchors").alias("anchor"))
-    windows = stored(windows.select("item_id", "phrase", F.col("anchor.offset").alias("offset"), F.col("anchor.word").alias("word")), "windows")
+    anchor = F.col("anchors")[0]
+    windows = stored(rated.where("complete").select("item_id", "phrase", anchor["offset"].alias("offset"), anchor["word"].alias("word")), "windows")
     first = F.col("before") - F.col("offset") + 1  # where the window would begin in ``around``
     same = (first >= 1) & (F.slice("around", F.greatest(first, F.lit(1)), F.size("phrase")) == F.col("phrase"))
     return (
@@ -99,18 +98,20 @@ def exact_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def near_matches(docs: DataFrame, items: DataFrame, slack: int = 3) -> DataFrame:
+def near_matches(docs: DataFrame, rated: DataFrame, slack: int = 3) -> DataFrame:
     """Windows whose two rarest words stand about as far apart as in the item.
 
     Intersects the two words' postings, moved back by their offsets, and allows
     a difference of ``slack`` words; finds reworded copies that exact matching
-    misses.  Windows of a single word are left to ``exact_matches``.
+    misses.  Half of the window's words must stand around each of the two, so
+    that two common words prove nothing.  Windows of a single word are left to
+    ``exact_matches``; ``rated`` has two anchors for the others.
     """
-    windows = stored(rarest_words(item_windows(items), docs, 2).where(F.size("anchors") == 2), "windows")
-    lists = windows.select("item_id", "at", F.posexplode("anchors").alias("list", "anchor"))
-    lists = lists.select("item_id", "at", "list", F.col("anchor.offset").alias("offset"), F.col("anchor.word").alias("word"))
-    starts = stored(postings(docs, lists).select("text_key", "word", "pos"), "postings").join(lists, "word")
-    starts = starts.select("text_key", "item_id", "at", "list", (F.col("pos") - F.col("offset")).alias("start"))
+    lists = rated.where(F.size("anchors") == 2).select("item_id", "at", "phrase", F.posexplode("anchors").alias("list", "anchor"))
+    lists = stored(lists.select("item_id", "at", "phrase", "list", F.col("anchor.offset").alias("offset"), F.col("anchor.word").alias("word")), "anchors")
+    alike = 2 * F.size(F.array_intersect("phrase", "around")) >= F.size(F.array_distinct("phrase"))
+    starts = postings(docs, lists).join(lists, "word").where(alike)
+    starts = stored(starts.select("text_key", "item_id", "at", "list", (F.col("pos") - F.col("offset")).alias("start")).distinct(), "starts")
     width = slack + 1  # a start meets those of its own stretch and of the two beside it
     rare = starts.where("list = 0").select("text_key", "item_id", "at", "start", F.explode(F.array(*[F.floor(F.col("start") / width) + i for i in (-1, 0, 1)])).alias("stretch"))
     next_rare = starts.where("list = 1").select("text_key", "item_id", "at", F.col("start").alias("other"), F.floor(F.col("start") / width).alias("stretch"))
@@ -119,19 +120,23 @@ def near_matches(docs: DataFrame, items: DataFrame, slack: int = 3) -> DataFrame
 
 
 def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """For every row: ``n_words``, ``n_hit``, ``item_ids`` (sorted) and ``contaminated``.
+    """For every row: ``n_words``, ``n_hit``, ``item_ids`` (sorted), ``contaminated`` and ``near_item_ids``.
 
-    A word is hit when any window's occurrence covers it.  A null or empty text
-    has no words; repeated rows get the same result each.
+    A word is hit when any window's occurrence covers it.  ``near_item_ids`` has
+    the items of which a window occurs at least in other words; they don't count
+    as contamination.  A null or empty text has no words; repeated rows get the
+    same result each.
     """
     keyed = with_key(docs)
-    matches = stored(exact_matches(keyed, items), "matches")
+    rated = stored(rarest_words(item_windows(items), keyed, 2), "rated-windows")
+    matches = stored(exact_matches(keyed, rated), "matches")
+    near = near_matches(keyed, rated).groupBy("text_key").agg(F.sort_array(F.collect_set("item_id")).alias("near_item_ids"))
     sofar = Window.partitionBy("text_key").orderBy("start", "size").rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("start") + F.col("size")
     places = matches.select("text_key", "start", "size").distinct().withColumn("covered", F.coalesce(F.max(end).over(sofar), F.lit(0)))
     hits = places.groupBy("text_key").agg(F.sum(F.greatest(end - F.greatest("start", "covered"), F.lit(0))).alias("n_hit"))
     found = matches.groupBy("text_key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    results = stored(hits.join(found, "text_key"), "contaminated-texts")
+    results = stored(hits.join(found, "text_key").join(near, "text_key", "full"), "contaminated-texts")
     return (
         keyed.select("doc_id", "text_key", F.size(words(F.col("text"))).cast("long").alias("n_words"))
         .join(results, "text_key", "left")
@@ -141,13 +146,15 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
             F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
             F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
             F.col("n_hit").isNotNull().alias("contaminated"),
+            F.coalesce("near_item_ids", F.array().cast("array<string>")).alias("near_item_ids"),
         )
     )
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` in whose text no window occurs, with their columns unchanged."""
-    found = stored(exact_matches(with_key(docs), items).select(F.col("text_key").alias("contaminated text")).distinct(), "contaminated-texts")
+    keyed = with_key(docs)
+    found = stored(exact_matches(keyed, rarest_words(item_windows(items), keyed)).select(F.col("text_key").alias("contaminated text")).distinct(), "contaminated-texts")
     key = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
     return docs.join(found, key == F.col("contaminated text"), "left_anti")
 
@@ -162,4 +169,6 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
         "contaminated",
+        F.size("near_item_ids").cast("long").alias("n_near_items"),
+        F.array_join("near_item_ids", ",").alias("near_items"),
     )

@@ -45,5 +45,16 @@ def test_matches_equal_a_plain_search(spark, odd_docs, odd_texts):
 def test_near_matches_find_reworded_copies(spark):
     item = "quartz lamps were never sold beside the northern harbour gate"
     docs = [(1, "some say quartz lamps were never really sold beside the northern harbour gate today"), (2, "the gate was never sold"), (3, item)]
-    found = d.near_matches(d.with_key(spark.createDataFrame(docs, "doc_id long, text string")), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    keyed = d.with_key(spark.createDataFrame(docs, "doc_id long, text string"))
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = d.near_matches(keyed, d.rarest_words(d.item_windows(items), keyed, 2))
     assert found.select("text_key").distinct().count() == 2
+
+
+def test_reworded_passages_are_reported_beside_exact_ones(spark):
+    item = "quartz lamps were never sold beside the northern harbour gate"
+    reworded = "quartz lamps were never really offered beside the northern harbour gate"  # no text has "sold"
+    docs = [(1, reworded), (2, "the gate was never beside the harbour"), (3, None), (4, reworded)]
+    rows = d.contamination(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: r.near_item_ids for r in rows} == {1: ["7"], 2: [], 3: [], 4: ["7"]}
+    assert not any(r.contaminated for r in rows)
