@@ -38,8 +38,9 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every text that is left."""
-    return byte_pairs.encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """Token ids of every text that is left, and the bytes that they decode to."""
+    ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return byte_pairs.decode_ids(byte_pairs.encode_texts(docs, ranks_file), ranks_file)
 
 
 STAGES = [

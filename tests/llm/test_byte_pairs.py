@@ -5,6 +5,7 @@ import random
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from rechargewatch.llm import byte_pairs as b
 
 
@@ -43,3 +44,8 @@ def test_random_texts_appends_and_edits(ranks_file, plain):
         end = start + rng.randrange(len(data) - start)
         edited, fresh = prefixes.edited(data, last, start, end, new)
         assert edited == data[:start] + new + data[end:] and fresh == prefixes.last_tokens(edited)
+
+
+def test_last_pipeline_stage_decodes_what_it_encodes(spark, odd_docs, odd_texts, tokenizer_dir):
+    rows = corpus_pipeline.encode(spark, odd_docs, "").collect()
+    assert sorted((str(r.doc_id), bytes(r.decoded)) for r in rows) == sorted((str(i), (t or "").encode()) for i, t in odd_texts)
