@@ -34,7 +34,9 @@ TRIE_PHRASES = 1 << 19
 #: Most frequent words that go to the workers at once, 16 bytes each.
 WORDS = 1 << 22
 #: Different words or candidates that a task gathers before it hands them on.
-CHUNK = 1 << 21
+CHUNK = 1 << 20
+#: Words whose states a task advances at once.
+STRIPE = 1 << 18
 
 PIECE_END = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 WORD_END = PIECE_END | np.isin(np.arange(256), [0x20, 0x09])
@@ -116,9 +118,9 @@ def _parts(frame: DataFrame, columns: list[str], limit: int) -> Iterator[tuple[p
 def number_words(texts: DataFrame, frequent: DataFrame, limit: int = WORDS) -> tuple[DataFrame, DataFrame]:
     """Texts as numbers of frequent words, and the frequent words with their numbers.
 
-    Each row of the first holds many texts in ``numbers``, 64 bits for each word; 0
-    stands for any other word and between pieces.  With several parts, a word keeps
-    its negative key until one of them knows it.
+    The first has a row for each text, in ``numbers``, 32 bits for each word; 0 stands
+    for any other word and before each piece.  With several parts, a word keeps its
+    negative 64-bit key until one of them knows it.
     """
     spark, known, done = texts.sparkSession, [], 0
     for rows, last in _parts(frequent, ["lang", "word"], limit):
@@ -138,35 +140,49 @@ def number_words(texts: DataFrame, frequent: DataFrame, limit: int = WORDS) -> t
 def _look_up(frame: DataFrame, shared: Broadcast) -> DataFrame:
     """Puts numbers in place of the words, or of the keys, that ``shared`` knows."""
 
-    def numbers(codes: np.ndarray) -> pa.RecordBatch:
+    def numbers(codes: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+        """One value for each text; text i has ``codes[ends[i]:ends[i + 1]]``."""
         keys, number, last = shared.value
-        open_ = np.flatnonzero(codes < 0)
+        unknown = np.flatnonzero(codes < 0)
         if len(keys):
-            wanted = codes[open_].view(np.uint64)
+            wanted = codes[unknown].view(np.uint64)
             place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
             hit = keys[place] == wanted
-            codes[open_[hit]] = number[place[hit]]
+            codes[unknown[hit]] = number[place[hit]]
         if last:
-            np.maximum(codes, 0, out=codes)
-        return pa.RecordBatch.from_arrays([pa.array([codes.tobytes()], pa.binary())], names=["numbers"])
+            codes = np.maximum(codes, 0).astype(np.int32)
+        buffers = [None, pa.py_buffer((ends * codes.itemsize).astype(np.int64)), pa.py_buffer(codes)]
+        column = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, buffers).cast(pa.binary())
+        return pa.RecordBatch.from_arrays([column], names=["numbers"])
 
     def from_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lang_keys = _lang_keys(batch.column("lang"))
             for block in blocks(batch.column("text")):
-                key, _, _, opens = _words(block, lang_keys)
+                key, start, _, opens = _words(block, lang_keys)
+                places = np.arange(len(key)) + np.cumsum(opens)  # a 0 before each piece
                 codes = np.zeros(len(key) + int(opens.sum()), dtype=np.int64)
-                codes[np.arange(len(key)) + np.cumsum(opens)] = key.view(np.int64)
-                yield numbers(codes)
+                codes[places] = key.view(np.int64)
+                first = np.searchsorted(start, block.bounds)
+                yield numbers(codes, np.append(places - 1, len(codes))[first])
 
     def from_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for codes in batch.column("numbers"):
-                yield numbers(np.frombuffer(codes.as_buffer(), dtype=np.int64).copy())
+            codes, ends = _joined(batch.column("numbers"), np.int64)
+            yield numbers(codes.copy(), ends)
 
     return frame.mapInArrow(from_keys if frame.columns == ["numbers"] else from_texts, "numbers binary")
 
 
+def _joined(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all texts in a row, and where each text's begin."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    ends = np.frombuffer(offsets, dtype=np.int64)[column.offset : column.offset + len(column) + 1] // np.dtype(kind).itemsize
+    whole = np.frombuffer(data, dtype=kind, count=ends[-1]) if len(column) and ends[-1] else np.zeros(0, kind)
+    return whole[ends[0] :], ends - ends[0]
+
+
 def _count_followers(shared: Broadcast, length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Counts the words that follow the phrases of a trie, all of ``length`` words."""
 
@@ -178,9 +194,10 @@ def _count_followers(shared: Broadcast, length: int) -> Callable[[Iterator[pa.Re
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, keys, counts, held = shared.value, [], [], 0
         for batch in batches:
-            for codes in batch.column("numbers"):
-                numbers = np.frombuffer(codes.as_buffer(), dtype=np.int64)
-                at = np.flatnonzero(numbers[: max(len(numbers) - length, 0)])
+            whole, _ = _joined(batch.column("numbers"), np.int32)
+            for begin in range(0, len(whole) - length, STRIPE):
+                numbers = whole[begin : begin + STRIPE + length]
+                at = np.flatnonzero(numbers[: len(numbers) - length])
                 state = np.zeros(len(at), dtype=np.int64)
                 for step in range(length):
                     state = trie.advance(state, numbers[at + step])
