@@ -9,7 +9,9 @@ whole sets confirm the rest.
 A bucket may hold a large share of all sets, so its sets aren't compared with each
 other at once.  First each is compared with the one that shares most buckets with
 others, usually what the others were copied from.  Then only sets that are still in
-different groups are left.
+different groups are left.  Most of those have too many shingles that no other set
+has: that bounds the size of sets they can be linked with, and only sets of such
+sizes meet.
 """
 
 from __future__ import annotations
@@ -153,10 +155,8 @@ def _agree(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.select("a", "b", "signature_a", "signature_b").mapInArrow(run, "a long, b long")
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, whole: DataFrame) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    whole = stored(_whole_sets(texts, KeyFilter(keys)), "whole-sets")
     joined = pairs
     for side in "ab":
         joined = joined.join(whole.select(F.col("key").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
@@ -165,29 +165,55 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return joined.where(100 * common >= SIMILAR * union).select("a", "b")
 
 
+def _size_class(size: Column) -> Column:
+    """Sizes that differ by a twentieth or so share a class."""
+    return F.floor(F.log(size) / F.log(F.lit(1.05)))
+
+
+def pairs_between_groups(met: DataFrame, groups: DataFrame, whole: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of common buckets whose sets are in different groups and could be linked.
+
+    Two linked sets share at least s / (100 + s) of both sizes together, s being the
+    percentage; what they share, some other set has.  So a set with many shingles of
+    its own can only be linked with much smaller ones, or with none.
+    """
+    grouped = met.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    grouped = stored(grouped.select("bucket", "root", "key", "size"), "grouped-buckets")
+    counted = grouped.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket")
+    largest = counted.agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    mixed = stored(grouped.join(largest.drop("groups"), "bucket"), "mixed-buckets")
+
+    rows = whole.join(mixed.select("key").distinct(), "key", "left_semi").select("key", F.explode("shingles").alias("shingle"))
+    single = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("key").alias("key")).where("n = 1")
+    own = single.groupBy("key").agg(F.count("*").alias("own"))
+    most = F.floor((100 + SIMILAR) * (F.col("size") - F.coalesce("own", F.lit(0))) / SIMILAR) - F.col("size")  # size of a partner
+    able = mixed.join(own, "key", "left").withColumn("most", most).where(100 * F.col("most") >= SIMILAR * F.col("size"))
+    able = stored(able.drop("own"), "able-sets")
+
+    least_class = _size_class(F.greatest(F.floor(SIMILAR * F.col("size") / 100), F.lit(1)))
+    most_class = _size_class(F.least(F.ceil(100 * F.col("size") / SIMILAR), F.col("most")))
+    outside = able.where("root <> largest").withColumn("class", F.explode(F.sequence(least_class, F.greatest(least_class, most_class))))
+    outside = outside.select("bucket", "class", *[F.col(c).alias(f"{c}_a") for c in ("root", "key", "size", "most")])
+    once = (F.col("root") == F.col("largest")) | (F.col("key_a") > F.col("key"))
+    fit = _sizes_fit("size_a", "size") & (F.col("size_a") <= F.col("most")) & (F.col("size") <= F.col("most_a"))
+    rest = outside.join(able.withColumn("class", _size_class(F.col("size"))), ["bucket", "class"]).where((F.col("root_a") != F.col("root")) & once & fit)
+    return rest.select(F.greatest("key_a", "key").alias("a"), F.least("key_a", "key").alias("b"))
+
+
 def linked_sets(sets: DataFrame, texts: DataFrame) -> DataFrame:
     """``node`` and ``root`` of all distinct sets that are linked with another one."""
     listed = sets.select("key", "size", F.explode("buckets").alias("bucket"))
     crowded = listed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     met = stored(listed.join(crowded, "bucket"), "buckets")
+    whole = stored(_whole_sets(texts, KeyFilter(met.select("key").distinct())), "whole-sets")
+
     central = met.join(met.groupBy("key").agg(F.sum("n").alias("meets")), "key")
     central = central.groupBy("bucket").agg(F.max(F.struct("meets", "key", "size")).alias("centre"))
     spokes = met.join(central, "bucket").where((F.col("key") != F.col("centre.key")) & _sizes_fit("size", "centre.size"))
-    pairs = stored(_agree(spokes.select(F.col("key").alias("a"), F.col("centre.key").alias("b")), sets), "pairs")
-    links = stored(confirmed(pairs, texts), "links")
-    groups = grow_stars(links)
+    links = stored(confirmed(_agree(spokes.select(F.col("key").alias("a"), F.col("centre.key").alias("b")), sets), whole), "links")
 
-    # What is left: pairs of different groups, one of them outside the bucket's largest group.
-    grouped = met.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    grouped = stored(grouped.select("bucket", "root", "key", "size"), "grouped-buckets")
-    counted = grouped.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket")
-    largest = counted.agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    mixed = grouped.join(largest.drop("groups"), "bucket")
-    outside = mixed.where("root <> largest").select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("root", "key", "size")])
-    apart = (F.col("root_a") != F.col("root")) & _sizes_fit("size_a", "size") & ((F.col("root") == F.col("largest")) | (F.col("key_a") > F.col("key")))
-    rest = outside.join(mixed, "bucket").where(apart).select(F.greatest("key_a", "key").alias("a"), F.least("key_a", "key").alias("b"))
-    rest = stored(_agree(rest, sets), "pairs")
-    return grow_stars(links.union(confirmed(rest, texts)))
+    rest = _agree(pairs_between_groups(met.drop("n"), grow_stars(links), whole), sets)
+    return grow_stars(links.union(stored(confirmed(rest, whole), "links")))
 
 
 def group_near_copies(docs: DataFrame) -> DataFrame:
