@@ -13,7 +13,7 @@ BYTE_ORDER_MARK = "﻿"
 # JSON white space: space, tab, line feed, carriage return.
 WHITESPACE = " \t\n\r\x0b\x0c"
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Bare numbers that the parser would write differently: with a fraction, an
 # exponent or a negative zero.

@@ -147,17 +147,20 @@ def build_facts(
 
 
 def profile_flags(
-    records: DataFrame, provinces: DataFrame, profiles: Sequence[Profile | str] = ("standard", "gated", "exact")
+    records: DataFrame,
+    provinces: DataFrame,
+    profiles: Sequence[Profile | str] = ("standard", "gated", "exact"),
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Records kept by at least one profile, with per-profile flags.
 
-    Each record is parsed and checked once.  Columns: the record key, the
-    fact columns (latency as under ``standard``), and for every profile
+    Each record is parsed and checked once.  Columns: the record key, ``extra``
+    record columns, the fact columns (latency as under ``standard``), and for every profile
     ``_ok_<name>`` (kept by that profile) and ``_latency_<name>``.  Plain
     boolean columns keep the whole projection inside generated code.
     """
     chosen = [profile_named(p) for p in profiles]
-    parsed = parse_records(records, RECORD_KEY)
+    parsed = parse_records(records, (*RECORD_KEY, *extra))
     prepared = parsed.withColumns(
         {
             "_match_ci": service_matches(ignore_case=True),
@@ -180,8 +183,8 @@ def profile_flags(
     joined = valid.join(provinces, valid["provinceCode"] == provinces["province_code"], "inner").drop(
         provinces["province_code"]
     )
-    extra = [c for p in chosen for c in (f"_ok_{p.name}", f"_latency_{p.name}")]
-    return joined.withColumns(_fact_columns(STANDARD)).select(*RECORD_KEY, *FACT_VALUES, *extra)
+    of_profiles = [c for p in chosen for c in (f"_ok_{p.name}", f"_latency_{p.name}")]
+    return joined.withColumns(_fact_columns(STANDARD)).select(*RECORD_KEY, *extra, *FACT_VALUES, *of_profiles)
 
 
 def facts_by_profile(

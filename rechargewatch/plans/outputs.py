@@ -29,6 +29,7 @@ from rechargewatch.sinks import tables as ts
 from rechargewatch.sinks.broker import log_messages, publish_to_folder
 from rechargewatch.sinks.fact_store import DailyTotalsTable, read_fact_table, write_fact_table
 from rechargewatch.sinks.folders import SnapshotTable
+from rechargewatch.sinks.summary import SummaryStore
 
 
 def _facts(spark: SparkSession, data_dir: str, profile: str) -> DataFrame:
@@ -148,3 +149,15 @@ def backfill_from_logs(spark: SparkSession, data_dir: str, path: str | None = No
     finally:
         classified.unpersist()
     return recovered.read(spark)
+
+
+def report_summary(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Measures by profile, minute and province, stored in slices, one per arrival day (UTC).
+
+    Give the ``path`` of an earlier run and new records only to extend it.
+    """
+    tables = Tables(data_dir)
+    summary = SummaryStore(path or os.path.join(run_folder(spark, "summary"), "slices"))
+    arrival_day = F.floor(F.unix_millis("broker_ts") / F.lit(86_400_000))
+    summary.add(tables.messages(spark), tables.provinces(spark), arrival_day)
+    return summary.read(spark)

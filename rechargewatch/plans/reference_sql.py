@@ -207,6 +207,12 @@ DAILY_OVERVIEW_BY_PROFILE_SQL = "\nUNION ALL\n".join(
     for p in ("standard", "gated", "exact")
 )
 
+REPORT_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{p}' AS profile, * FROM "
+    f"({_with_facts(p)}\nSELECT minute, province_code, province, {_MEASURES} FROM facts GROUP BY ALL)"
+    for p in ("standard", "gated", "exact")
+)
+
 ORDERS_PER_MINUTE_SQL = _with_facts("standard") + "\nSELECT minute, count(*) AS orders FROM facts GROUP BY minute"
 
 ORDERS_PER_MINUTE_OF_HOUR_SQL = (

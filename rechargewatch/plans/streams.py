@@ -22,7 +22,9 @@ from rechargewatch.plans.tables import Tables
 from rechargewatch.schema import FACT_SCHEMA, MESSAGE_SCHEMA
 from rechargewatch.session import parse_partitions, run_folder
 from rechargewatch.sinks.fact_store import read_fact_table
+from rechargewatch.sinks import summary as summary_reports
 from rechargewatch.sinks.folders import BatchPartitionedTable, LatestByKeyTable, SnapshotTable
+from rechargewatch.sinks.summary import SummaryStore
 from rechargewatch.sources.logs import read_log_line_stream
 from rechargewatch.sources.messages import read_message_stream, stream_location
 
@@ -66,21 +68,11 @@ _RAW = "topic string, kafka_partition int, kafka_offset bigint, payload string"
 _DAILY = "day string, orders bigint, amount decimal(28,2), successes bigint, latency_ms bigint"
 
 
-def _upsert_job(
-    spark: SparkSession, data_dir: str, label: str, report, keys, schema: str,
-    interval_seconds: float | None = None, **stream_opts,
-):
+def _upsert_job(spark: SparkSession, data_dir: str, label: str, report, keys, schema: str):
     base = run_folder(spark, label)
     table = LatestByKeyTable(os.path.join(base, "result"), keys)
-    facts = st.facts_stream(message_stream(spark, data_dir, **stream_opts), Tables(data_dir).provinces(spark))
-    trigger = st.trigger_kwargs(available_now=interval_seconds is None, interval_seconds=interval_seconds)
-    query = st.start_upsert(report(facts), table, os.path.join(base, "checkpoint"), **trigger)
-    if interval_seconds is not None:  # such a query would wait for more data forever
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
-    _run(query)
+    facts = st.facts_stream(message_stream(spark, data_dir), Tables(data_dir).provinces(spark))
+    _run(st.start_upsert(report(facts), table, os.path.join(base, "checkpoint")))
     result = table.read(spark)
     return result if result is not None else _empty(spark, schema)
 
@@ -109,35 +101,41 @@ def stream_failures_by_province_hour(spark: SparkSession, data_dir: str) -> Data
     )
 
 
-def stream_bounded_catchup(
-    spark: SparkSession, data_dir: str, files_per_trigger: int = 1, interval_seconds: float | None = None
-) -> DataFrame:
-    """Daily measures built from a backlog read a bounded number of files per batch.
+def _catch_up(spark: SparkSession, data_dir: str, base: str, rate: int, interval_seconds: float, **options) -> SummaryStore:
+    """Adds the backlog to a stored summary, at most ``rate`` records per partition and second."""
+    tables = Tables(data_dir)
+    summary, provinces = SummaryStore(os.path.join(base, "summary"), ["standard"]), tables.provinces(spark)
+    max_batches = options.pop("max_batches", None)
+    backlog = st.Backlog(spark, lambda: tables.messages(spark), base, int(rate * interval_seconds), **options)
+    st.run_backlog(
+        backlog,
+        lambda records, batch_id: summary.add(records, provinces, F.lit(batch_id)),
+        os.path.join(base, "checkpoint"),
+        interval_seconds,
+        max_batches,
+    )
+    return summary
 
-    Batches start ``interval_seconds`` apart, or as soon as the last one ends.
+
+def stream_bounded_catchup(spark: SparkSession, data_dir: str, rate: int = 1000, interval_seconds: float = 3) -> DataFrame:
+    """Daily measures built from a backlog read in batches bounded per partition.
+
+    Batches start ``interval_seconds`` apart and read at most ``rate`` records per
+    second of any partition.
     """
-    return _upsert_job(
-        spark,
-        data_dir,
-        "stream-catchup",
-        st.daily_overview_updates,
-        ("day",),
-        _DAILY,
-        interval_seconds=interval_seconds,
-        max_files_per_trigger=files_per_trigger,
-    )
+    summary = _catch_up(spark, data_dir, run_folder(spark, "stream-catchup"), rate, interval_seconds)
+    return summary_reports.daily_overview(summary.read(spark))
 
 
-def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily measures of a job stopped and started again on the same checkpoint."""
+def stream_resume(spark: SparkSession, data_dir: str, rate: int = 1000, start="earliest") -> DataFrame:
+    """Daily measures of a job stopped after its first batch and started again on the same checkpoint.
+
+    ``start`` may give first offsets by topic and partition; the second run has
+    records left to read and doesn't look at it.
+    """
     base = run_folder(spark, "stream-resume")
-    table = LatestByKeyTable(os.path.join(base, "result"), ("day",))
-    checkpoint = os.path.join(base, "checkpoint")
-    provinces = Tables(data_dir).provinces(spark)
-    for _ in range(2):
-        facts = st.facts_stream(message_stream(spark, data_dir), provinces)
-        _run(st.start_upsert(st.daily_overview_updates(facts), table, checkpoint))
-    return _or_empty(table.read(spark), spark, _DAILY)
+    _catch_up(spark, data_dir, base, rate, 1, start=start, max_batches=1)
+    return summary_reports.daily_overview(_catch_up(spark, data_dir, base, 10 * rate, 1, start=start).read(spark))
 
 
 def stream_retention(spark: SparkSession, data_dir: str, retention: str = "48 hours") -> DataFrame:
@@ -193,7 +191,7 @@ def stream_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_folder(spark, "passthrough")
     path = os.path.join(base, "text")
     _run(st.start_passthrough(message_stream(spark, data_dir, for_parsing=False), os.path.join(base, "checkpoint"), path))
-    return spark.read.text(path)
+    return st.read_passthrough(spark, path)
 
 
 def stream_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:

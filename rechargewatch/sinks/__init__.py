@@ -11,6 +11,7 @@ from rechargewatch.sinks.counters import (
 )
 from rechargewatch.sinks.fact_store import DailyTotalsTable, read_fact_table, write_fact_table
 from rechargewatch.sinks.folders import BatchPartitionedTable, LatestByKeyTable, SnapshotTable
+from rechargewatch.sinks.summary import SummaryStore
 from rechargewatch.sinks.tables import FolderReportTable, JdbcReportTable, apply_layout
 
 __all__ = [
@@ -22,6 +23,7 @@ __all__ = [
     "JdbcReportTable",
     "LatestByKeyTable",
     "SnapshotTable",
+    "SummaryStore",
     "apply_layout",
     "daily_counter_rows",
     "log_messages",

@@ -94,6 +94,10 @@ def object_lines(lines: DataFrame) -> DataFrame:
     return parse_records(lines, (), text_col="line", with_clean=True).where(F.col(IS_OBJECT)).drop(IS_OBJECT)
 
 
+#: Type that Spark gives to whole numbers beyond 64 bits.
+_LARGE_INTEGER = r"^decimal\((19|[23][0-9]),0\)$"
+
+
 def inferred_fields(lines: DataFrame) -> DataFrame:
     """Every top-level field found in the log and its type: ``field, data_type``.
 
@@ -101,11 +105,13 @@ def inferred_fields(lines: DataFrame) -> DataFrame:
     ``boolean`` where all are true or false, and ``string`` for text, mixed
     kinds and fields without any value.  Names that differ in case are
     different fields.  Objects and arrays give their own type when they all
-    have the same one.  Counted in one aggregation, no line is left out.
+    have the same one.  Counted in one aggregation, no line is left out; a field
+    that stands twice in a line counts with both values.
     """
-    records = object_lines(lines).select(F.try_parse_json("_clean").alias("record"))
-    values = records.lateralJoin(records.sparkSession.tvf.variant_explode(F.col("record").outer()))
-    kind = F.lower(F.schema_of_variant("value"))
+    record = F.from_json("_clean", T.MapType(T.StringType(), T.VariantType()))  # keeps repeated fields
+    values = object_lines(lines).select(F.explode(record).alias("key", "value"))
+    kind = F.coalesce(F.lower(F.schema_of_variant("value")), F.lit("void"))
+    kind = F.when(kind.rlike(_LARGE_INTEGER), "bigint").otherwise(kind)
     kind = F.when(kind.startswith("decimal") | (kind == "float"), "double").otherwise(F.when(kind != "void", kind))
     found = values.select(F.col("key").alias("field"), kind.alias("kind")).groupBy("field")
     counted = found.agg(F.min("kind").alias("least"), F.max("kind").alias("most"))

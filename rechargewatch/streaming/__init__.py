@@ -5,10 +5,12 @@ through ``sources.read_message_stream`` and reuse the batch operators, so a
 stream and a batch over the same records give the same numbers.
 """
 
+from rechargewatch.streaming.backlog import Backlog, run_backlog
 from rechargewatch.streaming.monitor import MonitorBatch, MonitorOutputs, current_report, start_monitor
 from rechargewatch.streaming.records import (
     FactTableBatch,
     RawTailBatch,
+    read_passthrough,
     retained_daily_overview,
     start_batches,
     start_passthrough,
@@ -27,6 +29,7 @@ from rechargewatch.streaming.stateful import (
 )
 
 __all__ = [
+    "Backlog",
     "FactTableBatch",
     "MonitorBatch",
     "MonitorOutputs",
@@ -37,7 +40,9 @@ __all__ = [
     "failures_by_province_hour_updates",
     "minute_trend_updates",
     "province_counts",
+    "read_passthrough",
     "retained_daily_overview",
+    "run_backlog",
     "running_totals_stream",
     "start_batches",
     "start_monitor",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -104,12 +104,23 @@ def retained_daily_overview(facts: DataFrame, retention: str = "48 hours") -> Da
     )
 
 
+#: Ends a record in a text folder.  JSON text never holds the first character, so a
+#: line feed inside a payload doesn't end it.
+RECORD_END = "\x1e\n"
+
+
+def read_passthrough(spark: SparkSession, path: str) -> DataFrame:
+    """The payloads in a folder that ``start_passthrough`` wrote, as ``value``."""
+    return spark.read.option("lineSep", RECORD_END).text(path)
+
+
 def start_passthrough(messages: DataFrame, checkpoint: str, path: str, **trigger) -> StreamingQuery:
     """Emit each record's payload unchanged, one line per record, to a text folder.
 
     Spark's file sink keeps a commit log, so the output is exactly-once across
-    restarts.  NULL payloads (broker tombstones) become empty lines.
+    restarts.  NULL payloads (broker tombstones) become empty lines.  Records end
+    with ``RECORD_END``.
     """
     lines = messages.select(F.coalesce(F.col("payload"), F.lit("")).alias("value"))
     writer = lines.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
-    return writer.format("text").start(path)
+    return writer.format("text").option("lineSep", RECORD_END).start(path)

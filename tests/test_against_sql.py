@@ -78,6 +78,7 @@ OUTPUT_JOBS = [
     "publish_log",
     "settle_orders",
     "backfill_from_logs",
+    "report_summary",
 ]
 
 STREAM_JOBS = [

@@ -38,6 +38,16 @@ def test_types_follow_all_values_of_a_field(spark):
     }
 
 
+def test_repeated_fields_and_large_integers_are_typed_too(spark):
+    lines = _lines(
+        spark,
+        '{"twice": 1, "twice": "a", "once": 1, "long": 1}',
+        '{"long": 123456789012345678901234567890, "half": 2.50}',
+    )
+    found = {row["field"]: row["data_type"] for row in inferred_fields(lines).collect()}
+    assert found == {"twice": "string", "once": "bigint", "long": "bigint", "half": "double"}
+
+
 def test_summary_of_a_log_without_rows(spark):
     assert _summary(spark) == (0, None, 0)
     assert _summary(spark, "", "heartbeat", '{"other": 1}') == (0, None, 0)

@@ -90,6 +90,8 @@ def test_payloads_with_hand_written_outcomes(spark):
         '{"chargefee": "50.00"}': "50.00",
         '\x0b\x0c{"chargefee": "1"}\x0c': "1",
         '{"chargefee": 1.}': None,
+        '{"chargefee":NaN}': None,
+        '{"chargefee": "1", "note": -Infinity}': None,
         '{"chargefee": 01.5}': None,
         '{"chargefee": "1"} {"chargefee": "2"}': None,
         '{"chargefee": "1"}, {"chargefee": "2"}': None,

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F_sql
 
+from helpers import messages_frame
 from oracle import diff
 from rechargewatch import streaming as st
 from rechargewatch.operators import facts as facts_ops
@@ -262,3 +263,13 @@ def test_tables_of_several_part_files_are_streamed_whole(spark, small_dir, scrat
         table.repartition(5 if name == "topup_log_lines" else 1).write.parquet(os.path.join(scratch, f"{name}.parquet"))
     assert diff(streams.stream_daily_overview(spark, scratch), small_dir, sql.STREAM_DAILY_OVERVIEW_SQL) == ""
     assert diff(streams.stream_log_files(spark, scratch), small_dir, sql.STREAM_LOG_FILES_SQL) == ""
+
+
+def test_payloads_pass_through_with_their_line_feeds(spark, scratch):
+    """Made-up payloads, two of them over several lines."""
+    payloads = ['{"a": 1}', '{"a":\n 1}', "", None, "\n\r\n"]
+    messages_frame(spark, payloads).write.parquet(os.path.join(scratch, "in"))
+    stream = read_message_stream(spark, folder=os.path.join(scratch, "in"))
+    _run(st.start_passthrough(stream, os.path.join(scratch, "ck"), os.path.join(scratch, "out")))
+    found = [r.value for r in st.read_passthrough(spark, os.path.join(scratch, "out")).collect()]
+    assert sorted(found) == sorted(p or "" for p in payloads)
