@@ -9,9 +9,8 @@ whole sets confirm the rest.
 A bucket may hold a large share of all sets, so its sets aren't compared with each
 other at once.  First each is compared with the one that shares most buckets with
 others, usually what the others were copied from.  Then only sets that are still in
-different groups are left.  Most of those have too many shingles that no other set
-has: that bounds the size of sets they can be linked with, and only sets of such
-sizes meet.
+different groups are left.  They meet at their rarest shingles, as most of a large
+bucket's sets share too little for a link but more than enough for a bucket.
 """
 
 from __future__ import annotations
@@ -34,6 +33,8 @@ BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
 #: Equal values a linked pair's signatures have at least: six deviations below the mean.
 LEAST_EQUAL = int(HASHES * SIMILAR / 100 - 6 * (HASHES * 0.8 * 0.2) ** 0.5)
+#: Remainders by which the shingles of a set are counted, to tell unlike sets apart early.
+CLASSES = 16
 #: Shingles that are hashed at once, so that work arrays stay in the processor's cache.
 STRIPE = 1 << 14
 
@@ -170,33 +171,62 @@ def _size_class(size: Column) -> Column:
     return F.floor(F.log(size) / F.log(F.lit(1.05)))
 
 
+def _least_common(size_a: str, size_b: str) -> Column:
+    """How many shingles linked sets of these sizes share at least."""
+    return F.ceil(SIMILAR * (F.col(size_a) + F.col(size_b)) / (100 + SIMILAR))
+
+
+def rarest_shingles(sets: DataFrame, whole: DataFrame) -> DataFrame:
+    """The part of each set in which it must meet a linked one, rarest shingles first.
+
+    ``place`` counts the shingles of a set before this one, those that no other set
+    has included.  Sets that meet here for the first time have no more in common than
+    what follows, which bounds the partner's size: ``most``.  ``classes`` counts the
+    shingles that others have by remainder; sets differ at least by what these differ.
+    """
+    rows = whole.join(sets.select("key", "size"), "key").select("key", "size", F.explode("shingles").alias("shingle"))
+    holders = rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    shared = rows.join(holders, "shingle").groupBy("key", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    own = F.col("size") - F.size("shared")
+    counts = F.transform(F.sequence(F.lit(0), F.lit(CLASSES - 1)), lambda c: F.size(F.filter("shared", lambda x: F.pmod(x["shingle"], F.lit(CLASSES)) == c)))
+    described = shared.select("key", "size", "shared", own.alias("own"), counts.alias("classes"))
+    reach = F.col("size") - F.ceil(SIMILAR * F.col("size") / 100) + 1 - F.col("own")
+    listed = described.where(reach > 0).select("key", "size", "own", "classes", F.posexplode(F.slice("shared", F.lit(1), reach.cast("int"))))
+    placed = listed.select("key", "size", "own", "classes", "col.shingle", (F.col("pos") + F.col("own")).alias("place"))
+    most = F.floor((100 + SIMILAR) * (F.col("size") - F.col("place")) / SIMILAR) - F.col("size")
+    return placed.withColumn("most", most)
+
+
 def pairs_between_groups(met: DataFrame, groups: DataFrame, whole: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of common buckets whose sets are in different groups and could be linked.
+    """Pairs ``a``, ``b`` of sets that could be linked though they are in different groups.
 
-    Two linked sets share at least s / (100 + s) of both sizes together, s being the
-    percentage; what they share, some other set has.  So a set with many shingles of
-    its own can only be linked with much smaller ones, or with none.
+    Takes part who shares a bucket with another group.  In a large bucket most of
+    these sets are similar, but not enough, so they don't meet there again but at
+    their rarest shingles, and only with sets of a size that still allows a link.
     """
     grouped = met.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     grouped = stored(grouped.select("bucket", "root", "key", "size"), "grouped-buckets")
-    counted = grouped.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket")
+    several = grouped.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    sets = stored(grouped.join(several, "bucket", "left_semi").select("root", "key", "size").distinct(), "sets-between-groups")
+
+    listed = stored(rarest_shingles(sets, whole).join(sets.select("key", "root"), "key"), "rarest-shingles")
+    counted = listed.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle")
     largest = counted.agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    mixed = stored(grouped.join(largest.drop("groups"), "bucket"), "mixed-buckets")
-
-    rows = whole.join(mixed.select("key").distinct(), "key", "left_semi").select("key", F.explode("shingles").alias("shingle"))
-    single = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("key").alias("key")).where("n = 1")
-    own = single.groupBy("key").agg(F.count("*").alias("own"))
-    most = F.floor((100 + SIMILAR) * (F.col("size") - F.coalesce("own", F.lit(0))) / SIMILAR) - F.col("size")  # size of a partner
-    able = mixed.join(own, "key", "left").withColumn("most", most).where(100 * F.col("most") >= SIMILAR * F.col("size"))
-    able = stored(able.drop("own"), "able-sets")
-
-    least_class = _size_class(F.greatest(F.floor(SIMILAR * F.col("size") / 100), F.lit(1)))
-    most_class = _size_class(F.least(F.ceil(100 * F.col("size") / SIMILAR), F.col("most")))
-    outside = able.where("root <> largest").withColumn("class", F.explode(F.sequence(least_class, F.greatest(least_class, most_class))))
-    outside = outside.select("bucket", "class", *[F.col(c).alias(f"{c}_a") for c in ("root", "key", "size", "most")])
+    mixed = stored(listed.join(largest.drop("groups"), "shingle"), "mixed-shingles")
+
+    # One of each pair is outside the shingle's largest group.
+    least_class = _size_class(F.ceil(SIMILAR * F.col("size") / 100))
+    most_class = _size_class(F.greatest("most", F.lit(1)))
+    outside = mixed.where((F.col("root") != F.col("largest")) & (least_class <= most_class))
+    outside = outside.withColumn("class", F.explode(F.sequence(least_class, most_class)))
+    outside = outside.select("shingle", "class", *[F.col(c).alias(f"{c}_a") for c in ("root", "key", "size", "place", "most", "own", "classes")])
     once = (F.col("root") == F.col("largest")) | (F.col("key_a") > F.col("key"))
-    fit = _sizes_fit("size_a", "size") & (F.col("size_a") <= F.col("most")) & (F.col("size") <= F.col("most_a"))
-    rest = outside.join(able.withColumn("class", _size_class(F.col("size"))), ["bucket", "class"]).where((F.col("root_a") != F.col("root")) & once & fit)
+    unlike = F.aggregate(F.zip_with("classes_a", "classes", lambda x, y: F.abs(x - y).cast("int")), F.lit(0), lambda total, x: total + x)
+    differ = F.greatest(F.col("place_a") + F.col("place"), F.col("own_a") + F.col("own") + unlike)
+    apart = differ <= F.col("size_a") + F.col("size") - 2 * _least_common("size_a", "size")
+    fit = _sizes_fit("size_a", "size") & (F.col("size_a") <= F.col("most")) & (F.col("size") <= F.col("most_a")) & apart
+    rest = outside.join(mixed.withColumn("class", _size_class(F.col("size"))), ["shingle", "class"])
+    rest = rest.where((F.col("root_a") != F.col("root")) & once & fit)
     return rest.select(F.greatest("key_a", "key").alias("a"), F.least("key_a", "key").alias("b"))
 
 
