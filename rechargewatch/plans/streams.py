@@ -65,6 +65,9 @@ _TOP = "position int, province_code string, province string, orders bigint, succ
 _RAW = "topic string, kafka_partition int, kafka_offset bigint, payload string"
 
 
+#: Records of a partition that one micro-batch of ``stream_ingest`` takes at most.
+INGEST_RECORDS = 1_000_000
+
 _DAILY = "day string, orders bigint, amount decimal(28,2), successes bigint, latency_ms bigint"
 
 
@@ -168,12 +171,26 @@ def stream_top_provinces(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
     return _or_empty(table.read(spark), spark, _TOP)
 
 
-def stream_ingest(spark: SparkSession, data_dir: str, topics=("topup_notify", "topup-notify-bulk")) -> DataFrame:
-    """Every record of the subscribed topics, each once, with its envelope."""
-    base = run_folder(spark, "stream-ingest")
-    table = BatchPartitionedTable(os.path.join(base, "records"))
-    stream = message_stream(spark, data_dir, topics=list(topics), for_parsing=False)
-    _run(st.start_batches(stream, lambda frame, batch_id: table.write(frame, batch_id), os.path.join(base, "ck")))
+def stream_ingest(
+    spark: SparkSession, data_dir: str, topics=("topup_notify", "topup-notify-bulk"), start="earliest", base: str | None = None
+) -> DataFrame:
+    """Every record of the subscribed topics, each once, with its envelope.
+
+    ``start`` counts on the first run in the folder ``base``: ``latest`` takes the
+    records that arrive after it, offsets by topic and partition those from there on.
+    """
+    base = base or run_folder(spark, "stream-ingest")
+    table, topics = BatchPartitionedTable(os.path.join(base, "records")), list(topics)
+    checkpoint = os.path.join(base, "ck")
+    if start == "earliest":
+        stream = message_stream(spark, data_dir, topics=topics, for_parsing=False)
+        _run(st.start_batches(stream, lambda frame, batch_id: table.write(frame, batch_id), checkpoint))
+    else:
+        tables = Tables(data_dir)
+        backlog = st.Backlog(
+            spark, lambda: tables.messages(spark, for_parsing=False).where(F.col("topic").isin(topics)), base, INGEST_RECORDS, start
+        )
+        st.run_backlog(backlog, table.write, checkpoint)
     stored = _or_empty(table.read(spark), spark, MESSAGE_SCHEMA)
     return stored.select("topic", "kafka_partition", "kafka_offset", "broker_ts", "payload")
 
@@ -212,7 +229,7 @@ def _monitor(spark: SparkSession, data_dir: str, profile: str, label: str, **opt
     _run(
         st.start_monitor(
             message_stream(spark, data_dir),
-            Tables(data_dir).provinces(spark),
+            lambda: Tables(data_dir).provinces(spark),
             outputs,
             os.path.join(base, "checkpoint"),
             profile=profile,

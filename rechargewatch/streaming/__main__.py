@@ -56,7 +56,10 @@ def main(argv: list[str] | None = None) -> int:
         stream = read_message_stream(
             spark, folder=args.folder, topics=topics, max_files_per_trigger=args.max_files_per_trigger
         )
-    provinces = provinces_from_mapping(read_province_codes(spark, args.provinces))
+
+    def provinces():  # read anew for every micro-batch
+        return provinces_from_mapping(read_province_codes(spark, args.provinces))
+
     trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.interval} seconds"}
     query = start_monitor(
         stream, provinces, MonitorOutputs(args.out), args.checkpoint, profile=args.profile,

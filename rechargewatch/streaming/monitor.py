@@ -46,6 +46,9 @@ from rechargewatch.sinks.counters import (
 from rechargewatch.sinks.folders import BatchPartitionedTable, RingSnapshots
 from rechargewatch.sinks.tables import FolderReportTable
 
+#: The province mapping, or a function that reads it.
+Provinces = DataFrame | Callable[[], DataFrame]
+
 _SUMS = ("orders", "amount", "successes", "latency_ms")
 _TOUCHED = "touched_by_batch"
 
@@ -174,7 +177,7 @@ class MonitorBatch:
 
     def __init__(
         self,
-        provinces: DataFrame,
+        provinces: Provinces,
         outputs: MonitorOutputs,
         profile: Profile | str = "standard",
         group_id: str | None = "grp_monitor",
@@ -183,7 +186,10 @@ class MonitorBatch:
         text_col: str = "payload",
         interval_seconds: int | None = None,
     ):
-        """``group_id`` None skips the offset ledger (for sources without offsets).
+        """``provinces`` may be a function; it is asked anew for every micro-batch, so a
+        running monitor knows a province as soon as the mapping has it.
+
+        ``group_id`` None skips the offset ledger (for sources without offsets).
 
         ``interval_seconds`` adds the report ``interval_volume``: orders and
         failures by arrival interval, province and request hour.
@@ -205,8 +211,9 @@ class MonitorBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         outputs = self.outputs
+        provinces = self.provinces() if callable(self.provinces) else self.provinces
         classified = classify(
-            batch, self.provinces, self.profile, extra=self.extra, key=self.key, text_col=self.text_col
+            batch, provinces, self.profile, extra=self.extra, key=self.key, text_col=self.text_col
         )
         classified = text_for_rejects_only(classified, self.text_col).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -289,7 +296,7 @@ class MonitorBatch:
 
 def start_monitor(
     messages: DataFrame,
-    provinces: DataFrame,
+    provinces: Provinces,
     outputs: MonitorOutputs,
     checkpoint: str,
     profile: Profile | str = "standard",

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F_sql
 
-from helpers import messages_frame
+from helpers import event, messages_frame, provinces_frame
 from oracle import diff
 from rechargewatch import streaming as st
 from rechargewatch.operators import facts as facts_ops
@@ -273,3 +273,16 @@ def test_payloads_pass_through_with_their_line_feeds(spark, scratch):
     _run(st.start_passthrough(stream, os.path.join(scratch, "ck"), os.path.join(scratch, "out")))
     found = [r.value for r in st.read_passthrough(spark, os.path.join(scratch, "out")).collect()]
     assert sorted(found) == sorted(p or "" for p in payloads)
+
+
+def test_a_running_monitor_knows_provinces_added_to_the_mapping(spark, scratch):
+    """Two made-up orders of one province that joins the mapping between their batches."""
+    order = event(serviceName="reChargeNotifyReq", bussinessRst="0000", chargefee="10", provinceCode="372",
+                  requestId="20260301101500000" + "0" * 15, receiveNotifyTime="20260301101502000")
+    mapping = [provinces_frame(spark, [("101", "Arvenmark")]), provinces_frame(spark)]
+    outputs = st.MonitorOutputs(os.path.join(scratch, "out"))
+    handle = st.MonitorBatch(lambda: mapping.pop(0), outputs)
+    for batch_id in range(2):
+        handle(messages_frame(spark, [order], start_offset=batch_id), batch_id)
+    assert [r.reason for r in outputs.quarantine.read(spark).collect()] == ["unknown_province"]
+    assert [r.orders for r in st.current_report(spark, outputs, "daily_overview").collect()] == [1]
