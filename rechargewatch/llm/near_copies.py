@@ -186,10 +186,11 @@ def rarest_shingles(sets: DataFrame, whole: DataFrame) -> DataFrame:
     """
     rows = whole.join(sets.select("key", "size"), "key").select("key", "size", F.explode("shingles").alias("shingle"))
     holders = rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    shared = rows.join(holders, "shingle").groupBy("key", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
-    own = F.col("size") - F.size("shared")
-    counts = F.transform(F.sequence(F.lit(0), F.lit(CLASSES - 1)), lambda c: F.size(F.filter("shared", lambda x: F.pmod(x["shingle"], F.lit(CLASSES)) == c)))
-    described = shared.select("key", "size", "shared", own.alias("own"), counts.alias("classes"))
+    counts = [F.count_if(F.pmod("shingle", F.lit(CLASSES)) == c).cast("int") for c in range(CLASSES)]
+    shared = rows.join(holders, "shingle").groupBy("key", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"), F.array(*counts).alias("classes")
+    )
+    described = stored(shared.withColumn("own", F.col("size") - F.size("shared")), "shared-shingles")
     reach = F.col("size") - F.ceil(SIMILAR * F.col("size") / 100) + 1 - F.col("own")
     listed = described.where(reach > 0).select("key", "size", "own", "classes", F.posexplode(F.slice("shared", F.lit(1), reach.cast("int"))))
     placed = listed.select("key", "size", "own", "classes", "col.shingle", (F.col("pos") + F.col("own")).alias("place"))
