@@ -1,8 +1,9 @@
 """How many tokens each text has, without keeping the tokens.
 
 Texts are encoded where they are scanned, in batches that hold about the same
-number of bytes, and only lengths leave the Arrow function.  A long text is cut
-where the tokenizer would cut it anyway, so its pieces' counts add up exactly.
+number of bytes, and only lengths leave the Arrow function.  Texts are cut
+where the tokenizer would cut them anyway, so their pieces' counts add up
+exactly, and what stands between two spaces is encoded once for all its places.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -26,8 +28,16 @@ from rechargewatch.llm.tables import documents, id_and_text
 PIECE_CHARS = 1 << 14
 #: Characters given to the tokenizer in one call.
 BATCH_CHARS = 1 << 19
+#: Bytes of the texts that are split and counted together, but for a longer text.
+BATCH_BYTES = 1 << 23
+#: Stretches between spaces whose counts a task remembers, and the longest of them in characters.
+STRETCHES_KEPT, LONGEST_KEPT = 1 << 18, 64
 TOKEN_LIMIT = 512
 
+#: White space before a space.  Any other space starts a new word.
+DOUBLED_SPACE = r"[\x09-\x0D\x1C-\x1F\x{85}\p{Z}] "
+SINGLE_SPACE = re.compile(r"(?<=\S) ")
+
 #: Places where byte-level pre-tokenizers always start a new word: before white
 #: space that follows a visible ASCII character, and before a full stop or comma
 #: that follows a letter.  Neither occurs inside a special token's string.
@@ -81,6 +91,50 @@ def lengths(texts: list[str], definition: str) -> np.ndarray:
     return counts
 
 
+def stretches(text: pa.Array) -> pa.Array:
+    """Lists of what stands between the spaces that start a new word."""
+    split, doubled = pc.split_pattern(text, " "), pc.match_substring_regex(text, DOUBLED_SPACE)
+    if not doubled.true_count:
+        return split
+    apart = pa.array(map(SINGLE_SPACE.split, text.filter(doubled).to_pylist()), split.type)
+    order = np.argsort(doubled.to_numpy(zero_copy_only=False), kind="stable")
+    return pa.concat_arrays([split.filter(pc.invert(doubled)), apart]).take(pa.array(np.argsort(order)))
+
+
+class StretchCounter:
+    """Counts tokens, remembering the counts of short stretches."""
+
+    def __init__(self, definition: str) -> None:
+        self.definition = definition
+        self.known: dict[str, int] = {}
+
+    def count(self, texts: list[str]) -> np.ndarray:
+        new = list({t for t in texts if t not in self.known})
+        found = dict(zip(new, lengths(new, self.definition).tolist()))
+        counts = np.array([found[t] if t in found else self.known[t] for t in texts], dtype=np.int64)
+        if len(self.known) + len(found) > STRETCHES_KEPT:
+            self.known.clear()
+        self.known.update((t, n) for t, n in found.items() if len(t) <= LONGEST_KEPT)
+        return counts
+
+    def lengths(self, text: pa.Array) -> np.ndarray:
+        """The number of tokens of each text (at least one text)."""
+        lists = stretches(text)
+        first = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())[:-1]])
+        words = lists.flatten().dictionary_encode()
+        distinct, at = words.dictionary.to_pylist(), words.indices.to_numpy()
+        counts = self.count([" " + w for w in distinct])[at]
+        counts[first] = self.count([distinct[i] for i in at[first]])
+        return np.add.reduceat(counts, first)
+
+
+def balanced(batch: pa.RecordBatch, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose texts have about ``size`` bytes together."""
+    part = np.cumsum(pc.binary_length(batch.column("text")).to_numpy().astype(np.int64)) // size
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if a < b)
+
+
 def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row.
 
@@ -93,9 +147,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     schema = T.StructType([rows.schema["doc_id"], T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        counter = StretchCounter(definition.value)
+        for batch in chain.from_iterable(map(balanced, batches)):
             text = batch.column("text")
-            counts = lengths(text.to_pylist(), definition.value)
+            counts = counter.lengths(text)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pc.binary_length(text).cast(pa.int64()), pa.array(counts)], names=schema.names)
 
     return rows.mapInArrow(run, schema)
