@@ -13,6 +13,7 @@ from rechargewatch.operators import audits, enrich, facts, filters, orders, repo
 from rechargewatch.operators.parse import parse_events as _parse_events
 from rechargewatch.plans.tables import Tables
 from rechargewatch.schema import RECORD_KEY
+from rechargewatch.session import shared_folder
 from rechargewatch.sources.logs import inferred_fields, register_log
 from rechargewatch.sources.logs import scan_json_log as _scan_json_log
 from rechargewatch.sources.offsets import resume_offsets as _resume_offsets
@@ -333,3 +334,10 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each consumer group has not read yet, per partition of its topics."""
     tables = Tables(data_dir)
     return orders.consumer_lag(_resume_offsets(tables.offset_saves(spark)), tables.messages(spark, for_parsing=False))
+
+
+def volume_against_usual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per province and hour beside what is usual then, to spot silence and surges."""
+    shared_folder(spark)  # names the folder that checkpoints go to
+    hourly = reports.measures_by(_facts(spark, data_dir), ["province_code", "province", "hour"])
+    return orders.volume_against_usual(hourly.select("province_code", "province", "hour", "orders").checkpoint())

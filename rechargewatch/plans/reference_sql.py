@@ -523,3 +523,19 @@ MONITOR_REPORT_HISTORY_SQL = _with_facts("standard") + """
 SELECT time_bucket(INTERVAL 3 SECONDS, broker_ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS interval_start,
        province, hour, count(*) AS orders, count(*) FILTER (WHERE success = 0) AS failures
 FROM facts GROUP BY ALL"""
+
+VOLUME_AGAINST_USUAL_SQL = _with_facts("standard") + """,
+  hourly AS (SELECT province_code, province, strptime(hour, '%Y%m%d%H') AS ts, count(*) AS orders FROM facts GROUP BY ALL),
+  names AS (SELECT DISTINCT province_code, province FROM hourly),
+  wanted AS (SELECT DISTINCT province_code, ts + to_days(CAST(k AS INTEGER)) AS ts FROM hourly, range(0, 8) r(k)),
+  past AS (SELECT w.province_code, w.ts, median(coalesce(h.orders, 0)) AS usual
+           FROM wanted w CROSS JOIN range(1, 8) r(k)
+           LEFT JOIN hourly h ON h.province_code = w.province_code AND h.ts = w.ts - to_days(CAST(k AS INTEGER))
+           GROUP BY ALL),
+  rated AS (SELECT p.province_code, p.ts, coalesce(h.orders, 0) AS orders,
+                   CASE WHEN CAST(p.ts AS DATE) >= (SELECT CAST(min(ts) AS DATE) + 7 FROM hourly)
+                        THEN CAST(usual AS BIGINT) END AS usual_orders
+            FROM past p LEFT JOIN hourly h USING (province_code, ts))
+SELECT province_code, province, strftime(ts, '%Y%m%d%H') AS hour, orders, usual_orders
+FROM rated JOIN names USING (province_code)
+WHERE orders > 0 OR (usual_orders > 0 AND ts <= (SELECT max(ts) FROM hourly))"""

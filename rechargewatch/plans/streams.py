@@ -23,7 +23,7 @@ from rechargewatch.schema import FACT_SCHEMA, MESSAGE_SCHEMA
 from rechargewatch.session import parse_partitions, run_folder
 from rechargewatch.sinks.fact_store import read_fact_table
 from rechargewatch.sinks import summary as summary_reports
-from rechargewatch.sinks.folders import BatchPartitionedTable, LatestByKeyTable, SnapshotTable
+from rechargewatch.sinks.folders import BatchPartitionedTable, ChangedRowsTable, LatestByKeyTable, SnapshotTable
 from rechargewatch.sinks.summary import SummaryStore
 from rechargewatch.sources.logs import read_log_line_stream
 from rechargewatch.sources.messages import read_message_stream, stream_location
@@ -62,7 +62,6 @@ def _or_empty(frame: DataFrame | None, spark: SparkSession, schema, rows=()) ->
 
 
 _TOP = "position int, province_code string, province string, orders bigint, success_pct double, all_succeeded int"
-_RAW = "topic string, kafka_partition int, kafka_offset bigint, payload string"
 
 
 #: Records of a partition that one micro-batch of ``stream_ingest`` takes at most.
@@ -71,9 +70,9 @@ INGEST_RECORDS = 1_000_000
 _DAILY = "day string, orders bigint, amount decimal(28,2), successes bigint, latency_ms bigint"
 
 
-def _upsert_job(spark: SparkSession, data_dir: str, label: str, report, keys, schema: str):
+def _upsert_job(spark: SparkSession, data_dir: str, label: str, report, keys, schema: str, table_type=ChangedRowsTable):
     base = run_folder(spark, label)
-    table = LatestByKeyTable(os.path.join(base, "result"), keys)
+    table = table_type(os.path.join(base, "result"), keys)
     facts = st.facts_stream(message_stream(spark, data_dir), Tables(data_dir).provinces(spark))
     _run(st.start_upsert(report(facts), table, os.path.join(base, "checkpoint")))
     result = table.read(spark)
@@ -82,7 +81,7 @@ def _upsert_job(spark: SparkSession, data_dir: str, label: str, report, keys, sc
 
 def stream_daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily measures accumulated across micro-batches (standard profile)."""
-    return _upsert_job(spark, data_dir, "stream-daily", st.daily_overview_updates, ("day",), _DAILY)
+    return _upsert_job(spark, data_dir, "stream-daily", st.daily_overview_updates, ("day",), _DAILY, LatestByKeyTable)
 
 
 def stream_minute_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +199,7 @@ def raw_tail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_folder(spark, "raw-tail")
     handler = st.RawTailBatch(os.path.join(base, "records"), os.path.join(base, "offsets"))
     _run(st.start_batches(message_stream(spark, data_dir, for_parsing=False), handler, os.path.join(base, "checkpoint")))
-    return _or_empty(handler.records.read(spark), spark, _RAW).select("topic", "kafka_partition", "kafka_offset", "payload")
+    return handler.records.read(spark)
 
 
 def stream_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:

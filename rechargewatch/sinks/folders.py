@@ -19,12 +19,13 @@ from pyspark.sql.utils import AnalysisException
 SEQUENCE = "batch_id"
 
 
-def _dynamic_overwrite(frame: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def _dynamic_overwrite(frame: DataFrame, path: str, partition_by: Sequence[str], file_format: str = "parquet") -> None:
     (
         frame.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
-        .parquet(path)
+        .format(file_format)
+        .save(path)
     )
 
 
@@ -57,6 +58,54 @@ class BatchPartitionedTable:
         return read_or_none(spark, self.path)
 
 
+class RecordTextTable:
+    """Records written as text, one JSON line each, per sequence number.
+
+    JSON escapes line feeds and leaves out NULLs, so every value comes back as it was.
+    """
+
+    def __init__(self, path: str, schema: str):
+        self.path = path
+        self.schema = schema
+
+    def write(self, frame: DataFrame, sequence: int) -> None:
+        lines = frame.select(F.to_json(F.struct(*frame.columns)).alias("value"), F.lit(int(sequence)).cast("long").alias(SEQUENCE))
+        _dynamic_overwrite(lines, self.path, (SEQUENCE,), "text")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        try:
+            lines = spark.read.text(self.path)
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" not in str(error):
+                raise
+            return spark.createDataFrame([], self.schema)
+        return lines.select(F.from_json("value", self.schema).alias("record")).select("record.*")
+
+
+class ChangedRowsTable:
+    """Upsert table that stores what each batch changed; readers take each key's last row.
+
+    A batch writes its own rows only, however long the history is.  Suited to
+    keys without end, such as minutes; ``LatestByKeyTable`` suits a few keys
+    that change in every batch.  Keys may be NULL.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str]):
+        self.changes = BatchPartitionedTable(path)
+        self.keys = tuple(keys)
+
+    def write(self, frame: DataFrame, batch_id: int) -> None:
+        self.changes.write(frame, batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        stored = self.changes.read(spark)
+        if stored is None:
+            return None
+        values = [c for c in stored.columns if c not in (*self.keys, SEQUENCE)]
+        latest = stored.groupBy(*self.keys).agg(F.max_by(F.struct(*values), SEQUENCE).alias("_latest"))
+        return latest.select(*self.keys, "_latest.*")
+
+
 class SnapshotTable:
     """A whole-table result replaced on every write (complete-mode output)."""
 

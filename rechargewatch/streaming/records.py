@@ -12,20 +12,23 @@ from rechargewatch.operators import reports
 from rechargewatch.operators.audits import advance_ledger, offset_ledger
 from rechargewatch.operators.facts import classify, kept_facts, rejects_of, text_for_rejects_only
 from rechargewatch.schema import Profile
-from rechargewatch.sinks.folders import BatchPartitionedTable, RingSnapshots
+from rechargewatch.sinks.folders import BatchPartitionedTable, RecordTextTable, RingSnapshots
+
+
+RAW_SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, payload string"
 
 
 class RawTailBatch:
     """Pass every record through unchanged, then save positions.
 
-    ``text_path`` receives one Parquet row per record (topic, partition,
+    ``text_path`` receives one line of text per record (topic, partition,
     offset, payload) under its batch id.
     Positions go to an offset ledger of the tail's own consumer group, so
     tailing never moves another job's position.
     """
 
     def __init__(self, text_path: str, offsets_path: str, group_id: str = "grp_rawtail"):
-        self.records = BatchPartitionedTable(text_path)
+        self.records = RecordTextTable(text_path, RAW_SCHEMA)
         self.offsets = RingSnapshots(offsets_path)
         self.group_id = group_id
 

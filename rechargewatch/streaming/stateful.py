@@ -6,9 +6,9 @@ record once.  There is no watermark: the time keys are plain columns, so a
 record arriving days late still updates its original bucket (state grows by
 one row per new day, minute or province-hour, which is small).
 
-Update-mode results go to a :class:`LatestByKeyTable` and complete-mode
-results to a :class:`SnapshotTable`; both writes are keyed by the
-micro-batch id, so a replayed batch rewrites instead of adding.
+Update-mode results go to a :class:`LatestByKeyTable`, or to a
+:class:`ChangedRowsTable` where keys have no end, and complete-mode results
+to a :class:`SnapshotTable`; all writes are keyed by the micro-batch id, so a replayed batch rewrites instead of adding.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from rechargewatch.operators.audits import running_totals
 from rechargewatch.operators.facts import build_facts
 from rechargewatch.operators.parse import parse_events
 from rechargewatch.schema import Profile
-from rechargewatch.sinks.folders import LatestByKeyTable, SnapshotTable
+from rechargewatch.sinks.folders import ChangedRowsTable, LatestByKeyTable, SnapshotTable
 
 
 def trigger_kwargs(available_now: bool = False, interval_seconds: float | None = None) -> dict:
@@ -63,7 +63,7 @@ def province_counts(facts: DataFrame) -> DataFrame:
 
 def start_upsert(
     updates: DataFrame,
-    table: LatestByKeyTable,
+    table: LatestByKeyTable | ChangedRowsTable,
     checkpoint: str,
     query_name: str | None = None,
     **trigger,

@@ -63,6 +63,7 @@ BATCH_JOBS = [
     "province_outages",
     "failure_causes",
     "peak_orders_in_progress",
+    "volume_against_usual",
 ]
 
 OUTPUT_JOBS = [
