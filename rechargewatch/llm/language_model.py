@@ -7,9 +7,12 @@ one task can count the n-grams of a segment and set all their bits.  The number
 of segments follows the entries of the corpus.  The filter goes to every worker;
 a large one in parts, of which a worker holds one at a time.
 
-Errors are one-sided: a false hit makes a rare n-gram look more frequent.  Eight
-bits for each entry, ten or more for each distinct n-gram, keep that below one in
-twenty.
+Errors are one-sided: a false hit makes an n-gram look more frequent.  A pair that
+was never seen would do most harm, because there is one for each word that could
+come next.  Entries of the first level therefore have more bits the more words
+there are, so that few of all possible next words are hit by mistake, and the
+probabilities are divided by what those few add.  Higher levels are cheap, and a
+level is read as a count that makes up for those read too high.
 """
 
 from __future__ import annotations
@@ -31,23 +34,25 @@ from rechargewatch.llm.tables import documents, id_and_text, id_remainder, store
 #: Bits of the filter at least; a corpus of many n-grams gets more.
 FILTER_BITS = 1 << 29
 SEGMENT_BITS = 1 << 21
-BITS_PER_ENTRY = 8
 #: Bits of the filter that the driver or a worker holds at a time, at most.
-PART_BITS = 1 << 29
+PART_BITS = 1 << 28
 #: One n-gram in so many, by hash, is counted beforehand to tell how large the filter must be.
 LISTED_OF = 256
+#: Hashes of an entry that are taken and looked up together; entries over the first level have no more.
 HASHES = 3
-#: Levels per doubling of a count, for words and for pairs.
-WORD_STEPS, PAIR_STEPS = 4, 1
+#: Next words that are hit by mistake after any word, at most, on average.
+FALSE_HITS = 2.0
+#: Levels per doubling of a count, for words and for pairs, and levels at most.
+WORD_STEPS, PAIR_STEPS, LEVELS = 4, 2, 256
 #: How many sightings of a word the single-word model counts as, when it backs up the pairs.
 BACKING = 30.0
 ADDED = 0.1
 #: Words sent to every worker with their exact counts, at most.
 COMMON_WORDS = 1 << 21
 #: Tokens counted in one go before their counts are handed on.
-CHUNK_TOKENS = 1 << 21
+CHUNK_TOKENS = 1 << 20
 #: Blocks of text whose n-grams are looked up together in a filter of several parts.
-BLOCKS_TOGETHER = 16
+BLOCKS_TOGETHER = 8
 
 END, START = np.uint64(1), np.uint64(2)
 
@@ -76,15 +81,22 @@ def level(count: np.ndarray, steps: int) -> np.ndarray:
     return 1 + np.floor(np.log2(count) * steps + 1e-9).astype(np.int64)
 
 
-def count_at(level: np.ndarray, steps: int) -> np.ndarray:
-    """The middle of the counts of a level; 0 for level 0."""
-    low, high = np.ceil(2.0 ** ((level - 1) / steps) - 1e-9), np.ceil(2.0 ** (level / steps) - 1e-9) - 1
-    return np.where(level > 0, (low + np.maximum(high, low)) / 2, 0.0)
+def counts_read(numbers: np.ndarray, totals: np.ndarray, too_high: float) -> np.ndarray:
+    """The count that each level is read as, from the n-grams of each level and their summed counts.
+
+    ``too_high`` is the chance that an entry is there by mistake.  An n-gram's
+    expected reading is then the mean count of its level.
+    """
+    last = np.maximum.accumulate(np.where(numbers > 0, np.arange(len(numbers)), 0))
+    mean = totals[last] / np.maximum(numbers[last], 1)  # an empty level counts as the one below
+    counts = (mean - too_high * np.append(mean[1:], mean[-1])) / (1 - too_high)
+    counts[0] = 0.0
+    return counts
 
 
-def _entry_bits(ngram: np.ndarray, at_level: int, segment_bits: int) -> Iterator[np.ndarray]:
-    """Positions inside its segment of an n-gram's entry for one level."""
-    entry = mix(ngram + np.uint64(at_level * 0x9E3779B97F4A7C15 % (1 << 64)))
+def _entry_bits(ngram: np.ndarray, at_level: int, group: int, segment_bits: int) -> Iterator[np.ndarray]:
+    """Positions inside its segment of a group of hashes of an n-gram's entry for one level."""
+    entry = mix(ngram + np.uint64((at_level + LEVELS * group) * 0x9E3779B97F4A7C15 % (1 << 64)))
     for i in range(HASHES):
         yield (entry >> np.uint64(21 * i)) & np.uint64(segment_bits - 1)
 
@@ -93,14 +105,15 @@ def segment_of(ngram: np.ndarray, segments: int) -> np.ndarray:
     return (ngram >> np.uint64(40)) % np.uint64(segments)
 
 
-def fill_segment(ngrams: np.ndarray, levels: np.ndarray, bits: np.ndarray) -> None:
-    """Set the bits of every level of each n-gram."""
+def fill_segment(ngrams: np.ndarray, levels: np.ndarray, bits: np.ndarray, first_groups: int) -> None:
+    """Set the bits of every level of each n-gram; the first level has ``first_groups`` groups of hashes."""
     order = np.argsort(-levels, kind="stable")
     ngrams, levels = ngrams[order], levels[order]
     for at_level in range(1, int(levels.max(initial=0)) + 1):
         reach = np.searchsorted(-levels, -at_level, side="right")
-        for place in _entry_bits(ngrams[:reach], at_level, len(bits)):
-            bits[place] = True
+        for group in range(first_groups if at_level == 1 else 1):
+            for place in _entry_bits(ngrams[:reach], at_level, group, len(bits)):
+                bits[place] = True
 
 
 @dataclass
@@ -116,6 +129,7 @@ class LogFrequencyFilter:
     part_segments: int
     segment_bits: int
     highest: int
+    first_groups: int
 
     def levels(self, ngram: np.ndarray) -> np.ndarray:
         """The level of each n-gram, by asking for one entry after the other."""
@@ -131,11 +145,12 @@ class LogFrequencyFilter:
     def _levels_in(self, data: np.ndarray, ngram: np.ndarray, base: np.ndarray) -> np.ndarray:
         found, asking = np.zeros(len(ngram), dtype=np.int64), np.arange(len(ngram))
         for at_level in range(1, self.highest + 1):
-            hit = np.ones(len(asking), dtype=bool)
-            for place in _entry_bits(ngram[asking], at_level, self.segment_bits):
-                bit = base[asking] + place
-                hit &= (data[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            asking = asking[hit]
+            for group in range(self.first_groups if at_level == 1 else 1):
+                hit = np.ones(len(asking), dtype=bool)
+                for place in _entry_bits(ngram[asking], at_level, group, self.segment_bits):
+                    bit = base[asking] + place
+                    hit &= (data[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                asking = asking[hit]
             found[asking] = at_level
             if not len(asking):
                 break
@@ -162,18 +177,34 @@ def _bits(part: np.ndarray | Broadcast) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """The filter, the corpus totals and the exact counts of common words."""
+    """The filter, the corpus totals and the exact counts of common words.
+
+    ``word_counts`` and ``pair_counts`` say which count a level is read as,
+    ``false_hits`` how many next words are hit by mistake.
+    """
 
     ngrams: LogFrequencyFilter
     train_tokens: int
     vocabulary: int
     common: np.ndarray
     common_counts: np.ndarray
+    word_counts: np.ndarray
+    pair_counts: np.ndarray
+    false_hits: float
 
     @property
     def total(self) -> float:
         return self.train_tokens + ADDED * (self.vocabulary + 1)
 
+    def chance(self, together: np.ndarray, context: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """Probability of words seen ``seen`` times after words seen ``context`` times, ``together`` times as pairs.
+
+        After any word the probabilities of all words and the end add up to about 1.
+        """
+        alone = (seen + ADDED) / self.total
+        hits = np.where(context > 0, np.minimum(together, context), together)
+        return np.minimum((hits + BACKING * alone) / (context + BACKING + self.false_hits), 1.0)
+
     def measure(self, block: Block, levels: Callable[[np.ndarray], np.ndarray]) -> list:
         """Per text: tokens, tokens among the common words and their summed logs, score, other tokens.
 
@@ -184,16 +215,16 @@ class LanguageModel:
         at = np.minimum(np.searchsorted(self.common, word), max(len(self.common) - 1, 0))
         known = self.common[at] == word if len(self.common) else np.zeros(len(word), bool)
         logs = np.where(known, np.log10(self.common_counts[at] + ADDED), 0.0) if len(self.common) else np.zeros(len(word))
-        known, logs = known[back], logs[back]
+        is_common, known, logs = known, known[back], logs[back]
 
-        seen = count_at(levels(np.append(word, END)), WORD_STEPS)
-        alone = ((seen + ADDED) / self.total)[back]
+        seen = self.word_counts[levels(word)]
+        if len(self.common):
+            seen = np.where(is_common, self.common_counts[at], seen)
         pair, before = pairs(token, bounds)
         context = np.empty(len(token))
         context[1:] = seen[back[:-1]]
-        context[bounds[:-1]] = seen[-1]  # as many texts begin as end
-        together = np.minimum(count_at(levels(pair), PAIR_STEPS), context)
-        chance = np.minimum((together + BACKING * alone) / (context + BACKING), 1.0)
+        context[bounds[:-1]] = seen[np.searchsorted(word, END)]  # as many texts begin as end
+        chance = self.chance(self.pair_counts[levels(pair)], context, seen[back])
 
         rare = pa.array(token[~known].view(np.int64))
         rare_bounds = np.concatenate([[0], np.cumsum(~known)])[bounds]
@@ -206,8 +237,8 @@ class LanguageModel:
         ]
 
 
-def filter_entries(texts: DataFrame) -> int:
-    """About how many entries the distinct words and pairs of the texts put into a filter."""
+def filter_entries(texts: DataFrame) -> tuple[int, int, int]:
+    """About how many distinct words, distinct n-grams and entries in a filter the texts have."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,7 +252,8 @@ def filter_entries(texts: DataFrame) -> int:
     listed = texts.select("text").mapInArrow(run, "ngram long, steps int, count long")
     counted = listed.groupBy("ngram", "steps").agg(F.sum("count").alias("count"))
     levels = 1 + F.floor(F.log2("count") * F.col("steps") + 1e-9)
-    return LISTED_OF * (counted.agg(F.sum(levels)).first()[0] or 0)
+    is_word = F.col("steps") == WORD_STEPS
+    return tuple(LISTED_OF * (n or 0) for n in counted.agg(F.count_if(is_word), F.count("*"), F.sum(levels)).first())
 
 
 def count_ngrams(texts: DataFrame, segments: int) -> DataFrame:
@@ -260,7 +292,7 @@ def count_ngrams(texts: DataFrame, segments: int) -> DataFrame:
     return texts.select("text").mapInArrow(run, "segment int, is_pair boolean, ngrams binary, counts binary")
 
 
-def _segment_builder(segment_bits: int):
+def _segment_builder(segment_bits: int, first_groups: int):
     def merged(table: pa.Table, is_pair: bool) -> tuple[np.ndarray, np.ndarray]:
         part = table.filter(pc.equal(table["is_pair"], is_pair))
         ngram = np.frombuffer(b"".join(part["ngrams"].to_pylist()), np.uint64)
@@ -269,46 +301,60 @@ def _segment_builder(segment_bits: int):
         return found, np.bincount(back, weights=count, minlength=len(found)).astype(np.int64)
 
     def build(table: pa.Table) -> pa.Table:
-        bits, highest = np.zeros(segment_bits, dtype=bool), 0
+        bits, numbers, totals = np.zeros(segment_bits, dtype=bool), [], []
         for is_pair, steps in ((False, WORD_STEPS), (True, PAIR_STEPS)):
             ngram, count = merged(table, is_pair)
             levels = level(count, steps)
-            fill_segment(ngram, levels, bits)
-            highest = max(highest, int(levels.max(initial=0)))
+            fill_segment(ngram, levels, bits, first_groups)
+            numbers.append(np.bincount(levels, minlength=LEVELS))
+            totals.append(np.bincount(levels, weights=count, minlength=LEVELS).astype(np.int64))
             if not is_pair:
                 words, counts = ngram, count
-        values = [table["segment"][0].as_py(), np.packbits(bits, bitorder="little").tobytes(), highest, words.view(np.int64), counts]
-        names = ["segment", "bits", "highest", "words", "counts"]
-        types = [pa.int32(), pa.binary(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+        values = [table["segment"][0].as_py(), np.packbits(bits, bitorder="little").tobytes(), bits.mean(), np.concatenate(numbers), np.concatenate(totals), words.view(np.int64), counts]
+        names = ["segment", "bits", "filled", "numbers", "totals", "words", "counts"]
+        types = [pa.int32(), pa.binary(), pa.float64(), *[pa.list_(pa.int64())] * 4]
         return pa.table({n: pa.array([v], t) for n, v, t in zip(names, values, types)})
 
     return build
 
 
-def _gathered(filled: DataFrame, segments: int, segment_bits: int, part_bits: int) -> LogFrequencyFilter:
+def _gathered(filled: DataFrame, segments: int, segment_bits: int, part_bits: int, highest: int, first_groups: int) -> LogFrequencyFilter:
     """The filter of all segments, in broadcasts if it has more than ``part_bits``."""
     part_segments = min(max(part_bits // segment_bits, 1), segments)
     size, whole = segment_bits // 8, part_segments == segments
-    places, parts, highest, n = np.full(segments, -1), [], 0, 0
+    places, parts, n = np.full(segments, -1), [], 0
 
     def add(data: np.ndarray) -> None:
         parts.append(data if whole else filled.sparkSession.sparkContext.broadcast(data))
 
     data = np.zeros(part_segments * size, dtype=np.uint8)
-    for row in filled.select("segment", "bits", "highest").toLocalIterator():
+    for row in filled.select("segment", "bits").toLocalIterator():
         if n and n % part_segments == 0:
             add(data)
             data = np.zeros(part_segments * size, dtype=np.uint8)
         at = n % part_segments * size
         data[at : at + size] = np.frombuffer(row.bits, np.uint8)
-        places[row.segment], highest, n = n, max(highest, row.highest), n + 1
+        places[row.segment], n = n, n + 1
     add(data)
     empty = places < 0  # segments without n-grams share one without bits
     if empty.any():
         places[empty] = n
         if n == len(parts) * part_segments:
             add(np.zeros(part_segments * size, dtype=np.uint8))
-    return LogFrequencyFilter(parts, places, part_segments, segment_bits, highest)
+    return LogFrequencyFilter(parts, places, part_segments, segment_bits, highest, first_groups)
+
+
+def _level_summary(filled: DataFrame, segments: int, first_groups: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """The n-grams of each kind and level, their summed counts, and two chances of an entry there by mistake.
+
+    The chances are those of an entry of a higher level and of the first.
+    """
+    levels = filled.select(F.posexplode(F.arrays_zip("numbers", "totals")).alias("level", "of")).groupBy("level")
+    numbers, totals = np.zeros((2, LEVELS)), np.zeros((2, LEVELS))
+    for row in levels.agg(F.sum("of.numbers").alias("n"), F.sum("of.totals").alias("total")).collect():  # a row for each level
+        numbers[divmod(row.level, LEVELS)], totals[divmod(row.level, LEVELS)] = row.n, row.total
+    chances = [F.sum(F.pow("filled", F.lit(HASHES * groups))) / segments for groups in (1, first_groups)]
+    return numbers, totals, [chance or 0.0 for chance in filled.agg(*chances).first()]
 
 
 def train(
@@ -320,15 +366,19 @@ def train(
 ) -> tuple[LanguageModel, DataFrame]:
     """The model of ``texts`` and a table of the remaining words' exact counts.
 
-    The filter has ``BITS_PER_ENTRY`` for each entry and ``filter_bits`` at least;
-    one of more than ``part_bits`` is kept in parts.
+    The filter has as many bits as leave half of them unset, and ``filter_bits``
+    at least; one of more than ``part_bits`` is kept in parts.
 
     Common words are those seen at least 2**k times, with the smallest k that
     leaves no more than ``common_words`` of them.
     """
-    segments = max(filter_bits // segment_bits, -(-BITS_PER_ENTRY * filter_entries(texts) // segment_bits), 1)
-    schema = "segment int, bits binary, highest int, words array<bigint>, counts array<bigint>"
-    filled = stored(count_ngrams(texts, segments).groupBy("segment").applyInArrow(_segment_builder(segment_bits), schema), "ngram-filter")
+    n_words, n_ngrams, n_entries = filter_entries(texts)
+    n_words = max(n_words, LISTED_OF**2)  # the listed ones are too few to tell smaller numbers
+    first_groups = int(np.ceil(np.log2(n_words / FALSE_HITS) / HASHES))
+    bits_set = HASHES * (first_groups * n_ngrams + n_entries - n_ngrams)
+    segments = max(filter_bits // segment_bits, int(np.ceil(bits_set / np.log(2) / segment_bits)), 1)
+    schema = "segment int, bits binary, filled double, numbers array<bigint>, totals array<bigint>, words array<bigint>, counts array<bigint>"
+    filled = stored(count_ngrams(texts, segments).groupBy("segment").applyInArrow(_segment_builder(segment_bits, first_groups), schema), "ngram-filter")
     words = filled.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).select(F.col("w.words").alias("word"), F.col("w.counts").alias("count"))
     # One row for each power of two.
     powers = words.groupBy(F.floor(F.log2("count")).alias("power")).agg(F.count("*").alias("n"), F.sum("count").alias("tokens")).collect()
@@ -341,8 +391,11 @@ def train(
     common = words.where(F.col("count") >= 1 << least).toArrow()  # common_words rows at most
     word, count = common["word"].to_numpy().view(np.uint64), common["count"].to_numpy()
     order = np.argsort(word)
-    ngrams = _gathered(filled, segments, segment_bits, part_bits)
-    model = LanguageModel(ngrams, sum(r.tokens for r in powers), sum(r.n for r in powers), word[order], count[order])
+    numbers, totals, (too_high, unseen) = _level_summary(filled, segments, first_groups)
+    ngrams = _gathered(filled, segments, segment_bits, part_bits, int(np.nonzero(numbers)[1].max(initial=0)), first_groups)
+    read_as = [counts_read(n, t, too_high) for n, t in zip(numbers, totals)]
+    vocabulary = sum(r.n for r in powers)
+    model = LanguageModel(ngrams, sum(r.tokens for r in powers), vocabulary, word[order], count[order], *read_as, unseen * vocabulary)
     return model, words.where(F.col("count") < 1 << least)
 
 

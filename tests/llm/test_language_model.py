@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from texts import prose
 
@@ -60,3 +61,21 @@ def test_filter_in_parts_gives_the_same_scores(spark, odd_docs, odd_texts):
         scores.append(sorted((str(r.doc_id), r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in rows))
     assert scores[0] == scores[1]
     assert len(scores[0]) == len(odd_texts)
+
+
+def test_next_words_add_up_to_one(spark):
+    """After a frequent, a rare and an unseen word, over a vocabulary of more than 100,000 words."""
+    rng = np.random.default_rng(3)
+    ranks = np.minimum(rng.zipf(1.15, 1_500_000), 200_000 + rng.integers(0, 200_000, 1_500_000))
+    docs = spark.createDataFrame([(i, " ".join(f"w{r}" for r in part)) for i, part in enumerate(np.split(ranks, 300))], "doc_id long, text string")
+    model, _ = m.train(id_and_text(docs), 1 << 12, 1 << 16)
+    assert model.vocabulary > 100_000 and len(model.common) == model.vocabulary
+    counts = Counter(ranks.tolist())
+    chosen = [1, 3, next(r for r, n in counts.items() if n == 80), next(r for r, n in counts.items() if n == 1), -1]
+    for rank in chosen:
+        block = next(m.blocks(pa.array([f"w{rank}"])))
+        before = m.tokens(block)[0][:1]
+        pair = m.mix(before * np.uint64(0xD6E8FEB86659FD93) + model.common)
+        together = model.pair_counts[model.ngrams.levels(pair)]
+        total = model.chance(together, np.full(len(pair), float(counts[rank])), model.common_counts).sum()
+        assert 0.95 < total < 1.05, (rank, total)
