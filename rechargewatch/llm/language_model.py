@@ -76,6 +76,12 @@ def pairs(token: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return mix(before * np.uint64(0xD6E8FEB86659FD93) + token), before
 
 
+def distinct(ngrams: np.ndarray) -> np.ndarray:
+    """The different n-grams in order; sorting is several times faster here than ``np.unique``, which hashes."""
+    ordered = np.sort(ngrams)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])] if len(ordered) else ordered
+
+
 def level(count: np.ndarray, steps: int) -> np.ndarray:
     """1 for a count of 1, and ``steps`` more for every doubling."""
     return 1 + np.floor(np.log2(count) * steps + 1e-9).astype(np.int64)
@@ -161,8 +167,8 @@ class LogFrequencyFilter:
         ngrams = []
         for block in together:
             token, bounds = tokens(block)
-            ngrams += [np.unique(token), np.unique(pairs(token, bounds)[0])]
-        known = np.unique(np.concatenate(ngrams))
+            ngrams += [distinct(token), distinct(pairs(token, bounds)[0])]
+        known = distinct(np.concatenate(ngrams))
         levels = self.levels(known)
         return lambda asked: levels[np.searchsorted(known, asked)]
 
