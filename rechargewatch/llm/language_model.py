@@ -170,7 +170,13 @@ class LogFrequencyFilter:
             ngrams += [distinct(token), distinct(pairs(token, bounds)[0])]
         known = distinct(np.concatenate(ngrams))
         levels = self.levels(known)
-        return lambda asked: levels[np.searchsorted(known, asked)]
+
+        def look_up(asked: np.ndarray) -> np.ndarray:
+            order, found = np.argsort(asked), np.empty(len(asked), dtype=np.int64)
+            found[order] = levels[np.searchsorted(known, asked[order])]  # much faster in order
+            return found
+
+        return look_up
 
 
 def _bits(part: np.ndarray | Broadcast) -> np.ndarray:
