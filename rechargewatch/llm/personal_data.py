@@ -1,10 +1,11 @@
 """Finds and removes personal data, and words that would still give it away.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
-their form.  A word near such an entity can reveal it even after it is gone:
-how far is estimated from the corpus as the share of the entity's information
-that the word carries, pointwise mutual information over self-information.  A
-word that passes the disclosure limit is removed as well.
+their form.  A word of the same text can reveal such an entity even after it is
+gone: how far is estimated from the texts of the corpus that hold both, as the
+share of the entity's information that the word carries (pointwise mutual
+information over self-information).  A word that passes the disclosure limit is
+removed wherever it stands in texts that hold the entity.
 """
 
 from __future__ import annotations
@@ -26,12 +27,9 @@ PATTERNS = {
 
 #: Share of an entity's information from which on a word discloses it.
 DISCLOSURE_LIMIT = 0.9
-#: Different texts in which a word must stand near an entity to count as evidence.
-LEAST_TEXTS = 3
-#: Characters before and behind an entity in which words are looked at.
-NEARBY = 48
-TERM = r"\p{L}{4,}"
-NOT_TERM = r"[^\p{L}]+"
+NOT_WORD = r"[^\p{L}]+"
+#: Words, and addresses as a whole, so that no part of an address counts as a word.
+WORD_OR_ADDRESS = PATTERNS["email"] + r"|\p{L}+"
 
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
@@ -86,51 +84,76 @@ def entities(docs: DataFrame) -> DataFrame:
     return found.withColumns({k: _only_valid(k) for k in PATTERNS})
 
 
-def nearby_terms(found: DataFrame) -> DataFrame:
-    """Words near each entity: ``text_key``, ``entity``, ``term`` and its place."""
-    spans = F.flatten(F.array(*PATTERNS))
-    near = found.where(F.size(spans) > 0).select("text_key", "text", F.explode(spans).alias("entity"))
-    start, end = F.col("entity.start"), F.col("entity.end")
-    first = F.greatest(start - NEARBY, F.lit(0))
-    sides = F.array(
-        F.struct(first.alias("from"), F.col("text").substr(first + 1, start - first).alias("part")),
-        F.struct(end.alias("from"), F.col("text").substr(end + 1, F.lit(NEARBY)).alias("part")),
-    )
-    parts = near.select("text_key", F.col("entity.value").alias("entity"), F.explode(sides).alias("side"))
-    terms = parts.select("text_key", "entity", F.col("side.from").alias("from"), F.explode(occurrences(F.col("side.part"), TERM)).alias("t"))
-    return terms.select(
-        "text_key", "entity", F.lower("t.value").alias("term"), (F.col("from") + F.col("t.start")).alias("start"), (F.col("from") + F.col("t.end")).alias("end")
-    )
+def _words(text: Column) -> Column:
+    """The different words of a text, in small letters, without those inside addresses."""
+    outside = F.when(text.contains("@"), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return F.array_distinct(F.transform(F.split(outside, NOT_WORD), F.lower))
+
+
+def _held() -> Column:
+    """All entities of a row, each as its kind and value."""
+    return F.concat(*[F.transform(k, lambda span, k=k: F.struct(F.lit(k).alias("kind"), span["value"].alias("value"))) for k in PATTERNS])
+
+
+def _holds_any() -> Column:
+    return F.greatest(*map(F.size, PATTERNS)) > 0
+
 
+def disclosing_terms(found: DataFrame, limit: float = DISCLOSURE_LIMIT) -> DataFrame:
+    """``text_key`` and ``term``: words to remove from texts that hold an entity.
 
-def disclosing_terms(near: DataFrame, docs: DataFrame, limit: float = DISCLOSURE_LIMIT, least_texts: int = LEAST_TEXTS) -> DataFrame:
-    """Pairs of ``entity`` and ``term`` whose disclosure passes ``limit``.
+    Different texts are counted, so copies of one text prove nothing.  Entities
+    that stand in the same texts are rated as one, and so are words, which
+    keeps texts full of both from being compared word by entity.
 
-    Counts are of different texts, so copies of one text prove nothing.
+    That a word and an entity share one text is no evidence yet.  This first
+    text counts as much as a second one is worth for entities of the same kind:
+    the share of words found in two texts whose other text holds the entity too.
     """
-    texts = near.select("entity", "term", "text_key").distinct().groupBy("entity", "term").agg(F.count("*").alias("together"))
-    pairs = stored(texts.where(F.col("together") >= least_texts), "near-entities")
-    carriers = near.select("entity", "text_key").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    wanted = stored(pairs.select("term").distinct(), "terms")
-    holders = docs.select("text_key", F.explode(F.split(F.lower("text"), NOT_TERM)).alias("term")).join(wanted, "term").distinct()
-    holders = holders.groupBy("term").agg(F.count("*").alias("n_term"))
-    n_texts = docs.select("text_key").distinct().count()
-    shared = F.log2(F.col("together") * float(n_texts) / (F.col("n_entity") * F.col("n_term")))
-    whole = F.log2(F.lit(float(max(n_texts, 1))) / F.col("n_entity"))
-    rated = pairs.join(carriers, "entity").join(holders, "term")
-    return rated.where((F.col("n_entity") < n_texts) & (shared >= limit * whole)).select("entity", "term")
+    n_texts = max(found.select("text_key").distinct().count(), 1)
+    once = found.select("text_key", "text").dropDuplicates(["text_key"])
+    n_term = once.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+
+    holding = found.where(_holds_any())
+    entity_rows = stored(holding.select("text_key", F.inline(_held())).distinct(), "entity-texts")
+    entity_sets = entity_rows.groupBy("kind", "value").agg(F.count("*").alias("n_entity"), F.bit_xor("text_key").alias("entity_set"))
+    entity_rows = entity_rows.join(entity_sets, ["kind", "value"]).select("text_key", "kind", "n_entity", "entity_set").distinct()
+
+    words = holding.select("text_key", "text").dropDuplicates(["text_key"]).select("text_key", F.explode(_words(F.col("text"))).alias("term"))
+    words = stored(words.where("term != ''"), "entity-words")
+    # The chance to meet an entity beside a word must reach this; it is least for an entity of one text.
+    least = F.pow(F.col("n_entity") / n_texts, F.lit(1 - limit))
+    word_sets = words.groupBy("term").agg(F.count("*").alias("n_held"), F.bit_xor("text_key").alias("word_set")).join(n_term, "term")
+    possible = F.col("n_held") >= F.col("n_term") * float(n_texts) ** (limit - 1)
+    word_sets = word_sets.where(possible | (F.col("n_term") == 2)).select("term", "n_term", "word_set")
+    words = stored(words.join(word_sets, "term"), "rare-words")
+
+    shared = entity_rows.join(words.select("text_key", "n_term", "word_set").distinct(), "text_key")
+    shared = stored(shared.where((F.col("n_term") * least <= F.col("n_entity")) | (F.col("n_term") == 2)), "shared-texts")
+    pair = ["kind", "n_entity", "entity_set", "n_term", "word_set"]
+    together = shared.groupBy(pair).agg(F.count("*").alias("together"))
+    again = together.where("n_term = 2").groupBy("kind").agg(((F.count_if(F.col("together") == 2) + 1) / (F.count("*") + 2)).alias("again"))
+    chance = (F.col("together") - 1 + F.coalesce("again", F.lit(0.5))) / F.col("n_term")
+    revealing = together.join(F.broadcast(again), "kind", "left").where(chance >= least).select(pair)  # a row for each kind
+    places = shared.join(revealing, pair).select("text_key", "n_term", "word_set").distinct()
+    return words.join(places, ["text_key", "n_term", "word_set"]).select("text_key", "term")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Rows of ``docs`` with a column of spans for each kind and for ``term``.
 
-    ``docs`` has ``text`` without nulls and ``text_key``, a hash of it.
+    ``docs`` has ``text`` without nulls and ``text_key``, a hash of it.  Every
+    row comes back, repeated ones too; an empty text has no spans.
     """
-    found = entities(docs)
-    near = stored(nearby_terms(found), "nearby-terms")
-    revealing = near.join(disclosing_terms(near, docs), ["entity", "term"]).select("text_key", F.struct("start", "end", F.col("term").alias("value")).alias("span"))
-    terms = stored(revealing.groupBy("text_key").agg(F.sort_array(F.collect_set("span")).alias("term")), "revealing-terms")
-    return found.join(terms, "text_key", "left").withColumn("term", F.coalesce("term", F.array().cast(SPANS)))
+    found = stored(entities(docs), "entities")
+    holding = _holds_any()
+    once = found.where(holding).select("text_key", "text").dropDuplicates(["text_key"])
+    places = once.select("text_key", F.explode(occurrences(F.col("text"), WORD_OR_ADDRESS)).alias("span")).withColumn("term", F.lower("span.value"))
+    places = places.join(disclosing_terms(found), ["text_key", "term"])
+    terms = places.groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("span.start", "span.end", F.col("term").alias("value")))).alias("term"))
+    none = F.array().cast(SPANS)
+    with_terms = found.where(holding).join(stored(terms, "revealing-terms"), "text_key", "left").withColumn("term", F.coalesce("term", none))
+    return found.where(~holding).withColumn("term", none).unionByName(with_terms)
 
 
 def _marked(kind: str) -> Column:
@@ -153,11 +176,12 @@ def sanitised(text: Column, kinds: list[str]) -> Column:
 def remove_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with its columns unchanged but for ``text``; a null text stays null."""
     kinds = [*PATTERNS, "term"]
-    row = free_name(docs, "row")
-    packed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias(row), F.coalesce(docs["text"], F.lit("")).alias("text"))
+    missing = free_name(docs, "missing")
+    others = F.struct(docs["text"].isNull().alias(missing), *[docs[c] for c in docs.columns if c != "text"])
+    packed = docs.select(others.alias("row"), F.coalesce(docs["text"], F.lit("")).alias("text"))
     found = find_personal_data(packed.withColumn("text_key", F.xxhash64("text")))
-    clean = F.when(F.col(row)["text"].isNull(), None).when(F.size(F.flatten(F.array(*kinds))) > 0, sanitised(F.col("text"), kinds)).otherwise(F.col("text"))
-    return found.withColumn("text", clean).select(*[F.col("text") if c == "text" else F.col(row)[c].alias(c) for c in docs.columns])
+    clean = F.when(F.col("row")[missing], None).when(_holds_any(), sanitised(F.col("text"), kinds)).otherwise(F.col("text"))
+    return found.withColumn("text", clean).select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def _named(kind: str) -> Column:

@@ -46,17 +46,52 @@ def test_spans_match_a_plain_search(spark, odd_docs, odd_texts):
     assert got == sorted((str(i), ",".join(brute(t))) for i, t in rows)
 
 
-def test_revealing_words_go_and_common_ones_stay(spark):
-    rows = [(i, f"report {i}: ask Quibberton at quib@firm.example about number {i}") for i in range(5)]
-    rows += [(10 + i, f"ask anyone about report number {i}") for i in range(50)]
+def cleaned(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("mark", F.lit("kept"))
     clean = p.remove_personal_data(docs)
     assert clean.columns == docs.columns
-    texts = {r.doc_id: r.text for r in clean.collect()}
+    return {r.doc_id: r.text for r in clean.collect()}
+
+
+def test_revealing_words_go_and_common_ones_stay(spark):
+    rows = [(i, f"report {i}: ask Quibberton at quib@firm.example about number {i}") for i in range(5)]
+    rows += [(10 + i, f"ask anyone at work about report number {i}") for i in range(50)]
+    texts = cleaned(spark, rows)
     assert texts[3] == "report 3: ask … at <EMAIL> about number 3"
     assert all(texts[i] == t for i, t in rows[5:])
 
 
+def test_revealing_words_go_wherever_they_stand(spark):
+    far = "and so on " * 30
+    rows = [(i, f"{i} Bo Quibberton {far} quib@firm.example {far} QUIBBERTON, quib and Bo") for i in range(5)]
+    rows += [(10 + i, f"{i} and so on") for i in range(50)]
+    texts = cleaned(spark, rows)
+    assert texts[3] == f"3 … … {far} <EMAIL> {far} …, … and …"
+    assert all(texts[i] == t for i, t in rows[5:])
+
+
+def once_and_twice(again: bool):
+    """Entities of two texts each, made up; a name in both of them or in one and a text without it; one entity of one text."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = []
+    for i, c in enumerate(letters):
+        rows += [(3 * i, f"ask name{c} at {i}.1.1.1"), (3 * i + 1, f"at {i}.1.1.1 ask {'name' + c if again else 'anyone'} or")]
+        rows += [(3 * i + 2, f"anyone or {'ask' if again else 'name' + c} at {i}")]
+    rows = [(i, t.replace("name", "mister")) for i, t in rows]
+    return [*rows, (1000, "ask Quibberton at 99.2.3.4"), *((2000 + i, f"ask anyone at or {i}") for i in range(400))]
+
+
+def test_an_entity_of_one_text_is_rated_by_its_kind(spark):
+    assert cleaned(spark, once_and_twice(again=True))[1000] == "ask … at <IP>"
+    assert cleaned(spark, once_and_twice(again=False))[1000] == "ask Quibberton at <IP>"
+
+
+def test_copies_of_a_text_are_no_evidence(spark):
+    rows = once_and_twice(again=False)
+    texts = cleaned(spark, rows + [(3000 + i, "ask Quibberton at 99.2.3.4") for i in range(20)])
+    assert {texts[i] for i in (1000, *range(3000, 3020))} == {"ask Quibberton at <IP>"}
+
+
 def test_odd_rows_keep_their_texts(odd_docs, odd_texts):
     clean = p.remove_personal_data(odd_docs)
     assert clean.columns == odd_docs.columns
