@@ -10,7 +10,7 @@ removed wherever it stands in texts that hold the entity.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rechargewatch.llm.tables import documents, free_name, id_and_text, stored
@@ -99,9 +99,17 @@ def _holds_any() -> Column:
     return F.greatest(*map(F.size, PATTERNS)) > 0
 
 
-def disclosing_terms(found: DataFrame, limit: float = DISCLOSURE_LIMIT) -> DataFrame:
+def _later_copies(found: DataFrame, place: str) -> DataFrame:
+    """The ``place`` of every row whose text stands at a lesser place too."""
+    first = found.groupBy("text_key").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    return found.select("text_key", place).join(first, "text_key").where(F.col(place) > F.col("first")).select(place)
+
+
+def disclosing_terms(once: DataFrame, n_texts: int, limit: float = DISCLOSURE_LIMIT) -> DataFrame:
     """``text_key`` and ``term``: words to remove from texts that hold an entity.
 
+    ``once`` has each of the ``n_texts`` different texts in one row, with its spans.
+
     Different texts are counted, so copies of one text prove nothing.  Entities
     that stand in the same texts are rated as one, and so are words, which
     keeps texts full of both from being compared word by entity.
@@ -110,16 +118,14 @@ def disclosing_terms(found: DataFrame, limit: float = DISCLOSURE_LIMIT) -> DataF
     text counts as much as a second one is worth for entities of the same kind:
     the share of words found in two texts whose other text holds the entity too.
     """
-    n_texts = max(found.select("text_key").distinct().count(), 1)
-    once = found.select("text_key", "text").dropDuplicates(["text_key"])
     n_term = once.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
 
-    holding = found.where(_holds_any())
+    holding = once.where(_holds_any())
     entity_rows = stored(holding.select("text_key", F.inline(_held())).distinct(), "entity-texts")
     entity_sets = entity_rows.groupBy("kind", "value").agg(F.count("*").alias("n_entity"), F.bit_xor("text_key").alias("entity_set"))
     entity_rows = entity_rows.join(entity_sets, ["kind", "value"]).select("text_key", "kind", "n_entity", "entity_set").distinct()
 
-    words = holding.select("text_key", "text").dropDuplicates(["text_key"]).select("text_key", F.explode(_words(F.col("text"))).alias("term"))
+    words = holding.select("text_key", F.explode(_words(F.col("text"))).alias("term"))
     words = stored(words.where("term != ''"), "entity-words")
     # The chance to meet an entity beside a word must reach this; it is least for an entity of one text.
     least = F.pow(F.col("n_entity") / n_texts, F.lit(1 - limit))
@@ -139,21 +145,36 @@ def disclosing_terms(found: DataFrame, limit: float = DISCLOSURE_LIMIT) -> DataF
     return words.join(places, ["text_key", "n_term", "word_set"]).select("text_key", "term")
 
 
+def _term_spans(once: DataFrame, revealing: DataFrame) -> DataFrame:
+    """``text_key`` and ``term``, the spans of its revealing words in order.
+
+    The places of a text's words are running sums over its own rows, so a long
+    text costs no more for each word than a short one.
+    """
+    texts = once.select("text_key", "text").join(revealing.select("text_key").distinct(), "text_key", "left_semi")
+    values = F.regexp_extract_all("text", F.lit(WORD_OR_ADDRESS), F.lit(0)).alias("value")
+    pieces = texts.select("text_key", F.posexplode(F.arrays_zip(values, F.split("text", WORD_OR_ADDRESS).alias("gap"))))
+    so_far = Window.partitionBy("text_key").orderBy("pos")
+    ends = pieces.select("text_key", F.lower("col.value").alias("term"), F.length("col.value").alias("size"), F.sum(F.length("col.gap") + F.length("col.value")).over(so_far).cast("int").alias("end"))
+    spans = ends.join(revealing, ["text_key", "term"]).select("text_key", F.struct((F.col("end") - F.col("size")).alias("start"), "end", F.col("term").alias("value")).alias("span"))
+    return spans.groupBy("text_key").agg(F.sort_array(F.collect_list("span")).alias("term"))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Rows of ``docs`` with a column of spans for each kind and for ``term``.
 
     ``docs`` has ``text`` without nulls and ``text_key``, a hash of it.  Every
     row comes back, repeated ones too; an empty text has no spans.
     """
-    found = stored(entities(docs), "entities")
-    holding = _holds_any()
-    once = found.where(holding).select("text_key", "text").dropDuplicates(["text_key"])
-    places = once.select("text_key", F.explode(occurrences(F.col("text"), WORD_OR_ADDRESS)).alias("span")).withColumn("term", F.lower("span.value"))
-    places = places.join(disclosing_terms(found), ["text_key", "term"])
-    terms = places.groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("span.start", "span.end", F.col("term").alias("value")))).alias("term"))
+    place = free_name(docs, "place")
+    found = stored(entities(docs).withColumn(place, F.monotonically_increasing_id()), "entities")
+    later = stored(_later_copies(found, place), "later-copies")
+    once = found.join(later, place, "left_anti")
+    revealing = stored(disclosing_terms(once, max(found.count() - later.count(), 1)), "disclosing-terms")
+    terms = stored(_term_spans(once.where(_holds_any()), revealing), "revealing-terms")
     none = F.array().cast(SPANS)
-    with_terms = found.where(holding).join(stored(terms, "revealing-terms"), "text_key", "left").withColumn("term", F.coalesce("term", none))
-    return found.where(~holding).withColumn("term", none).unionByName(with_terms)
+    with_terms = found.where(_holds_any()).join(terms, "text_key", "left").withColumn("term", F.coalesce("term", none))
+    return found.where(~_holds_any()).withColumn("term", none).unionByName(with_terms).drop(place)
 
 
 def _marked(kind: str) -> Column:
