@@ -36,7 +36,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 DOUBLED_SPACE = re.compile(r"\s ")
 SINGLE_SPACE = re.compile(r"(?<=\S) ")
 
-#: Entries that a worker keeps of encoded parts, and of judged pairs, before it starts anew.
+#: Entries that a task keeps of encoded parts, and of judged pairs, before it starts anew.
 PARTS_KEPT, PAIRS_KEPT = 500_000, 1_500_000
 NEVER = 1 << 62
 
@@ -200,17 +200,6 @@ class TextEncoder:
         return array("i", self.packed(text)).tolist()
 
 
-_ENCODERS: dict[tuple[str, str], TextEncoder] = {}
-
-
-def _encoder(ranks_file: str, ranks: dict[bytes, int], split_pattern: str = SPLIT_PATTERN) -> TextEncoder:
-    """The worker's encoder for a vocabulary, kept with its memory while the worker lives."""
-    if (ranks_file, split_pattern) not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[ranks_file, split_pattern] = TextEncoder(ranks, split_pattern)
-    return _ENCODERS[ranks_file, split_pattern]
-
-
 def _in_parts(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:
     return (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
 
@@ -226,7 +215,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, split_pattern: str = SPLIT_PA
     schema = T.StructType([rows.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(ranks_file, shared.value, split_pattern).packed
+        encode = TextEncoder(shared.value, split_pattern).packed  # what it remembers goes with the task
         for batch in chain.from_iterable(map(_in_parts, batches)):
             ids = list(map(encode, batch.column("text").to_pylist()))
             bounds = np.cumsum([0, *map(len, ids)]) // 4
