@@ -1,17 +1,25 @@
 """Compact ``yyyyMMddHHmmssSSS`` times.
 
 Spark's pattern parser cannot read seventeen adjacent digits, so the fields
-are cut out by position and assembled with ``try_make_timestamp_ntz``.  The
-digits are wall-clock time: no zone is applied.
+are cut out by position and read as a spelled-out time.  The digits are
+wall-clock time: no zone is applied.
+
+These expressions stand several times in the generated code of every report.
+They are kept short, because the JVM never compiles a method of more than 8,000
+bytes and then interprets it for every record.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 COMPACT_DIGITS = 17
 
+# Year, month, day, hour, minute, second and milliseconds.
+_FIELDS = "^(....)(..)(..)(..)(..)(..)(...)$"
+
 
 def parse_compact_ts(text: Column, exact_length: bool = False) -> Column:
     """Read the first 17 characters of ``text`` as a zone-free timestamp.
@@ -21,35 +29,21 @@ def parse_compact_ts(text: Column, exact_length: bool = False) -> Column:
     (month 01-12, an existing day, hour 00-23, minute and second 00-59).
     """
     head = text if exact_length else F.substring(text, 1, COMPACT_DIGITS)
-
-    def part(pos: int, n: int) -> Column:
-        return F.substring(head, pos, n).cast("int")
-
-    seconds = F.substring(head, 13, 5).cast("decimal(5,0)") / F.lit(1000)
-    shaped = head.rlike(r"^[0-9]{17}\z") & (F.substring(head, 13, 2) < F.lit("60"))
-    return F.when(
-        shaped,
-        F.try_make_timestamp_ntz(
-            part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), seconds.cast("decimal(8,3)")
-        ),
-    )
+    spelled = F.regexp_replace(head, _FIELDS, "$1-$2-$3 $4:$5:$6.$7")
+    return F.when(head.rlike(r"^[0-9]{17}\z"), spelled.try_cast("timestamp_ntz"))
 
 
-_MS_PER_DAY = 86_400_000
+_SECONDS = T.DayTimeIntervalType(T.DayTimeIntervalType.SECOND, T.DayTimeIntervalType.SECOND)
 
 
-def epoch_millis_ntz(ts: Column) -> Column:
-    """Milliseconds from 1970-01-01 00:00 to a zone-free timestamp.
+def latency_ms(start: Column, end: Column) -> Column:
+    """Milliseconds from ``start`` to ``end``; negative when ``end`` is earlier.
 
-    Built from the calendar day and the time of day, so no session time zone
-    takes part (casting to an instant would shift by the zone's offset).
+    The difference of two zone-free times, so no session time zone takes part.
     """
-    day = F.unix_date(F.to_date(ts)).cast("long") * F.lit(_MS_PER_DAY)
-    clock = F.hour(ts) * F.lit(3_600_000) + F.minute(ts) * F.lit(60_000)
-    millis = (F.extract(F.lit("SECOND"), ts) * F.lit(1000)).cast("long")
-    return day + clock.cast("long") + millis
+    return ((end - start).cast(_SECONDS).cast("decimal(18,3)") * F.lit(1000)).cast("long")
 
 
-def latency_ms(start: Column, end: Column) -> Column:
-    """Milliseconds from ``start`` to ``end``; negative when ``end`` is earlier."""
-    return epoch_millis_ntz(end) - epoch_millis_ntz(start)
+def epoch_millis_ntz(ts: Column) -> Column:
+    """Milliseconds from 1970-01-01 00:00 to a zone-free timestamp."""
+    return latency_ms(F.lit("1970-01-01").cast("timestamp_ntz"), ts)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from rechargewatch.operators import reports
@@ -73,3 +75,16 @@ def test_records_are_moved_before_parsing_only_on_request(spark, small_dir):
         assert "RoundRobinPartitioning(3)" in _plan(batch.parse_events(spark, small_dir))
     finally:
         spark.conf.unset(PARSE_PARTITIONS)
+
+
+@pytest.mark.parametrize("job", ["measures_rollup_by_time", "daily_overview", "daily_overview_by_profile", "recharge_facts"])
+def test_generated_methods_are_short_enough_to_be_compiled(spark, small_dir, capsys, job):
+    """The JVM interprets methods of more than 8,000 bytes for every record."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the code is generated before the first stage runs
+    try:
+        getattr(batch, job)(spark, small_dir).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
