@@ -106,3 +106,15 @@ def test_ingest_from_latest_or_given_positions(spark, scratch):
     table("topup-notify-bulk", 0, 1)
     assert ingested(start="latest", base=f"{scratch}/job") == [("topup-notify-bulk", 0), ("topup_notify", 5), ("topup_notify", 6)]
     assert ingested(topics=["topup_notify"], start={"topup_notify": {0: 6}}) == [("topup_notify", 6)]
+
+
+def test_all_cores_parse_a_batch_from_one_file(spark, small_dir, monkeypatch):
+    tasks, add = [], streams.SummaryStore.add
+
+    def counted(store, records, *rest):
+        tasks.append(records.rdd.getNumPartitions())
+        add(store, records, *rest)
+
+    monkeypatch.setattr(streams.SummaryStore, "add", counted)
+    streams.stream_resume(spark, small_dir)
+    assert set(tasks) == {spark.sparkContext.defaultParallelism}
