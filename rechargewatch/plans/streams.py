@@ -316,7 +316,7 @@ def stream_log_files(spark: SparkSession, data_dir: str, files_per_trigger: int
     folder, name = stream_location(spark, Tables(data_dir).log_lines_path)
     _run(
         st.start_monitor(
-            read_log_line_stream(spark, folder, name, files_per_trigger),
+            _spread(read_log_line_stream(spark, folder, name, files_per_trigger)),
             Tables(data_dir).provinces(spark),
             outputs,
             os.path.join(base, "checkpoint"),

@@ -6,8 +6,10 @@ import os
 
 from helpers import event, provinces_frame, write_tables
 from rechargewatch.operators.audits import success_summary
+from rechargewatch.plans import streams
 from rechargewatch.sources.logs import inferred_fields, register_log
 from rechargewatch import streaming as st
+from rechargewatch.streaming import monitor
 from rechargewatch.sources.logs import read_log_line_stream
 
 
@@ -77,3 +79,15 @@ def test_quarantine_keeps_the_place_of_a_bad_line(spark, scratch):
     query.awaitTermination()
     rows = {(r["file_name"], r["line_no"], r["line"], r["reason"]) for r in outputs.quarantine.read(spark).collect()}
     assert rows == {("a.log", 2, "not json", "malformed_json"), ("a.log", 3, event(orderId="x"), "missing_service")}
+
+
+def test_all_cores_parse_a_few_log_files(spark, small_dir, monkeypatch):
+    tasks, classify = [], monitor.classify
+
+    def counted(lines, *rest, **options):
+        tasks.append(lines.rdd.getNumPartitions())
+        return classify(lines, *rest, **options)
+
+    monkeypatch.setattr(monitor, "classify", counted)
+    streams.stream_log_files(spark, small_dir)
+    assert set(tasks) == {spark.sparkContext.defaultParallelism}
