@@ -4,8 +4,9 @@ Word and word-pair counts are kept on a logarithmic scale: a count of level q
 puts q entries into one Bloom filter, and a reader asks for entry 1, 2, ...
 until one is missing.  Its bits are split into segments by the n-gram's hash, so
 one task can count the n-grams of a segment and set all their bits.  The number
-of segments follows the entries of the corpus.  The filter goes to every worker;
-a large one in parts, of which a worker holds one at a time.
+of segments follows the entries of the corpus.  The filter stays a table: texts are
+scored in chunks, each chunk's different n-grams go to the parts of the filter that
+know them, and their levels come back to the chunk.  No task holds more than a part.
 
 Errors are one-sided: a false hit makes an n-gram look more frequent.  A pair that
 was never seen would do most harm, because there is one for each word that could
@@ -17,14 +18,13 @@ level is read as a count that makes up for those read too high.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +34,8 @@ from rechargewatch.llm.tables import documents, id_and_text, id_remainder, store
 #: Bits of the filter at least; a corpus of many n-grams gets more.
 FILTER_BITS = 1 << 29
 SEGMENT_BITS = 1 << 21
-#: Bits of the filter that the driver or a worker holds at a time, at most.
-PART_BITS = 1 << 28
+#: Bits of the filter that a task looks n-grams up in at a time, at most.
+PART_BITS = 1 << 26
 #: One n-gram in so many, by hash, is counted beforehand to tell how large the filter must be.
 LISTED_OF = 256
 #: Hashes of an entry that are taken and looked up together; entries over the first level have no more.
@@ -51,8 +51,10 @@ ADDED = 0.1
 COMMON_WORDS = 1 << 21
 #: Tokens counted in one go before their counts are handed on.
 CHUNK_TOKENS = 1 << 20
-#: Blocks of text whose n-grams are looked up together in a filter of several parts.
-BLOCKS_TOGETHER = 8
+#: Bytes of text whose n-grams are looked up together; one longer text makes a chunk of its own.
+CHUNK_BYTES = 1 << 23
+#: The lowest byte of a pair's hash is left out: 56 bits tell pairs apart, and fewer bytes are moved.
+PAIR_BYTES, WORD_BYTES = 7, 8
 
 END, START = np.uint64(1), np.uint64(2)
 
@@ -102,13 +104,27 @@ def counts_read(numbers: np.ndarray, totals: np.ndarray, too_high: float) -> np.
 
 def _entry_bits(ngram: np.ndarray, at_level: int, group: int, segment_bits: int) -> Iterator[np.ndarray]:
     """Positions inside its segment of a group of hashes of an n-gram's entry for one level."""
-    entry = mix(ngram + np.uint64((at_level + LEVELS * group) * 0x9E3779B97F4A7C15 % (1 << 64)))
+    entry = mix((ngram >> np.uint64(8)) + np.uint64((at_level + LEVELS * group) * 0x9E3779B97F4A7C15 % (1 << 64)))
     for i in range(HASHES):
         yield (entry >> np.uint64(21 * i)) & np.uint64(segment_bits - 1)
 
 
 def segment_of(ngram: np.ndarray, segments: int) -> np.ndarray:
-    return (ngram >> np.uint64(40)) % np.uint64(segments)
+    """Segments are ranges of hashes, so n-grams in order are in the order of their segments."""
+    return ((ngram >> np.uint64(40)) * np.uint64(segments)) >> np.uint64(24)
+
+
+def packed(ngrams: np.ndarray, width: int) -> bytes:
+    """The ``width`` highest bytes of ordered n-grams as differences, first all highest bytes, which compresses well."""
+    steps = np.diff(ngrams >> np.uint64(64 - 8 * width), prepend=np.uint64(0))
+    return steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T[::-1].tobytes()
+
+
+def unpacked(data: bytes, width: int) -> np.ndarray:
+    """The n-grams of ``packed``, bytes left out being zero."""
+    steps = np.zeros((len(data) // width, 8), dtype=np.uint8)
+    steps[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1)[::-1].T
+    return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64) << np.uint64(64 - 8 * width)
 
 
 def fill_segment(ngrams: np.ndarray, levels: np.ndarray, bits: np.ndarray, first_groups: int) -> None:
@@ -124,31 +140,34 @@ def fill_segment(ngrams: np.ndarray, levels: np.ndarray, bits: np.ndarray, first
 
 @dataclass
 class LogFrequencyFilter:
-    """Segments behind each other, eight bits to a byte, lowest bit first.
+    """``table`` has a row for each segment with n-grams; eight bits to a byte, lowest bit first."""
 
-    ``places`` tells where each segment stands.  ``parts`` are arrays of bits, or
-    broadcasts of them, with ``part_segments`` segments each.
-    """
-
-    parts: list[np.ndarray | Broadcast]
-    places: np.ndarray
+    table: DataFrame | None
+    segments: int
     part_segments: int
     segment_bits: int
     highest: int
     first_groups: int
 
+    @property
+    def parts(self) -> list[range]:
+        """The segments of each part."""
+        return [range(i, min(i + self.part_segments, self.segments)) for i in range(0, self.segments, self.part_segments)]
+
+    def part_of(self, ngram: np.ndarray) -> np.ndarray:
+        return segment_of(ngram, self.segments).astype(np.int64) // self.part_segments
+
     def levels(self, ngram: np.ndarray) -> np.ndarray:
-        """The level of each n-gram, by asking for one entry after the other."""
-        place = self.places[segment_of(ngram, len(self.places)).astype(np.int64)]
-        found = np.zeros(len(ngram), dtype=np.int64)
-        for i, part in enumerate(self.parts):
-            asked = np.flatnonzero(place // self.part_segments == i) if len(self.parts) > 1 else np.arange(len(ngram))
-            if len(asked):
-                base = (place[asked] - i * self.part_segments).astype(np.uint64) * np.uint64(self.segment_bits)
-                found[asked] = self._levels_in(_bits(part), ngram[asked], base)
+        """The level of each of a few n-grams, read segment by segment."""
+        segment, found = segment_of(ngram, self.segments), np.zeros(len(ngram), dtype=np.int64)
+        for row in self.table.select("segment", "bits").toLocalIterator():
+            asked = np.flatnonzero(segment == row.segment)
+            found[asked] = self.levels_in(np.frombuffer(row.bits, np.uint8), row.segment, ngram[asked])
         return found
 
-    def _levels_in(self, data: np.ndarray, ngram: np.ndarray, base: np.ndarray) -> np.ndarray:
+    def levels_in(self, data: np.ndarray, first: int, ngram: np.ndarray) -> np.ndarray:
+        """The level of each n-gram, by asking for one entry after the other; ``data`` begins with segment ``first``."""
+        base = (segment_of(ngram, self.segments) - np.uint64(first)) * np.uint64(self.segment_bits)
         found, asking = np.zeros(len(ngram), dtype=np.int64), np.arange(len(ngram))
         for at_level in range(1, self.highest + 1):
             for group in range(self.first_groups if at_level == 1 else 1):
@@ -162,30 +181,6 @@ class LogFrequencyFilter:
                 break
         return found
 
-    def looked_up(self, together: Iterable[Block]) -> Callable[[np.ndarray], np.ndarray]:
-        """``levels`` for the n-grams of some blocks, with each part read once for all of them."""
-        ngrams = []
-        for block in together:
-            token, bounds = tokens(block)
-            ngrams += [distinct(token), distinct(pairs(token, bounds)[0])]
-        known = distinct(np.concatenate(ngrams))
-        levels = self.levels(known)
-
-        def look_up(asked: np.ndarray) -> np.ndarray:
-            order, found = np.argsort(asked), np.empty(len(asked), dtype=np.int64)
-            found[order] = levels[np.searchsorted(known, asked[order])]  # much faster in order
-            return found
-
-        return look_up
-
-
-def _bits(part: np.ndarray | Broadcast) -> np.ndarray:
-    """A part's bits; those of a broadcast are read from its local file, because ``value`` would keep them."""
-    if isinstance(part, np.ndarray):
-        return part
-    path = getattr(part, "_path", None)  # encrypted broadcasts have none on a worker
-    return part.load_from_path(path) if path else part.value
-
 
 @dataclass
 class LanguageModel:
@@ -217,38 +212,54 @@ class LanguageModel:
         hits = np.where(context > 0, np.minimum(together, context), together)
         return np.minimum((hits + BACKING * alone) / (context + BACKING + self.false_hits), 1.0)
 
-    def measure(self, block: Block, levels: Callable[[np.ndarray], np.ndarray]) -> list:
-        """Per text: tokens, tokens among the common words and their summed logs, score, other tokens.
+    def common_count(self, word: np.ndarray) -> np.ndarray:
+        """The exact count of each common word, -1 for others."""
+        if not len(self.common):
+            return np.full(len(word), -1)
+        at = np.minimum(np.searchsorted(self.common, word), len(self.common) - 1)
+        return np.where(self.common[at] == word, self.common_counts[at], -1)
 
-        ``levels`` gives the level of each n-gram of the block.
-        """
+    def measure(self, block: Block, found: Found) -> list[np.ndarray]:
+        """Per text: tokens, tokens known from training, the summed logs of their exact counts, and the score."""
         token, bounds = tokens(block)
         word, back = np.unique(token, return_inverse=True)
-        at = np.minimum(np.searchsorted(self.common, word), max(len(self.common) - 1, 0))
-        known = self.common[at] == word if len(self.common) else np.zeros(len(word), bool)
-        logs = np.where(known, np.log10(self.common_counts[at] + ADDED), 0.0) if len(self.common) else np.zeros(len(word))
-        is_common, known, logs = known, known[back], logs[back]
-
-        seen = self.word_counts[levels(word)]
-        if len(self.common):
-            seen = np.where(is_common, self.common_counts[at], seen)
+        exact, seen = self.common_count(word), np.empty(len(word))
+        other = exact < 0
+        seen[~other] = exact[~other]
+        at = np.searchsorted(found.words, word[other])
+        exact[other], seen[other] = found.word_counts[at], self.word_counts[found.word_levels[at]]
+
         pair, before = pairs(token, bounds)
         context = np.empty(len(token))
         context[1:] = seen[back[:-1]]
         context[bounds[:-1]] = seen[np.searchsorted(word, END)]  # as many texts begin as end
-        chance = self.chance(self.pair_counts[levels(pair)], context, seen[back])
-
-        rare = pa.array(token[~known].view(np.int64))
-        rare_bounds = np.concatenate([[0], np.cumsum(~known)])[bounds]
+        order, levels = np.argsort(pair), np.empty(len(pair), dtype=np.int64)
+        levels[order] = found.pair_levels[np.searchsorted(found.pairs, cut_pairs(pair[order]))]  # much faster in order
+        chance = self.chance(self.pair_counts[levels], context, seen[back])
         return [
             np.diff(bounds),
-            np.add.reduceat(known.astype(np.int64), bounds[:-1]),
-            np.add.reduceat(logs, bounds[:-1]),
+            np.add.reduceat((exact > 0)[back].astype(np.int64), bounds[:-1]),
+            np.add.reduceat(np.log10(exact + ADDED)[back], bounds[:-1]),
             np.add.reduceat(np.log10(chance), bounds[:-1]),
-            pa.ListArray.from_arrays(pa.array(rare_bounds, pa.int32()), rare),
         ]
 
 
+@dataclass
+class Found:
+    """What the filter's parts know about a chunk's less common words and its pairs, both in order."""
+
+    words: np.ndarray
+    word_levels: np.ndarray
+    word_counts: np.ndarray
+    pairs: np.ndarray
+    pair_levels: np.ndarray
+
+
+def cut_pairs(pair: np.ndarray) -> np.ndarray:
+    """The pairs' hashes without the byte that ``packed`` leaves out."""
+    return pair & ~np.uint64(0xFF)
+
+
 def filter_entries(texts: DataFrame) -> tuple[int, int, int]:
     """About how many distinct words, distinct n-grams and entries in a filter the texts have."""
 
@@ -271,21 +282,19 @@ def filter_entries(texts: DataFrame) -> tuple[int, int, int]:
 def count_ngrams(texts: DataFrame, segments: int) -> DataFrame:
     """Packed partial counts of words and pairs, a row for each segment, kind and chunk of a task."""
 
-    def packed(ngrams: list[np.ndarray], is_pair: bool) -> Iterator[tuple]:
+    def counted(ngrams: list[np.ndarray], is_pair: bool) -> Iterator[tuple]:
         found, count = np.unique(np.concatenate(ngrams), return_counts=True)
-        segment = segment_of(found, segments).astype(np.int64)
-        order = np.argsort(segment, kind="stable")
-        found, count, segment = found[order], count[order].astype(np.uint32), segment[order]
-        cuts = np.searchsorted(segment, np.arange(segments + 1))
+        count = count.astype(np.uint32)
+        cuts = np.searchsorted(segment_of(found, segments), np.arange(segments + 1, dtype=np.uint64))
         for s, a, b in zip(range(segments), cuts, cuts[1:]):
             if a < b:
-                yield s, is_pair, found[a:b].tobytes(), count[a:b].tobytes()
+                yield s, is_pair, packed(found[a:b], PAIR_BYTES if is_pair else WORD_BYTES), count[a:b].tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: tuple[list, list] = ([], [])
 
         def flush() -> pa.RecordBatch:
-            rows = [row for kind in (0, 1) for row in packed(waiting[kind], bool(kind))]
+            rows = [row for kind in (0, 1) for row in counted(waiting[kind], bool(kind))]
             for kind in waiting:
                 kind.clear()
             columns = [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.bool_(), pa.binary(), pa.binary()))]
@@ -295,7 +304,7 @@ def count_ngrams(texts: DataFrame, segments: int) -> DataFrame:
             for block in blocks(batch.column("text")):
                 token, bounds = tokens(block)
                 waiting[0].append(token)
-                waiting[1].append(pairs(token, bounds)[0])
+                waiting[1].append(cut_pairs(pairs(token, bounds)[0]))
                 if sum(map(len, waiting[0])) >= CHUNK_TOKENS:
                     yield flush()
         if waiting[0]:
@@ -307,7 +316,8 @@ def count_ngrams(texts: DataFrame, segments: int) -> DataFrame:
 def _segment_builder(segment_bits: int, first_groups: int):
     def merged(table: pa.Table, is_pair: bool) -> tuple[np.ndarray, np.ndarray]:
         part = table.filter(pc.equal(table["is_pair"], is_pair))
-        ngram = np.frombuffer(b"".join(part["ngrams"].to_pylist()), np.uint64)
+        width = PAIR_BYTES if is_pair else WORD_BYTES
+        ngram = np.concatenate([np.zeros(0, np.uint64), *[unpacked(x, width) for x in part["ngrams"].to_pylist()]])
         count = np.frombuffer(b"".join(part["counts"].to_pylist()), np.uint32)
         found, back = np.unique(ngram, return_inverse=True)
         return found, np.bincount(back, weights=count, minlength=len(found)).astype(np.int64)
@@ -330,32 +340,6 @@ def _segment_builder(segment_bits: int, first_groups: int):
     return build
 
 
-def _gathered(filled: DataFrame, segments: int, segment_bits: int, part_bits: int, highest: int, first_groups: int) -> LogFrequencyFilter:
-    """The filter of all segments, in broadcasts if it has more than ``part_bits``."""
-    part_segments = min(max(part_bits // segment_bits, 1), segments)
-    size, whole = segment_bits // 8, part_segments == segments
-    places, parts, n = np.full(segments, -1), [], 0
-
-    def add(data: np.ndarray) -> None:
-        parts.append(data if whole else filled.sparkSession.sparkContext.broadcast(data))
-
-    data = np.zeros(part_segments * size, dtype=np.uint8)
-    for row in filled.select("segment", "bits").toLocalIterator():
-        if n and n % part_segments == 0:
-            add(data)
-            data = np.zeros(part_segments * size, dtype=np.uint8)
-        at = n % part_segments * size
-        data[at : at + size] = np.frombuffer(row.bits, np.uint8)
-        places[row.segment], n = n, n + 1
-    add(data)
-    empty = places < 0  # segments without n-grams share one without bits
-    if empty.any():
-        places[empty] = n
-        if n == len(parts) * part_segments:
-            add(np.zeros(part_segments * size, dtype=np.uint8))
-    return LogFrequencyFilter(parts, places, part_segments, segment_bits, highest, first_groups)
-
-
 def _level_summary(filled: DataFrame, segments: int, first_groups: int) -> tuple[np.ndarray, np.ndarray, float]:
     """The n-grams of each kind and level, their summed counts, and two chances of an entry there by mistake.
 
@@ -376,10 +360,10 @@ def train(
     common_words: int = COMMON_WORDS,
     part_bits: int = PART_BITS,
 ) -> tuple[LanguageModel, DataFrame]:
-    """The model of ``texts`` and a table of the remaining words' exact counts.
+    """The model of ``texts`` and the table of its filter's segments, with the exact counts of their words.
 
     The filter has as many bits as leave half of them unset, and ``filter_bits``
-    at least; one of more than ``part_bits`` is kept in parts.
+    at least; n-grams are looked up in parts of ``part_bits``.
 
     Common words are those seen at least 2**k times, with the smallest k that
     leaves no more than ``common_words`` of them.
@@ -404,50 +388,138 @@ def train(
     word, count = common["word"].to_numpy().view(np.uint64), common["count"].to_numpy()
     order = np.argsort(word)
     numbers, totals, (too_high, unseen) = _level_summary(filled, segments, first_groups)
-    ngrams = _gathered(filled, segments, segment_bits, part_bits, int(np.nonzero(numbers)[1].max(initial=0)), first_groups)
+    part_segments = min(max(part_bits // segment_bits, 1), segments)
+    ngrams = LogFrequencyFilter(filled, segments, part_segments, segment_bits, int(np.nonzero(numbers)[1].max(initial=0)), first_groups)
     read_as = [counts_read(n, t, too_high) for n, t in zip(numbers, totals)]
     vocabulary = sum(r.n for r in powers)
     model = LanguageModel(ngrams, sum(r.tokens for r in powers), vocabulary, word[order], count[order], *read_as, unseen * vocabulary)
-    return model, words.where(F.col("count") < 1 << least)
+    return model, filled
+
+
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """A task's rows in runs of about ``CHUNK_BYTES`` of text, numbered across all tasks."""
+    number, waiting, size = TaskContext.get().partitionId() << 33, [], 0
+    for batch in batches:
+        for block in blocks(batch.column("text")):
+            if waiting and size + len(block.data) > CHUNK_BYTES:
+                yield number, pa.Table.from_batches(waiting)
+                number, waiting, size = number + 1, [], 0
+            waiting.append(batch.slice(block.first, len(block)))
+            size += len(block.data)
+    if waiting:
+        yield number, pa.Table.from_batches(waiting)
+
+
+def _blocks_of(chunk: pa.Table) -> Iterator[tuple[pa.Array, Block]]:
+    for batch in chunk.to_batches():
+        for block in blocks(batch.column("text")):
+            yield batch.column("doc_id").slice(block.first, len(block)), block
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, other_words: DataFrame) -> DataFrame:
+def asked_of(chunk: pa.Table, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """The different words of a chunk that aren't common, and its different pairs, in order."""
+    words, both = [], []
+    for _, block in _blocks_of(chunk):
+        token, bounds = tokens(block)
+        words.append(distinct(token))
+        both.append(distinct(cut_pairs(pairs(token, bounds)[0])))
+    word = distinct(np.concatenate(words))
+    return word[model.common_count(word) < 0], distinct(np.concatenate(both))
+
+
+def _look_up(ngrams: LogFrequencyFilter):
+    """Answers the chunks' questions to one part of the filter."""
+
+    def run(asked: pa.Table, segments: pa.Table) -> pa.Table:
+        if not len(asked):
+            return pa.table({n: pa.array([], t) for n, t in ANSWER.items()})
+        part, size = asked["part"][0].as_py(), ngrams.segment_bits // 8
+        first = part * ngrams.part_segments
+        data = np.zeros(ngrams.part_segments * size, dtype=np.uint8)
+        for segment, bits in zip(segments["segment"], segments["bits"]):
+            at = (segment.as_py() - first) * size
+            data[at : at + size] = np.frombuffer(bits.as_buffer(), np.uint8)
+        known, counts = (pc.list_flatten(segments[c]).to_numpy() for c in ("words", "counts"))
+        known = known.view(np.uint64)
+        order = np.argsort(known)
+        known, counts = np.append(known[order], np.uint64(0)), np.append(counts[order], 0)
+        answers = []
+        for words, both in zip(asked["words"], asked["pairs"]):
+            word, pair = unpacked(words.as_py(), WORD_BYTES), unpacked(both.as_py(), PAIR_BYTES)
+            at = np.searchsorted(known[:-1], word)
+            exact = np.where(known[at] == word, counts[at], 0)
+            levels = [ngrams.levels_in(data, first, x).astype(np.uint8).tobytes() for x in (word, pair)]
+            answers.append((*levels, exact.astype(np.int64).tobytes()))
+        columns = [asked["chunk"], asked["part"], *[pa.array(x, pa.binary()) for x in zip(*answers)]]
+        return pa.table(columns, names=list(ANSWER))
+
+    return run
+
+
+ANSWER = {"chunk": pa.int64(), "part": pa.int32(), "word_levels": pa.binary(), "pair_levels": pa.binary(), "word_counts": pa.binary()}
+
+
+def score_texts(docs: DataFrame, model: LanguageModel, segments: DataFrame) -> DataFrame:
     """Every row's ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the model's log10 probability of the text, ``base_score`` that
-    of a plain model of single words with exact counts.  Common words are
-    counted in the scoring tasks; the few others are looked up by a join, after
-    which rows find their sums again by a number of their own, so repeated ids
-    do no harm.  A null or empty text is one end token.
+    of a plain model of single words with exact counts.  ``docs`` is read twice,
+    for its n-grams and for its texts, and has to come in the same order, as files
+    do; an error tells if it doesn't.  A null or empty text is one end token.
     """
-    rows = id_and_text(docs)
-    ngrams = model.ngrams
-    parts = ngrams.parts if isinstance(ngrams.parts[0], Broadcast) else []  # broadcasts can't be inside another
-    shared = docs.sparkSession.sparkContext.broadcast(replace(model, ngrams=replace(ngrams, parts=[])) if parts else model)
-    fields = "row long, n_tokens long, n_common long, common_logs double, score double, others array<bigint>"
-    names = ["doc_id", *[f.split()[0] for f in fields.split(", ")]]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 33
-        ngrams = replace(shared.value.ngrams, parts=parts) if parts else shared.value.ngrams
-        for batch in batches:
-            for together in batched(blocks(batch.column("text")), BLOCKS_TOGETHER):
-                levels = ngrams.looked_up(together) if parts else ngrams.levels
-                for block in together:
-                    found = [np.arange(row, row + len(block)), *shared.value.measure(block, levels)]
-                    row += len(block)
-                    columns = [x if isinstance(x, pa.Array) else pa.array(x) for x in found]
-                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(block.first, len(block)), *columns], names=names)
-
-    scored = stored(rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {fields}"), "text-scores")
-    looked_up = scored.select("row", F.explode("others").alias("word")).join(other_words, "word", "left")
-    sums = looked_up.groupBy("row").agg(F.count("count").alias("n_other"), F.sum(F.log10(F.coalesce("count", F.lit(0)) + ADDED)).alias("other_logs"))
-    return scored.join(sums, "row", "left").select(
+    rows, ngrams = id_and_text(docs), replace(model.ngrams, table=None)
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model, ngrams=ngrams))
+    n_parts = len(ngrams.parts)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, chunk in chunks(batches):
+            asked = asked_of(chunk, shared.value)
+            cuts = [np.searchsorted(ngrams.part_of(x), np.arange(n_parts + 1)) for x in asked]
+            cells = [
+                pa.array([packed(x[a:b], width) for a, b in zip(cut, cut[1:])], pa.binary())
+                for x, cut, width in zip(asked, cuts, (WORD_BYTES, PAIR_BYTES))
+            ]
+            columns = [pa.array(np.full(n_parts, number)), pa.array(np.arange(n_parts, dtype=np.int32)), *cells]
+            yield pa.RecordBatch.from_arrays(columns, names=["chunk", "part", "words", "pairs"])
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, chunk in chunks(batches):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, chunk.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_table(chunk)
+            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["chunk", "texts"])
+
+    fields = {"n_tokens": pa.int64(), "n_known": pa.int64(), "logs": pa.float64(), "score": pa.float64()}
+    id_type = rows.schema["doc_id"].dataType
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk = pa.ipc.open_stream(texts["texts"][0].as_buffer()).read_all() if len(texts) else None
+        answers = answers.sort_by("part")
+        joined = {n: b"".join(answers[n].to_pylist()) for n in list(ANSWER)[2:]}
+        levels = [np.frombuffer(joined[n], np.uint8) for n in ("word_levels", "pair_levels")]
+        asked = asked_of(chunk, shared.value) if chunk is not None else None
+        if asked is None or [len(x) for x in asked] != [len(x) for x in levels]:
+            raise ValueError("the documents came in another order when they were read again")
+        found = Found(asked[0], levels[0], np.frombuffer(joined["word_counts"], np.int64), asked[1], levels[1])
+        tables = []
+        for doc_id, block in _blocks_of(chunk):
+            measures = [pa.array(x, t) for x, t in zip(shared.value.measure(block, found), fields.values())]
+            tables.append(pa.table([doc_id, *measures], names=["doc_id", *fields]))
+        return pa.concat_tables(tables)
+
+    asked = rows.mapInArrow(ask, "chunk long, part int, words binary, pairs binary")
+    by_part = segments.select(F.floor(F.col("segment") / ngrams.part_segments).cast("int").alias("part"), "segment", "bits", "words", "counts")
+    answer = "chunk long, part int, word_levels binary, pair_levels binary, word_counts binary"
+    answers = asked.groupBy("part").cogroup(by_part.groupBy("part")).applyInArrow(_look_up(ngrams), answer)
+    texts = rows.mapInArrow(keep, "chunk long, texts binary")
+    schema = f"doc_id {id_type.simpleString()}, n_tokens long, n_known long, logs double, score double"
+    scored = texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, schema)
+    return scored.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_common") + F.coalesce("n_other", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-        (F.col("common_logs") + F.coalesce("other_logs", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(max(model.total, ADDED)))).alias("base_score"),
+        (F.col("logs") - F.col("n_tokens") * float(np.log10(max(model.total, ADDED)))).alias("base_score"),
         "score",
     )
 
@@ -456,5 +528,5 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document, learned from nine tenths of them."""
     docs = documents(spark, data_dir)
     held_out = id_remainder(F.col("doc_id"), 10) == 0
-    model, other_words = train(id_and_text(docs.where(~held_out)))
-    return score_texts(docs, model, other_words).withColumn("held_out", held_out)
+    model, segments = train(id_and_text(docs.where(~held_out)))
+    return score_texts(docs, model, segments).withColumn("held_out", held_out)

@@ -1,4 +1,5 @@
 import math
+import pickle
 import re
 from collections import Counter
 
@@ -63,6 +64,27 @@ def test_filter_in_parts_gives_the_same_scores(spark, odd_docs, odd_texts):
     assert len(scores[0]) == len(odd_texts)
 
 
+def test_the_filter_stays_out_of_broadcasts(spark, odd_docs, monkeypatch):
+    """What the driver sends to every worker doesn't grow with the filter, here one of 2 MB."""
+    sizes, broadcast = [], type(spark.sparkContext).broadcast
+
+    def measured(context, value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(context, value)
+
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", measured)
+    model, segments = m.train(id_and_text(odd_docs), 1 << 24, 1 << 16, 8, 1 << 20)
+    assert m.score_texts(odd_docs, model, segments).count() == odd_docs.count()
+    assert sizes and sum(sizes) < 100_000
+
+
+def test_packed_ngrams_come_back():
+    ngrams = np.sort(np.random.default_rng(1).integers(0, 1 << 64, 1000, dtype=np.uint64))
+    assert (m.unpacked(m.packed(ngrams, 8), 8) == ngrams).all()
+    assert (m.unpacked(m.packed(ngrams, 7), 7) == m.cut_pairs(ngrams)).all()
+    assert len(m.unpacked(m.packed(ngrams[:0], 7), 7)) == 0
+
+
 def test_next_words_add_up_to_one(spark):
     """After a frequent, a rare and an unseen word, over a vocabulary of more than 100,000 words."""
     rng = np.random.default_rng(3)
