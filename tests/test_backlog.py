@@ -81,6 +81,17 @@ def test_a_repeated_batch_reads_the_same_records(spark, records):
     assert sorted(Backlog(spark, records.read, records.folder, 50).ranges(0)) == sorted(before)
 
 
+def test_a_finished_partition_does_not_widen_the_scan(spark, records):
+    """The second batch has nothing left of the partition with offsets 0 to 3."""
+    backlog = Backlog(spark, records.read, records.folder, 5)
+    backlog.ranges(0)
+    batch = backlog.records(backlog.ranges(1))
+    assert sorted(r.kafka_offset for r in batch.collect()) == [*range(105, 110)]
+    plan = batch._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(kafka_offset,105)" in plan
+    assert "Scan ExistingRDD" not in plan  # the ranges take no job of their own
+
+
 def test_a_failing_batch_stops_the_job(records):
     def fail(frame, batch_id):
         raise ValueError("no")
