@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +15,10 @@ from rechargewatch.llm.blocks import Block, blocks
 from rechargewatch.session import run_folder
 
 
+#: Bytes of text measured in one go; a quarter of a usual block takes less memory and no more time.
+MEASURED_BYTES = 1 << 18
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table of a data folder."""
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -63,17 +68,19 @@ def measured(
 
     ``fields`` is the DDL of the new columns; ``measure`` gives one array or
     list for each.  A null text is measured as an empty one.  Runs inside the
-    scan's own tasks: no row is moved and no batch is larger than a block.
+    scan's own tasks: no row is moved and no batch is larger than a block.  A
+    text that is kept goes to the worker once, as texts fill most of its memory.
     """
     places = [frame.columns.index(c) for c in keep]
-    picked = frame.select(*[frame[c] for c in keep], F.coalesce(frame[text_col], F.lit("")).alias("measured text"))
+    text_at = keep.index(text_col) if text_col in keep else len(keep)
+    picked = frame.select(*[frame[c] for c in keep], *([] if text_at < len(keep) else [frame[text_col].alias("measured text")]))
     added = T.StructType.fromDDL(fields)
     schema = T.StructType([frame.schema.fields[i] for i in places] + added.fields)
     types = [to_arrow_type(f.dataType) for f in added.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(batch.num_columns - 1)):
+            for block in blocks(pc.fill_null(batch.column(text_at), ""), MEASURED_BYTES):
                 kept = [batch.column(i).slice(block.first, len(block)) for i in range(len(places))]
                 new = [x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(measure(block), types, strict=True)]
                 yield pa.RecordBatch.from_arrays(kept + new, names=schema.names)

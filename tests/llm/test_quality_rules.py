@@ -2,6 +2,7 @@ import re
 from collections import Counter
 
 from rechargewatch.llm import quality_rules as q
+from rechargewatch.llm.tables import measured
 
 WORDS = re.compile("[^\x20\x09-\x0d]+")
 
@@ -42,3 +43,11 @@ def test_clashing_names_and_empty_tables(odd_docs):
     assert q.keep_good_documents(odd_docs).columns == odd_docs.columns
     assert q.score_documents(odd_docs.limit(0)).count() == 0
     assert q.keep_good_documents(odd_docs.limit(0)).count() == 0
+
+
+def test_kept_texts_go_to_the_workers_once(spark):
+    docs = spark.createDataFrame([(1, "two words"), (2, None), (3, "")], "doc_id long, text string")
+    rows = measured(docs, lambda block: [block.per_row(block.data == ord("w"))], "n long", keep=docs.columns)
+    assert sorted(map(tuple, rows.collect())) == [(1, "two words", 2), (2, None, 0), (3, "", 0)]
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    assert plan.children().apply(0).output().size() == 2
