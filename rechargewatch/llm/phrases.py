@@ -3,8 +3,8 @@
 A phrase can only be frequent if the phrase without its last word is.  So phrases
 are counted by length: a trie of the frequent phrases so far goes to all tasks,
 every position of every text walks down it at the same time, and where a frequent
-phrase ends, the next word makes a candidate.  Tasks count their candidates, Spark
-adds the counts up.
+phrase ends, the next word makes a candidate.  Tasks count their candidates and deal
+them to shards, where the counts are added up.
 
 A trie holds ``TRIE_PHRASES`` phrases at most.  If there are more, several tries are
 made and the texts, by then numbers instead of words, are read once for each.
@@ -37,6 +37,8 @@ WORDS = 1 << 22
 CHUNK = 1 << 20
 #: Words whose states a task advances at once.
 STRIPE = 1 << 18
+#: Groups of candidates for each shuffle partition.
+SHARDS = 4
 
 PIECE_END = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 WORD_END = PIECE_END | np.isin(np.arange(256), [0x20, 0x09])
@@ -183,13 +185,28 @@ def _joined(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
     return whole[ends[0] :], ends - ends[0]
 
 
-def _count_followers(shared: Broadcast, length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts the words that follow the phrases of a trie, all of ``length`` words."""
+def _planes(values: np.ndarray) -> bytes:
+    """The lowest bytes of all ``values``, then the next ones: the upper ones, mostly 0, take no room once compressed."""
+    return values.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel().astype(np.int64)
+
+
+def count_followers(shared: Broadcast, length: int, shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts the words that follow the phrases of a trie, all of ``length`` words; a row for each shard."""
 
     def flush(keys: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
         found, _, total = _summed(keys, counts)
-        columns = [(found >> 24).astype(np.int32), (found & (MOST_NUMBERS - 1)).astype(np.int32), total]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["row", "number", "n"])
+        row, number = found >> 24, found & (MOST_NUMBERS - 1)
+        shard = (row + number) % shards  # spreads the followers of one phrase, and the phrases before one word
+        order = np.argsort(shard, kind="stable")
+        cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+        parts = [order[i:j] for i, j in zip(cuts, cuts[1:]) if i < j]
+        columns = [[_planes(np.diff(row[p], prepend=0)) for p in parts], [_planes(number[p]) for p in parts], [_planes(total[p]) for p in parts]]
+        filled = pa.array(np.flatnonzero(np.diff(cuts)), pa.int32())
+        return pa.RecordBatch.from_arrays([filled, *[pa.array(c, pa.binary()) for c in columns]], names=["shard", "row", "number", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, keys, counts, held = shared.value, [], [], 0
@@ -217,14 +234,28 @@ def _count_followers(shared: Broadcast, length: int) -> Callable[[Iterator[pa.Re
     return run
 
 
+def frequent_followers(least: int) -> Callable[[pa.Table], pa.Table]:
+    """The candidates of a shard that occur ``least`` times or more."""
+
+    def run(table: pa.Table) -> pa.Table:
+        rows, numbers, counts = ([_from_planes(part) for part in table[c].to_pylist()] for c in ("row", "number", "n"))
+        found, _, total = _summed([np.cumsum(r) << 24 | number for r, number in zip(rows, numbers)], counts)
+        found, total = found[total >= least], total[total >= least]
+        return pa.table({"row": (found >> 24).astype(np.int32), "number": (found & (MOST_NUMBERS - 1)).astype(np.int32), "n": total})
+
+    return run
+
+
 def one_word_longer(numbered: DataFrame, phrases: DataFrame, length: int, words: DataFrame, least: int, limit: int = TRIE_PHRASES) -> DataFrame:
     """The frequent phrases that begin with one of ``phrases``, all of ``length`` words, and have one more."""
     spark, found = numbered.sparkSession, []
+    shards = SHARDS * int(spark.conf.get("spark.sql.shuffle.partitions"))
     for rows, _ in _parts(phrases, ["numbers"], limit):
         sequences = rows["numbers"].combine_chunks().flatten().to_numpy().astype(np.int64).reshape(-1, length)
         begun = stored(spark.createDataFrame(rows.drop(["n"]).append_column("row", pa.array(np.arange(len(rows)), pa.int32()))), "phrases")
-        followers = numbered.mapInArrow(_count_followers(spark.sparkContext.broadcast(Trie(sequences)), length), "row int, number int, n long")
-        frequent = followers.groupBy("row", "number").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        count = count_followers(spark.sparkContext.broadcast(Trie(sequences)), length, shards)
+        followers = numbered.mapInArrow(count, "shard int, row binary, number binary, n binary")
+        frequent = followers.groupBy("shard").applyInArrow(frequent_followers(least), "row int, number int, n long")
         named = frequent.join(begun, "row").join(words.select("number", "word"), "number")
         longer = named.select("lang", F.concat("numbers", F.array("number")).alias("numbers"), F.concat_ws(" ", "phrase", "word").alias("phrase"), "n")
         found.append(stored(longer, "phrases"))

@@ -1,12 +1,14 @@
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from texts import prose
 
-from rechargewatch.llm.phrases import top_phrases
+from rechargewatch.llm.phrases import count_followers, frequent_followers, top_phrases
 from rechargewatch.llm.tries import Trie
 
 
@@ -66,3 +68,15 @@ def test_a_trie_knows_its_sequences_only():
     assert (trie.row[state[::2]] == np.arange(len(numbers[::2]))).all()
     assert (state[1::2] == -1).all()
     assert len(Trie(np.zeros((0, 2), dtype=np.int64)).row)
+
+
+def test_candidates_take_few_bytes():
+    numbers = (np.random.default_rng(4).pareto(0.5, 200_000) % 50_000 + 1).astype(np.int32)
+    batch = pa.RecordBatch.from_pydict({"numbers": [numbers.tobytes()]})
+    handed_on = pa.Table.from_batches(count_followers(SimpleNamespace(value=Trie(np.arange(1, 50_001)[:, None])), 1, 8)(iter([batch])))
+    assert len(handed_on) == 8
+    pairs = Counter(zip((numbers[:-1] - 1).tolist(), numbers[1:].tolist()))
+    packed = sum(len(pa.compress(part, "lz4", asbytes=True)) for name in ("row", "number", "n") for part in handed_on[name].to_pylist())
+    assert packed < 6 * len(pairs)
+    shards = [frequent_followers(3)(pa.concat_tables([handed_on.slice(i, 1)] * 2)).to_pylist() for i in range(8)]
+    assert {(r["row"], r["number"]): r["n"] for shard in shards for r in shard} == {pair: 2 * n for pair, n in pairs.items() if 2 * n >= 3}
