@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rechargewatch.llm.blocks import Block, blocks, mix, row_of
-from rechargewatch.llm.similarity_join import KeyFilter, set_keys
+from rechargewatch.llm.key_filter import KeyFilter
+from rechargewatch.llm.similarity_join import set_keys
 from rechargewatch.llm.tables import documents, id_and_text, measured, stored
 
 SHINGLE = 4

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rechargewatch.llm.key_filter import KeyFilter
 from rechargewatch.llm.tables import documents, free_name, id_and_text, stored
 
 #: Patterns by kind.  Runs are taken whole (++) and begin where the last match
@@ -118,8 +119,6 @@ def disclosing_terms(once: DataFrame, n_texts: int, limit: float = DISCLOSURE_LI
     text counts as much as a second one is worth for entities of the same kind:
     the share of words found in two texts whose other text holds the entity too.
     """
-    n_term = once.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-
     holding = once.where(_holds_any())
     entity_rows = stored(holding.select("text_key", F.inline(_held())).distinct(), "entity-texts")
     entity_sets = entity_rows.groupBy("kind", "value").agg(F.count("*").alias("n_entity"), F.bit_xor("text_key").alias("entity_set"))
@@ -127,6 +126,9 @@ def disclosing_terms(once: DataFrame, n_texts: int, limit: float = DISCLOSURE_LI
 
     words = holding.select("text_key", F.explode(_words(F.col("text"))).alias("term"))
     words = stored(words.where("term != ''"), "entity-words")
+    # Only words that stand beside an entity are counted in all texts.
+    beside, _ = KeyFilter(words.select(F.xxhash64("term").alias("key"))).split(once.select(F.explode(_words(F.col("text"))).alias("term")), F.xxhash64("term"))
+    n_term = beside.groupBy("term").agg(F.count("*").alias("n_term"))
     # The chance to meet an entity beside a word must reach this; it is least for an entity of one text.
     least = F.pow(F.col("n_entity") / n_texts, F.lit(1 - limit))
     word_sets = words.groupBy("term").agg(F.count("*").alias("n_held"), F.bit_xor("text_key").alias("word_set")).join(n_term, "term")

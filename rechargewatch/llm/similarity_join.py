@@ -23,17 +23,16 @@ from pyspark.sql import functions as F
 
 from rechargewatch.llm.blocks import Block, blocks, mix, row_of
 from rechargewatch.llm.components import components
-from rechargewatch.llm.tables import documents, free_name, id_and_text, measured, stored
+from rechargewatch.llm.key_filter import KeyFilter
+from rechargewatch.llm.tables import MEASURED_BYTES, documents, free_name, id_and_text, measured, stored
 
 SHINGLE = 5
 #: Shingles that a task gathers before it hands them on.
 CHUNK = 1 << 21
-#: Bytes of a shingle's hash that the search for candidate sets compares inside a shard.
+#: Bytes of a shingle's hash, and of a set's key, that the search for candidate sets compares inside a shard.
 PART_BYTES = 5
 #: Groups of shingles for each shuffle partition.
 SHARDS = 4
-#: Size of the filter through which candidate sets are read again.
-KEY_BITS = 1 << 26
 #: Classes of shingles whose counts bound how much two sets differ.
 CLASSES = 16
 
@@ -76,24 +75,28 @@ def measure_sets(block: Block) -> list[np.ndarray]:
 
 
 def _deal(rows: list[tuple[np.ndarray, np.ndarray, np.ndarray]], shards: int, names: list[str], width: int) -> pa.RecordBatch:
-    """Packs (shingle, set, number) columns into one row for each shard, with ``width`` bytes of each shingle."""
-    columns = [np.concatenate(c) for c in zip(*rows)]
-    shard = (columns[0] >> np.uint64(8)) % np.uint64(shards)
-    order = np.argsort(shard, kind="stable")
+    """Packs (shingle, set, number) columns into one row for each shard, with ``width`` bytes of each shingle and set."""
+    shingle = np.concatenate([r[0] for r in rows])
+    shard = ((shingle >> np.uint64(8)) % np.uint64(shards)).astype(np.uint32)
+    order = np.argsort(shard, kind="stable").astype(np.uint32)
     cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-    columns = [c[order] for c in columns]
-    columns[0] = columns[0].view(np.uint8).reshape(-1, 8)[:, 8 - width :]
     filled = [s for s in range(shards) if cuts[s] < cuts[s + 1]]
-    packed = [pa.array([c[cuts[s] : cuts[s + 1]].tobytes() for s in filled], pa.binary()) for c in columns]
+    del shingle, shard
+    packed = []
+    for i, part in enumerate((slice(8 - width, 8), slice(width), slice(None))):  # one column at a time, to take less memory
+        column = np.concatenate([r[i] for r in rows])[order]
+        column = column.view(np.uint8).reshape(len(order), -1)[:, part]
+        packed.append(pa.array([column[cuts[s] : cuts[s + 1]].tobytes() for s in filled], pa.binary()))
     return pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), *packed], names=names)
 
 
 def _shared(table: pa.Table, width: int, number: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct (shingle, set, number) of a shard whose shingle several sets have, and how many."""
-    part, key, size = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("shingle", "u1"), ("key", "i8"), ("number", number)))
-    shingle = np.zeros((len(key), 8), np.uint8)
+    part, key_part, size = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("shingle", "u1"), ("key", "u1"), ("number", number)))
+    shingle, key = np.zeros((2, len(size), 8), np.uint8)
     shingle[:, 8 - width :] = part.reshape(-1, width)
-    shingle = shingle.view(np.uint64).ravel()
+    key[:, :width] = key_part.reshape(-1, width)
+    shingle, key = shingle.view(np.uint64).ravel(), key.view(np.int64).ravel()
     order = np.lexsort((key, shingle))
     shingle, key, size = shingle[order], key[order], size[order]
     fresh = np.concatenate([[True], (np.diff(shingle) != 0) | (np.diff(key) != 0)])[: len(key)]
@@ -104,32 +107,13 @@ def _shared(table: pa.Table, width: int, number: str) -> tuple[np.ndarray, np.nd
     return shingle[several], key[several], size[several], holders[several]
 
 
-class KeyFilter:
-    """A bit for each remainder of the keys it was made from; others may share one.
-
-    Built as 64-bit words by the cluster, so at most ``KEY_BITS / 64`` rows
-    reach the driver however many keys there are.
-    """
-
-    def __init__(self, keys: DataFrame, bits: int = KEY_BITS) -> None:
-        place = F.pmod("key", F.lit(bits))
-        flag = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
-        words = keys.groupBy(F.floor(place / 64).alias("at")).agg(F.bit_or(flag).alias("word")).toArrow()
-        self.words = np.zeros(bits // 64, dtype=np.uint64)
-        self.words[words["at"].to_numpy()] = words["word"].to_numpy().view(np.uint64)
-
-    def __call__(self, keys: np.ndarray) -> np.ndarray:
-        place = (keys % (64 * len(self.words))).astype(np.uint64)
-        return (self.words[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
 def _packed(texts: DataFrame, shards: int, wanted: KeyFilter | None = None) -> DataFrame:
     """Shingles by shard: the part in which similar sets must meet, or all of ``wanted`` sets.
 
     With c more shingles than the quarter, similar sets share c of that part;
     c is a tenth of the smaller set.  There a set comes with the c it has to reach
-    and with ``PART_BYTES`` of each shingle: two that agree in those by chance add a
-    candidate and lose none.  ``wanted`` sets come with their size and whole shingles.
+    and with ``PART_BYTES`` of each shingle and of its key: others that agree in those by
+    chance add a candidate.  ``wanted`` sets come with their size, whole shingles and keys.
     """
     names = ["shard", "shingle", "key", "number"]
     width = PART_BYTES if wanted is None else 8
@@ -138,7 +122,7 @@ def _packed(texts: DataFrame, shards: int, wanted: KeyFilter | None = None) -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, seen, held = [], set(), 0
         for batch in batches:
-            for block in blocks(batch.column("text")):
+            for block in blocks(batch.column("text"), MEASURED_BYTES):
                 shingles, bounds = shingle_sets(block)
                 size, keys = np.diff(bounds), set_keys(shingles, bounds)
                 whole = shared.value is not None
@@ -157,14 +141,16 @@ def _packed(texts: DataFrame, shards: int, wanted: KeyFilter | None = None) -> D
                     waiting, seen, held = [], set(), 0
         if waiting:
             yield _deal(waiting, shards, names, width)
+        pa.default_memory_pool().release_unused()  # the worker stays for later tasks
 
     return texts.select("text").mapInArrow(run, "shard int, shingle binary, key binary, number binary")
 
 
 def _count_shared(table: pa.Table) -> pa.Table:
     _, key, least, _ = _shared(table, PART_BYTES, "u2")
-    found, first, count = np.unique(key, return_index=True, return_counts=True)
-    return pa.table({"key": found, "least": least[first].astype(np.int32), "n_shared": count})
+    order = np.lexsort((least, key))  # sets with one key count together and need what the smallest does
+    found, first, count = np.unique(key[order], return_index=True, return_counts=True)
+    return pa.table({"key": found, "least": least[order][first].astype(np.int32), "n_shared": count})
 
 
 def _list_shared(table: pa.Table) -> pa.Table:
@@ -175,9 +161,9 @@ def _list_shared(table: pa.Table) -> pa.Table:
 
 
 def candidates(texts: DataFrame, shards: int) -> DataFrame:
-    """``key`` of the sets that share enough with others in the part where similar sets meet."""
+    """The last bytes of the ``key`` of sets that share enough with others in the part where similar sets meet."""
     counts = _packed(texts, shards).groupBy("shard").applyInArrow(_count_shared, "key long, least int, n_shared long")
-    return counts.groupBy("key", "least").agg(F.sum("n_shared").alias("n_shared")).where("n_shared >= least").select("key")
+    return counts.groupBy("key").agg(F.min("least").alias("least"), F.sum("n_shared").alias("n_shared")).where("n_shared >= least").select("key")
 
 
 def rare_first(texts: DataFrame, shards: int, wanted: KeyFilter) -> DataFrame:
@@ -282,15 +268,18 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """
     text = free_name(docs, "text_key")
     keyed = docs.withColumn(text, F.xxhash64(F.coalesce(docs["text"], F.lit(""))))
-    groups = group_documents(docs).withColumnRenamed("text_key", text)
+    groups = stored(group_documents(docs).withColumnRenamed("text_key", text), "document-groups")
     copies = stored(groups.where("component_id is not null and (doc_id is null or doc_id <> component_id)").select("doc_id", text), "copies")
-    same = keyed["doc_id"].eqNullSafe(copies["doc_id"]) & (keyed[text] == copies[text])
-    left = keyed.join(copies, same, "left_anti")
-    repeated = stored(groups.where("doc_id is not null").groupBy("doc_id", text).count().where("count > 1"), "repeated-rows")
+    repeated = stored(groups.where("doc_id is not null").groupBy("doc_id", text).count().where("count > 1").select("doc_id", text), "repeated-rows")
+    # Texts are moved for the rows in question only; all others stay where they are read.
+    key = F.xxhash64("doc_id", text)
+    unsure, single = KeyFilter(copies.union(repeated).select(key.alias("key"))).split(keyed, key)
+    same = unsure["doc_id"].eqNullSafe(copies["doc_id"]) & (unsure[text] == copies[text])
+    left = unsure.join(copies, same, "left_anti")
     if not repeated.isEmpty():
         once = left.join(repeated, ["doc_id", text], "left_semi").dropDuplicates(["doc_id", text])
         left = left.join(repeated, ["doc_id", text], "left_anti").select(once.columns).union(once)
-    return left.select(*[F.col(f"`{c}`") for c in docs.columns])
+    return single.unionByName(left).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

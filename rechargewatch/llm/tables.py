@@ -84,5 +84,6 @@ def measured(
                 kept = [batch.column(i).slice(block.first, len(block)) for i in range(len(places))]
                 new = [x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(measure(block), types, strict=True)]
                 yield pa.RecordBatch.from_arrays(kept + new, names=schema.names)
+        pa.default_memory_pool().release_unused()  # the worker stays for later tasks
 
     return picked.mapInArrow(run, schema)

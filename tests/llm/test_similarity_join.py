@@ -67,3 +67,15 @@ def test_one_document_of_each_group_stays(odd_docs, odd_texts):
     rows = [(r.doc_id, r.text) for r in kept.select("doc_id", "text").collect()]
     copies = [(9, odd_texts[9][1]), (20, odd_texts[16][1]), (20, odd_texts[17][1])]  # of row 8
     assert sorted(map(str, rows)) == sorted(str(r) for r in odd_texts if r not in copies)
+
+
+def test_texts_without_copies_are_not_moved(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for more copies than fit a broadcast
+    try:
+        docs = spark.createDataFrame([(i, prose(i % 30, 60)) for i in range(40)], "doc_id long, text string")
+        placed = [{(r.doc_id, r.part) for r in d.withColumn("part", F.spark_partition_id()).collect()} for d in (docs, keep_one_of_each_group(docs))]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {i for i, _ in placed[1]} == set(range(30))
+    assert placed[1] <= placed[0]
