@@ -38,9 +38,14 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every text that is left, and the bytes that they decode to."""
+    """Token ids of every text that is left, and the bytes that they decode to.
+
+    The ids are stored in between: in one go, every task would hold two Python
+    workers, and an executor keeps those for all later tasks.
+    """
     ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return byte_pairs.decode_ids(byte_pairs.encode_texts(docs, ranks_file), ranks_file)
+    ids = stored(byte_pairs.encode_texts(docs, ranks_file), "encoded-texts")
+    return byte_pairs.decode_ids(ids, ranks_file)
 
 
 STAGES = [

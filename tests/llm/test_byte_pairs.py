@@ -49,3 +49,8 @@ def test_random_texts_appends_and_edits(ranks_file, plain):
 def test_last_pipeline_stage_decodes_what_it_encodes(spark, odd_docs, odd_texts, tokenizer_dir):
     rows = corpus_pipeline.encode(spark, odd_docs, "").collect()
     assert sorted((str(r.doc_id), bytes(r.decoded)) for r in rows) == sorted((str(i), (t or "").encode()) for i, t in odd_texts)
+
+
+def test_last_pipeline_stage_needs_one_python_worker_a_task(spark, odd_docs, tokenizer_dir):
+    plan = corpus_pipeline.encode(spark, odd_docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
