@@ -28,7 +28,9 @@ from rechargewatch.llm.tables import MEASURED_BYTES, documents, free_name, id_an
 
 SHINGLE = 5
 #: Shingles that a task gathers before it hands them on.
-CHUNK = 1 << 21
+CHUNK = 1 << 19
+#: Sets that a task remembers, so as not to hand on equal ones again.
+SETS_KEPT = 1 << 16
 #: Bytes of a shingle's hash, and of a set's key, that the search for candidate sets compares inside a shard.
 PART_BYTES = 5
 #: Groups of shingles for each shuffle partition.
@@ -138,8 +140,10 @@ def _packed(texts: DataFrame, shards: int, wanted: KeyFilter | None = None) -> D
                 held += int(taken.sum())
                 if held >= CHUNK:
                     yield _deal(waiting, shards, names, width)
-                    waiting, seen, held = [], set(), 0
-        if waiting:
+                    waiting, held = [], 0
+                if len(seen) >= SETS_KEPT:
+                    seen = set()
+        if held:
             yield _deal(waiting, shards, names, width)
         pa.default_memory_pool().release_unused()  # the worker stays for later tasks
 
