@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from texts import prose
 
 from rechargewatch.llm.components import components
-from rechargewatch.llm.similarity_join import group_documents, keep_one_of_each_group
+from rechargewatch.llm.key_filter import KeyFilter
+from rechargewatch.llm.similarity_join import SHINGLE, _packed, group_documents, keep_one_of_each_group
 
 
 def shingles(text):
@@ -79,3 +80,11 @@ def test_texts_without_copies_are_not_moved(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert {i for i, _ in placed[1]} == set(range(30))
     assert placed[1] <= placed[0]
+
+
+def test_a_task_hands_shingles_on_in_small_parts(spark):
+    words = F.transform(F.sequence(F.lit(1), F.lit(20_000)), lambda i: i * 40 + F.col("id"))
+    texts = spark.range(0, 40, 1, 1).select(F.array_join(words.cast("array<string>"), " ").alias("text"))
+    every_set = KeyFilter(spark.range(1 << 12).toDF("key"), 1 << 12)
+    sizes = [r.n for r in _packed(texts, 1, every_set).select((F.length("number") / 4).cast("int").alias("n")).collect()]
+    assert sum(sizes) == 40 * (20_000 - SHINGLE + 1) and max(sizes) < 600_000
